@@ -58,7 +58,7 @@ def _hot_orders(store: Store, landed: Sources) -> Mapping[str, Sequence[int]]:
 
 def _event_time() -> Column:
     """The day of delivery on a clock without time zones, on which no day precedes the epoch."""
-    days = F.datediff("load_date", F.lit(date.min)).cast("bigint") + 1
+    days = F.datediff("load_date", F.lit(date.min.isoformat())).cast("bigint") + 1
     return F.timestamp_seconds(days * 24 * 60 * 60)
 
 
