@@ -2,37 +2,58 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.models.classifier import log_size
 from salesmart.plans.mart import Mart
 from salesmart.reports.customers import customer_profiles
 from salesmart.session import run_together
+from salesmart.storage.scratch import Scratch
 
 TRAITS = ("recency_days", "total_orders", "lifetime_value")
 
+# The centres are learned from the customers counted per cell of a fine grid, so that the many
+# passes of k-means cost the same for any number of customers.
+_CELLS_PER_SPREAD = 16
+
 # One start may spend a centre on an outlier such as the walk-in account, so the best is kept.
 _STARTS = 3
 
 
-def cluster_customers(mart: Mart, clusters: int = 5) -> DataFrame:
-    """Each buyer's traits and cluster, learned on the standardised logarithms of the traits."""
-    customers = customer_profiles(mart).select("customer_id", *TRAITS)
+def _coordinates(customers: DataFrame) -> list[Column]:
+    """The standardised logarithms of the traits in which customers differ."""
     logs = [log_size(trait) for trait in TRAITS]
     moments = customers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    varying = [
+    return [
         (log - mean) / spread for log, (mean, spread) in zip(logs, moments, strict=True) if spread
     ]
-    if not varying:
-        return customers.withColumn("cluster", F.lit(0))
-    points = customers.withColumn("features", array_to_vector(F.array(*varying)))
-    starts = (
-        KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster")
-        for seed in range(_STARTS)
+
+
+def _learn_centres(customers: DataFrame, coordinates: list[Column], clusters: int) -> KMeansModel:
+    spark = customers.sparkSession
+    cells = customers.groupBy(*(F.floor(each * _CELLS_PER_SPREAD) for each in coordinates)).agg(
+        array_to_vector(F.array(*map(F.avg, coordinates))).alias("features"),
+        F.count("*").alias("customers"),
     )
-    models = run_together(points.sparkSession, *(partial(start.fit, points) for start in starts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    starts = [
+        KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, weightCol="customers")
+        for seed in range(_STARTS)
+    ]
+    with Scratch(spark) as scratch:
+        cells = scratch.keep(cells.select("features", "customers"))
+        models = run_together(spark, *(partial(start.fit, cells) for start in starts))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
+def cluster_customers(mart: Mart, clusters: int = 5) -> DataFrame:
+    """Each buyer's traits and cluster, learned on the standardised logarithms of the traits."""
+    customers = customer_profiles(mart).select("customer_id", *TRAITS)
+    coordinates = _coordinates(customers)
+    if not coordinates:
+        return customers.withColumn("cluster", F.lit(0))
+    model = _learn_centres(customers, coordinates, clusters).setPredictionCol("cluster")
+    points = customers.withColumn("features", array_to_vector(F.array(*coordinates)))
+    return model.transform(points).drop("features")

@@ -25,11 +25,11 @@ log = logging.getLogger(__name__)
 
 
 def _publish(
-    store: Store, name: str, predictions: DataFrame, judge: Callable[[DataFrame], DataFrame]
+    store: Store, name: str, predictions: DataFrame, assess: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     with store.update() as draft:
         stored = draft.save(name, predictions)
-        quality = draft.save(f"{name}_quality", judge(stored))
+        quality = draft.save(f"{name}_quality", assess(stored))
     log.info("%s: %s", name, quality.first().asDict())
     return stored
 
@@ -42,8 +42,8 @@ def return_risk_model(
 ) -> DataFrame:
     """Learn from the landed orders before a day which of the later ones will be returned."""
     scored = score_return_risk(Sources.read(spark, data_dir), cutoff)
-    judge = partial(classifier_quality, probability="return_probability", label="returned")
-    return _publish(Store(spark, output_dir), "return_risk", scored, judge)
+    assess = partial(classifier_quality, probability="return_probability", label="returned")
+    return _publish(Store(spark, output_dir), "return_risk", scored, assess)
 
 
 def repeat_purchase_model(
@@ -55,8 +55,8 @@ def repeat_purchase_model(
 ) -> DataFrame:
     """Predict who buys again in the half year from a day on, to find those about to lapse."""
     scored = score_repeat_purchase(open_mart(spark, data_dir), cutoff, timedelta(horizon_days))
-    judge = partial(classifier_quality, probability="buy_probability", label="bought_again")
-    return _publish(Store(spark, output_dir), "repeat_purchase", scored, judge)
+    assess = partial(classifier_quality, probability="buy_probability", label="bought_again")
+    return _publish(Store(spark, output_dir), "repeat_purchase", scored, assess)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +72,9 @@ def product_recommendations(
 ) -> DataFrame:
     """Recommend five new products to each customer, and count the hits beside the best sellers'."""
     bought = recommendations.purchases(open_mart(spark, data_dir), cutoff)
-    yardstick = recommendations.best_sellers(bought)
-    judge = partial(recommendations.hit_counts, bought, yardstick=yardstick)
-    recommended = recommendations.recommend(bought)
-    return _publish(Store(spark, output_dir), "recommendations", recommended, judge)
+    recommended, best_sellers = recommendations.recommend(bought)
+    assess = partial(recommendations.hit_counts, best_sellers=best_sellers, bought=bought)
+    return _publish(Store(spark, output_dir), "recommendations", recommended, assess)
 
 
 def category_demand_forecast(

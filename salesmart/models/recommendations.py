@@ -1,111 +1,135 @@
-"""Recommending products from each customer's taste in categories and from what sells lately.
+"""Recommending products from what other customers took up just before and after them.
 
-A product scores its share of its category's buyers once for each product that the customer has from
-that category, plus its share of all buyers ``_PRIOR_PRODUCTS`` times.
+A customer's products, in the order of their first purchase, form a trail. A product pulls towards
+its companions: those that stand near it on more trails than their popularity explains. A product's
+score for a customer is its share of all purchases plus the mean pull of that customer's products.
 
-Within a category that order is the same for everyone. So products are ranked once on shelves, one
-per category and one for the whole catalogue, and a customer's best are among the first that they
-lack on the shelves they have bought from. No customer is ever compared with every product.
+A product that nothing pulls towards scores by popularity alone. A customer's best of the whole
+catalogue are therefore among their companions and the first best sellers that they lack, and the
+work is linear in the purchases, however many of them one customer or product holds.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.frames import row_counts
+from salesmart.operators.frames import as_rows, union_all
 from salesmart.operators.gaps import first_free
 from salesmart.operators.joins import lookup
-from salesmart.operators.ordered import running_totals
+from salesmart.operators.ordered import running_totals, with_previous
 from salesmart.operators.winners import top_per_group
 from salesmart.plans.mart import Mart
+from salesmart.session import run_together
 from salesmart.storage.scratch import materialize
 
-_PRIOR_PRODUCTS = 10
+# Products stand near each other if they are at most this many steps apart on a trail.
+_REACH = 3
 
-# A buyer counts half after this many days, so products that have left the range fade.
-_HALF_LIFE_DAYS = 180
-_FULL_WEIGHT = 1000
+# A link on a single trail, or with a weaker pull than this, is taken for chance.
+_MIN_TRAILS = 2
+_MIN_PULL = 0.005
 
-_OWNER = ["customer_id", "shelf"]
+# Thin evidence is damped as if a product had this many more buyers, and a customer more products.
+_PRIOR_BUYERS = 10
+_PRIOR_PRODUCTS = 5
+_PULL_WEIGHT = 4
+
+_PURCHASE = ["customer_id", "product_id"]
+
+
+class Suggestions(NamedTuple):
+    """The model's ranked products per customer, and the best sellers that they are to beat."""
+
+    recommended: DataFrame
+    best_sellers: DataFrame
 
 
 def purchases(mart: Mart, cutoff: date) -> DataFrame:
     """One row per customer and product bought.
 
-    ``age`` is the days from the last sale before ``cutoff``, null if there was none, and
+    ``first_bought`` is the day of the first sale before ``cutoff``, null if there was none, and
     ``bought_later`` tells whether there was one from then on.
     """
-    age = F.datediff(F.lit(cutoff), "order_date")
-    sales = mart.completed().sales("category")
+    day = F.col("order_date")
+    sales = mart.completed().sales()
     return materialize(
-        sales.groupBy("customer_id", "product_id", "category").agg(
-            F.min(F.when(age > 0, age)).alias("age"), F.bool_or(age <= 0).alias("bought_later")
+        sales.groupBy(*_PURCHASE).agg(
+            F.min(F.when(day < cutoff, day)).alias("first_bought"),
+            F.bool_or(day >= cutoff).alias("bought_later"),
         )
     )
 
 
-def _shelved(rows: DataFrame) -> DataFrame:
-    """Each row on its category's shelf and on the catalogue's, whose category is null."""
-    shelves = F.expr("array(named_struct('category', category), named_struct('category', null))")
-    return rows.withColumn("shelf", F.explode(shelves)).drop("category")
+def _popularity(past: DataFrame) -> DataFrame:
+    """Each product's ``buyers``, its ``share`` of all purchases and its ``place`` by them."""
+    products = past.groupBy("product_id").agg(F.count("*").alias("buyers"), F.lit(1).alias("one"))
+    ranked = running_totals(products, ["buyers", "one"], [F.desc("buyers"), "product_id"])
+    return ranked.selectExpr(
+        "product_id", "buyers", "buyers / buyers_overall as share", "one_before + 1 as place"
+    )
 
 
-def _placed(products: DataFrame) -> DataFrame:
-    """Add each product's ``place`` on its shelf by ``appeal``, and the shelf's total appeal."""
-    counted = products.withColumn("products", F.lit(1))
-    order = [F.desc("appeal"), "product_id"]
-    ranked = running_totals(counted, ["products", "appeal"], order, ["shelf"])
-    return ranked.selectExpr(*products.columns, "appeal_overall", "products_before + 1 as place")
+def _links(past: DataFrame) -> DataFrame:
+    """Each ``product_id`` and ``other`` that stand near each other, and on how many ``trails``."""
+    in_order = ["first_bought", "product_id"]
+    pairs = (
+        with_previous(past, "product_id", in_order, group="customer_id", count=_REACH)
+        .select("product_id", F.explode("previous").alias("other"))
+        .selectExpr("least(product_id, other) as low", "greatest(product_id, other) as high")
+        .groupBy("low", "high")
+        .agg(F.count("*").alias("trails"))
+        .where(F.col("trails") >= _MIN_TRAILS)
+    )
+    low, high = F.col("low"), F.col("high")
+    both_ways = [{"product_id": low, "other": high}, {"product_id": high, "other": low}]
+    return pairs.select("trails", as_rows(both_ways))
 
 
-def _first_lacking(owned: DataFrame, placed: DataFrame, count: int) -> DataFrame:
-    """For each customer and shelf in ``owned``, the best placed products that they do not own."""
-    taken = lookup(owned, placed, "product_id", "shelf")
-    return lookup(first_free(taken, _OWNER, "place", count), placed, "place", "shelf")
+def _companions(links: DataFrame, products: DataFrame) -> DataFrame:
+    """The links with a ``pull``. One product's pulls sum to at most 1, so it has few of them."""
+    others = products.selectExpr("product_id as other", "share")
+    linked = lookup(lookup(links, others, "other"), products.drop("share"), "product_id")
+    met = F.col("trails") / (2 * _REACH)
+    pull = (met - F.col("buyers") * F.col("share")) / (F.col("buyers") + _PRIOR_BUYERS)
+    return linked.where(pull >= _MIN_PULL).select("product_id", "other", "share", pull.alias("pull"))
 
 
-def recommend(bought: DataFrame, count: int = 5) -> DataFrame:
+def recommend(bought: DataFrame, count: int = 5) -> Suggestions:
     """Each earlier customer's best products among those that others have bought and they have not.
 
     ``bought`` comes from :func:`purchases`; only what precedes its cutoff is used.
     """
-    past = bought.where("age is not null")
-    weight = F.ceil(_FULL_WEIGHT * F.pow(0.5, F.col("age") / _HALF_LIFE_DAYS))
-    products = past.groupBy("product_id", "category").agg(F.sum(weight).alias("appeal"))
-    placed = materialize(_placed(_shelved(products)))
-    all_appeal = placed.agg(F.max("appeal_overall")).first()[0]
-
-    owned = _shelved(past)
-    tastes = owned.groupBy(*_OWNER).agg(F.count("shelf.category").alias("taste"))
-    score = F.col("appeal") * (
-        F.col("taste") / F.col("appeal_overall") + _PRIOR_PRODUCTS / F.lit(all_appeal)
+    past = bought.where("first_bought is not null").drop("bought_later")
+    products, links = run_together(
+        past.sparkSession, lambda: materialize(_popularity(past)), lambda: _links(past)
+    )
+    lacking = first_free(lookup(past, products, "product_id"), ["customer_id"], "place", count)
+    best_sellers = materialize(lookup(lacking, products, "place").select(*_PURCHASE, "share"))
+
+    pulled = lookup(past, _companions(links, products), "product_id").selectExpr(
+        "customer_id", "other as product_id", "share", "pull"
     )
-    scored = (
-        _first_lacking(owned, placed, count)
-        .join(tastes, _OWNER)
-        .groupBy("customer_id", "product_id")
-        .agg(F.max(score).alias("score"))
+    candidates = (
+        union_all([pulled, best_sellers.withColumn("pull", F.lit(0.0))])
+        .groupBy(*_PURCHASE)
+        .agg(F.max("share").alias("share"), F.sum("pull").alias("pull"))
+        .join(past, _PURCHASE, "left_anti")
     )
+    owned = past.groupBy("customer_id").agg(F.count("*").alias("owned"))
+    score = F.col("share") + _PULL_WEIGHT * F.col("pull") / (F.col("owned") + _PRIOR_PRODUCTS)
+    scored = lookup(candidates, owned, "customer_id").select(*_PURCHASE, score.alias("score"))
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], count, "rank")
-    return best.selectExpr("customer_id", "rank as product_rank", "product_id", "score")
-
-
-def best_sellers(bought: DataFrame, count: int = 5) -> DataFrame:
-    """The yardstick: each customer's unowned products with the most earlier buyers."""
-    owned = bought.where("age is not null").withColumn("shelf", F.lit(0))
-    products = owned.groupBy("product_id", "shelf").agg(F.count("*").alias("appeal"))
-    return _first_lacking(owned, _placed(products), count).select("customer_id", "product_id")
+    ranked = best.selectExpr("customer_id", "rank as product_rank", "product_id", "score")
+    return Suggestions(ranked, best_sellers.select(*_PURCHASE))
 
 
-def hit_counts(bought: DataFrame, recommended: DataFrame, yardstick: DataFrame) -> DataFrame:
+def hit_counts(recommended: DataFrame, best_sellers: DataFrame, bought: DataFrame) -> DataFrame:
     """One row: how many products of either list their customer went on to buy."""
-    later = bought.where("bought_later")
-    pair = ["customer_id", "product_id"]
-    return row_counts(
-        {
-            "recommendations": recommended,
-            "model_hits": recommended.join(later, pair, "left_semi"),
-            "best_seller_hits": yardstick.join(later, pair, "left_semi"),
-        }
+    lists = union_all([recommended, best_sellers]).join(bought, _PURCHASE, "left")
+    return lists.selectExpr(
+        "count(product_rank) as recommendations",
+        "count_if(bought_later and product_rank is not null) as model_hits",
+        "count_if(bought_later and product_rank is null) as best_seller_hits",
     )

@@ -1,11 +1,13 @@
 """Joins on keys of which one may hold a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 
-def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, *keys: str, also: Column | None = None, how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` to ``table`` on equally named keys, such that Spark can split a hot key.
 
     Adaptive execution splits an oversized join partition only if both inputs come straight from a
@@ -13,14 +15,16 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
     or after the join, which is the usual case here, silently turns that off. The keys are therefore
     compared in an equivalent form whose partitioning no neighbouring step shares.
 
-    There is no hint: Spark broadcasts a side only if it finds it below its size threshold.
+    ``also`` is a further condition of the join. There is no hint: Spark broadcasts a side only if
+    it finds it below its size threshold.
     """
     theirs = {key: f"_their_{key}" for key in keys}
-    pairs = [(F.col(key), F.col(other)) for key, other in theirs.items()]
-    left, right = pairs[0]
-    if isinstance(table.schema[keys[0]].dataType, IntegralType):
-        pairs[0] = (F.bitwise_not(left), F.bitwise_not(right))
+    conditions = [f"{key} = {other}" for key, other in theirs.items()]
+    first = keys[0]
+    if isinstance(table.schema[first].dataType, IntegralType):
+        conditions[0] = f"~{first} = ~{theirs[first]}"
     else:
-        pairs.append((F.hash(left), F.hash(right)))
-    joined = rows.join(table.withColumnsRenamed(theirs), [a == b for a, b in pairs], how)
+        conditions.append(f"hash({first}) = hash({theirs[first]})")
+    match = F.expr(" and ".join(conditions))
+    joined = rows.join(table.withColumnsRenamed(theirs), match if also is None else match & also, how)
     return joined.drop(*theirs.values())

@@ -10,14 +10,8 @@ _BLOCK_BITS = 18
 _REGION_BITS = 22
 
 
-def number_rows(rows: DataFrame, position: str, key: str, after: int = 0) -> DataFrame:
-    """Add ``key``, counting from ``after + 1`` by ascending ``position``.
-
-    Positions are unique, so their leading bits cut the rows into blocks of bounded size however
-    they are spread. Nothing is sampled, and a retried task gives the same numbers. ``rows`` is read
-    twice, the first time only for its positions.
-    """
-    blocked = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS))
+def _block_starts(blocked: DataFrame) -> DataFrame:
+    """The number of rows before each block: those of earlier regions, and of its own."""
     blocks = (
         blocked.groupBy("_block")
         .agg(F.count("*").alias("_rows"))
@@ -29,23 +23,34 @@ def number_rows(rows: DataFrame, position: str, key: str, after: int = 0) -> Dat
         .select("_region", sum_before("_rows", Window.orderBy("_region")).alias("_start"))
     )
     in_region = sum_before("_rows", Window.partitionBy("_region").orderBy("_block"))
-    starts = blocks.join(regions, "_region").select(
-        "_block", (F.col("_start") + in_region).alias("_start")
-    )
-    in_block = F.row_number().over(Window.partitionBy("_block").orderBy(position))
-    return blocked.join(starts, "_block").select(
-        (F.col("_start") + in_block + after).alias(key), *rows.columns
+    return (
+        blocks.withColumn("_in_region", in_region)
+        .join(regions, "_region", "left")
+        .selectExpr("_block", "_start + _in_region as _start")
     )
 
 
-def continue_numbering(
-    rows: DataFrame, known: DataFrame, position: str, key: str, highest: int
-) -> tuple[DataFrame, int]:
-    """Give rows the ``key`` that their position has in ``known``, and the others new keys.
+def number_rows(rows: DataFrame, position: str, key: str, after: int = 0) -> DataFrame:
+    """Add ``key``, counting from ``after + 1`` by ascending ``position``.
 
-    New keys follow ``highest``, the highest ever given. Returns the rows and the new highest key.
+    Positions are unique, so their leading bits cut the rows into blocks of bounded size however
+    they are spread. Nothing is sampled, and a retried task gives the same numbers. ``rows`` is read
+    twice, the first time only for its positions, and shuffled once.
     """
-    keys = known.select(position, key)
-    unknown = rows.join(keys, position, "left_anti")
-    numbered = number_rows(unknown, position, key, after=highest)
-    return numbered.unionByName(rows.join(keys, position)), highest + unknown.count()
+    # A block that cannot be null gets no filter from the joins, so the counts are made only once.
+    block = F.coalesce(F.shiftright(position, _BLOCK_BITS), F.lit(0))
+    blocked = rows.withColumn("_block", block)
+    in_block = F.row_number().over(Window.partitionBy("_block").orderBy(position))
+    return (
+        blocked.withColumn("_in_block", in_block)
+        .join(_block_starts(blocked), "_block", "left")
+        .select((F.col("_start") + F.col("_in_block") + after).alias(key), *rows.columns)
+    )
+
+
+def fill_keys(rows: DataFrame, position: str, key: str, after: int) -> DataFrame:
+    """Like :func:`number_rows`, but rows that already have a ``key`` keep it."""
+    if key not in rows.columns:
+        return number_rows(rows, position, key, after)
+    numbered = number_rows(rows.where(F.isnull(key)).drop(key), position, key, after)
+    return numbered.unionByName(rows.where(F.isnotnull(key)))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from salesmart.operators.winners import top_per_group
 from salesmart.storage.scratch import materialize
 
 
@@ -50,15 +51,30 @@ def running_totals(
     return ranged.join(offsets, "_part").withColumns(completed).drop("_range", "_part")
 
 
-def with_previous(rows: DataFrame, column: str, order_by: Sequence[str], group: str) -> DataFrame:
-    """Add ``previous_<column>``: its value in the group's row before, null in the first row."""
+def _last_rows_before(ranged: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """For each range, ``_carried``: an array of the ``count`` rows before it, nearest first."""
+    tails = top_per_group(ranged, ["_range"], list(map(F.desc, order)), count, rank="_from_end")
+    in_order = Window.orderBy(*order)
+    ending = F.array(*(F.lag(F.struct("*"), back).over(in_order) for back in range(count)))
+    ends = tails.withColumn("_ending", ending).where("_from_end = 1")
+    return ends.select("_range", F.lag("_ending").over(in_order).alias("_carried"))
+
+
+def with_previous(
+    rows: DataFrame, column: str, order_by: Sequence[str], group: str, count: int = 1
+) -> DataFrame:
+    """Add ``previous``: the column's values in up to ``count`` rows before, nearest first.
+
+    ``order_by`` must not tie within a group, and the column must not be null.
+    """
     ranged = _in_ranges(rows, [group, *order_by])
-    ends = ranged.groupBy("_range").agg(F.max(F.struct(group, *order_by, column)).alias("_end"))
-    carried = ends.select("_range", F.lag("_end").over(Window.orderBy("_range")).alias("_carried"))
     within = Window.partitionBy("_range", group).orderBy(*order_by)
-    previous = F.when(F.row_number().over(within) > 1, F.lag(column).over(within)).when(
-        F.col(f"_carried.{group}") == F.col(group), F.col(f"_carried.{column}")
+    in_range = (F.lag(column, back + 1).over(within) for back in range(count))
+    carried = (
+        F.expr(f"if(_carried[{back}].{group} <=> {group}, _carried[{back}].{column}, null)")
+        for back in range(count)
     )
+    previous = F.slice(F.array_compact(F.array(*in_range, *carried)), 1, count)
     # One row per range is broadcast, which is at most one per shuffle partition.
-    joined = ranged.join(F.broadcast(carried), "_range")
-    return joined.select(*rows.columns, previous.alias(f"previous_{column}"))
+    endings = F.broadcast(_last_rows_before(ranged, [group, *order_by], count))
+    return ranged.join(endings, "_range").select(*rows.columns, previous.alias("previous"))

@@ -167,9 +167,8 @@ def channel_moves(mart: Mart) -> DataFrame:
     orders = orders.select("customer_id", "order_date", "order_id", channel_name())
     moves = (
         with_previous(orders, "channel_name", ["order_date", "order_id"], group="customer_id")
-        .withColumnsRenamed({"previous_channel_name": "from_channel", "channel_name": "to_channel"})
-        .where("from_channel is not null")
-        .groupBy("from_channel", "to_channel")
+        .withColumn("from_channel", F.explode("previous"))
+        .groupBy("from_channel", F.col("channel_name").alias("to_channel"))
         .agg(
             F.count("*").alias("transitions"),
             F.count_distinct("customer_id").alias("total_customers"),

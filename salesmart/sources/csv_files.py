@@ -107,9 +107,8 @@ def _multi_line_records(lines: DataFrame) -> DataFrame:
         .select("file", "line_no", "is_last")
     )
     spans = with_previous(bounds, "line_no", ["line_no"], group="file").where("is_last")
-    return spans.select(
-        F.col("previous_line_no").alias("record_no"),
-        F.explode(F.sequence("previous_line_no", "line_no")).alias("line_no"),
+    return spans.selectExpr(
+        "previous[0] as record_no", "explode(sequence(previous[0], line_no)) as line_no"
     )
 
 

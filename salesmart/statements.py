@@ -10,14 +10,17 @@ from importlib.resources import files
 from string import Template
 
 
-def statement_of(job: Callable) -> str | None:
-    """The job's statement, or None if its result is not fixed or cannot be put in SQL."""
-    package = job.__module__.rpartition(".")[0]
-    source = files(package) / "sql" / f"{job.__name__}.sql"
-    if not source.is_file():
-        return None
+def expand(statement: str) -> str:
+    """Put the shared definitions that a statement names in their place."""
     shared = {
         each.name.removesuffix(".sql"): each.read_text().rstrip()
         for each in (files("salesmart.plans") / "sql").iterdir()
     }
-    return Template(source.read_text()).substitute(shared)
+    return Template(statement).substitute(shared)
+
+
+def statement_of(job: Callable) -> str | None:
+    """The job's statement, or None if its result is not fixed or cannot be put in SQL."""
+    package = job.__module__.rpartition(".")[0]
+    source = files(package) / "sql" / f"{job.__name__}.sql"
+    return expand(source.read_text()) if source.is_file() else None

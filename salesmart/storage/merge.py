@@ -15,32 +15,18 @@ def partitions_of(table: Table, *row_sets: DataFrame) -> set[int]:
     return {row[0] for row in values.distinct().collect()}
 
 
-def exchange_rows(
-    draft: Draft, table: Table, key: str, *, old: DataFrame, new: DataFrame
-) -> None:
-    """Take the stored rows ``old`` out of a partitioned table and put ``new`` in.
-
-    Only partitions that lose or gain a row are rewritten. Both frames are read twice.
-    """
-    touched = partitions_of(table, old, new)
-    if touched:
-        kept = draft.read(table, touched).join(old.select(key), key, "left_anti")
-        draft.replace_partitions(table, kept.unionByName(table.conform(new)), touched)
-
-
 def accumulate(
     draft: Draft, table: Table, key: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> set[int]:
+) -> None:
     """Fold rows into a partitioned table, where ``combine`` reduces the rows of a key to one.
 
-    Only the partitions that hold or receive one of the keys are rewritten; they are returned.
+    Only the partitions that hold or receive one of the keys are rewritten.
     """
     keys = rows.select(key).distinct()
     touched = partitions_of(table, rows, draft.read(table).join(keys, key, "left_semi"))
     if touched:
         combined = combine(draft.read(table, touched).unionByName(table.conform(rows)))
         draft.replace_partitions(table, combined, touched)
-    return touched
 
 
 def upsert(draft: Draft, table: Table, key: str, rows: DataFrame) -> None:

@@ -9,11 +9,11 @@ from salesmart.streaming.sink import store_sink
 from salesmart.warehouse.fact import append_items
 from salesmart.warehouse.refresh import build_parents
 from salesmart.warehouse.schema import FACT_SALES, ORDER_HEADERS
-from salesmart.warehouse.stored import stored_current
+from salesmart.warehouse.stored import parents_of
 
 
 def _apply_batch(draft: Draft, items: DataFrame) -> None:
-    append_items(draft, items, stored_current(draft))
+    append_items(draft, items, parents_of(draft, items))
 
 
 def load_item_stream(items: DataFrame, sources: Sources, store: Store) -> DataStreamWriter:

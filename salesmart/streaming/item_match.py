@@ -1,26 +1,27 @@
 """Matching the stream of order items with the stream of order rows.
 
-This is a stream-stream outer join. Both streams must come in ascending ``load_date``; watermarks
-then bound the state to about two weeks, and release an item as unmatched once no order row can
-still be in time for it.
+Each stream must come in ascending ``load_date``, though one may run far ahead of the other. The day
+that a stream has reached tells which rows of the other can meet no further partner. The remaining
+rows, those of about two weeks, are stored from batch to batch.
+
+Spark's own stream-stream join keeps all rows of an order in one task, and never releases the items
+of the last week when the streams end. Joins within a batch can split a hot order.
 """
 
-from collections.abc import Mapping, Sequence
-from datetime import date
-from fractions import Fraction
-from functools import partial
+import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from salesmart.operators.heavy_keys import heavy_keys
+from salesmart.operators.frames import union_all
+from salesmart.operators.joins import lookup
 from salesmart.session import run_together
-from salesmart.sources.landing import Sources
-from salesmart.storage import files
 from salesmart.storage.store import Draft, Store, Table
 from salesmart.streaming.sink import store_sink
 
+log = logging.getLogger(__name__)
+
 MAX_WAIT_DAYS = 7
 
 ITEM_MATCHES = Table(
@@ -33,99 +34,70 @@ ITEM_MATCHES = Table(
         "wait_days": "int",
     },
 )
+OPEN_ROWS = Table(
+    "open_rows",
+    {"side": "string", "row_no": "bigint", "order_id": "bigint", "status": "string", "day": "int"},
+)
 
-# The rows of an order id that holds this share of a stream are spread over lanes.
-_HOT_SHARE = Fraction(1, 100)
-_LANES = 32
-_HOT_ORDERS = "hot_orders"
-
-_END_OF_TIME = date(9999, 12, 31)
-
-
-def _hot_ids(rows: DataFrame) -> list[int]:
-    return sorted(row.order_id for row in heavy_keys(rows, "order_id", _HOT_SHARE).collect())
-
-
-def _hot_orders(store: Store, landed: Sources) -> Mapping[str, Sequence[int]]:
-    """Each side's hot ids, at most 100. They shape the state's keys, so they are chosen once."""
-    if _HOT_ORDERS not in store.snapshot().marks:
-        sides = {"item": landed.order_items, "order": landed.orders}
-        found = run_together(store.spark, *(partial(_hot_ids, rows) for rows in sides.values()))
-        with store.update() as draft:
-            draft.marks[_HOT_ORDERS] = dict(zip(sides, found, strict=True))
-    return store.snapshot().marks[_HOT_ORDERS]
-
-
-def _event_time() -> Column:
-    """The day of delivery on a clock without time zones, on which no day precedes the epoch."""
-    days = F.datediff("load_date", F.lit(date.min.isoformat())).cast("bigint") + 1
-    return F.timestamp_seconds(days * 24 * 60 * 60)
-
-
-def _closing_rows(store: Store) -> DataFrame:
-    """A stream that gets one row, without a ``row_no``, when the match is closed."""
-    notices = store.spark.readStream.text(f"{store.root}/closing/*.txt")
-    return notices.selectExpr("0L as order_id", "date(value) as load_date")
-
-
-def _join_side(
-    rows: DataFrame, own: str, other: str, store: Store, hot: Mapping[str, Sequence[int]]
-) -> DataFrame:
-    """A row takes one of its own side's lanes and all of the other's; most ids have one of each."""
+_ITEMS, _ORDERS = "items", "orders"
+_DAYS_REACHED = "days_reached"
+_NOT_BEGUN, _ENDED = -(2**30), 2**30
 
-    def lanes(side: str) -> Column:
-        return F.when(F.col("order_id").isin(list(hot[side])), _LANES).otherwise(1)
 
-    own_lane = F.when(F.isnull("order_id"), F.hash("row_no")).otherwise(
-        F.pmod(F.hash("row_no"), lanes(own))
+def _results(rows: DataFrame, first_open_day: int) -> DataFrame:
+    """The pairs that have a new row, and the items before ``first_open_day`` that have no pair."""
+    items = rows.where(F.col("side") == _ITEMS).selectExpr(
+        "row_no as item_row_no", "order_id", "day", "is_new"
+    )
+    orders = rows.where(F.col("side") == _ORDERS).selectExpr(
+        "row_no as order_row_no", "order_id", "status", "day as order_day", "is_new as order_is_new"
     )
-    return (
-        rows.unionByName(_closing_rows(store), allowMissingColumns=True)
-        .withColumns({"time": _event_time(), f"{own}_lane": own_lane})
-        .withColumn(f"{other}_lane", F.explode(F.sequence(F.lit(0), lanes(other) - 1)))
-        .drop("load_date")
-        .withWatermark("time", "1 day")
-        .alias(f"{own}s")
+    wait = F.col("order_day") - F.col("day")
+    in_time = F.abs(wait) <= MAX_WAIT_DAYS
+    pairs = lookup(items, orders, "order_id", also=in_time).where("is_new or order_is_new")
+    overdue = items.where(F.col("day") < first_open_day)
+    order_days = orders.select("order_id", "order_day").distinct()
+    unmatched = lookup(overdue, order_days, "order_id", also=in_time, how="left_anti")
+    return union_all([pairs.withColumn("wait_days", wait), unmatched])
+
+
+def _settle(draft: Draft, new_rows: DataFrame, reached: dict[str, int]) -> None:
+    """Append what is certain once the streams have reached these days, and store the rest."""
+    earlier = draft.read(OPEN_ROWS).withColumn("is_new", F.lit(False))
+    rows = earlier.unionByName(new_rows.withColumn("is_new", F.lit(True)))
+    first_item_day = reached.get(_ORDERS, _NOT_BEGUN) - MAX_WAIT_DAYS
+    # Order rows serve the items to come, and show that an open item has been matched.
+    first_order_day = min(reached.get(_ITEMS, _NOT_BEGUN), first_item_day) - MAX_WAIT_DAYS
+    first_day = F.when(F.col("side") == _ITEMS, first_item_day).otherwise(first_order_day)
+    run_together(
+        draft.spark,
+        lambda: draft.append(ITEM_MATCHES, _results(rows, first_item_day)),
+        lambda: draft.replace(OPEN_ROWS, rows.where(F.col("day") >= first_day)),
     )
 
 
-def _apply_batch(draft: Draft, matches: DataFrame) -> None:
-    draft.append(ITEM_MATCHES, matches.where("item_row_no is not null"))
+def _apply_batch(draft: Draft, rows: DataFrame) -> None:
+    reached = draft.marks.setdefault(_DAYS_REACHED, {})
+    for side, first_day, last_day in rows.groupBy("side").agg(F.min("day"), F.max("day")).collect():
+        if first_day < reached.setdefault(side, first_day):
+            log.warning("%s came out of order and may miss partners that are closed", side)
+        reached[side] = max(reached[side], last_day)
+    _settle(draft, rows, reached)
 
 
-def match_streams(
-    items: DataFrame, orders: DataFrame, landed: Sources, store: Store
-) -> DataStreamWriter:
+def match_streams(items: DataFrame, orders: DataFrame, store: Store) -> DataStreamWriter:
     """Append to ``ITEM_MATCHES`` each item with every row of its order that comes within a week.
 
-    An item without any gets one row with nulls. ``landed`` is only looked at for hot order ids.
+    An item without any gets one row with nulls, once the orders of that week are all in.
     """
-    hot = _hot_orders(store, landed)
-    keys = ("row_no", "order_id", "load_date")
-    left = _join_side(items.select(*keys), "item", "order", store, hot)
-    right = _join_side(orders.select(*keys, "status"), "order", "item", store, hot)
-    wait = f"interval {MAX_WAIT_DAYS} days"
-    meet = F.expr(
-        "items.order_id = orders.order_id"
-        " and items.item_lane = orders.item_lane and items.order_lane = orders.order_lane"
-        f" and orders.time >= items.time - {wait} - interval 12 hours"
-        f" and orders.time <= items.time + {wait} + interval 12 hours"
-    )
-    matches = left.join(right, meet, "left").selectExpr(
-        "items.row_no as item_row_no",
-        "orders.row_no as order_row_no",
-        "items.order_id",
-        "orders.status",
-        "(unix_seconds(orders.time) - unix_seconds(items.time)) div 86400 as wait_days",
-    )
-    return store_sink(matches, store, _apply_batch)
+    sides = {_ITEMS: items, _ORDERS: orders}
+    both = union_all(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
+    rows = OPEN_ROWS.conform(both.withColumn("day", F.unix_date("load_date")))
+    return store_sink(rows, store, _apply_batch)
 
 
 def close_match(store: Store) -> None:
-    """Declare both streams ended, so that the next batch releases the items that still wait.
-
-    Rows that are read after that batch are too late.
-    """
-    notice = f"{store.root}/closing/notice.txt"
-    if not files.exists(store.spark, notice):
-        files.write_new_text(store.spark, notice, _END_OF_TIME.isoformat())
+    """Declare that no more order rows will come, which releases the items that still wait."""
+    with store.update() as draft:
+        reached = {**draft.marks.get(_DAYS_REACHED, {}), _ORDERS: _ENDED}
+        _settle(draft, OPEN_ROWS.empty(store.spark), reached)

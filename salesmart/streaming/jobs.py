@@ -116,17 +116,13 @@ def stream_order_item_match(
 ) -> DataFrame:
     """Match items with the order rows that land within a week of them, and flag those without.
 
-    The streams are taken to have ended, so that the last days' items are judged too. With
+    The streams are taken to have ended, so that the last days' items are settled too. With
     ``keep_open`` those items wait for the next run instead.
     """
     store = Store(spark, output_dir).beside("item_matches")
     items = stream_landed(spark, data_dir, landed_table(ORDER_ITEMS), files_per_batch)
     orders = stream_landed(spark, data_dir, landed_table(ORDERS), files_per_batch)
-    writer = match_streams(items, orders, Sources.read(spark, data_dir), store)
-    # The closing notice may share the last batch, but must not overtake any.
-    if keep_open or files_per_batch:
-        drain(writer)
+    drain(match_streams(items, orders, store))
     if not keep_open:
         close_match(store)
-        drain(writer)
     return store.read(ITEM_MATCHES)

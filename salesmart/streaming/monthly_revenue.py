@@ -1,8 +1,8 @@
 """Keeping monthly revenue current from a stream of order rows.
 
-A ledger holds what each order adds, filed under its month. A newly winning row takes the place of
-the order's entry, and the months that lost or gained an entry are totalled again. Revenue is thus
-taken back however late an order is returned, cancelled or redated.
+A ledger gets one entry for each order row that wins, saying what the order adds to which month. A
+newly winning row withdraws the order's last entry from the totals and adds its own, however late an
+order is returned, cancelled or redated. The ledger is only appended to, never rewritten.
 """
 
 from pyspark.sql import DataFrame
@@ -11,13 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.functions.calendar import month_id, split_month_id
 from salesmart.functions.money import TOTAL_AMOUNT, sums
+from salesmart.operators.frames import union_all
 from salesmart.operators.joins import lookup
 from salesmart.operators.winners import latest
 from salesmart.plans.current import Current, current_orders
 from salesmart.plans.sales import sound_items, with_measures
 from salesmart.session import run_together
 from salesmart.sources.landing import Sources
-from salesmart.storage.merge import accumulate
 from salesmart.storage.scratch import Scratch
 from salesmart.storage.store import Draft, Snapshot, Store, Table
 from salesmart.streaming.sink import store_sink
@@ -27,14 +27,10 @@ _AMOUNTS = {"net_revenue": TOTAL_AMOUNT, "gross_margin": TOTAL_AMOUNT}
 ORDER_VALUES = Table("order_values", {"order_id": "bigint", **_AMOUNTS})
 CUSTOMER_STANDING = Table("customer_standing", {"customer_id": "bigint", "segment_ok": "boolean"})
 
-# An order that adds nothing keeps an entry without amounts, which an older row cannot displace.
+# An order that adds nothing gets an entry without amounts, which an older row cannot displace.
 ORDER_LEDGER = Table(
-    "order_ledger",
-    {"order_id": "bigint", "row_no": "bigint", **_AMOUNTS, "month_id": "int"},
-    partition_by="month_id",
+    "order_ledger", {"order_id": "bigint", "row_no": "bigint", "month_id": "int", **_AMOUNTS}
 )
-_NO_MONTH = 0
-
 MONTHLY_REVENUE = Table(
     "monthly_revenue", {"month_id": "int", "total_orders": "bigint", **_AMOUNTS}
 )
@@ -51,30 +47,45 @@ def _store_lookups(draft: Draft, sources: Sources) -> None:
 
 
 def _entries(snapshot: Snapshot, orders: DataFrame) -> DataFrame:
-    valued = current_orders(orders).join(snapshot.read(ORDER_VALUES), "order_id", "left")
+    """The entry of each order whose row in the batch wins, with its ``former`` entry, if any."""
+    earlier = snapshot.read(ORDER_LEDGER).join(orders.select("order_id").distinct(), "order_id")
+    former = latest(earlier, "order_id").select("order_id", F.struct("*").alias("former"))
+    winners = (
+        current_orders(orders)
+        .join(former, "order_id", "left")
+        .where("former is null or row_no > former.row_no")
+        .join(snapshot.read(ORDER_VALUES), "order_id", "left")
+    )
     counts = F.expr("completed and segment_ok and order_date is not null")
-    return lookup(valued, snapshot.read(CUSTOMER_STANDING), "customer_id", how="left").select(
+    return lookup(winners, snapshot.read(CUSTOMER_STANDING), "customer_id", how="left").select(
         "order_id",
         "row_no",
+        month_id("order_date").alias("month_id"),
         *(F.when(counts, F.col(name)).alias(name) for name in _AMOUNTS),
-        F.coalesce(month_id("order_date"), F.lit(_NO_MONTH)).alias("month_id"),
+        "former",
     )
 
 
+def _postings(entries: DataFrame, sign: str) -> DataFrame:
+    amounts = (f"{sign}{name} as {name}" for name in _AMOUNTS)
+    counted = entries.where("net_revenue is not null")
+    return counted.selectExpr("month_id", f"{sign}1 as total_orders", *amounts)
+
+
 def _apply_batch(draft: Draft, orders: DataFrame) -> None:
     with Scratch(draft.spark) as scratch:
         entries = scratch.keep(_entries(draft, orders))
-        months = accumulate(
-            draft, ORDER_LEDGER, "order_id", entries, lambda rows: latest(rows, "order_id")
+        postings = [_postings(entries, "+"), _postings(entries.select("former.*"), "-")]
+        totals = (
+            union_all([draft.read(MONTHLY_REVENUE), *postings])
+            .groupBy("month_id")
+            .agg(*sums("total_orders", *_AMOUNTS))
+        )
+        run_together(
+            draft.spark,
+            lambda: draft.append(ORDER_LEDGER, entries),
+            lambda: draft.replace(MONTHLY_REVENUE, totals.where("total_orders > 0")),
         )
-    totals = (
-        draft.read(ORDER_LEDGER, months)
-        .where("net_revenue is not null")
-        .groupBy("month_id")
-        .agg(F.count("*").alias("total_orders"), *sums(*_AMOUNTS))
-    )
-    others = draft.read(MONTHLY_REVENUE).where(~F.col("month_id").isin(list(months)))
-    draft.replace(MONTHLY_REVENUE, others.unionByName(totals))
 
 
 def track_monthly_revenue(orders: DataFrame, sources: Sources, store: Store) -> DataStreamWriter:

@@ -1,12 +1,17 @@
 """Storing order items as sales."""
 
 import logging
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.calendar import month_id
 from salesmart.functions.money import sums
-from salesmart.operators.numbering import continue_numbering, number_rows
+from salesmart.operators.numbering import fill_keys
 from salesmart.plans.current import Current
 from salesmart.plans.mart import MEASURES
 from salesmart.plans.sales import NO_ORDER, accepted_sales, checked_items, refused_items
@@ -23,21 +28,60 @@ HIGHEST_SALE_ID = "highest_sale_id"
 SALE_IDS = Table("sale_ids", {"sale_id": "bigint", "row_no": "bigint", "order_item_id": "bigint"})
 
 
-def append_items(draft: Draft, items: DataFrame, current: Current) -> None:
-    """Add the sales among ``items`` to the fact under new ids, and the rest to the quarantine."""
+@dataclass(frozen=True)
+class Intake:
+    """Items parted into numbered ``sales``, which fall in ``months``, and ``refused`` ones.
+
+    ``inserted`` counts the items that became sales, and ``deleted`` those that ceased to be.
+    """
+
+    sales: DataFrame
+    refused: DataFrame
+    months: set[int]
+    inserted: int
+    deleted: int
+
+
+def _with_sale_ids(draft: Draft, sales: DataFrame, new_sales: int) -> DataFrame:
     highest = draft.marks.get(HIGHEST_SALE_ID, 0)
+    draft.marks[HIGHEST_SALE_ID] = highest + new_sales
+    return fill_keys(sales, "row_no", "sale_id", after=highest)
+
+
+@contextmanager
+def take_in(draft: Draft, items: DataFrame, current: Current) -> Iterator[Intake]:
+    """Check items once, for use within the block, and reserve ids for the new sales.
+
+    Items that are stored as sales already bring their ``sale_id`` and keep it.
+    """
+    was_sale = F.isnotnull("sale_id") if "sale_id" in items.columns else F.lit(False)
     with Scratch(draft.spark) as scratch:
         checked = scratch.keep(checked_items(items, current))
-        sales = number_rows(accepted_sales(checked), "row_no", "sale_id", after=highest)
-        outcomes, _, _ = run_together(
+        outcomes = checked.groupBy(
+            "reason", was_sale.alias("was_sale"), month_id("order_date").alias("month")
+        )
+        months, refusals, inserted, deleted = set(), Counter(), 0, 0
+        for reason, stored, month, rows in outcomes.count().collect():
+            if reason is None:
+                months.add(month)
+                inserted += 0 if stored else rows
+            else:
+                refusals[reason] += rows
+                deleted += rows if stored else 0
+        skipped = refusals.pop(NO_ORDER, 0)
+        log.info("%d new sales, %d items without an order, refused %s", inserted, skipped, refusals)
+        sales = _with_sale_ids(draft, accepted_sales(checked), inserted)
+        yield Intake(sales, refused_items(checked), months, inserted, deleted)
+
+
+def append_items(draft: Draft, items: DataFrame, current: Current) -> None:
+    """Add the sales among ``items`` to the fact under new ids, and the rest to the quarantine."""
+    with take_in(draft, items, current) as intake:
+        run_together(
             draft.spark,
-            lambda: dict(checked.groupBy("reason").count().collect()),
-            lambda: draft.append(FACT_SALES, sales),
-            lambda: draft.append(REFUSED_ITEMS, refused_items(checked)),
+            lambda: draft.append(FACT_SALES, intake.sales),
+            lambda: draft.append(REFUSED_ITEMS, intake.refused),
         )
-    sold, skipped = outcomes.pop(None, 0), outcomes.pop(NO_ORDER, 0)
-    draft.marks[HIGHEST_SALE_ID] = highest + sold
-    log.info("stored %d sales, skipped %d items without an order, refused %s", sold, skipped, outcomes)
 
 
 def store_fact(draft: Draft, items: DataFrame, current: Current) -> None:
@@ -48,19 +92,13 @@ def store_fact(draft: Draft, items: DataFrame, current: Current) -> None:
     append_items(draft, items, current)
 
 
-def with_stable_sale_ids(draft: Draft, sales: DataFrame, known: DataFrame) -> DataFrame:
-    """Give sales the id that their item row has in ``known``, or else the next unused ones."""
-    numbered, draft.marks[HIGHEST_SALE_ID] = continue_numbering(
-        sales, known, "row_no", "sale_id", draft.marks.get(HIGHEST_SALE_ID, 0)
-    )
-    return numbered
-
-
 def update_sale_ids(draft: Draft, sales: DataFrame) -> None:
     """Bring a register of sale ids in line with all sales of a load, without storing the fact."""
+    known = draft.read(SALE_IDS).select("row_no", "sale_id")
     with Scratch(draft.spark) as scratch:
-        items = scratch.keep(sales.select("row_no", "order_item_id"))
-        draft.replace(SALE_IDS, with_stable_sale_ids(draft, items, draft.read(SALE_IDS)))
+        items = scratch.keep(sales.select("row_no", "order_item_id").join(known, "row_no", "left"))
+        new_sales = items.where("sale_id is null").count()
+        draft.replace(SALE_IDS, _with_sale_ids(draft, items, new_sales))
 
 
 def control_totals(fact: DataFrame) -> DataFrame:

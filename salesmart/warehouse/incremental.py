@@ -1,8 +1,9 @@
 """Keeping the warehouse current delivery by delivery.
 
 After each delivery the star holds what a full refresh over all deliveries so far would hold, except
-that a sale keeps the id that it got first. Only three kinds of item are judged: the delivered ones,
-those waiting in the quarantine, and the stored sales that the delivery bears on.
+that a sale keeps the id that it got first. Only three kinds of item are checked: the delivered
+ones, those waiting in the quarantine, and the stored sales that the delivery bears on. Only the
+months that lose or gain a sale are rewritten.
 """
 
 from pyspark.sql import DataFrame
@@ -12,19 +13,18 @@ from salesmart.domain import COMPLETED
 from salesmart.functions.money import TOTAL_AMOUNT, total
 from salesmart.operators.frames import union_all
 from salesmart.operators.joins import lookup
-from salesmart.operators.winners import latest
-from salesmart.plans.current import Current
-from salesmart.plans.sales import accepted_sales, checked_items, refused_items
+from salesmart.plans.current import current_customers, current_orders, current_products
+from salesmart.plans.mart import ITEM_COLUMNS
 from salesmart.session import run_together
 from salesmart.sources.landing import Sources
-from salesmart.storage.merge import exchange_rows
+from salesmart.storage.merge import partitions_of
 from salesmart.storage.scratch import Scratch
-from salesmart.storage.store import Draft, Store, Table
+from salesmart.storage.store import Draft, Snapshot, Store, Table
 from salesmart.warehouse import dimensions
-from salesmart.warehouse.fact import HIGHEST_SALE_ID, with_stable_sale_ids
+from salesmart.warehouse.fact import HIGHEST_SALE_ID, Intake, take_in
 from salesmart.warehouse.refresh import build_star
-from salesmart.warehouse.schema import FACT_SALES, ORDER_HEADERS, REFUSED_ITEMS
-from salesmart.warehouse.stored import stored_current
+from salesmart.warehouse.schema import FACT_SALES, ORDER_HEADERS, REFUSED_CUSTOMERS, REFUSED_ITEMS
+from salesmart.warehouse.stored import known_customers, known_products, parents_of
 
 DELIVERY_LOG = Table(
     "delivery_log",
@@ -41,69 +41,68 @@ DELIVERY_LOG = Table(
 _DONE_STEPS = "done_steps"
 
 
-def _merged(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """Of each id's stored and delivered row, the one with the higher ``row_no``."""
-    untouched = stored.join(delivered, key, "left_anti")
-    contested = union_all([stored.join(delivered, key, "left_semi"), delivered])
-    return union_all([untouched, latest(contested, key)])
-
-
 def _merge_parents(draft: Draft, delivery: Sources) -> None:
-    stored, delivered = stored_current(draft), Current.of(delivery)
-    customers = _merged(stored.customers, delivered.customers, "customer_id")
-    products = _merged(stored.products, delivered.products, "product_id")
-    orders = _merged(stored.orders, delivered.orders, "order_id")
+    customers = current_customers(union_all([known_customers(draft), delivery.customers]))
+    products = current_products(union_all([known_products(draft), delivery.products]))
     run_together(
         draft.spark,
         lambda: dimensions.add_dates(draft, delivery.orders),
         lambda: dimensions.store_customers(draft, customers),
         lambda: dimensions.store_products(draft, products),
-        lambda: draft.replace(ORDER_HEADERS, orders),
+        lambda: draft.append(ORDER_HEADERS, current_orders(delivery.orders)),
     )
 
 
-def _stale_sales(fact: DataFrame, delivery: Sources, current: Current) -> DataFrame:
+def _stale_sales(merged: Snapshot, delivery: Sources) -> DataFrame:
     """Stored sales whose order or item came again, whose buyer is refused or whose cost moved."""
     orders = union_all(rows.select("order_id") for rows in (delivery.orders, delivery.order_items))
-    refused = current.customers.where("not segment_ok")
-    products = current.products.join(delivery.products, "product_id", "left_semi")
+    products = known_products(merged).join(delivery.products, "product_id", "left_semi")
     news = {
-        "order_id": orders.distinct().selectExpr("order_id", "true as order_came"),
-        "customer_id": refused.selectExpr("customer_id", "true as customer_refused"),
-        "product_id": products.selectExpr("product_id", "true as product_came", "unit_cost as cost"),
+        "product_id": products.selectExpr("product_id", "true as recosted", "unit_cost as cost"),
+        "customer_id": merged.read(REFUSED_CUSTOMERS).selectExpr("customer_id", "true as refused"),
+        "order_id": orders.distinct().selectExpr("order_id", "true as came_again"),
     }
-    marked = fact
+    sales = merged.read(FACT_SALES)
     for key, rows in news.items():
-        marked = lookup(marked, rows, key, how="left")
-    stale = "order_came or customer_refused or (product_came and cost is distinct from unit_cost)"
-    return marked.where(stale).select(*fact.columns)
-
+        sales = lookup(sales, rows, key, how="left")
+    stale = sales.where("came_again or refused or (recosted and cost is distinct from unit_cost)")
+    return stale.select("sale_id", "month_id", "order_id", *ITEM_COLUMNS)
 
-def _merge_items(draft: Draft, delivery: Sources) -> None:
-    current = stored_current(draft)
-    delivered = delivery.order_items
-    with Scratch(draft.spark) as scratch:
-        stale = scratch.keep(_stale_sales(draft.read(FACT_SALES), delivery, current))
-        earlier = union_all([stale, draft.read(REFUSED_ITEMS)]).select(*delivered.columns)
-        items = delivered.unionByName(earlier.join(delivered, "row_no", "left_anti"))
-        checked = scratch.keep(checked_items(items, current))
-
-        def merge_sales() -> None:
-            sales = with_stable_sale_ids(draft, accepted_sales(checked), known=stale)
-            exchange_rows(draft, FACT_SALES, FACT_SALES.key, old=stale, new=sales)
 
-        run_together(
-            draft.spark, merge_sales, lambda: draft.replace(REFUSED_ITEMS, refused_items(checked))
-        )
+def _exchange_sales(draft: Draft, stale: DataFrame, intake: Intake) -> None:
+    if months := intake.months | partitions_of(FACT_SALES, stale):
+        kept = draft.read(FACT_SALES, months).join(stale, "sale_id", "left_anti")
+        sales = kept.unionByName(FACT_SALES.conform(intake.sales))
+        draft.replace_partitions(FACT_SALES, sales, months)
 
 
-def _log_entry(fact: DataFrame, step: int, rows_before: int, inserted: int) -> DataFrame:
+def _merge_delivery(draft: Draft, delivery: Sources) -> tuple[int, int]:
+    """Return how many items became sales, and how many ceased to be."""
+    if ORDER_HEADERS.name not in draft.tables:
+        build_star(draft, delivery)
+        return draft.marks[HIGHEST_SALE_ID], 0
+    _merge_parents(draft, delivery)
+    with Scratch(draft.spark) as scratch:
+        stale = scratch.keep(_stale_sales(draft, delivery))
+        earlier = union_all([stale, draft.read(REFUSED_ITEMS)]).drop("month_id", "reason")
+        items = union_all([earlier, delivery.order_items.join(earlier, "row_no", "left_anti")])
+        parents = parents_of(draft, union_all([earlier, delivery.order_items]))
+        with take_in(draft, items, parents) as intake:
+            run_together(
+                draft.spark,
+                lambda: _exchange_sales(draft, stale, intake),
+                lambda: draft.replace(REFUSED_ITEMS, intake.refused),
+            )
+    return intake.inserted, intake.deleted
+
+
+def _log_entry(fact: DataFrame, step: int, inserted: int, deleted: int) -> DataFrame:
     completed = F.col("status") == COMPLETED
     return fact.agg(
         F.lit(step).alias("step"),
         F.count("*").alias("sale_rows"),
         F.lit(inserted).alias("inserted"),
-        (rows_before + inserted - F.count("*")).alias("deleted"),
+        F.lit(deleted).alias("deleted"),
         total("net_revenue", where=completed).alias("completed_net"),
         total("gross_margin", where=completed).alias("completed_margin"),
     )
@@ -119,14 +118,7 @@ def apply_delivery(store: Store, step: int, delivery: Sources) -> bool:
     if step in done:
         return False
     with store.update() as draft:
-        if ORDER_HEADERS.name in draft.tables:
-            rows_before, ids_before = draft.read(FACT_SALES).count(), draft.marks[HIGHEST_SALE_ID]
-            _merge_parents(draft, delivery)
-            _merge_items(draft, delivery)
-        else:
-            rows_before = ids_before = 0
-            build_star(draft, delivery)
-        inserted = draft.marks[HIGHEST_SALE_ID] - ids_before
-        draft.append(DELIVERY_LOG, _log_entry(draft.read(FACT_SALES), step, rows_before, inserted))
+        inserted, deleted = _merge_delivery(draft, delivery)
+        draft.append(DELIVERY_LOG, _log_entry(draft.read(FACT_SALES), step, inserted, deleted))
         draft.marks[_DONE_STEPS] = [*done, step]
     return True

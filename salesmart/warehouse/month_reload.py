@@ -12,56 +12,54 @@ from salesmart.functions.money import total
 from salesmart.operators.joins import lookup
 from salesmart.plans.current import Current
 from salesmart.plans.dimensions import customer_dimension, product_dimension
-from salesmart.plans.sales import accepted_sales, checked_items, refused_items
 from salesmart.session import run_together
 from salesmart.sources.landing import Sources
 from salesmart.storage.merge import insert_missing
 from salesmart.storage.scratch import Scratch
 from salesmart.storage.store import Draft, Store
 from salesmart.warehouse.dimensions import add_dates
-from salesmart.warehouse.fact import with_stable_sale_ids
+from salesmart.warehouse.fact import Intake, take_in
 from salesmart.warehouse.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, REFUSED_ITEMS
 from salesmart.warehouse.stored import require_warehouse
 
 
-def _replace_sales(draft: Draft, checked: DataFrame, months: Collection[int]) -> None:
-    sales = with_stable_sale_ids(draft, accepted_sales(checked), draft.read(FACT_SALES, months))
-    draft.replace_partitions(FACT_SALES, sales, months)
+def _complete_dimensions(draft: Draft, current: Current) -> None:
+    customers, products = customer_dimension(current.customers), product_dimension(current.products)
+    run_together(
+        draft.spark,
+        lambda: add_dates(draft, current.orders),
+        lambda: insert_missing(draft, DIM_CUSTOMER, DIM_CUSTOMER.key, customers),
+        lambda: insert_missing(draft, DIM_PRODUCT, DIM_PRODUCT.key, products),
+    )
 
 
-def _replace_refusals(draft: Draft, checked: DataFrame) -> None:
+def _replace_refusals(draft: Draft, intake: Intake) -> None:
+    checked = intake.sales.select("row_no").union(intake.refused.select("row_no"))
     others = draft.read(REFUSED_ITEMS).join(checked, "row_no", "left_anti")
-    draft.replace(REFUSED_ITEMS, others.unionByName(REFUSED_ITEMS.conform(refused_items(checked))))
+    draft.replace(REFUSED_ITEMS, others.unionByName(REFUSED_ITEMS.conform(intake.refused)))
 
 
 def reload_months(store: Store, sources: Sources, months: Collection[int]) -> None:
     """Replace the stored sales of the months, given as YYYYMM, by those that the sources hold now.
 
     A month may become empty. The files of other months are neither read nor rewritten, so an order
-    whose date moved across the boundary stands twice or not at all until the next refresh. The
-    dimensions only gain the rows that they lack.
+    whose date moved across the boundary stands twice or not at all until the next refresh. Sales
+    that stay keep their id, and the dimensions only gain the rows that they lack.
     """
     current = Current.of(sources)
     with store.update() as draft, Scratch(store.spark) as scratch:
         require_warehouse(draft)
-        orders, *_ = run_together(
-            store.spark,
-            lambda: scratch.keep(current.orders.where(month_id("order_date").isin(*months))),
-            lambda: add_dates(draft, sources.orders),
-            lambda: insert_missing(
-                draft, DIM_CUSTOMER, DIM_CUSTOMER.key, customer_dimension(current.customers)
-            ),
-            lambda: insert_missing(
-                draft, DIM_PRODUCT, DIM_PRODUCT.key, product_dimension(current.products)
-            ),
-        )
+        orders = scratch.keep(current.orders.where(month_id("order_date").isin(*months)))
+        current = replace(current, orders=orders)
         items = lookup(sources.order_items, orders.select("order_id"), "order_id", how="left_semi")
-        checked = scratch.keep(checked_items(items, replace(current, orders=orders)))
-        run_together(
-            store.spark,
-            lambda: _replace_sales(draft, checked, months),
-            lambda: _replace_refusals(draft, checked),
-        )
+        ids = draft.read(FACT_SALES, months).select("row_no", "sale_id")
+        with take_in(draft, items.join(ids, "row_no", "left"), current) as intake:
+            run_together(
+                store.spark,
+                lambda: _complete_dimensions(draft, current),
+                lambda: draft.replace_partitions(FACT_SALES, intake.sales, months),
+                lambda: _replace_refusals(draft, intake),
+            )
 
 
 def month_totals(fact: DataFrame, reloaded: Collection[int]) -> DataFrame:

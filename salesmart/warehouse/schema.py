@@ -128,7 +128,7 @@ REFUSED_CUSTOMER_UPDATES = _quarantine_table("refused_customer_updates", layouts
 REFUSED_PRODUCTS = _quarantine_table("refused_products", layouts.PRODUCTS)
 REFUSED_ITEMS = _quarantine_table("refused_items", layouts.ORDER_ITEMS)
 
-# What later deliveries of items are checked against.
+# What items are checked against. Each delivery appends its orders; the highest row_no wins.
 ORDER_HEADERS = Table(
     "order_headers",
     {

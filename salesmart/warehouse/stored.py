@@ -10,6 +10,7 @@ from salesmart.domain import COMPLETED
 from salesmart.functions.calendar import date_of
 from salesmart.operators.frames import union_all
 from salesmart.operators.joins import lookup
+from salesmart.operators.winners import latest
 from salesmart.plans.current import Current, segment_ok
 from salesmart.plans.mart import ORDER_COLUMNS, SALE_COLUMNS, LandedMart, Mart, order_totals
 from salesmart.sources.landing import Sources
@@ -47,14 +48,22 @@ def register_views(snapshot: Snapshot) -> None:
         snapshot.read(table).createOrReplaceTempView(name)
 
 
-def stored_current(snapshot: Snapshot) -> Current:
-    """The customers, products and orders that the warehouse has seen, refused ones included."""
+def known_customers(snapshot: Snapshot) -> DataFrame:
+    """The current row of every customer that the warehouse has seen, refused ones included."""
     customers = union_all(map(snapshot.read, (DIM_CUSTOMER, REFUSED_CUSTOMERS)))
-    return Current(
-        customers=customers.withColumn("segment_ok", segment_ok()),
-        products=union_all(map(snapshot.read, (DIM_PRODUCT, REFUSED_PRODUCTS))),
-        orders=snapshot.read(ORDER_HEADERS),
-    )
+    return customers.withColumn("segment_ok", segment_ok())
+
+
+def known_products(snapshot: Snapshot) -> DataFrame:
+    """The current row of every product that the warehouse has seen, refused ones included."""
+    return union_all(map(snapshot.read, (DIM_PRODUCT, REFUSED_PRODUCTS)))
+
+
+def parents_of(snapshot: Snapshot, items: DataFrame) -> Current:
+    """What a batch of items is checked against. Of all orders, only those that it names go on."""
+    named = items.select("order_id").distinct()
+    orders = latest(snapshot.read(ORDER_HEADERS).join(named, "order_id"), "order_id")
+    return Current(known_customers(snapshot), known_products(snapshot), orders)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from salesmart.statements import statement_of
+from salesmart.statements import expand, statement_of
 
 _SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string"}
 
@@ -21,6 +21,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select(data_dir: str, query: str) -> list[tuple]:
+    """The rows of a query that may use the current rows, ``sales`` and ``baskets``."""
+    with connect(data_dir) as connection:
+        return connection.sql(expand("WITH $current, $sales, $baskets\n") + query).fetchall()
+
+
 def _sort_key(row: Sequence) -> list:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact + [f"{value:.6e}" for value in row if isinstance(value, float)]

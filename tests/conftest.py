@@ -11,7 +11,8 @@ from tests.shops import Shop, messy_shop, tiny_shop
 # The inputs are tiny, so compiling their plans would take longer than running them.
 _QUICK_START = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1"
+    " -XX:ReservedCodeCacheSize=512m",
     "spark.sql.codegen.wholeStage": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -64,6 +65,11 @@ def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tiny_dir(tmp_path_factory):
     return tiny_shop().land(tmp_path_factory.mktemp("tiny"))
