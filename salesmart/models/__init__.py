@@ -1 +1 @@
-"""Models that learn from the sales before a day and are judged on the sales from that day on."""
+"""Models that learn from the sales before a day and are tested on the sales from that day on."""

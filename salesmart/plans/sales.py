@@ -1,6 +1,6 @@
 """What makes an order item a sale, and what the sale is worth.
 
-Every item row is judged on its own, repeated ones too. The rules are stated once and serve two
+Every item row is checked on its own, repeated ones too. The rules are stated once and serve two
 plans: loads label each item with the first rule that it breaks, and reports keep the items that
 break none, for which Spark turns the outer joins into inner ones and filters at the scans.
 """

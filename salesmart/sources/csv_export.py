@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.session import run_together
 from salesmart.sources.landing import Sources
-from salesmart.sources.layouts import Layout
+from salesmart.sources.layouts import LAYOUTS, Layout
 from salesmart.storage.store import Store, Table
 
 # A file whose fields hold line breaks is read by one task, so no file may grow without limit.
@@ -30,21 +30,23 @@ def csv_path(folder: str, layout: Layout) -> str:
     return f"{folder}/{layout.name}.csv"
 
 
-def _write_source(rows: DataFrame, layout: Layout, folder: str) -> None:
-    writer = rows.select(*layout.columns).write.options(**_DIALECT)
-    writer.options(emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(csv_path(folder, layout))
-
-
-def export_sources(store: Store, sources: Sources) -> str:
+def export_sources(store: Store, sources: Sources, keep_order: bool = False) -> str:
     """Write one CSV folder per source and return the folder that holds the four.
 
-    The export takes the place of the store's earlier one once all four are complete.
+    The export takes the place of the store's earlier one once all four are complete. Sorting the
+    rows costs a shuffle, so only with ``keep_order`` is the last row of an id its current one.
     """
+    name = f"exports/{uuid4().hex}"
+    folder = f"{store.root}/{name}"
+
+    def write(layout: Layout) -> None:
+        rows = sources[layout].orderBy("row_no") if keep_order else sources[layout]
+        writer = rows.select(*layout.columns).write.options(**_DIALECT, emptyValue="")
+        writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(csv_path(folder, layout))
+
     with store.update() as draft:
-        draft.marks[_EXPORT_MARK] = f"exports/{uuid4().hex}"
-        folder = f"{store.root}/{draft.marks[_EXPORT_MARK]}"
-        writes = (partial(_write_source, rows, layout, folder) for layout, rows in sources.items())
-        run_together(store.spark, *writes)
+        run_together(store.spark, *(partial(write, layout) for layout in LAYOUTS))
+        draft.marks[_EXPORT_MARK] = name
     return folder
 
 

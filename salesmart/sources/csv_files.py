@@ -1,8 +1,8 @@
 """Cutting CSV files into numbered records, in parallel within each file.
 
 A quoted field may hold line breaks, so a line's meaning depends on the lines before it, and Spark's
-multi-line reader gives each file to one task. Here every line is first judged for both cases, as
-the start of a record and as the inside of a quoted field. Those judgements compose, so they are
+multi-line reader gives each file to one task. Here every line is first tested for both cases, as
+the start of a record and as the inside of a quoted field. The outcomes compose, so they are
 chained within each file split, and then across the splits with one row for each.
 """
 
@@ -27,6 +27,7 @@ _CONTINUES = rf'\A{QUOTED_TEXT}(?:\z|",{_OPEN_FIELD})'
 _CLOSES = rf'\A{QUOTED_TEXT}"(?:,{FIELD})*+\r?\z'
 
 _SPLIT = ["file", "split_start"]
+_NUMBER_WIDTH = 20
 
 
 class HeaderError(ValueError):
@@ -43,10 +44,19 @@ def _read_lines(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     )
 
 
+def _natural_order(name: str) -> Column:
+    """A sort key that compares the numbers in a name by value, so that part-9 precedes part-10."""
+    padded = F.regexp_replace(name, r"\d+", "0" * _NUMBER_WIDTH + "$0")
+    return F.regexp_replace(padded, rf"\d*(\d{{{_NUMBER_WIDTH}}})", "$1")
+
+
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_no``, counting through the files by name, and mark each file's ``first_line``."""
-    splits = lines.groupBy(*_SPLIT).agg(F.min("position").alias("first"), F.count("*").alias("size"))
-    starts = splits.withColumn("before", sum_before("size", Window.orderBy(*_SPLIT)))
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.min("position").alias("first"), F.count("*").alias("size")
+    )
+    in_order = Window.orderBy(_natural_order("file"), *_SPLIT)
+    starts = splits.withColumn("before", sum_before("size", in_order))
     return lines.join(materialize(starts), _SPLIT).selectExpr(
         "source_name",
         *_SPLIT,
@@ -77,7 +87,7 @@ def _chain(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
 def _multi_line_records(lines: DataFrame) -> DataFrame:
     """The ``line_no`` of each line of a record that has several, with its first as ``record_no``."""
     line = F.col("line")
-    judged = lines.where(line.contains('"') | F.col("first_line")).select(
+    tested = lines.where(line.contains('"') | F.col("first_line")).select(
         *_SPLIT,
         "line_no",
         line.rlike(_OPENS).alias("opens"),
@@ -86,7 +96,7 @@ def _multi_line_records(lines: DataFrame) -> DataFrame:
     )
     # A line that can neither continue nor close an open field starts afresh. The quote that was
     # left open then spoils only its own line.
-    steps = judged.selectExpr(
+    steps = tested.selectExpr(
         "*", "opens as if_outside", "continues or (opens and not closes) as if_inside"
     )
     in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")

@@ -6,6 +6,7 @@ changed nothing, and a reader is never disturbed by a load. A store has one writ
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -72,6 +73,11 @@ class Snapshot:
         """The folders that hold the table's files, for tools that read them directly."""
         return [f"{self.root}/{folder}" for folder in self._folders(table)]
 
+    def pieces(self, table: Table) -> Counter:
+        """The number of folders per partition; a table without partitions has the one ``None``."""
+        folders = self._folders(table)
+        return Counter(_partition_of(each) if table.partition_by else None for each in folders)
+
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """A table, or some of its partitions. One that was never written has no rows."""
         paths = self.paths(table)

@@ -48,12 +48,15 @@ def assert_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], ordere
     assert len(actual) == len(expected)
 
 
-def assert_matches_statement(result: DataFrame, job: Callable, data_dir: str) -> None:
+def assert_matches_statement(
+    result: DataFrame, job: Callable, data_dir: str, in_any_order: bool = False
+) -> None:
     """A job's result has the columns, types and rows of its statement, and its order if any."""
     statement = statement_of(job)
+    ordered = "\nORDER BY" in statement and not in_any_order
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
         kinds = (str(kind).lower() for kind in expected.types)
         columns = zip(expected.columns, (_SPARK_TYPE_NAMES.get(k, k) for k in kinds), strict=True)
         assert result.dtypes == list(columns)
-        assert_rows(result.collect(), expected.fetchall(), ordered="\nORDER BY" in statement)
+        assert_rows(result.collect(), expected.fetchall(), ordered)

@@ -11,8 +11,7 @@ from tests.shops import Shop, messy_shop, tiny_shop
 # The inputs are tiny, so compiling their plans would take longer than running them.
 _QUICK_START = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1"
-    " -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.sql.codegen.wholeStage": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
