@@ -1,29 +1,31 @@
 """Channel look-ups. The list is fixed, so they are expressions instead of joins."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from salesmart.domain import CHANNELS, DEFAULT_CHANNEL
 
 
-def _translate(column: str, known: str, wanted: str) -> Column:
-    value = F.col(column)
-    return F.coalesce(
-        *(F.when(value == getattr(each, known), getattr(each, wanted)) for each in CHANNELS)
-    )
+def _translate(column: str, values: Mapping[object, object], otherwise: object = "null") -> Column:
+    whens = " ".join(f"when {known!r} then {wanted!r}" for known, wanted in values.items())
+    return F.expr(f"case {column} {whens} else {otherwise} end")
 
 
 def channel_id() -> Column:
     """The id that an order's ``channel`` text resolves to, the default one if it is unknown."""
-    known = _translate("channel", "channel_name", "channel_id")
-    return F.coalesce(known, F.lit(DEFAULT_CHANNEL.channel_id)).alias("channel_id")
+    ids = {each.channel_name: each.channel_id for each in CHANNELS}
+    return _translate("channel", ids, otherwise=DEFAULT_CHANNEL.channel_id).alias("channel_id")
 
 
 def channel_name() -> Column:
     """The name that belongs to ``channel_id``."""
-    return _translate("channel_id", "channel_id", "channel_name").alias("channel_name")
+    names = {each.channel_id: each.channel_name for each in CHANNELS}
+    return _translate("channel_id", names).alias("channel_name")
 
 
 def channel_type() -> Column:
     """The type that belongs to ``channel_id``."""
-    return _translate("channel_id", "channel_id", "channel_type").alias("channel_type")
+    types = {each.channel_id: each.channel_type for each in CHANNELS}
+    return _translate("channel_id", types).alias("channel_type")

@@ -6,29 +6,15 @@ from pyspark.sql import functions as F
 LINE_AMOUNT = "decimal(28,4)"
 TOTAL_AMOUNT = "decimal(38,4)"
 
+# An item's amounts as SQL over its columns. No discount given means none granted.
+LINE_DISCOUNT = "coalesce(discount, 0.00)"
+LINE_GROSS = f"cast(quantity * unit_price as {LINE_AMOUNT})"
+LINE_NET = f"cast(quantity * unit_price * (1 - {LINE_DISCOUNT}) as {LINE_AMOUNT})"
+LINE_COST = f"cast(quantity * unit_cost as {LINE_AMOUNT})"
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def line_discount() -> Column:
-    """An item's discount; none given means none granted."""
-    return F.expr("coalesce(discount, 0.00)")
-
-
-def line_gross() -> Column:
-    """An item's revenue before discount."""
-    return F.expr("quantity * unit_price").cast(LINE_AMOUNT)
 
-
-def line_net() -> Column:
-    """An item's revenue after discount."""
-    return (F.expr("quantity * unit_price") * (1 - line_discount())).cast(LINE_AMOUNT)
-
-
-def line_cost() -> Column:
-    """The cost of an item's goods."""
-    return F.expr("quantity * unit_cost").cast(LINE_AMOUNT)
+def _column(value: Column | str) -> Column:
+    return F.expr(value) if isinstance(value, str) else value
 
 
 def total(amount: Column | str, where: Column | None = None) -> Column:
@@ -39,7 +25,7 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
 
 def sums(*names: str) -> list[Column]:
     """The sum of each named column, under the same name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) as {name}") for name in names]
 
 
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:

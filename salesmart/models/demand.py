@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import ratio
-from salesmart.operators.frames import as_rows
 from salesmart.plans.mart import Mart
 from salesmart.storage.scratch import materialize
 
@@ -34,7 +33,8 @@ def _earlier_origins(shop: dict[int, int]) -> list[int]:
 
 
 def _units_in(weeks: list[int]) -> Column:
-    return F.sum(F.when(F.col("week").isin(weeks), F.col("units")).otherwise(0))
+    listed = ", ".join(map(str, weeks)) or "null"
+    return F.expr(f"sum(if(week in ({listed}), units, 0))")
 
 
 def forecast_demand(mart: Mart, start: date, weeks: int = 8) -> DataFrame:
@@ -48,34 +48,37 @@ def forecast_demand(mart: Mart, start: date, weeks: int = 8) -> DataFrame:
     week = F.floor(F.datediff("order_date", F.lit(start)) / 7).alias("week")
     sales = mart.completed().sales("category")
     weekly = materialize(sales.groupBy("category", week).agg(F.sum("quantity").alias("units")))
+
     # The shop's history is one number per calendar week.
     shop = defaultdict(int, weekly.where("week < 0").groupBy("week").sum("units").collect())
     origins = _earlier_origins(shop)
+    same_weeks = [[origin + ahead for origin in origins] for ahead in range(weeks)]
     shop_level = sum(shop[week] for week in _level_weeks(origins)) / LEVEL_WEEKS
+    shop_lifts = [
+        sum(shop[week] for week in each) / shop_level if origins else 1.0 for each in same_weeks
+    ]
 
-    def row(ahead: int) -> dict[str, object]:
-        shop_lift = sum(shop[origin + ahead] for origin in origins) / shop_level if origins else 1.0
-        lift = ratio(
-            F.get("earlier_units", ahead) + _PRIOR_UNITS * shop_lift,
-            F.greatest("earlier_level", F.lit(0)) + _PRIOR_UNITS,
-        )
-        return {
-            "week_start": F.date_add(F.lit(start), 7 * ahead),
-            "actual_units": F.get("actual_units", ahead),
-            "baseline_units": F.col("level"),
-            "forecast_units": F.greatest(F.col("level") * lift, F.lit(0.0)),
-        }
-
-    horizon = range(weeks)
-    same_weeks = ([origin + ahead for origin in origins] for ahead in horizon)
     categories = weekly.groupBy("category").agg(
         F.min("week").alias("first_week"),
         (_units_in(_level_weeks([0])) / LEVEL_WEEKS).alias("level"),
         (_units_in(_level_weeks(origins)) / LEVEL_WEEKS).alias("earlier_level"),
         F.array(*map(_units_in, same_weeks)).alias("earlier_units"),
-        F.array(*(_units_in([ahead]) for ahead in horizon)).alias("actual_units"),
+        F.array(*(_units_in([ahead]) for ahead in range(weeks))).alias("actual_units"),
+    )
+    horizon = categories.where("first_week < 0").select(
+        "*", F.posexplode(F.lit(shop_lifts)).alias("ahead", "shop_lift")
+    )
+    lift = ratio(
+        f"earlier_units[ahead] + {_PRIOR_UNITS} * shop_lift",
+        f"greatest(earlier_level, 0) + {_PRIOR_UNITS}",
+    )
+    return horizon.select(
+        "category",
+        F.date_add(F.lit(start), 7 * F.col("ahead")).alias("week_start"),
+        F.get("actual_units", "ahead").alias("actual_units"),
+        F.col("level").alias("baseline_units"),
+        F.greatest(F.col("level") * lift, F.lit(0.0)).alias("forecast_units"),
     )
-    return categories.where("first_week < 0").select("category", as_rows(map(row, horizon)))
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:

@@ -25,8 +25,6 @@ def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) ->
 
 def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     """One row that has each frame's number of rows in the column of its name."""
-    tagged = union_all(
-        rows.select(F.lit(tag).alias("tag")) for tag, rows in enumerate(frames.values())
-    )
-    counts = (F.count_if(F.col("tag") == tag).alias(name) for tag, name in enumerate(frames))
-    return tagged.agg(*counts)
+    tagged = union_all(rows.selectExpr(f"{tag} as tag") for tag, rows in enumerate(frames.values()))
+    counts = (f"count_if(tag = {tag}) as {name}" for tag, name in enumerate(frames))
+    return tagged.selectExpr(*counts)

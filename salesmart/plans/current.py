@@ -18,12 +18,12 @@ from salesmart.sources.landing import Sources
 
 def segment_ok() -> Column:
     """Whether a customer's segment is one of the list, or not stated."""
-    return F.col("segment").isNull() | F.col("segment").isin(*SEGMENTS)
+    return F.expr(f"segment is null or segment in {SEGMENTS}")
 
 
 def with_order_flags(orders: DataFrame) -> DataFrame:
     """Add ``channel_id`` and ``completed`` to order rows."""
-    completed = F.col("status") == COMPLETED
+    completed = F.expr(f"status = '{COMPLETED}'")
     return orders.withColumns({"channel_id": channel_id(), "completed": completed})
 
 

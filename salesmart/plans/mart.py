@@ -67,14 +67,14 @@ class LandedMart(Mart):
     def sales(self, *attributes: str) -> DataFrame:
         items = sound_items(self.items, self.current)
         sold = lookup(items, sound_orders(self.current), "order_id")
-        return with_measures(sold).select(*SALE_COLUMNS, *attributes)
+        return with_measures(sold).selectExpr(*SALE_COLUMNS, *attributes)
 
     def orders(self, *attributes: str) -> DataFrame:
         # Totalled first, both sides have one row per order and the join reuses their shuffle.
         items = with_measures(sound_items(self.items, self.current))
         totals = items.groupBy("order_id").agg(*order_totals())
         orders = totals.join(sound_orders(self.current), "order_id")
-        return orders.select(*ORDER_COLUMNS, "sale_rows", *MEASURES, *attributes)
+        return orders.selectExpr(*ORDER_COLUMNS, "sale_rows", *MEASURES, *attributes)
 
     def customers(self) -> DataFrame:
         return customer_dimension(self.current.customers)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import date_id, month_id
-from salesmart.functions.money import LINE_AMOUNT, line_cost, line_discount, line_gross, line_net
+from salesmart.functions.money import LINE_AMOUNT, LINE_COST, LINE_DISCOUNT, LINE_GROSS, LINE_NET
 from salesmart.operators.joins import lookup
 from salesmart.plans.current import Current
 from salesmart.plans.dimensions import (
@@ -67,15 +67,14 @@ def _passing(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 
 def with_measures(items: DataFrame) -> DataFrame:
     """Add revenue, cost and margin to items that have their product's ``unit_cost``."""
-    priced = items.withColumns(
-        {
-            "discount": line_discount(),
-            "gross_revenue": line_gross(),
-            "net_revenue": line_net(),
-            "cogs": line_cost(),
-        }
+    priced = items.selectExpr(
+        "* except (discount)",
+        f"{LINE_DISCOUNT} as discount",
+        f"{LINE_GROSS} as gross_revenue",
+        f"{LINE_NET} as net_revenue",
+        f"{LINE_COST} as cogs",
     )
-    return priced.withColumn("gross_margin", F.expr("net_revenue - cogs").cast(LINE_AMOUNT))
+    return priced.selectExpr("*", f"cast(net_revenue - cogs as {LINE_AMOUNT}) as gross_margin")
 
 
 def sound_orders(current: Current) -> DataFrame:

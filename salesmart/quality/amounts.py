@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import year_and_month
-from salesmart.functions.money import LINE_AMOUNT, line_net, percent, total
+from salesmart.functions.money import LINE_AMOUNT, LINE_NET, percent, total
 from salesmart.operators.joins import lookup
 from salesmart.plans.current import current_orders
 from salesmart.plans.mart import LandedMart
@@ -20,7 +20,7 @@ _CENTS = "decimal(38,2)"
 
 def unreconciled_orders(sources: Sources) -> DataFrame:
     """The current orders whose stated total cannot be confirmed from their item rows, and why."""
-    amount = F.round(line_net(), 2)
+    amount = F.expr(f"round({LINE_NET}, 2)")
     lines = sources.order_items.groupBy("order_id").agg(
         F.count("*").alias("item_rows"),
         F.when(F.count(amount) == F.count("*"), F.sum(amount)).cast(_CENTS).alias("lines_total"),
@@ -45,13 +45,13 @@ def unreconciled_orders(sources: Sources) -> DataFrame:
 
 def wrong_subtotals(items: DataFrame) -> DataFrame:
     """The priced item rows whose subtotal is missing or differs from their net revenue."""
-    compared = items.where("quantity is not null and unit_price is not null").select(
+    compared = items.where("quantity is not null and unit_price is not null").selectExpr(
         "row_no",
         "order_item_id",
         "order_id",
         "subtotal",
-        line_net().alias("net_revenue"),
-        (F.col("subtotal") - line_net()).cast(LINE_AMOUNT).alias("difference"),
+        f"{LINE_NET} as net_revenue",
+        f"cast(subtotal - {LINE_NET} as {LINE_AMOUNT}) as difference",
     )
     return compared.where(F.isnull("subtotal") | (F.abs("difference") > TOLERANCE_PER_LINE))
 

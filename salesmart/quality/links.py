@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.domain import CHANNEL_NAMES
-from salesmart.functions.money import line_gross, total
+from salesmart.functions.money import LINE_GROSS, total
 from salesmart.operators.frames import as_rows
 from salesmart.operators.joins import lookup
 from salesmart.plans.current import Current, current_orders
@@ -17,13 +17,13 @@ from salesmart.sources.landing import Sources
 def orphans(sources: Sources) -> DataFrame:
     """The item rows whose order is not named or has never come, with the revenue at stake."""
     orders = sources.orders.select("order_id").distinct()
-    return lookup(sources.order_items, orders, "order_id", how="left_anti").select(
+    return lookup(sources.order_items, orders, "order_id", how="left_anti").selectExpr(
         "row_no",
         "order_item_id",
         "order_id",
         "product_id",
         "load_date",
-        line_gross().alias("gross_revenue"),
+        f"{LINE_GROSS} as gross_revenue",
     )
 
 
@@ -88,6 +88,6 @@ def silent_defaults(sources: Sources) -> DataFrame:
         .agg(
             F.count("*").alias("item_rows"),
             F.count_distinct("order_id").alias("total_orders"),
-            total(line_gross()).alias("gross_revenue"),
+            total(LINE_GROSS).alias("gross_revenue"),
         )
     )

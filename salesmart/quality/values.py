@@ -25,21 +25,19 @@ ALLOWED_VALUES = {
 
 
 def _missing_values(rows: DataFrame, layout: Layout, columns: Sequence[str]) -> DataFrame:
-    findings = []
-    for name in columns:
-        null = F.isnull(name)
-        blank = F.trim(name) == "" if layout.columns[name] == "string" else F.lit(False)
-        findings.append(
-            F.struct(
-                F.lit(landed_table(layout).name).alias("table_name"),
-                F.lit(name).alias("column_name"),
-                F.count("*").alias("rows_checked"),
-                F.count_if(null).alias("null_rows"),
-                F.count_if(blank).alias("blank_rows"),
-                F.min(F.when(null | blank, F.col("row_no"))).alias("first_bad_row_no"),
-            )
-        )
-    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    def finding(name: str) -> str:
+        blank = f"trim({name}) = ''" if layout.columns[name] == "string" else "false"
+        return f"""struct(
+            '{landed_table(layout).name}' as table_name,
+            '{name}' as column_name,
+            count(*) as rows_checked,
+            count_if({name} is null) as null_rows,
+            count_if({blank}) as blank_rows,
+            min(row_no) filter (where {name} is null or {blank}) as first_bad_row_no
+        )"""
+
+    findings = rows.selectExpr(f"array({', '.join(map(finding, columns))}) as findings")
+    return findings.select(F.inline("findings"))
 
 
 def missing_values(sources: Sources) -> DataFrame:

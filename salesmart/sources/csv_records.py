@@ -5,12 +5,12 @@ commas, line breaks and doubled quotes; elsewhere a quote is an ordinary charact
 parser repairs broken quoting silently, so fields are cut by patterns, which can report it.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.frames import union_all
 from salesmart.sources.landing import Sources
 from salesmart.sources.layouts import LAYOUTS, Field, Layout
 from salesmart.storage.store import Draft, Snapshot, Table
@@ -30,11 +30,12 @@ REJECTED_RECORDS = Table(
         "record_text": "string",
     },
 )
+_ACCEPTED_PREFIX = "csv_"
 
 
 def accepted_table(layout: Layout) -> Table:
     """The table of a source's accepted records."""
-    return Table(f"csv_{layout.name}", {"record_no": "bigint", **layout.columns})
+    return Table(_ACCEPTED_PREFIX + layout.name, {"record_no": "bigint", **layout.columns})
 
 
 def _cut_fields(record: Column) -> Column:
@@ -45,75 +46,83 @@ def _cut_fields(record: Column) -> Column:
     )
 
 
-def _field_text(raw: Column, field: Field) -> Column:
-    """A field without its quoting, or its default if it is empty or missing."""
-    unquoted = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(raw.startswith('"'), unquoted).otherwise(raw)
-    return F.when(~raw.isin("", '""'), text).otherwise(F.lit(field.default))
+def _text(place: int) -> str:
+    """The field at a place without its quoting; null if it is empty or missing."""
+    raw = f"get(fields, {place})"
+    unquoted = f"""replace(substr({raw}, 2, length({raw}) - 2), '""', '"')"""
+    return f"""nullif(if(startswith({raw}, '"'), {unquoted}, {raw}), '') as text_{place}"""
 
 
-def _text_column(field: Field) -> str:
-    return f"{field.name}_text"
+def _value(field: Field, place: int) -> str:
+    text, form = f"text_{place}", field.format
+    if field.default is not None:
+        text = f"coalesce({text}, '{field.default}')"
+    if form.pattern is None:
+        return text
+    return rf"if({text} rlike r'\A{form.pattern}\z', try_cast({text} as {form.sql_type}), null)"
 
 
-def _value(field: Field) -> Column:
-    text = F.col(_text_column(field))
-    if field.format.pattern is None:
-        return text
-    well_formed = text.rlike(rf"\A{field.format.pattern}\z")
-    return F.when(well_formed, text.try_cast(field.format.sql_type))
-
-
-def _first_fault(layout: Layout) -> dict[str, Column]:
-    """The columns ``reason`` and ``field_name``; both are null for a sound record."""
-    broken = F.col("fields").isNull()
-    reason = F.when(broken, "broken_quoting")
-    field_name = F.when(broken, None)
-    for field in layout.fields:
-        if field.required:
-            at_fault = F.col(field.name).isNull()
-            empty = F.col(_text_column(field)).isNull()
-            reason = reason.when(at_fault, F.when(empty, "missing").otherwise("ill_formed"))
-            field_name = field_name.when(at_fault, field.name)
-    return {"reason": reason, "field_name": field_name}
-
-
-def parse_source(records: DataFrame, layout: Layout) -> DataFrame:
-    """One source's records with typed fields and any fault, without headers and empty records."""
-    record = F.col("record_text")
-    texts = {
-        _text_column(field): _field_text(F.get("fields", position), field)
-        for position, field in enumerate(layout.fields)
-    }
-    parsed = (
-        records.where((F.col("source_name") == layout.name) & ~record.isin("", layout.header))
-        .withColumn("fields", _cut_fields(record))
-        .withColumns(texts)
-        .withColumns({field.name: _value(field) for field in layout.fields})
-        .withColumns(_first_fault(layout))
+def _values(layouts: Sequence[Layout]) -> list[str]:
+    """Every field of any source, typed; null in the records of the sources that lack it."""
+    cases = defaultdict(str)
+    for layout in layouts:
+        for place, field in enumerate(layout.fields):
+            cases[field.name] += f" when '{layout.name}' then {_value(field, place)}"
+    return [f"case source_name {whens} end as {name}" for name, whens in cases.items()]
+
+
+def _first_fault(layouts: Sequence[Layout]) -> str:
+    """The reason and the name of the field at fault; null for a sound record."""
+    whens = " ".join(
+        f"when source_name = '{layout.name}' and {field.name} is null "
+        f"then (if(text_{place} is null, 'missing', 'ill_formed'), '{field.name}')"
+        for layout in layouts
+        for place, field in enumerate(layout.fields)
+        if field.required
+    )
+    fault = f"case when fields is null then ('broken_quoting', null) {whens} end"
+    return f"cast({fault} as struct<reason string, field_name string>) as fault"
+
+
+def parse_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """The records of the given sources with typed fields and any fault, all in one pass.
+
+    Headers and empty records are left out.
+    """
+    wanted = " or ".join(
+        f"source_name = '{each.name}' and record_text not in ('', '{each.header}')"
+        for each in layouts
+    )
+    places = range(max(len(layout.fields) for layout in layouts))
+    names = dict.fromkeys(name for layout in layouts for name in layout.columns)
+    return (
+        records.where(wanted)
+        .withColumn("fields", _cut_fields(F.col("record_text")))
+        .selectExpr("*", *map(_text, places))
+        .selectExpr("*", *_values(layouts))
+        .selectExpr("*", _first_fault(layouts))
+        .selectExpr("record_no", "source_name", "fault.*", "record_text", *names)
     )
-    # A filter pushed through these steps would cut the record anew for each field that it tests.
-    # Filters stop at a generator.
-    return parsed.select(F.inline(F.array(F.struct(*REJECTED_RECORDS.columns, *layout.columns))))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records of all sources that cannot be parsed or typed, with the first fault of each."""
-    parsed = (parse_source(records, layout).select(*REJECTED_RECORDS.columns) for layout in LAYOUTS)
-    return union_all(parsed).where(F.col("reason").isNotNull())
+    # A filter pushed into the parsing would cut the record anew for each field that it tests.
+    # Filters stop at a generator.
+    parsed = parse_records(records).select(F.inline(F.array(F.struct(*REJECTED_RECORDS.columns))))
+    return parsed.where("reason is not null")
 
 
 def ingest_records(draft: Draft, records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> None:
     """Append sound records to their source's table and the others to the quarantine."""
-    rejected = F.col("reason").isNotNull()
-    target = F.when(rejected, REJECTED_RECORDS.name)
-    for layout in layouts:
-        target = target.when(F.col("source_name") == layout.name, accepted_table(layout).name)
-    parsed = union_all(parse_source(records, layout) for layout in layouts)
+    rejected = F.isnotnull("reason")
+    own_table = F.concat(F.lit(_ACCEPTED_PREFIX), "source_name")
     draft.distribute(
         [REJECTED_RECORDS, *map(accepted_table, layouts)],
-        parsed.withColumn("record_text", F.when(rejected, F.col("record_text"))),
-        target,
+        parse_records(records, layouts).withColumn(
+            "record_text", F.when(rejected, F.col("record_text"))
+        ),
+        target=F.when(rejected, REJECTED_RECORDS.name).otherwise(own_table),
     )
 
 

@@ -86,9 +86,10 @@ class Snapshot:
         if not paths:
             return table.empty(self.spark)
         reader = self.spark.read.schema(table.ddl)
-        if table.partition_by:
-            reader = reader.option("basePath", f"{self.root}/tables/{table.name}")
-        return reader.parquet(*paths).select(*table.columns)
+        if not table.partition_by:
+            return reader.parquet(*paths)
+        partitioned = reader.option("basePath", f"{self.root}/tables/{table.name}")
+        return partitioned.parquet(*paths).selectExpr(*table.columns)
 
 
 class Draft(Snapshot):
