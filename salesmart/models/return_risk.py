@@ -13,7 +13,6 @@ from salesmart.domain import COMPLETED, RETURNED
 from salesmart.functions.money import sums
 from salesmart.models.classifier import fit_probability, log_size
 from salesmart.operators.joins import lookup
-from salesmart.plans.current import current_orders
 from salesmart.plans.mart import LandedMart
 from salesmart.sources.landing import Sources
 from salesmart.storage.scratch import materialize
@@ -21,7 +20,7 @@ from salesmart.storage.scratch import materialize
 # A group's return rate is pulled towards the overall one as if by this many more orders.
 _PRIOR_ORDERS = 10
 
-_ORDER = ("order_id", "customer_id", "segment", "channel_id", "is_past", "returned")
+_ORDER = ("order_id", "customer_id", "payment_method", "channel_id", "is_past", "returned")
 _FEATURES = (
     "mean_category_risk",
     "top_category_risk",
@@ -48,7 +47,7 @@ def _with_risk(rows: DataFrame, group: Column, risk: str, overall_rate: float) -
 
 def _order_parts(sources: Sources, cutoff: date) -> DataFrame:
     """One row per category of each completed or returned order."""
-    sales = LandedMart.of(sources).sales("category", "segment")
+    sales = LandedMart.of(sources).sales("category", "payment_method")
     outcome = {"is_past": F.col("order_date") < cutoff, "returned": F.col("status") == RETURNED}
     return (
         sales.where(F.col("status").isin(COMPLETED, RETURNED))
@@ -78,15 +77,9 @@ def _order_features(sources: Sources, cutoff: date) -> DataFrame:
             F.least(F.max("top_discount"), F.lit(1)).cast("double").alias("top_discount"),
         )
     )
-    payments = current_orders(sources.orders).select("order_id", "payment_method")
-    orders = materialize(baskets.join(payments, "order_id"))
     checkout = F.struct("channel_id", "payment_method")
-    return _with_risk(
-        _with_risk(orders, checkout, "checkout_risk", rate),
-        F.col("customer_id"),
-        "customer_risk",
-        rate,
-    )
+    orders = _with_risk(materialize(baskets), checkout, "checkout_risk", rate)
+    return _with_risk(orders, F.col("customer_id"), "customer_risk", rate)
 
 
 def score_return_risk(sources: Sources, cutoff: date) -> DataFrame:

@@ -21,10 +21,3 @@ def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
 def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
     """A few constant rows, made without starting a Python worker."""
     return spark.range(1, numPartitions=1).select(as_rows(rows))
-
-
-def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """One row that has each frame's number of rows in the column of its name."""
-    tagged = union_all(rows.selectExpr(f"{tag} as tag") for tag, rows in enumerate(frames.values()))
-    counts = (f"count_if(tag = {tag}) as {name}" for tag, name in enumerate(frames))
-    return tagged.selectExpr(*counts)

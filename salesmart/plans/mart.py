@@ -40,6 +40,10 @@ class Mart(ABC):
     def orders(self, *attributes: str) -> DataFrame:
         """One row per order with sales: ``ORDER_COLUMNS``, totals and named customer attributes."""
 
+    def amounts(self) -> DataFrame:
+        """The columns of :meth:`orders`, for sums: where it is cheaper, an order has many rows."""
+        return self.orders()
+
     @abstractmethod
     def customers(self) -> DataFrame:
         """The customer dimension."""
@@ -51,7 +55,10 @@ class Mart(ABC):
 
 @dataclass(frozen=True)
 class LandedMart(Mart):
-    """A mart computed from the landed sources, for answers without a load."""
+    """A mart computed from the landed sources, for answers without a load.
+
+    It also has the attribute ``payment_method``, which the star does not keep.
+    """
 
     items: DataFrame
     current: Current

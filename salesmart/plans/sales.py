@@ -39,14 +39,10 @@ ITEM_RULES = {
 RULES = {**ORDER_RULES, **ITEM_RULES}
 
 
-def _orders_with_customers(current: Current) -> DataFrame:
-    orders = current.orders.selectExpr(
-        "order_id",
-        "true as order_known",
-        "customer_id",
-        "order_date",
-        "channel_id",
-        "coalesce(status, '') as status",
+def orders_with_customers(current: Current) -> DataFrame:
+    """Every order with what is known of its customer."""
+    orders = current.orders.drop("row_no", "load_date").selectExpr(
+        "* except (status)", "coalesce(status, '') as status", "true as order_known"
     )
     customers = described_customers(current.customers).selectExpr(
         "customer_id", "true as customer_known", "segment_ok", *CUSTOMER_ATTRIBUTES
@@ -54,7 +50,8 @@ def _orders_with_customers(current: Current) -> DataFrame:
     return lookup(orders, customers, "customer_id", how="left")
 
 
-def _items_with_products(items: DataFrame, current: Current) -> DataFrame:
+def items_with_products(items: DataFrame, current: Current) -> DataFrame:
+    """Every item with what is known of its product."""
     products = described_products(current.products).selectExpr(
         "product_id", "true as product_known", "unit_cost", *PRODUCT_ATTRIBUTES
     )
@@ -79,18 +76,18 @@ def with_measures(items: DataFrame) -> DataFrame:
 
 def sound_orders(current: Current) -> DataFrame:
     """The orders whose items can be sales, with their customer's attributes."""
-    return _passing(_orders_with_customers(current), ORDER_RULES)
+    return _passing(orders_with_customers(current), ORDER_RULES)
 
 
 def sound_items(items: DataFrame, current: Current) -> DataFrame:
     """The items that are sales if their order is sound, with their product's attributes."""
-    return _passing(_items_with_products(items, current), ITEM_RULES)
+    return _passing(items_with_products(items, current), ITEM_RULES)
 
 
 def joined_items(items: DataFrame, current: Current) -> DataFrame:
     """Every item with what is known of its product, its order and that order's customer."""
-    orders = _orders_with_customers(current)
-    return lookup(_items_with_products(items, current), orders, "order_id", how="left")
+    orders = orders_with_customers(current)
+    return lookup(items_with_products(items, current), orders, "order_id", how="left")
 
 
 def breaks(reason: str) -> Column:

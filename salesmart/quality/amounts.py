@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import year_and_month
-from salesmart.functions.money import LINE_AMOUNT, LINE_NET, percent, total
+from salesmart.functions.money import LINE_AMOUNT, LINE_NET, TOTAL_AMOUNT, percent, sums, total
 from salesmart.operators.joins import lookup
 from salesmart.plans.current import current_orders
 from salesmart.plans.mart import LandedMart
 from salesmart.sources.landing import Sources
+from salesmart.warehouse.history import as_delivered
 
 # The source states amounts in whole cents, so each line may be off by this much.
 TOLERANCE_PER_LINE = Decimal("0.01")
@@ -56,6 +57,28 @@ def wrong_subtotals(items: DataFrame) -> DataFrame:
     return compared.where(F.isnull("subtotal") | (F.abs("difference") > TOLERANCE_PER_LINE))
 
 
+def off_list_prices(sources: Sources) -> DataFrame:
+    """The products and days with a sale, of any status, at another than the list price then known."""
+    sales = LandedMart.of(sources).sales()
+    daily = sales.groupBy("product_id", "order_date").agg(
+        F.count("*").alias("sale_rows"),
+        F.min("unit_price").alias("lowest_price"),
+        F.max("unit_price").alias("highest_price"),
+        *sums("quantity", "gross_revenue"),
+    )
+    listed = sources.products.where("unit_price is not null")
+    compared = as_delivered(daily, listed, "product_id", "unit_price", "list_price")
+    return compared.where("lowest_price != list_price or highest_price != list_price").selectExpr(
+        "product_id",
+        "order_date",
+        "list_price",
+        "sale_rows",
+        "lowest_price",
+        "highest_price",
+        f"cast(gross_revenue - quantity * list_price as {TOTAL_AMOUNT}) as gross_over_list",
+    )
+
+
 def overstated_revenue(sources: Sources) -> DataFrame:
     """Per month, the completed sales whose item came again later, and the revenue they add."""
     repeated = (

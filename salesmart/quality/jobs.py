@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans.current import Current
 from salesmart.plans.sales import checked_items, refused_items
-from salesmart.quality import amounts, links, values
+from salesmart.quality import amounts, deliveries, links, values
 from salesmart.sources.landing import Sources, read_source
-from salesmart.sources.layouts import ORDER_ITEMS
+from salesmart.sources.layouts import ORDER_ITEMS, ORDERS
 from salesmart.storage.store import Store
 from salesmart.warehouse.schema import REFUSED_ITEMS
 
@@ -69,3 +69,18 @@ def line_subtotal_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_item_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per month how far items that were delivered twice overstate the revenue."""
     return amounts.overstated_revenue(Sources.read(spark, data_dir))
+
+
+def list_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days on which a product was charged at another price than its list price."""
+    return amounts.off_list_prices(Sources.read(spark, data_dir))
+
+
+def revenue_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for each month's delivered revenue: completed, not completed, or refused and why."""
+    return deliveries.revenue_by_outcome(Sources.read(spark, data_dir))
+
+
+def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late each month's orders came, to decide when a month can be closed."""
+    return deliveries.order_lags(read_source(spark, data_dir, ORDERS))

@@ -10,7 +10,7 @@ from salesmart.functions.money import LINE_GROSS, total
 from salesmart.operators.frames import as_rows
 from salesmart.operators.joins import lookup
 from salesmart.plans.current import Current, current_orders
-from salesmart.plans.sales import breaks, joined_items
+from salesmart.plans.sales import breaks, items_with_products, orders_with_customers
 from salesmart.sources.landing import Sources
 
 
@@ -38,7 +38,15 @@ def dangling_keys(sources: Sources) -> DataFrame:
 
     ``in_source`` tells a refused customer or product from one that never came.
     """
-    candidates = joined_items(sources.order_items, Current.of(sources)).where("order_known")
+    current = Current.of(sources)
+    # The sound items of an order differ in nothing that matters here, so they travel as one row.
+    items = items_with_products(sources.order_items, current).groupBy(
+        "order_id",
+        "product_known",
+        breaks("no_cost").alias("product_fails"),
+        F.when(breaks("no_cost"), F.col("product_id")).alias("failing_product"),
+    )
+    candidates = lookup(items.count(), orders_with_customers(current), "order_id")
     checks = [
         {
             "dimension": "customer",
@@ -48,8 +56,8 @@ def dangling_keys(sources: Sources) -> DataFrame:
         },
         {
             "dimension": "product",
-            "applies": breaks("no_cost"),
-            "missing_key": F.col("product_id"),
+            "applies": F.col("product_fails"),
+            "missing_key": F.col("failing_product"),
             "known": ~breaks("no_product"),
         },
         {"dimension": "date", "applies": breaks("no_date"), "missing_key": None, "known": False},
@@ -58,7 +66,7 @@ def dangling_keys(sources: Sources) -> DataFrame:
         _findings(candidates, checks)
         .groupBy("dimension", "missing_key")
         .agg(
-            F.count("*").alias("fact_rows"),
+            F.sum("count").alias("fact_rows"),
             F.count_distinct("order_id").alias("total_orders"),
             F.bool_or("known").alias("in_source"),
         )

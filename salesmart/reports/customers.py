@@ -16,6 +16,7 @@ from salesmart.operators.ordered import with_previous
 from salesmart.operators.quantiles import with_scores
 from salesmart.plans.mart import Mart
 from salesmart.storage.scratch import materialize
+from salesmart.warehouse.history import as_delivered
 
 # The columns that count active customers, with the number of days that each looks back.
 ACTIVITY_SPANS = {"buyers": 1, "active_30d": 30, "active_365d": 365}
@@ -51,8 +52,8 @@ def value_scores(mart: Mart) -> DataFrame:
 
 def cohorts(mart: Mart) -> DataFrame:
     """Customers by the month of their first purchase: who buys in each later one, and how much."""
-    sales = mart.completed().sales()
-    months = sales.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
+    amounts = mart.completed().amounts()
+    months = amounts.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
         *sums("net_revenue")
     )
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
@@ -176,3 +177,19 @@ def channel_moves(mart: Mart) -> DataFrame:
     )
     leaving = F.sum("transitions").over(Window.partitionBy("from_channel"))
     return moves.withColumn("share", ratio("transitions", leaving))
+
+
+def segment_moves(mart: Mart, customer_rows: DataFrame) -> DataFrame:
+    """Yearly revenue by the customer's segment as known on the order date, and as it is now."""
+    orders = mart.completed().orders("segment")
+    daily = orders.groupBy("customer_id", F.col("segment").alias("segment_now"), "order_date").agg(
+        F.count("*").alias("total_orders"), *sums("net_revenue")
+    )
+    return (
+        as_delivered(daily, customer_rows, "customer_id", "segment", "segment_then")
+        .groupBy(F.year("order_date").alias("year"), "segment_then", "segment_now")
+        .agg(
+            F.count_distinct("customer_id").alias("total_customers"),
+            *sums("total_orders", "net_revenue"),
+        )
+    )

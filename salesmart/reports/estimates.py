@@ -23,9 +23,9 @@ DOMINANT_SHARE = Fraction(1, 200)
 
 def monthly_sketches(mart: Mart) -> DataFrame:
     """Per month, the number of completed sales and sketches of their customers and orders."""
-    sales = mart.completed().sales()
-    return sales.groupBy(*year_and_month("order_date")).agg(
-        F.count("*").alias("sale_rows"),
+    amounts = mart.completed().amounts()
+    return amounts.groupBy(*year_and_month("order_date")).agg(
+        *sums("sale_rows"),
         F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("customers"),
         F.hll_sketch_agg("order_id", _SKETCH_BITS).alias("orders"),
     )

@@ -16,8 +16,8 @@ from salesmart.reports.publish import publish_kpis
 from salesmart.sources.landing import Sources, read_source
 from salesmart.sources.layouts import ORDER_ITEMS
 from salesmart.storage.store import Store
-from salesmart.warehouse.refresh import refresh
-from salesmart.warehouse.stored import StoredMart, open_mart
+from salesmart.warehouse.refresh import published_or_refreshed
+from salesmart.warehouse.stored import open_mart
 
 
 def kpi_revenue_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +73,9 @@ def kpi_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_report_publish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refresh the warehouse from the landed rows, publish its ten KPIs, return the headlines."""
+    """Publish the ten KPIs of a warehouse, built first if need be, and return the headlines."""
     store = Store(spark, output_dir)
-    warehouse = refresh(store, Sources.read(spark, data_dir))
-    return publish_kpis(StoredMart.of(warehouse), store.beside("kpis"))
+    return publish_kpis(published_or_refreshed(store, data_dir), store.beside("kpis"))
 
 
 def sales_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -174,6 +173,17 @@ def channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.channel_moves(open_mart(spark, data_dir))
 
 
+def segment_migration_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by the segment that had landed by the order date, beside the customer's present one."""
+    sources = Sources.read(spark, data_dir)
+    return customers.segment_moves(LandedMart.of(sources), sources.customers)
+
+
+def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, returns and cancellations of the landed orders per payment method and channel."""
+    return orders.payment_mix(LandedMart.of(Sources.read(spark, data_dir)))
+
+
 def order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and upper percentiles of order value per year and channel, all exact."""
     return orders.value_percentiles(open_mart(spark, data_dir))

@@ -37,7 +37,7 @@ def _share_pct(measure: str) -> Column:
 
 def revenue_overview(mart: Mart) -> DataFrame:
     """One row of total revenue, cost and margin; all null without sales."""
-    totals = mart.completed().sales().agg(*sums("gross_revenue", "net_revenue", "cogs"))
+    totals = mart.completed().amounts().agg(*sums("gross_revenue", "net_revenue", "cogs"))
     totals = totals.withColumn("gross_margin", F.col("net_revenue") - F.col("cogs"))
     renamed = (F.col(name).alias(f"total_{name}") for name in totals.columns)
     return _presented(totals.select(*renamed, _margin_pct()))
@@ -161,8 +161,8 @@ def weekend_weekday(mart: Mart) -> DataFrame:
 
 def yoy_growth(mart: Mart) -> DataFrame:
     """Revenue per year, and its growth over the nearest earlier year that has sales."""
-    sales = mart.completed().sales()
-    years = sales.groupBy(F.year("order_date").alias("year")).agg(*sums("net_revenue"))
+    amounts = mart.completed().amounts()
+    years = amounts.groupBy(F.year("order_date").alias("year")).agg(*sums("net_revenue"))
     previous = F.col("prev_year_revenue")
     report = years.withColumn(
         "prev_year_revenue", F.lag("net_revenue").over(Window.orderBy("year"))

@@ -1,15 +1,16 @@
-"""Reports on whole orders: the spread of their values, and a sample of them for audits."""
+"""Reports on whole orders: their values, their payment, and a sample of them for audits."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.domain import CANCELLED, COMPLETED, RETURNED
 from salesmart.functions.channels import channel_name
-from salesmart.functions.money import ratio, sums
+from salesmart.functions.money import ratio, sums, total
 from salesmart.operators.joins import lookup
 from salesmart.operators.quantiles import distribution, percentile
 from salesmart.operators.sampling import stratified_sample
 from salesmart.plans.current import current_orders
-from salesmart.plans.mart import Mart
+from salesmart.plans.mart import LandedMart, Mart
 from salesmart.sources.landing import Sources, landed_table
 from salesmart.sources.layouts import ORDER_ITEMS, ORDERS
 from salesmart.storage.store import Snapshot, Store, Table
@@ -40,6 +41,20 @@ def value_percentiles(mart: Mart) -> DataFrame:
     )
 
 
+def payment_mix(mart: LandedMart) -> DataFrame:
+    """Orders with sales per payment method and channel, and how they ended."""
+    status = F.col("status")
+    shares = (
+        F.avg((status == each).cast("int")).alias(f"{each}_share") for each in (RETURNED, CANCELLED)
+    )
+    orders = mart.orders("payment_method")
+    return orders.groupBy("payment_method", channel_name()).agg(
+        F.count("*").alias("total_orders"),
+        total("net_revenue", where=status == COMPLETED).alias("completed_net"),
+        *shares,
+    )
+
+
 def draw_audit_sample(store: Store, sources: Sources, one_in: int = 50, seed: int = 0) -> None:
     """Store a repeatable sample of each channel's and status's orders, with all their items."""
     orders = current_orders(sources.orders).withColumn("channel_name", channel_name())

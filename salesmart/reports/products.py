@@ -16,7 +16,7 @@ from salesmart.operators.ordered import running_totals
 from salesmart.operators.winners import top_per_group
 from salesmart.plans.mart import Mart
 from salesmart.storage.scratch import materialize
-from salesmart.warehouse.history import with_historic_cost
+from salesmart.warehouse.history import as_delivered
 
 # A product is in the first class whose percentage of revenue the better products have not reached.
 ABC_LIMITS = {"A": 80, "B": 95, "C": 100}
@@ -190,8 +190,9 @@ def recosted_margins(mart: Mart, product_rows: DataFrame) -> DataFrame:
         return total("net_revenue") - total(F.col("quantity") * F.col(cost))
 
     recosted = F.expr("if(historic_cost != unit_cost, sale_rows, 0)")
+    costed = product_rows.where("unit_cost is not null")
     return (
-        with_historic_cost(daily, product_rows)
+        as_delivered(daily, costed, "product_id", "unit_cost", "historic_cost")
         .groupBy(F.year("order_date").alias("year"), "category")
         .agg(
             total("net_revenue").alias("net_revenue"),

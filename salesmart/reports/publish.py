@@ -1,36 +1,33 @@
 """Publishing the ten KPI reports as one consistent set."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import ratio, sums
+from salesmart.functions.money import ratio
 from salesmart.operators.frames import union_all
-from salesmart.plans.mart import Mart
-from salesmart.reports.kpis import KPI_REPORTS, revenue_overview, yoy_growth
+from salesmart.reports.kpis import KPI_REPORTS, category_revenue, revenue_overview, yoy_growth
 from salesmart.session import run_together
-from salesmart.storage.store import Store
-
-# Amounts have four decimals. As whole numbers they are exact doubles, so equal rates stay equal.
-_TO_WHOLE_NUMBER = 10_000
+from salesmart.storage.scratch import Scratch
+from salesmart.storage.store import Snapshot, Store
+from salesmart.warehouse.stored import StoredMart
 
 
 def _category_with_highest(measure: Column) -> Column:
     return F.min(F.when(measure.isNotNull(), F.struct(-measure, "category")))["category"]
 
 
-def _headlines(mart: Mart, overview: DataFrame, growth: DataFrame) -> DataFrame:
-    sales = mart.completed().sales("category")
-    categories = sales.groupBy("category").agg(*sums("net_revenue", "gross_margin"))
-    net, margin = F.col("net_revenue"), F.col("gross_margin")
-    margin_rate = ratio(margin * _TO_WHOLE_NUMBER, net * _TO_WHOLE_NUMBER)
+def _headlines(overview: DataFrame, growth: DataFrame, categories: DataFrame) -> DataFrame:
+    # Amounts have four decimals. As whole numbers they are exact, so equal rates stay equal.
+    margin_rate = ratio("round(gross_margin * 10000)", "round(net_revenue * 10000)")
     figures = union_all(
         [
             overview.select("total_net_revenue", "margin_pct"),
             growth.agg(F.max_by("yoy_growth_pct", "year").alias("yoy_growth_pct")),
             categories.agg(
-                _category_with_highest(net).alias("top_category"),
+                _category_with_highest(F.col("net_revenue")).alias("top_category"),
                 _category_with_highest(margin_rate).alias("top_margin_category"),
             ),
         ]
@@ -38,10 +35,13 @@ def _headlines(mart: Mart, overview: DataFrame, growth: DataFrame) -> DataFrame:
     return figures.agg(*(F.max(name).alias(name) for name in figures.columns))
 
 
-def publish_kpis(mart: Mart, store: Store) -> DataFrame:
+def publish_kpis(warehouse: Snapshot, store: Store) -> DataFrame:
     """Replace the store's tables by the ten reports and ``headlines``, which is also returned."""
-    with store.update(from_empty=True) as draft:
+    mart = StoredMart.of(warehouse)
+    with store.update(from_empty=True) as draft, Scratch(store.spark) as scratch:
+        # Six of the reports count orders; they share one shuffle of the fact.
+        mart = replace(mart, order_rows=scratch.keep(mart.order_rows))
         writes = (partial(draft.save, report.__name__, report(mart)) for report in KPI_REPORTS)
         written = dict(zip(KPI_REPORTS, run_together(store.spark, *writes), strict=True))
-        figures = _headlines(mart, written[revenue_overview], written[yoy_growth])
-        return draft.save("headlines", figures)
+        sources = (written[report] for report in (revenue_overview, yoy_growth, category_revenue))
+        return draft.save("headlines", _headlines(*sources))

@@ -13,8 +13,7 @@ from salesmart.plans.mart import Mart
 
 
 def _daily_channel_revenue(mart: Mart) -> DataFrame:
-    sales = mart.completed().sales()
-    days = sales.groupBy("channel_id", "order_date").agg(*sums("net_revenue"))
+    days = mart.completed().amounts().groupBy("channel_id", "order_date").agg(*sums("net_revenue"))
     named = days.select(channel_name(), F.col("order_date").alias("full_date"), "net_revenue")
     return fill_days(named, "full_date", ["channel_name"])
 

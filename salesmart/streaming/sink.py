@@ -20,7 +20,8 @@ def store_sink(
     """A writer that lets ``apply_batch`` change the store's tables for each batch.
 
     Spark saves its position in the store's folder, and repeats a batch that it had not finished
-    when it stopped. A batch's number is published together with its changes, so a repeat is noticed.
+    when it stopped. A batch's number is published with its changes, so a repeat is noticed. All
+    state lies in the store's tables; ``stream`` must have none of its own.
     """
     progress = f"{store.root}/progress"
     if LAST_BATCH in store.snapshot().marks and not files.exists(store.spark, progress):
@@ -28,8 +29,7 @@ def store_sink(
 
     def publish(batch: DataFrame, number: int) -> None:
         if number <= store.snapshot().marks.get(LAST_BATCH, -1):
-            # A stateful stream saves its state only if the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
+            log.info("batch %d of %s is already published", number, store.root)
             return
         with store.update() as draft:
             apply_batch(draft, batch)
@@ -45,6 +45,3 @@ def drain(writer: DataStreamWriter) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if late := sum(state.numRowsDroppedByWatermark for state in states):
-        log.warning("%d rows came after their day was closed and were not processed", late)

@@ -8,9 +8,11 @@ The SQL is standard and needs deferrable foreign keys.
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from pathlib import Path
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.session import is_single_process
 from salesmart.storage.files import java_class
@@ -38,10 +40,13 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
     """The Derby engine that ships with Spark, in a local folder. Only this process can see it."""
     if not is_single_process(spark):
         raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach.")
-    folder = folder.removeprefix("file:")
-    system = java_class(spark, "java.lang.System")
-    system.setProperty("derby.stream.error.file", f"{folder}.log")
-    return Database(f"jdbc:derby:{folder};create=true")
+    home = Path(folder.removeprefix("file:"))
+    home.mkdir(parents=True, exist_ok=True)
+    properties = java_class(spark, "java.lang.System").getProperties()
+    properties.putIfAbsent("derby.stream.error.file", str(home / "derby.log"))
+    properties.putIfAbsent("derby.storage.pageSize", "32768")
+    properties.putIfAbsent("derby.storage.pageCacheSize", "4000")
+    return Database(f"jdbc:derby:{home / 'star'};create=true")
 
 
 def configured_database(spark: SparkSession) -> Database | None:
@@ -55,41 +60,31 @@ def _sql_type(database: Database, table: StarTable, column: str) -> str:
     return database.text_type if kind == "string" else kind.upper()
 
 
-def table_definition(database: Database, table: StarTable) -> list[str]:
-    """The statements that create a star table with its constraints and indexes."""
-    clauses = [
+def _definition(database: Database, table: StarTable) -> str:
+    columns = (
         f'"{name}" {_sql_type(database, table, name)}'
         + ("" if name in table.optional else " NOT NULL")
         for name in table.model_columns
+    )
+    checks = (f'CHECK ("{name}" IN {values})' for name, values in table.allowed.items())
+    return f"CREATE TABLE {table.name} ({', '.join([*columns, *checks])})"
+
+
+def _keys_and_indexes(table: StarTable) -> list[str]:
+    # Foreign keys are checked at commit, so that a parent can be replaced while sales point at it.
+    keys = [
+        f'PRIMARY KEY ("{table.key}")',
+        *(f'UNIQUE ("{name}")' for name in table.unique),
+        *(
+            f'FOREIGN KEY ("{parent.key}") REFERENCES {parent.name} DEFERRABLE INITIALLY DEFERRED'
+            for parent in table.parents
+        ),
     ]
-    clauses.append(f'PRIMARY KEY ("{table.key}")')
-    clauses += [f'UNIQUE ("{name}")' for name in table.unique]
-    for name, values in table.allowed.items():
-        listed = ", ".join(f"'{value}'" for value in values)
-        clauses.append(f'CHECK ("{name}" IN ({listed}))')
-    # Checked at commit, so that a parent row can be replaced while sales point at it.
-    clauses += [
-        f'FOREIGN KEY ("{parent.key}") REFERENCES {parent.name} DEFERRABLE INITIALLY DEFERRED'
-        for parent in table.parents
-    ]
-    indexes = [
+    indexes = (
         f'CREATE INDEX {table.name}_by_{name} ON {table.name} ("{name}")'
         for name in _INDEXED.get(table.name, ())
-    ]
-    return [f"CREATE TABLE {table.name} ({', '.join(clauses)})", *indexes]
-
-
-def _replacement(database: Database, table: StarTable, staging: str, mirror: bool) -> list[str]:
-    names = ", ".join(f'"{name}"' for name in table.model_columns)
-    values = ", ".join(
-        f'CAST("{name}" AS {_sql_type(database, table, name)})' for name in table.model_columns
     )
-    same_key = f' WHERE "{table.key}" IN (SELECT "{table.key}" FROM {staging})'
-    return [
-        f"DELETE FROM {table.name}{'' if mirror else same_key}",
-        # A task that is retried after its commit has staged its rows twice.
-        f"INSERT INTO {table.name} ({names}) SELECT DISTINCT {values} FROM {staging}",
-    ]
+    return [*(f"ALTER TABLE {table.name} ADD {key}" for key in keys), *indexes]
 
 
 class _Transaction:
@@ -102,6 +97,14 @@ class _Transaction:
             cursor.executeUpdate(statement)
         cursor.close()
 
+    def count_rows(self, name: str) -> int:
+        cursor = self._connection.createStatement()
+        result = cursor.executeQuery(f"SELECT COUNT(*) FROM {name}")
+        result.next()
+        rows = result.getLong(1)
+        cursor.close()
+        return rows
+
     def has_table(self, name: str) -> bool:
         catalog = self._connection.getMetaData()
         stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
@@ -128,6 +131,42 @@ def _transaction(spark: SparkSession, database: Database) -> Iterator[_Transacti
         connection.close()
 
 
+class _Staged(NamedTuple):
+    """A staging table, and the number of rows that it should hold."""
+
+    name: str
+    rows: int
+
+
+def _stage(snapshot: Snapshot, database: Database, table: StarTable, staging: str) -> _Staged:
+    rows = read_model(snapshot, table)
+    writer = rows.write.options(numPartitions=database.connections, batchsize=10_000)
+    writer.jdbc(database.url, staging, properties=dict(database.properties))
+    return _Staged(staging, rows.count())
+
+
+def _insertion(database: Database, table: StarTable, staging: str, distinct: bool) -> str:
+    names = ", ".join(f'"{name}"' for name in table.model_columns)
+    values = ", ".join(
+        f'CAST("{name}" AS {_sql_type(database, table, name)})' for name in table.model_columns
+    )
+    select = "SELECT DISTINCT" if distinct else "SELECT"
+    return f"INSERT INTO {table.name} ({names}) {select} {values} FROM {staging}"
+
+
+def _replacement(
+    transaction: _Transaction, database: Database, table: StarTable, staged: _Staged, mirror: bool
+) -> list[str]:
+    # A task that is retried after its commit has staged its rows twice.
+    doubled = transaction.count_rows(staged.name) > staged.rows
+    insertion = _insertion(database, table, staged.name, distinct=doubled)
+    if not transaction.has_table(table.name):
+        # Indexes are built far faster over a full table than row by row.
+        return [_definition(database, table), insertion, *_keys_and_indexes(table)]
+    same_key = f' WHERE "{table.key}" IN (SELECT "{table.key}" FROM {staged.name})'
+    return [f"DELETE FROM {table.name}{'' if mirror else same_key}", insertion]
+
+
 def publish_to_database(snapshot: Snapshot, database: Database, mirror: bool = False) -> None:
     """Load the five star tables, creating them if need be and replacing rows by primary key.
 
@@ -138,23 +177,17 @@ def publish_to_database(snapshot: Snapshot, database: Database, mirror: bool = F
     run = uuid4().hex[:12]
     staging = {table.name: f"staged_{table.name}_{run}" for table in STAR}
     try:
-        for table in STAR:
-            writer = read_model(snapshot, table).write.options(
-                numPartitions=database.connections, batchsize=10_000
-            )
-            writer.jdbc(database.url, staging[table.name], properties=dict(database.properties))
+        staged = [_stage(snapshot, database, table, staging[table.name]) for table in STAR]
         with _transaction(spark, database) as transaction:
-            for table in STAR:
-                if not transaction.has_table(table.name):
-                    transaction.execute(*table_definition(database, table))
-                transaction.execute(*_replacement(database, table, staging[table.name], mirror))
+            for table, rows in zip(STAR, staged, strict=True):
+                transaction.execute(*_replacement(transaction, database, table, rows, mirror))
     finally:
         with _transaction(spark, database) as transaction:
             made = filter(transaction.has_table, staging.values())
             transaction.execute(*(f"DROP TABLE {name}" for name in made))
 
 
-def database_row_counts(spark: SparkSession, database: Database):
+def database_row_counts(spark: SparkSession, database: Database) -> DataFrame:
     """Each star table's number of rows, as counted by the database."""
     counts = " UNION ALL ".join(
         f"SELECT CAST('{table.name}' AS VARCHAR(30)) AS \"table_name\", "

@@ -1,8 +1,9 @@
-"""The dated history of customers and costs, which the last-row-wins dimensions forget."""
+"""The dated history of customers and products, which the last-row-wins dimensions forget."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.as_of import as_of
 from salesmart.operators.winners import latest
 
 
@@ -28,22 +29,12 @@ def customer_versions(customers: DataFrame) -> DataFrame:
     return versions.withColumn("is_current", F.isnull("valid_to"))
 
 
-def with_historic_cost(daily_sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the ``historic_cost`` known on ``order_date``, or else the product's first known cost.
+def as_delivered(daily: DataFrame, source: DataFrame, key: str, column: str, name: str) -> DataFrame:
+    """Add ``name``: a source's column as known on ``order_date``, or else as first delivered.
 
-    ``daily_sales`` has one row per product and day. Cost changes and sales are merged into one
-    timeline per product, which has at most two entries a day however much the product sells.
+    ``daily`` has one row per key and order date. Of a key's source rows of one day the last counts.
     """
-    changes = latest(products.where("unit_cost is not null"), "product_id", "load_date").selectExpr(
-        "product_id", "load_date as order_date", "unit_cost as new_cost"
+    history = latest(source, key, "load_date").selectExpr(
+        key, "load_date as order_date", f"{column} as {name}"
     )
-    timeline = daily_sales.unionByName(changes, allowMissingColumns=True)
-    is_sale = F.isnull("new_cost")
-    in_time = Window.partitionBy("product_id").orderBy("order_date", is_sale)
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ever = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cost = F.coalesce(
-        F.last("new_cost", ignorenulls=True).over(so_far),
-        F.first("new_cost", ignorenulls=True).over(ever),
-    )
-    return timeline.withColumn("historic_cost", cost).where(is_sale).drop("new_cost")
+    return as_of(daily, history, key, "order_date", name)

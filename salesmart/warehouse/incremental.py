@@ -56,7 +56,8 @@ def _merge_parents(draft: Draft, delivery: Sources) -> None:
 def _stale_sales(merged: Snapshot, delivery: Sources) -> DataFrame:
     """Stored sales whose order or item came again, whose buyer is refused or whose cost moved."""
     orders = union_all(rows.select("order_id") for rows in (delivery.orders, delivery.order_items))
-    products = known_products(merged).join(delivery.products, "product_id", "left_semi")
+    delivered = delivery.products.select("product_id").distinct()
+    products = known_products(merged).join(delivered, "product_id")
     news = {
         "product_id": products.selectExpr("product_id", "true as recosted", "unit_cost as cost"),
         "customer_id": merged.read(REFUSED_CUSTOMERS).selectExpr("customer_id", "true as refused"),

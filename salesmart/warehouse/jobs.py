@@ -29,18 +29,12 @@ from salesmart.warehouse.month_reload import month_totals, reload_months
 from salesmart.warehouse.refresh import (
     build_star,
     declare_warehouse,
+    published_or_refreshed,
     refresh,
     refresh_from_csv,
     rehearse_restart,
 )
-from salesmart.warehouse.schema import (
-    DIM_CHANNEL,
-    DIM_CUSTOMER,
-    DIM_DATE,
-    DIM_PRODUCT,
-    FACT_SALES,
-    LOAD_AUDIT,
-)
+from salesmart.warehouse.schema import DIM_CHANNEL, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES
 from salesmart.warehouse.status_merge import merge_status_changes, status_moves
 from salesmart.warehouse.stored import open_mart, read_model
 
@@ -124,30 +118,35 @@ def strict_load_gate(
 
 
 def load_row_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh the warehouse and return its row counts at extract, transform and load."""
-    return refresh(Store(spark, output_dir), Sources.read(spark, data_dir)).read(LOAD_AUDIT)
+    """Store the row counts of a load at extract, transform and load, without loading.
+
+    A refresh stores the same counts as ``load_audit``, taken from the tables that it wrote.
+    """
+    counts = audit.expected_counts(Sources.read(spark, data_dir))
+    return Store(spark, output_dir).save("source_audit", counts)
 
 
 def warehouse_constraint_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refresh the warehouse and test every declared constraint on the stored tables."""
-    return constraint_report(refresh(Store(spark, output_dir), Sources.read(spark, data_dir)))
+    """Test every declared constraint on a warehouse, built first if given a landing folder."""
+    return constraint_report(published_or_refreshed(Store(spark, output_dir), data_dir))
 
 
 def warehouse_database_publish(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mirror: bool = False
 ) -> DataFrame:
-    """Refresh the warehouse, load it into a SQL database and return the database's row counts.
+    """Load a warehouse, built first if given a landing folder, into a SQL database.
 
     The database is the one that ``spark.salesmart.database.url`` names. A single-process session
-    without that setting uses an embedded one beside the warehouse.
+    without that setting uses an embedded one in the store. With ``mirror`` the database also loses
+    the rows that the warehouse lacks. The result is the database's row counts.
     """
     store = Store(spark, output_dir)
     target = database.configured_database(spark)
     if target is None:
         target = database.embedded_database(spark, f"{store.root}/database")
-    database.publish_to_database(refresh(store, Sources.read(spark, data_dir)), target)
+    database.publish_to_database(published_or_refreshed(store, data_dir), target, mirror)
     return database.database_row_counts(spark, target)
 
 

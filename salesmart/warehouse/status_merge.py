@@ -17,9 +17,14 @@ NEWEST_CHANGES = Table("newest_status_changes", STATUS_CHANGES.columns)
 UNMATCHED_CHANGES = Table("unmatched_status_changes", STATUS_CHANGES.columns)
 
 
-def _update_fact(draft: Draft) -> None:
+def _stored_orders(fact: DataFrame) -> DataFrame:
+    """The fact's orders. After a reload an order may stand in two months, with a status in each."""
+    return fact.select("order_id", "month_id", "status").distinct()
+
+
+def _update_fact(draft: Draft, orders: DataFrame) -> None:
     newest = draft.read(NEWEST_CHANGES).selectExpr("order_id", "status as new_status")
-    outdated = lookup(draft.read(FACT_SALES), newest, "order_id").where("status != new_status")
+    outdated = orders.join(newest, "order_id").where("status != new_status")
     months = partitions_of(FACT_SALES, outdated)
     if months:
         sales = lookup(draft.read(FACT_SALES, months), newest, "order_id", how="left")
@@ -39,25 +44,23 @@ def merge_status_changes(store: Store, changes: DataFrame) -> None:
         draft.replace(NEWEST_CHANGES, latest(known, "order_id", by="(changed_at, change_id)"))
 
         waiting = messages.unionByName(draft.read(UNMATCHED_CHANGES)).distinct()
-        stored_orders = draft.read(FACT_SALES).select("order_id").distinct()
-        unmatched = lookup(waiting, stored_orders, "order_id", how="left_anti")
+        orders = _stored_orders(draft.read(FACT_SALES))
+        unmatched = lookup(waiting, orders.select("order_id"), "order_id", how="left_anti")
         run_together(
             store.spark,
-            lambda: _update_fact(draft),
+            lambda: _update_fact(draft, orders),
             lambda: draft.replace(UNMATCHED_CHANGES, unmatched),
         )
 
 
 def status_moves(before: DataFrame, after: DataFrame) -> DataFrame:
     """Orders, sales and revenue by their status in two states of the fact."""
-    old = before.selectExpr("sale_id", "status as old_status")
-    new = after.selectExpr("sale_id", "order_id", "net_revenue", "status as new_status")
+    old = _stored_orders(before).withColumnRenamed("status", "old_status")
+    new = after.groupBy("order_id", "month_id", F.col("status").alias("new_status")).agg(
+        F.count("*").alias("sale_rows"), *sums("net_revenue")
+    )
     return (
-        old.join(new, "sale_id")
+        old.join(new, ["order_id", "month_id"])
         .groupBy("old_status", "new_status")
-        .agg(
-            F.count_distinct("order_id").alias("total_orders"),
-            F.count("*").alias("sale_rows"),
-            *sums("net_revenue"),
-        )
+        .agg(F.count_distinct("order_id").alias("total_orders"), *sums("sale_rows", "net_revenue"))
     )

@@ -12,7 +12,14 @@ from salesmart.operators.frames import union_all
 from salesmart.operators.joins import lookup
 from salesmart.operators.winners import latest
 from salesmart.plans.current import Current, segment_ok
-from salesmart.plans.mart import ORDER_COLUMNS, SALE_COLUMNS, LandedMart, Mart, order_totals
+from salesmart.plans.mart import (
+    MEASURES,
+    ORDER_COLUMNS,
+    SALE_COLUMNS,
+    LandedMart,
+    Mart,
+    order_totals,
+)
 from salesmart.sources.landing import Sources
 from salesmart.storage.store import Snapshot, Store
 from salesmart.warehouse.schema import (
@@ -72,14 +79,17 @@ class StoredMart(Mart):
 
     snapshot: Snapshot
     fact: DataFrame
+    order_rows: DataFrame
 
     @classmethod
     def of(cls, snapshot: Snapshot) -> Self:
         require_warehouse(snapshot)
-        return cls(snapshot, snapshot.read(FACT_SALES).withColumn("order_date", date_of("date_id")))
+        fact = snapshot.read(FACT_SALES).withColumn("order_date", date_of("date_id"))
+        return cls(snapshot, fact, fact.groupBy(*ORDER_COLUMNS).agg(*order_totals()))
 
     def completed(self) -> Self:
-        return replace(self, fact=self.fact.where(F.col("status") == COMPLETED))
+        only = F.col("status") == COMPLETED
+        return replace(self, fact=self.fact.where(only), order_rows=self.order_rows.where(only))
 
     def _described(self, rows: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
         described = rows
@@ -90,10 +100,13 @@ class StoredMart(Mart):
         return described.select(*rows.columns, *attributes)
 
     def sales(self, *attributes: str) -> DataFrame:
-        return self._described(self.fact.select(*SALE_COLUMNS), attributes)
+        return self._described(self.fact.selectExpr(*SALE_COLUMNS), attributes)
 
     def orders(self, *attributes: str) -> DataFrame:
-        return self._described(self.fact.groupBy(*ORDER_COLUMNS).agg(*order_totals()), attributes)
+        return self._described(self.order_rows, attributes)
+
+    def amounts(self) -> DataFrame:
+        return self.fact.selectExpr(*ORDER_COLUMNS, "1L as sale_rows", *MEASURES)
 
     def customers(self) -> DataFrame:
         return self.snapshot.read(DIM_CUSTOMER)

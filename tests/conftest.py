@@ -1,11 +1,13 @@
 """The Spark session and the landing folders that the tests share."""
 
 import os
+import shutil
 
 import pytest
 
 from salesmart.session import local_session
 from salesmart.storage.store import Store
+from salesmart.warehouse.jobs import warehouse_full_refresh
 from tests.shops import Shop, messy_shop, tiny_shop
 
 # The inputs are tiny, so compiling their plans would take longer than running them.
@@ -13,6 +15,9 @@ _QUICK_START = {
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
 }
@@ -82,3 +87,17 @@ def messy_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return Shop().land(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def warehouse_dir(spark, tiny_dir, tmp_path_factory):
+    """The tiny shop's warehouse, for reading only."""
+    folder = str(tmp_path_factory.mktemp("warehouse"))
+    warehouse_full_refresh(spark, tiny_dir, folder)
+    return folder
+
+
+@pytest.fixture
+def warehouse(spark, warehouse_dir, tmp_path):
+    """A copy of the tiny shop's warehouse that the test may change."""
+    return Store(spark, str(shutil.copytree(warehouse_dir, tmp_path / "warehouse")))
