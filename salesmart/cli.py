@@ -71,6 +71,8 @@ def _list_tables(spark: SparkSession, options: argparse.Namespace) -> None:
     snapshot = Store(spark, options.store).snapshot()
     for name, table in snapshot.tables.items():
         print(f"{name} ({table.ddl})", *snapshot.paths(table), sep="\n  ")
+    for name, folder in snapshot.exports.items():
+        print(f"{name} export\n  {folder}")
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,7 +1,6 @@
 """Writing the sources as CSV files for other systems, and reading such an export back."""
 
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +12,7 @@ from salesmart.storage.store import Store, Table
 # A file whose fields hold line breaks is read by one task, so no file may grow without limit.
 RECORDS_PER_FILE = 2_000_000
 
-_EXPORT_MARK = "csv_export"
+_EXPORT = "csv"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -36,23 +35,21 @@ def export_sources(store: Store, sources: Sources, keep_order: bool = False) ->
     The export takes the place of the store's earlier one once all four are complete. Sorting the
     rows costs a shuffle, so only with ``keep_order`` is the last row of an id its current one.
     """
-    name = f"exports/{uuid4().hex}"
-    folder = f"{store.root}/{name}"
 
-    def write(layout: Layout) -> None:
+    def write(layout: Layout, folder: str) -> None:
         rows = sources[layout].orderBy("row_no") if keep_order else sources[layout]
         writer = rows.select(*layout.columns).write.options(**_DIALECT, emptyValue="")
         writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(csv_path(folder, layout))
 
     with store.update() as draft:
-        run_together(store.spark, *(partial(write, layout) for layout in LAYOUTS))
-        draft.marks[_EXPORT_MARK] = name
+        folder = draft.new_export(_EXPORT)
+        run_together(store.spark, *(partial(write, layout, folder) for layout in LAYOUTS))
     return folder
 
 
 def current_export(store: Store) -> str:
     """The folder of the store's last complete export."""
-    return f"{store.root}/{store.snapshot().marks[_EXPORT_MARK]}"
+    return store.snapshot().exports[_EXPORT]
 
 
 def read_export(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:

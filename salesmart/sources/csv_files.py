@@ -6,6 +6,8 @@ the start of a record and as the inside of a quoted field. The outcomes compose,
 chained within each file split, and then across the splits with one row for each.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -26,7 +28,11 @@ _CONTINUES = rf'\A{QUOTED_TEXT}(?:\z|",{_OPEN_FIELD})'
 # A line that starts inside a quoted field and completes the record.
 _CLOSES = rf'\A{QUOTED_TEXT}"(?:,{FIELD})*+\r?\z'
 
+# Two quotes that lie further apart are stray ones, and the lines between them stay records.
+MAX_RECORD_LINES = 10_000
+
 _SPLIT = ["file", "split_start"]
+_MAX_BROADCAST_SPLITS = 1_000_000
 _NUMBER_WIDTH = 20
 
 
@@ -35,12 +41,15 @@ class HeaderError(ValueError):
 
 
 def _read_lines(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    line = F.col("value")
     return spark.read.text(csv_path(folder, layout), lineSep="\n").select(
         F.lit(layout.name).alias("source_name"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
+        line.alias("line"),
+        line.isin(layout.header, f"{layout.header}\r").alias("is_header"),
+        (line.contains('"') & line.rlike(_OPENS)).alias("opens"),
     )
 
 
@@ -50,20 +59,38 @@ def _natural_order(name: str) -> Column:
     return F.regexp_replace(padded, rf"\d*(\d{{{_NUMBER_WIDTH}}})", "$1")
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, counting through the files by name, and mark each file's ``first_line``."""
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.min("position").alias("first"), F.count("*").alias("size")
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    splits = lines.groupBy("source_name", *_SPLIT).agg(
+        F.min("position").alias("first"),
+        F.count("*").alias("size"),
+        F.min_by("is_header", "position").alias("has_header"),
+        F.bool_or("opens").alias("has_opening"),
     )
     in_order = Window.orderBy(_natural_order("file"), *_SPLIT)
-    starts = splits.withColumn("before", sum_before("size", in_order))
-    return lines.join(materialize(starts), _SPLIT).selectExpr(
+    return splits.withColumn("before", sum_before("size", in_order))
+
+
+def _number_lines(lines: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The lines with ``line_no``, and the sources in which a line ends inside a quoted field."""
+    splits = materialize(_describe_splits(lines))
+    count, headless, open_sources = splits.selectExpr(
+        "count(*)",
+        "min(file) filter (where split_start = 0 and not has_header)",
+        "collect_set(source_name) filter (where has_opening)",
+    ).first()
+    if headless:
+        # Fields are taken by position, so a file with other columns must not be read at all.
+        raise HeaderError(f"{headless} does not start with the header of its source")
+    starts = splits.select(*_SPLIT, "first", "before")
+    starts = F.broadcast(starts) if count <= _MAX_BROADCAST_SPLITS else starts
+    numbered = lines.join(starts, _SPLIT).selectExpr(
         "source_name",
         *_SPLIT,
         "before + position - first + 1 as line_no",
-        "split_start = 0 and position = first as first_line",
         "line",
+        "opens",
     )
+    return numbered, open_sources
 
 
 def _chain(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -85,12 +112,12 @@ def _chain(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
 
 
 def _multi_line_records(lines: DataFrame) -> DataFrame:
-    """The ``line_no`` of each line of a record that has several, with its first as ``record_no``."""
+    """Each ``line_no`` of a record that has several, with its first as ``record_no``."""
     line = F.col("line")
-    tested = lines.where(line.contains('"') | F.col("first_line")).select(
+    tested = lines.where(line.contains('"')).select(
         *_SPLIT,
         "line_no",
-        line.rlike(_OPENS).alias("opens"),
+        "opens",
         line.rlike(_CONTINUES).alias("continues"),
         line.rlike(_CLOSES).alias("closes"),
     )
@@ -116,50 +143,52 @@ def _multi_line_records(lines: DataFrame) -> DataFrame:
         .where("is_last or (opens and not (inside and continues))")
         .select("file", "line_no", "is_last")
     )
-    spans = with_previous(bounds, "line_no", ["line_no"], group="file").where("is_last")
+    spans = with_previous(bounds, "line_no", ["line_no"], group="file").where(
+        f"is_last and line_no - get(previous, 0) < {MAX_RECORD_LINES}"
+    )
     return spans.selectExpr(
         "previous[0] as record_no", "explode(sequence(previous[0], line_no)) as line_no"
     )
 
 
-def _without_line_end(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-
-
-def _check_headers(lines: DataFrame) -> None:
-    """Fields are taken by position, so a file with other columns must not be read at all."""
-    header = F.coalesce(
-        *(F.when(F.col("source_name") == layout.name, layout.header) for layout in LAYOUTS)
+def _rejoin(lines: DataFrame) -> DataFrame:
+    """Make the lines of each record one, under the ``line_no`` of the first."""
+    members = materialize(_multi_line_records(lines))
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    joined = (
+        lines.join(members, "line_no")
+        .groupBy("source_name", "record_no")
+        .agg(F.array_join(parts["line"], "\n").alias("line"))
+        .withColumnRenamed("record_no", "line_no")
     )
-    wrong = lines.where(F.col("first_line") & (_without_line_end(F.col("line")) != header))
-    if file := wrong.agg(F.min("file")).first()[0]:
-        raise HeaderError(f"{file} does not start with the header of its source")
+    return union_all([lines.join(members, "line_no", "left_anti"), joined])
 
 
-def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_csv_files(
+    spark: SparkSession, folder: str, layouts: Sequence[Layout] = LAYOUTS
+) -> DataFrame:
     """The records of ``customers.csv``, ``products.csv``, ``orders.csv`` and ``order_items.csv``.
 
     Each is a UTF-8 file, or a folder of such files that follow each other by name. Lines end in LF
     or CRLF. ``record_no`` rises through a source, so the last row of an id can be told.
     """
-    unnumbered = union_all(_read_lines(spark, folder, layout) for layout in LAYOUTS)
-    lines = _number_lines(materialize(unnumbered))
-    _check_headers(lines)
-    members = _multi_line_records(lines)
-    single = lines.join(members, "line_no", "left_anti").withColumnRenamed("line_no", "record_no")
-    parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    joined = (
-        lines.join(members, "line_no")
-        .groupBy("source_name", "record_no")
-        .agg(F.array_join(parts["line"], "\n").alias("line"))
-    )
-    return union_all([single, joined]).select(
-        "record_no", "source_name", _without_line_end(F.col("line")).alias("record_text")
+    # Positions depend on how the files were split, so they are written before anything uses them.
+    unnumbered = materialize(union_all(_read_lines(spark, folder, layout) for layout in layouts))
+    lines, open_sources = _number_lines(unnumbered)
+    if open_sources:
+        affected = F.col("source_name").isin(open_sources)
+        lines = union_all([lines.where(~affected), _rejoin(lines.where(affected))])
+    return lines.selectExpr(
+        "line_no as record_no",
+        "source_name",
+        r"if(endswith(line, '\r'), left(line, length(line) - 1), line) as record_text",
     )
 
 
-def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
-    """A source folder's CSV records, whether it holds the files or their landed records."""
+def read_csv_records(
+    spark: SparkSession, folder: str, layouts: Sequence[Layout] = LAYOUTS
+) -> DataFrame:
+    """A folder's landed CSV records, or if it has none those of the given sources' files."""
     if files.exists(spark, landed_path(folder, CSV_RECORDS)):
         return read_landed(spark, folder, CSV_RECORDS)
-    return read_csv_files(spark, folder)
+    return read_csv_files(spark, folder, layouts)

@@ -38,25 +38,26 @@ def accepted_table(layout: Layout) -> Table:
     return Table(_ACCEPTED_PREFIX + layout.name, {"record_no": "bigint", **layout.columns})
 
 
+def _unquoted(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def _cut_fields(record: Column) -> Column:
-    """A record's fields, still quoted; null if its quoting is broken."""
+    """A record's fields; null if its quoting is broken. Most records have no quote at all."""
     quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"))
     return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(_WELL_QUOTED_RECORD), quoted_fields
+        record.rlike(_WELL_QUOTED_RECORD), F.transform(quoted_fields, _unquoted)
     )
 
 
-def _text(place: int) -> str:
-    """The field at a place without its quoting; null if it is empty or missing."""
-    raw = f"get(fields, {place})"
-    unquoted = f"""replace(substr({raw}, 2, length({raw}) - 2), '""', '"')"""
-    return f"""nullif(if(startswith({raw}, '"'), {unquoted}, {raw}), '') as text_{place}"""
-
-
 def _value(field: Field, place: int) -> str:
-    text, form = f"text_{place}", field.format
+    """A field with its type; null if it is ill-formed, or empty and without a default."""
+    text, form = f"get(fields, {place})", field.format
     if field.default is not None:
-        text = f"coalesce({text}, '{field.default}')"
+        text = f"if({text} != '', {text}, '{field.default}')"
+    elif form.pattern is None:
+        text = f"nullif({text}, '')"
     if form.pattern is None:
         return text
     return rf"if({text} rlike r'\A{form.pattern}\z', try_cast({text} as {form.sql_type}), null)"
@@ -71,17 +72,24 @@ def _values(layouts: Sequence[Layout]) -> list[str]:
     return [f"case source_name {whens} end as {name}" for name, whens in cases.items()]
 
 
-def _first_fault(layouts: Sequence[Layout]) -> str:
-    """The reason and the name of the field at fault; null for a sound record."""
-    whens = " ".join(
-        f"when source_name = '{layout.name}' and {field.name} is null "
-        f"then (if(text_{place} is null, 'missing', 'ill_formed'), '{field.name}')"
-        for layout in layouts
-        for place, field in enumerate(layout.fields)
-        if field.required
-    )
-    fault = f"case when fields is null then ('broken_quoting', null) {whens} end"
-    return f"cast({fault} as struct<reason string, field_name string>) as fault"
+def _first_fault(layouts: Sequence[Layout]) -> list[str]:
+    """The ``reason`` and the ``field_name`` at fault; both are null for a sound record."""
+    names = places = ""
+    for layout in layouts:
+        for place, field in enumerate(layout.fields):
+            if field.required:
+                at_fault = f" when {field.name} is null and source_name = '{layout.name}' then"
+                names += f"{at_fault} '{field.name}'"
+                places += f"{at_fault} {place}"
+    return [
+        f"case when filled is null then null {names} end as field_name",
+        f"""case
+            when filled is null then 'broken_quoting'
+            when field_name is null then null
+            when get(filled, case {places} end) then 'ill_formed'
+            else 'missing'
+        end as reason""",
+    ]
 
 
 def parse_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -93,15 +101,16 @@ def parse_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Da
         f"source_name = '{each.name}' and record_text not in ('', '{each.header}')"
         for each in layouts
     )
-    places = range(max(len(layout.fields) for layout in layouts))
     names = dict.fromkeys(name for layout in layouts for name in layout.columns)
+    # The lambda also keeps the typing out of whole-stage code generation. As a single method it is
+    # too large for the JVM to compile, and takes twice as long.
+    filled = "transform(fields, field -> field != '') as filled"
     return (
         records.where(wanted)
         .withColumn("fields", _cut_fields(F.col("record_text")))
-        .selectExpr("*", *map(_text, places))
-        .selectExpr("*", *_values(layouts))
-        .selectExpr("*", _first_fault(layouts))
-        .selectExpr("record_no", "source_name", "fault.*", "record_text", *names)
+        .selectExpr("*", filled, *_values(layouts))
+        .selectExpr("*", *_first_fault(layouts))
+        .selectExpr(*REJECTED_RECORDS.columns, *names)
     )
 
 

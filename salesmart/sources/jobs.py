@@ -23,7 +23,7 @@ def _extract(
     spark: SparkSession, data_dir: str, output_dir: str | None, layout: Layout
 ) -> DataFrame:
     with Store(spark, output_dir).beside(layout.name).update(from_empty=True) as draft:
-        ingest_records(draft, read_csv_records(spark, data_dir), [layout])
+        ingest_records(draft, read_csv_records(spark, data_dir, [layout]), [layout])
     return draft.read(accepted_table(layout))
 
 

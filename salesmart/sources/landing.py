@@ -53,7 +53,8 @@ def stream_landed(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """A landed table as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(table.ddl)
+    # By default Spark would skip a file that is a week older than the newest that it has seen.
+    reader = spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder; a pattern also matches a single file.

@@ -58,6 +58,11 @@ class Snapshot:
         self.root = root
         self.marks: dict = manifest.setdefault("marks", {})
         self._entries: dict = manifest.setdefault("tables", {})
+        self._exports: dict = manifest.setdefault("exports", {})
+
+    @property
+    def exports(self) -> dict[str, str]:
+        return {name: f"{self.root}/{folder}" for name, folder in self._exports.items()}
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -114,6 +119,11 @@ class Draft(Snapshot):
         balanced.write.partitionBy(table.partition_by).parquet(path)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
 
+    def new_export(self, name: str) -> str:
+        """A new folder for files that are no table. It takes the place of the last of that name."""
+        self._exports[name] = f"exports/{name}-{uuid4().hex}"
+        return self.exports[name]
+
     def declare(self, table: Table) -> None:
         """Add an empty table unless it exists."""
         self._record(table, self._folders(table))

@@ -31,6 +31,7 @@ def unused_folders(store: Store) -> list[str]:
     """
     snapshot = store.snapshot()
     used = {path for table in snapshot.tables.values() for path in snapshot.paths(table)}
+    used.update(snapshot.exports.values())
 
     def unused_in(folder: str) -> list[str]:
         if folder in used:
@@ -40,5 +41,5 @@ def unused_folders(store: Store) -> list[str]:
         inside = (f"{folder}/{name}" for name in files.list_names(store.spark, folder))
         return [path for each in inside for path in unused_in(each)]
 
-    tables = f"{store.root}/tables"
-    return unused_in(tables) if files.exists(store.spark, tables) else []
+    areas = (f"{store.root}/{name}" for name in ("tables", "exports"))
+    return [path for area in areas if files.exists(store.spark, area) for path in unused_in(area)]

@@ -35,6 +35,8 @@ def _rank_windows(daily: DataFrame, first_end: date, last_end: date) -> DataFram
     months = (month_id(F.lit(day)) for day in (first_end - _REACH, last_end))
     windows = (
         daily.where(F.col("month_id").between(*months))
+        # A product has about one row a day. These are shuffled before they are multiplied.
+        .repartition("product_id")
         .withColumn("ahead", F.explode(F.lit(list(range(WINDOW_DAYS)))))
         .withColumn("window_end", F.date_add("load_date", "ahead"))
         .where(F.col("window_end").between(first_end, last_end))

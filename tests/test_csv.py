@@ -10,9 +10,10 @@ import pytest
 
 from salesmart.sources import jobs
 from salesmart.sources.csv_export import csv_path, current_export, export_sources
-from salesmart.sources.csv_files import HeaderError, read_csv_files
+from salesmart.sources.csv_files import MAX_RECORD_LINES, HeaderError, read_csv_files
 from salesmart.sources.landing import Sources
 from salesmart.sources.layouts import CUSTOMERS, LAYOUTS, ORDERS
+from salesmart.storage.upkeep import unused_folders
 from tests.compare import assert_rows
 from tests.shops import Shop, messy_shop
 
@@ -57,6 +58,14 @@ def test_a_quote_left_open_spoils_only_its_own_line(spark, csv_dir):
     assert customer_records(spark, csv_dir) == records
 
 
+def test_stray_quotes_far_apart_do_not_swallow_the_records_between(spark, csv_dir):
+    between = [f"{number},Bo,Li" for number in range(MAX_RECORD_LINES)]
+    records = [CUSTOMERS.header, '1,"open', *between, '2,12",x']
+    (csv_dir / "customers.csv").write_text("\n".join(records))
+
+    assert customer_records(spark, csv_dir) == records
+
+
 def test_the_files_of_a_folder_follow_each_other_by_their_numbers(spark, tmp_path):
     for layout in LAYOUTS:
         folder = tmp_path / f"{layout.name}.csv"
@@ -111,9 +120,10 @@ def test_a_field_of_a_million_characters_is_read_whole(spark, tmp_path):
 def test_an_export_replaces_the_last_and_reads_in_order_with_another_parser(
     spark, store, tiny_dir, messy_dir
 ):
-    export_sources(store, Sources.read(spark, tiny_dir))
+    earlier = export_sources(store, Sources.read(spark, tiny_dir))
     export_sources(store, Sources.read(spark, messy_dir), keep_order=True)
 
+    assert unused_folders(store) == [earlier]
     for layout, column in ((CUSTOMERS, "last_name"), (ORDERS, "order_date")):
         found = []
         for path in sorted(Path(csv_path(current_export(store), layout)).glob("*.csv")):
