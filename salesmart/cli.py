@@ -88,7 +88,7 @@ def _list_unused(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
-    output.add_argument("--show", metavar="ROWS", type=int, default=50, help="rows to print instead")
+    output.add_argument("--show", metavar="ROWS", type=int, default=50, help="rows to print")
 
     parser = argparse.ArgumentParser(prog="salesmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

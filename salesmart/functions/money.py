@@ -11,6 +11,12 @@ LINE_DISCOUNT = "coalesce(discount, 0.00)"
 LINE_GROSS = f"cast(quantity * unit_price as {LINE_AMOUNT})"
 LINE_NET = f"cast(quantity * unit_price * (1 - {LINE_DISCOUNT}) as {LINE_AMOUNT})"
 LINE_COST = f"cast(quantity * unit_cost as {LINE_AMOUNT})"
+LINE_MEASURES = {
+    "gross_revenue": LINE_GROSS,
+    "net_revenue": LINE_NET,
+    "cogs": LINE_COST,
+    "gross_margin": f"cast({LINE_NET} - {LINE_COST} as {LINE_AMOUNT})",
+}
 
 
 def _column(value: Column | str) -> Column:

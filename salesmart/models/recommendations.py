@@ -93,7 +93,8 @@ def _companions(links: DataFrame, products: DataFrame) -> DataFrame:
     linked = lookup(lookup(links, others, "other"), products.drop("share"), "product_id")
     met = F.col("trails") / (2 * _REACH)
     pull = (met - F.col("buyers") * F.col("share")) / (F.col("buyers") + _PRIOR_BUYERS)
-    return linked.where(pull >= _MIN_PULL).select("product_id", "other", "share", pull.alias("pull"))
+    strong = linked.where(pull >= _MIN_PULL)
+    return strong.select("product_id", "other", "share", pull.alias("pull"))
 
 
 def recommend(bought: DataFrame, count: int = 5) -> Suggestions:

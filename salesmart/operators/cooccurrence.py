@@ -1,6 +1,6 @@
 """Exact counts of the items that share baskets, without listing the pairs of a wide basket.
 
-The input, ``members``, has one row per ``basket`` and distinct ``item``, with the basket's ``size``.
+``members`` has one row per ``basket`` and distinct ``item``, with the basket's ``size``.
 
 A narrow basket gives each item fewer than ``NARROW`` partners, which is linear work. For wide ones
 the prefix filter of set-overlap joins (Chaudhuri, Ganti and Kaushik, 2006) applies: two items that
@@ -36,7 +36,7 @@ def _sat_out(members: DataFrame, count: int) -> DataFrame:
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Lists ``left`` and ``right`` of about ``NARROW`` items; two items meet in exactly one tile."""
+    """Lists ``left`` and ``right`` of about ``NARROW`` items; two items meet in just one tile."""
     parts = F.ceil(F.col("size") / NARROW)
     placed = members.select(
         "basket",

@@ -26,5 +26,6 @@ def lookup(
     else:
         conditions.append(f"hash({first}) = hash({theirs[first]})")
     match = F.expr(" and ".join(conditions))
-    joined = rows.join(table.withColumnsRenamed(theirs), match if also is None else match & also, how)
-    return joined.drop(*theirs.values())
+    if also is not None:
+        match &= also
+    return rows.join(table.withColumnsRenamed(theirs), match, how).drop(*theirs.values())

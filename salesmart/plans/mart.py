@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import sums
+from salesmart.functions.money import LINE_MEASURES, sums
 from salesmart.operators.joins import lookup
 from salesmart.plans.current import Current
 from salesmart.plans.dimensions import customer_dimension, product_dimension
@@ -16,7 +16,7 @@ from salesmart.sources.landing import Sources
 
 ORDER_COLUMNS = ("order_id", "order_date", "customer_id", "channel_id", "status")
 ITEM_COLUMNS = ("row_no", "order_item_id", "product_id", "quantity", "unit_price", "discount")
-MEASURES = ("gross_revenue", "net_revenue", "cogs", "gross_margin")
+MEASURES = tuple(LINE_MEASURES)
 SALE_COLUMNS = (*ORDER_COLUMNS, *ITEM_COLUMNS, "unit_cost", *MEASURES)
 
 

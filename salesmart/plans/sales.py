@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import date_id, month_id
-from salesmart.functions.money import LINE_AMOUNT, LINE_COST, LINE_DISCOUNT, LINE_GROSS, LINE_NET
+from salesmart.functions.money import LINE_DISCOUNT, LINE_MEASURES
 from salesmart.operators.joins import lookup
 from salesmart.plans.current import Current
 from salesmart.plans.dimensions import (
@@ -64,14 +64,8 @@ def _passing(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 
 def with_measures(items: DataFrame) -> DataFrame:
     """Add revenue, cost and margin to items that have their product's ``unit_cost``."""
-    priced = items.selectExpr(
-        "* except (discount)",
-        f"{LINE_DISCOUNT} as discount",
-        f"{LINE_GROSS} as gross_revenue",
-        f"{LINE_NET} as net_revenue",
-        f"{LINE_COST} as cogs",
-    )
-    return priced.selectExpr("*", f"cast(net_revenue - cogs as {LINE_AMOUNT}) as gross_margin")
+    measures = (f"{amount} as {name}" for name, amount in LINE_MEASURES.items())
+    return items.selectExpr("* except (discount)", f"{LINE_DISCOUNT} as discount", *measures)
 
 
 def sound_orders(current: Current) -> DataFrame:
@@ -103,9 +97,9 @@ def checked_items(items: DataFrame, current: Current) -> DataFrame:
 
 
 def accepted_sales(checked: DataFrame) -> DataFrame:
-    """The sales among checked items, with all columns of the fact but ``sale_id``."""
-    sales = with_measures(checked.where("reason is null"))
-    return sales.withColumns({"date_id": date_id("order_date"), "month_id": month_id("order_date")})
+    """The sales among checked items, with the keys of their day and month."""
+    keys = {"date_id": date_id("order_date"), "month_id": month_id("order_date")}
+    return checked.where("reason is null").withColumns(keys)
 
 
 def refused_items(checked: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def wrong_subtotals(items: DataFrame) -> DataFrame:
 
 
 def off_list_prices(sources: Sources) -> DataFrame:
-    """The products and days with a sale, of any status, at another than the list price then known."""
+    """The products and days with a sale, of any status, off the list price known by then."""
     sales = LandedMart.of(sources).sales()
     daily = sales.groupBy("product_id", "order_date").agg(
         F.count("*").alias("sale_rows"),

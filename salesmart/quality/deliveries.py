@@ -14,7 +14,7 @@ LAG_DAYS = (1, 7, 30)
 
 
 def order_lags(orders: DataFrame) -> DataFrame:
-    """Per month of current order date: how soon its orders first came, and when the last row did."""
+    """Per month of order date: how soon its orders first came, and when the last row did."""
     deliveries = orders.groupBy("order_id").agg(
         F.max_by("order_date", "row_no").alias("order_date"),
         F.min("load_date").alias("first_delivery"),

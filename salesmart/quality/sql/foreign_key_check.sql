@@ -10,7 +10,8 @@ candidates AS (
 SELECT dimension, missing_key, count(*) AS fact_rows, count(DISTINCT order_id) AS total_orders,
     in_source
 FROM (
-    SELECT 'customer' AS dimension, customer_id AS missing_key, customer_known AS in_source, order_id
+    SELECT 'customer' AS dimension, customer_id AS missing_key, customer_known AS in_source,
+        order_id
         FROM candidates WHERE segment_ok IS NOT TRUE
     UNION ALL SELECT 'product', product_id, product_known, order_id
         FROM candidates WHERE unit_cost IS NULL

@@ -88,5 +88,5 @@ def _repeated_ids(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def repeated_ids(sources: Sources) -> DataFrame:
-    """The ids that come more than once in their source. One distinct version means plain repeats."""
+    """The ids that come more than once in their source. A single version means plain repeats."""
     return union_all(_repeated_ids(rows, layout) for layout, rows in sources.items())

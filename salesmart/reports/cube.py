@@ -34,7 +34,8 @@ def summary_cube(mart: Mart) -> DataFrame:
     amounts = sums("net_revenue", "gross_margin")
     sales = mart.completed().sales("category", "segment")
     sales = sales.withColumns({"year": F.year("order_date"), "grouping_level": F.lit(0)})
-    orders = _also_without(sales, "category").groupBy(*cell, "customer_id", "order_id").agg(*amounts)
+    sales = _also_without(sales, "category")
+    orders = sales.groupBy(*cell, "customer_id", "order_id").agg(*amounts)
     finest = orders.groupBy(*cell, "customer_id").agg(F.count("*").alias("total_orders"), *amounts)
     customers = (
         _also_without(_also_without(finest, "year"), "channel_id")

@@ -163,7 +163,7 @@ def active_customers(mart: Mart) -> DataFrame:
 
 
 def channel_moves(mart: Mart) -> DataFrame:
-    """How often, and by how many customers, an order on one channel is followed by one on another."""
+    """Consecutive orders of a customer, counted by the channel of the first and of the second."""
     orders = mart.completed().orders()
     orders = orders.select("customer_id", "order_date", "order_id", channel_name())
     moves = (

@@ -174,7 +174,7 @@ def channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_migration_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by the segment that had landed by the order date, beside the customer's present one."""
+    """Revenue by the segment that had landed by the order date, beside the present one."""
     sources = Sources.read(spark, data_dir)
     return customers.segment_moves(LandedMart.of(sources), sources.customers)
 

@@ -62,7 +62,7 @@ def draw_audit_sample(store: Store, sources: Sources, one_in: int = 50, seed: in
     with store.update() as draft:
         draft.replace(SAMPLED_ORDERS, sample)
         drawn = draft.read(SAMPLED_ORDERS).select("order_id")
-        draft.replace(SAMPLED_ITEMS, lookup(sources.order_items, drawn, "order_id", how="left_semi"))
+        draft.replace(SAMPLED_ITEMS, lookup(sources.order_items, drawn, "order_id"))
 
 
 def audit_sample_listing(sample: Snapshot) -> DataFrame:

@@ -143,11 +143,11 @@ def revenue_bridge(mart: Mart) -> DataFrame:
     yearly = sales.groupBy("product_id", "category", F.year("order_date").alias("sold_in")).agg(
         *sums("quantity", "net_revenue")
     )
-    sold_in, quantity, revenue = F.col("sold_in"), F.col("quantity"), F.col("net_revenue")
+    sold_in, units, net = F.col("sold_in"), F.col("quantity"), F.col("net_revenue")
     # A year's totals serve once as its own and once as the base of the next.
     roles = [
-        {"year": sold_in, "units": quantity, "net": revenue, "old_units": None, "old_net": None},
-        {"year": sold_in + 1, "units": None, "net": None, "old_units": quantity, "old_net": revenue},
+        {"year": sold_in, "units": units, "net": net, "old_units": None, "old_net": None},
+        {"year": sold_in + 1, "units": None, "net": None, "old_units": units, "old_net": net},
     ]
     products = (
         yearly.select("product_id", "category", as_rows(roles))

@@ -6,7 +6,8 @@ SELECT product_id, category,
     coalesce(sum(net) FILTER (status = 'returned'), 0) AS returned_net,
     returned_orders / nullif(completed_orders + returned_orders, 0) AS return_rate,
     sum(returned_orders) OVER in_category
-        / nullif(sum(completed_orders + returned_orders) OVER in_category, 0) AS category_return_rate
+        / nullif(sum(completed_orders + returned_orders) OVER in_category, 0)
+        AS category_return_rate
 FROM sales
 WHERE status IN ('completed', 'returned', 'cancelled')
 GROUP BY product_id, category

@@ -6,10 +6,11 @@ changed nothing, and a reader is never disturbed by a load. A store has one writ
 """
 
 import json
-from collections import Counter
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +21,15 @@ from salesmart.storage.scratch import Scratch
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns' SQL types and the integer column that partitions it."""
+    """A table's name, its columns' SQL types and the integer column that partitions it.
+
+    ``generated`` gives the SQL for columns that are worked out from the others as they are written.
+    """
 
     name: str
     columns: Mapping[str, str]
     partition_by: str | None = None
+    generated: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:
@@ -32,13 +37,14 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the table's columns by name and give them their declared types."""
+        values = {name: f"`{name}`" for name in self.columns} | dict(self.generated)
         return rows.selectExpr(
-            *(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in self.columns.items())
+            *(f"cast({values[name]} as {kind}) as `{name}`" for name, kind in self.columns.items())
         )
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        nulls = spark.range(0).selectExpr(*(f"null as `{name}`" for name in self.columns))
-        return self.conform(nulls).limit(0)
+        nulls = (f"cast(null as {kind}) as `{name}`" for name, kind in self.columns.items())
+        return spark.sql(f"select {', '.join(nulls)} limit 0")
 
 
 def _new_folder(name: str) -> str:
@@ -78,18 +84,21 @@ class Snapshot:
         """The folders that hold the table's files, for tools that read them directly."""
         return [f"{self.root}/{folder}" for folder in self._folders(table)]
 
-    def pieces(self, table: Table) -> Counter:
-        """The number of folders per partition; a table without partitions has the one ``None``."""
-        folders = self._folders(table)
-        return Counter(_partition_of(each) if table.partition_by else None for each in folders)
+    def pieces(self, table: Table) -> dict[int | None, list[str]]:
+        """The paths by partition; a table without partitions has all under ``None``."""
+        pieces = defaultdict(list)
+        for path in self.paths(table):
+            pieces[_partition_of(path) if table.partition_by else None].append(path)
+        return pieces
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """A table, or some of its partitions. One that was never written has no rows."""
         paths = self.paths(table)
         if partitions is not None:
             paths = [path for path in paths if _partition_of(path) in partitions]
-        if not paths:
-            return table.empty(self.spark)
+        return self._scan(table, paths) if paths else table.empty(self.spark)
+
+    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(table.ddl)
         if not table.partition_by:
             return reader.parquet(*paths)
@@ -110,12 +119,11 @@ class Draft(Snapshot):
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = _new_folder(table.name)
         path = f"{self.root}/{folder}"
-        rows = table.conform(rows)
         if not table.partition_by:
-            rows.write.parquet(path)
+            table.conform(rows).write.parquet(path)
             return [folder]
-        # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", table.partition_by)
+        # Rebalancing gathers a small partition in one file and spreads a large one over tasks.
+        balanced = table.conform(rows.hint("rebalance", table.partition_by))
         balanced.write.partitionBy(table.partition_by).parquet(path)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
 
@@ -150,6 +158,11 @@ class Draft(Snapshot):
         kept = [each for each in self._folders(table) if _partition_of(each) not in partitions]
         self._record(table, kept + self._write(table, rows))
 
+    def merge_pieces(self, table: Table, paths: Sequence[str]) -> None:
+        """Rewrite some of a table's folders as one per partition."""
+        kept = [each for each in self._folders(table) if f"{self.root}/{each}" not in paths]
+        self._record(table, kept + self._write(table, self._scan(table, paths).hint("rebalance")))
+
     def distribute(self, tables: Sequence[Table], rows: DataFrame, target: Column) -> None:
         """Append each row to the unpartitioned table that ``target`` names, in a single pass."""
         folder = _new_folder("distributed")
@@ -181,9 +194,15 @@ class Store:
         return json.loads(files.read_text(self.spark, self._manifest_path(version)))
 
     def version(self) -> int:
-        """The number of updates published so far."""
-        names = files.list_names(self.spark, f"{self.root}/manifests")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        """The number of updates published so far. A stream makes too many to list them."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self.spark, self.root, self._manifest(self.version()))

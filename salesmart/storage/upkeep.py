@@ -1,25 +1,30 @@
 """Housekeeping for stores that are updated often."""
 
+from collections.abc import Iterator
+
 from salesmart.storage import files
-from salesmart.storage.store import Store
+from salesmart.storage.store import Snapshot, Store, Table
+
+# Only small pieces are merged, so compaction costs little however large a table has grown.
+_SMALL_BYTES = 128 * 2**20
+
 
-# Below this many appended pieces per partition, a rewrite costs more than it saves.
-_MAX_PIECES = 8
+def _scattered(snapshot: Snapshot, table: Table, max_pieces: int) -> Iterator[str]:
+    for paths in snapshot.pieces(table).values():
+        if len(paths) > max_pieces:
+            small = [path for path in paths if files.size(snapshot.spark, path) < _SMALL_BYTES]
+            if len(small) > max_pieces:
+                yield from small
 
 
-def compact(store: Store, max_pieces: int = _MAX_PIECES) -> list[str]:
-    """Rewrite what appends have left in too many pieces, and return the names of those tables."""
+def compact(store: Store, max_pieces: int = 8) -> list[str]:
+    """Merge the small pieces of each partition that has too many; return those tables' names."""
     compacted = []
     with store.update() as draft:
         for name, table in draft.tables.items():
-            scattered = [part for part, pieces in draft.pieces(table).items() if pieces > max_pieces]
-            if not scattered:
-                continue
-            if table.partition_by:
-                draft.replace_partitions(table, draft.read(table, scattered), scattered)
-            else:
-                draft.replace(table, draft.read(table).hint("rebalance"))
-            compacted.append(name)
+            if paths := list(_scattered(draft, table, max_pieces)):
+                draft.merge_pieces(table, paths)
+                compacted.append(name)
     return compacted
 
 

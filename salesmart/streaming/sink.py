@@ -8,10 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.storage import files
 from salesmart.storage.store import Draft, Store
+from salesmart.storage.upkeep import compact
 
 log = logging.getLogger(__name__)
 
 LAST_BATCH = "last_batch"
+BATCHES_PER_COMPACTION = 10
 
 
 def store_sink(
@@ -34,6 +36,8 @@ def store_sink(
         with store.update() as draft:
             apply_batch(draft, batch)
             draft.marks[LAST_BATCH] = number
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            compact(store)
 
     return stream.writeStream.foreachBatch(publish).option("checkpointLocation", progress)
 

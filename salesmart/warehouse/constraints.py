@@ -44,7 +44,9 @@ def _table_checks(snapshot: Snapshot, table: StarTable) -> Iterator[DataFrame]:
 
     for parent in table.parents:
         used = rows.where(F.isnotnull(parent.key)).groupBy(parent.key).count()
-        dangling = used.join(snapshot.read(parent).withColumn("held", F.lit(True)), parent.key, "left")
+        # Spark would move an anti join before the counting, and so shuffle every row.
+        held = snapshot.read(parent).withColumn("held", F.lit(True))
+        dangling = used.join(held, parent.key, "left")
         missed = F.sum(F.when(F.isnull("held"), F.col("count")))
         yield _tally(table, dangling, {("foreign_key", parent.key): missed})
 

@@ -29,7 +29,9 @@ def customer_versions(customers: DataFrame) -> DataFrame:
     return versions.withColumn("is_current", F.isnull("valid_to"))
 
 
-def as_delivered(daily: DataFrame, source: DataFrame, key: str, column: str, name: str) -> DataFrame:
+def as_delivered(
+    daily: DataFrame, source: DataFrame, key: str, column: str, name: str
+) -> DataFrame:
     """Add ``name``: a source's column as known on ``order_date``, or else as first delivered.
 
     ``daily`` has one row per key and order date. Of a key's source rows of one day the last counts.

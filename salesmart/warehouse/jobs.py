@@ -69,7 +69,7 @@ def dim_product_build(
 def dim_channel_seed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Seed the channel dimension, and count the orders that reach each channel by name or default."""
+    """Seed the channel dimension, and count the orders that reach each by name or default."""
     with Store(spark, output_dir).update() as draft:
         dimensions.seed_channels(draft)
     return dimensions.channel_usage(draft.read(DIM_CHANNEL), read_source(spark, data_dir, ORDERS))

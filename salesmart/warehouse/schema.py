@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from salesmart.domain import CHANNEL_TYPES, SEGMENTS
-from salesmart.functions.money import LINE_AMOUNT
+from salesmart.functions.money import LINE_AMOUNT, LINE_DISCOUNT, LINE_MEASURES
 from salesmart.sources import layouts
 from salesmart.sources.landing import landed_table
 from salesmart.storage.store import Table
@@ -110,6 +110,7 @@ FACT_SALES = StarTable(
         "month_id": "int",
     },
     partition_by="month_id",
+    generated={"discount": LINE_DISCOUNT, **LINE_MEASURES},
     key="sale_id",
     parents=DIMENSIONS,
 )

@@ -18,7 +18,8 @@ WITH last_rows AS (
 SELECT customer_id, unnest(coalesce(later.content, earlier.content)),
     CASE
         WHEN earlier.content IS NULL THEN 'inserted'
-        WHEN coalesce(later.content, earlier.content) IS DISTINCT FROM earlier.content THEN 'updated'
+        WHEN coalesce(later.content, earlier.content) IS DISTINCT FROM earlier.content
+            THEN 'updated'
         ELSE 'unchanged'
     END AS action
 FROM (FROM last_rows WHERE NOT delivered) earlier

@@ -21,8 +21,9 @@ _QUICK_START = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
 }
-# Rows stay spread over several tasks, as they are on a cluster.
+# As on a cluster, rows stay spread over several tasks, and a task that fails is tried again.
 _SPREAD = {
+    "spark.master": "local[8,2]",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

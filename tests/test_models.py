@@ -16,6 +16,7 @@ from tests.compare import assert_rows, select
 from tests.shops import Shop, messy_shop
 
 _HALF_YEAR = "2024-07-01"
+_PURCHASES = "SELECT customer_id, product_id FROM completed_sales"
 
 
 def roc_area(scores: pd.Series, labels: pd.Series) -> float:
@@ -29,7 +30,7 @@ def reported_quality(store: Store, name: str):
 
 
 def with_outcomes_swapped(shop: Shop, since: str) -> Shop:
-    """The same shop, but from a day on completed orders are returned and returned ones completed."""
+    """The same shop, but from a day on completed and returned orders trade their status."""
     swapped = Shop()
     swapped.rows = copy.deepcopy(shop.rows)
     opposite = {"completed": "returned", "returned": "completed"}
@@ -42,8 +43,7 @@ def with_outcomes_swapped(shop: Shop, since: str) -> Shop:
 def assert_sound_recommendations(rows: list, data_dir: str) -> dict[int, set[int]]:
     """Check ranks, scores and eligibility; return each customer's earlier products."""
     owned, offered = defaultdict(set), defaultdict(list)
-    past = f"SELECT customer_id, product_id FROM completed_sales WHERE order_date < '{_HALF_YEAR}'"
-    for customer, product in select(data_dir, past):
+    for customer, product in select(data_dir, f"{_PURCHASES} WHERE order_date < '{_HALF_YEAR}'"):
         owned[customer].add(product)
     sold = set().union(*owned.values())
     for row in sorted(rows):
@@ -138,8 +138,7 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir, store):
     rows = jobs.product_recommendations(spark, large_dir, store.root).collect()
 
     owned = assert_sound_recommendations(rows, large_dir)
-    later = f"SELECT customer_id, product_id FROM completed_sales WHERE order_date >= '{_HALF_YEAR}'"
-    bought = set(select(large_dir, later))
+    bought = set(select(large_dir, f"{_PURCHASES} WHERE order_date >= '{_HALF_YEAR}'"))
     buyers = Counter(product for products in owned.values() for product in products)
     chart = sorted(buyers, key=lambda product: (-buyers[product], product))
     best_seller_hits = sum(

@@ -28,6 +28,13 @@ def test_a_table_that_was_never_written_is_empty_but_typed(store):
     assert store.read(MONTHLY).isEmpty()
 
 
+def test_every_update_is_a_version(store):
+    for version in range(10):
+        assert store.version() == version
+        with store.update():
+            pass
+
+
 def test_a_failed_update_changes_no_table(store, rows):
     with store.update() as draft:
         draft.replace(PLAIN, rows((1, 1)))
@@ -92,7 +99,7 @@ def test_rows_outlast_compaction_and_the_removal_of_unused_folders(store, rows):
         shutil.rmtree(folder)
 
     assert len(unused) == 6
-    assert store.snapshot().pieces(MONTHLY) == {1: 1, 2: 1}
+    assert len(store.snapshot().paths(MONTHLY)) == 2
     for table in (PLAIN, MONTHLY):
         assert_rows(store.read(table).collect(), sum(batches, []))
 

@@ -11,7 +11,7 @@ from salesmart.sources.landing import CSV_RECORDS, STATUS_CHANGES, landed_table,
 from salesmart.sources.layouts import ORDER_ITEMS, ORDERS
 from salesmart.storage.store import Table
 from salesmart.streaming import jobs
-from salesmart.streaming.sink import drain, store_sink
+from salesmart.streaming.sink import BATCHES_PER_COMPACTION, drain, store_sink
 from tests.compare import assert_matches_statement, assert_rows
 from tests.shops import LANDED_TABLES, Shop, land_file, messy_shop
 
@@ -87,6 +87,18 @@ def test_a_batch_that_fails_halfway_is_applied_once(spark, store, tmp_path):
         store_sink(orders, store, append_and_fail_once)
 
 
+def test_a_long_stream_compacts_its_tables(spark, store, tmp_path):
+    shop = Shop()
+    for order_id in range(BATCHES_PER_COMPACTION + 1):
+        land_file(tmp_path, ORDER_ROWS, [shop.order(order_id)])
+
+    orders = stream_landed(spark, str(tmp_path), ORDER_ROWS, files_per_batch=1)
+    drain(store_sink(orders, store, lambda draft, batch: draft.append(SEEN, batch)))
+
+    assert len(store.snapshot().paths(SEEN)) == 2
+    assert_rows(store.read(SEEN).collect(), zip(range(BATCHES_PER_COMPACTION + 1)))
+
+
 def test_an_item_waits_until_the_orders_of_its_week_are_in(spark, tmp_path):
     shop, data_dir = Shop(), str(tmp_path / "in")
 

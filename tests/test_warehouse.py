@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 
 from salesmart.sources.landing import STATUS_CHANGES, Sources, read_landed
@@ -119,6 +120,21 @@ def test_a_stopped_refresh_shows_nothing_and_its_rerun_replaces_everything(
     assert list(warehouse.snapshot().tables) == list(refreshed.tables)
 
 
+def test_a_refresh_is_the_same_if_every_task_that_reads_a_source_dies_once(
+    store, changing, refreshed
+):
+    def die_after_the_last_row(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    fragile = Sources.from_layouts(
+        lambda layout: changing[layout].mapInArrow(die_after_the_last_row, changing[layout].schema)
+    )
+
+    assert_same_tables(refresh.refresh(store, fragile), refreshed, refreshed.tables.values())
+
+
 def test_a_store_without_the_star_is_no_warehouse(store):
     with pytest.raises(NoWarehouseError, match="fact_sales"):
         StoredMart.of(store.snapshot())
