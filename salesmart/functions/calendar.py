@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# English names. Spark's date formats would take the date through the session's time zone.
+_MONTHS = "January February March April May June July August September October November December"
+_WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
 _SATURDAY = 5
 
 
@@ -33,7 +36,12 @@ def split_month_id() -> list[Column]:
 
 def month_name(day: Column | str) -> Column:
     """The full English name of a date's month."""
-    return F.date_format(day, "MMMM")
+    return F.split_part(F.lit(_MONTHS), F.lit(" "), F.month(day))
+
+
+def weekday_name(day: Column | str) -> Column:
+    """The full English name of a date's day of the week."""
+    return F.split_part(F.lit(_WEEKDAYS), F.lit(" "), F.weekday(day) + 1)
 
 
 def is_weekend(day: Column | str) -> Column:

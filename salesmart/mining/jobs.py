@@ -1,28 +1,27 @@
-"""Jobs that mine the sources in the landing folder ``data_dir``."""
+"""Jobs that mine ``data_dir``: the landing folder or a warehouse loaded from CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.mining import baskets
 from salesmart.mining.accounts import account_groups
-from salesmart.sources.landing import Sources, read_source
-from salesmart.sources.layouts import CUSTOMERS
+from salesmart.sources.csv_records import open_sources
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that are bought together, with confidence and lift, for cross-selling."""
-    return baskets.pair_affinity(baskets.basket_members(Sources.read(spark, data_dir)))
+    return baskets.pair_affinity(baskets.basket_members(open_sources(spark, data_dir)))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of products, of any size, that are often bought together, for bundling."""
-    return baskets.product_sets(baskets.basket_members(Sources.read(spark, data_dir)))
+    return baskets.product_sets(baskets.basket_members(open_sources(spark, data_dir)))
 
 
 def product_basket_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is among joint purchases, to find those that anchor the range."""
-    return baskets.product_centrality(baskets.basket_members(Sources.read(spark, data_dir)))
+    return baskets.product_centrality(baskets.basket_members(open_sources(spark, data_dir)))
 
 
 def customer_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped by chains of shared email addresses, so that one person counts once."""
-    return account_groups(read_source(spark, data_dir, CUSTOMERS))
+    return account_groups(open_sources(spark, data_dir).customers)

@@ -1,14 +1,15 @@
-"""Forecasting each category's weekly units as its recent level times a seasonal lift.
+"""Forecasting each category's weekly units as its recent level times the shop's seasonal lift.
 
-The level is the mean of the last ``LEVEL_WEEKS``. A week's lift is how far the same week of earlier
-years stood above the level before it. A small category's own lift is noisy, so it is pulled towards
-that of the whole shop.
+A level is the mean of ``LEVEL_WEEKS`` without the best and the worst. A week's lift is how far the
+same week stood above the level before it, in the median of the earlier years. One freak week, such
+as that of a bulk order, thus moves neither.
 """
 
-from collections import defaultdict
+from collections import Counter
 from datetime import date
+from statistics import fmean, median
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import ratio
@@ -18,30 +19,26 @@ from salesmart.storage.scratch import materialize
 LEVEL_WEEKS = 8
 _YEAR_WEEKS = 52
 
-# A category's own lift counts half once its earlier levels add up to this many units a week.
-_PRIOR_UNITS = 1000
 
+def _seasonal_lifts(shop: Counter, weeks: int) -> list[float]:
+    """The lift of each week from week 0 on, given the shop's units in the weeks before."""
+    years = []
+    for origin in range(-_YEAR_WEEKS, min(shop, default=0), -_YEAR_WEEKS):
+        before = sorted(shop[week] for week in range(origin - LEVEL_WEEKS, origin))
+        if before[0] > 0:
+            years.append([shop[origin + ahead] / fmean(before[1:-1]) for ahead in range(weeks)])
+    return [median(lifts) for lifts in zip(*years, strict=True)] or [1.0] * weeks
 
-def _level_weeks(origins: list[int]) -> list[int]:
-    return [origin - back for origin in origins for back in range(1, LEVEL_WEEKS + 1)]
 
-
-def _earlier_origins(shop: dict[int, int]) -> list[int]:
-    """The weeks, whole years back, before which the shop had traded for all of a level's weeks."""
-    candidates = range(-_YEAR_WEEKS, min(shop, default=0), -_YEAR_WEEKS)
-    return [each for each in candidates if all(shop[week] > 0 for week in _level_weeks([each]))]
-
-
-def _units_in(weeks: list[int]) -> Column:
-    listed = ", ".join(map(str, weeks)) or "null"
-    return F.expr(f"sum(if(week in ({listed}), units, 0))")
+def _units_of(weeks: range) -> str:
+    return ", ".join(f"sum(if(week = {week}, units, 0))" for week in weeks)
 
 
 def forecast_demand(mart: Mart, start: date, weeks: int = 8) -> DataFrame:
     """Forecast, flat baseline and actual units per category for the ``weeks`` from ``start`` on.
 
     Only completed sales before ``start`` are learned from. Without an earlier year the forecast is
-    the baseline.
+    the level.
     """
     if not 0 < weeks <= _YEAR_WEEKS:
         raise ValueError(f"weeks must lie between 1 and {_YEAR_WEEKS}")
@@ -50,34 +47,23 @@ def forecast_demand(mart: Mart, start: date, weeks: int = 8) -> DataFrame:
     weekly = materialize(sales.groupBy("category", week).agg(F.sum("quantity").alias("units")))
 
     # The shop's history is one number per calendar week.
-    shop = defaultdict(int, weekly.where("week < 0").groupBy("week").sum("units").collect())
-    origins = _earlier_origins(shop)
-    same_weeks = [[origin + ahead for origin in origins] for ahead in range(weeks)]
-    shop_level = sum(shop[week] for week in _level_weeks(origins)) / LEVEL_WEEKS
-    shop_lifts = [
-        sum(shop[week] for week in each) / shop_level if origins else 1.0 for each in same_weeks
-    ]
+    shop = Counter(dict(weekly.where("week < 0").groupBy("week").sum("units").collect()))
+    lifts = F.posexplode(F.lit(_seasonal_lifts(shop, weeks))).alias("ahead", "lift")
 
+    recent = _units_of(range(-LEVEL_WEEKS, 0))
     categories = weekly.groupBy("category").agg(
         F.min("week").alias("first_week"),
-        (_units_in(_level_weeks([0])) / LEVEL_WEEKS).alias("level"),
-        (_units_in(_level_weeks(origins)) / LEVEL_WEEKS).alias("earlier_level"),
-        F.array(*map(_units_in, same_weeks)).alias("earlier_units"),
-        F.array(*(_units_in([ahead]) for ahead in range(weeks))).alias("actual_units"),
-    )
-    horizon = categories.where("first_week < 0").select(
-        "*", F.posexplode(F.lit(shop_lifts)).alias("ahead", "shop_lift")
-    )
-    lift = ratio(
-        f"earlier_units[ahead] + {_PRIOR_UNITS} * shop_lift",
-        f"greatest(earlier_level, 0) + {_PRIOR_UNITS}",
+        F.expr(f"sum(if(week between -{LEVEL_WEEKS} and -1, units, 0))").alias("recent"),
+        F.expr(f"greatest({recent}) + least({recent})").alias("extremes"),
+        F.expr(f"array({_units_of(range(weeks))})").alias("actual"),
     )
-    return horizon.select(
+    horizon = categories.where("first_week < 0").select("*", lifts)
+    return horizon.selectExpr(
         "category",
-        F.date_add(F.lit(start), 7 * F.col("ahead")).alias("week_start"),
-        F.get("actual_units", "ahead").alias("actual_units"),
-        F.col("level").alias("baseline_units"),
-        F.greatest(F.col("level") * lift, F.lit(0.0)).alias("forecast_units"),
+        f"date_add(date '{start}', 7 * ahead) as week_start",
+        "actual[ahead] as actual_units",
+        f"recent / {LEVEL_WEEKS} as baseline_units",
+        f"greatest((recent - extremes) / {LEVEL_WEEKS - 2} * lift, 0) as forecast_units",
     )
 
 

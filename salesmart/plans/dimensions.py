@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.domain import CHANNELS
-from salesmart.functions.calendar import date_id, is_weekend, month_name
+from salesmart.functions.calendar import date_id, is_weekend, month_name, weekday_name
 from salesmart.operators.frames import constant_rows
 
 CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "full_name", "email", "city", "segment")
@@ -28,7 +28,7 @@ def date_dimension(orders: DataFrame) -> DataFrame:
         F.quarter(day).alias("quarter"),
         F.year(day).alias("year"),
         F.weekofyear(day).alias("week_of_year"),
-        F.date_format(day, "EEEE").alias("day_of_week"),
+        weekday_name(day).alias("day_of_week"),
         is_weekend(day).alias("is_weekend"),
     )
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.money import LINE_MEASURES, sums
 from salesmart.operators.joins import lookup
-from salesmart.plans.current import Current
-from salesmart.plans.dimensions import customer_dimension, product_dimension
+from salesmart.plans.current import Current, current_customers, current_products
+from salesmart.plans.dimensions import described_customers, described_products, product_dimension
 from salesmart.plans.sales import sound_items, sound_orders, with_measures
 from salesmart.sources.landing import Sources
 
@@ -45,8 +45,12 @@ class Mart(ABC):
         return self.orders()
 
     @abstractmethod
-    def customers(self) -> DataFrame:
-        """The customer dimension."""
+    def with_customers(self, few: DataFrame) -> DataFrame:
+        """Add the dimension's attributes to a few rows with distinct ``customer_id``."""
+
+    @abstractmethod
+    def with_products(self, few: DataFrame) -> DataFrame:
+        """Add the dimension's attributes to a few rows with distinct ``product_id``."""
 
     @abstractmethod
     def products(self) -> DataFrame:
@@ -60,31 +64,36 @@ class LandedMart(Mart):
     It also has the attribute ``payment_method``, which the star does not keep.
     """
 
-    items: DataFrame
+    sources: Sources
     current: Current
 
     @classmethod
     def of(cls, sources: Sources) -> Self:
-        return cls(sources.order_items, Current.of(sources))
+        return cls(sources, Current.of(sources))
 
     def completed(self) -> Self:
         orders = self.current.orders.where("completed")
         return replace(self, current=replace(self.current, orders=orders))
 
     def sales(self, *attributes: str) -> DataFrame:
-        items = sound_items(self.items, self.current)
+        items = sound_items(self.sources.order_items, self.current)
         sold = lookup(items, sound_orders(self.current), "order_id")
         return with_measures(sold).selectExpr(*SALE_COLUMNS, *attributes)
 
     def orders(self, *attributes: str) -> DataFrame:
         # Totalled first, both sides have one row per order and the join reuses their shuffle.
-        items = with_measures(sound_items(self.items, self.current))
+        items = with_measures(sound_items(self.sources.order_items, self.current))
         totals = items.groupBy("order_id").agg(*order_totals())
         orders = totals.join(sound_orders(self.current), "order_id")
         return orders.selectExpr(*ORDER_COLUMNS, "sale_rows", *MEASURES, *attributes)
 
-    def customers(self) -> DataFrame:
-        return customer_dimension(self.current.customers)
+    def with_customers(self, few: DataFrame) -> DataFrame:
+        # Joined first, only the rows of these few are reduced to their last.
+        rows = few.join(self.sources.customers, "customer_id")
+        return described_customers(current_customers(rows))
+
+    def with_products(self, few: DataFrame) -> DataFrame:
+        return described_products(current_products(few.join(self.sources.products, "product_id")))
 
     def products(self) -> DataFrame:
         return product_dimension(self.current.products)

@@ -1,4 +1,8 @@
-"""Jobs that check the sources in the landing folder ``data_dir``. A finding never fails a job."""
+"""Jobs that check the sources. A finding never fails a job.
+
+``data_dir`` is the landing folder or a warehouse that was loaded from CSV. The last three jobs need
+the days of delivery, which only the landing folder has.
+"""
 
 import logging
 
@@ -7,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.plans.current import Current
 from salesmart.plans.sales import checked_items, refused_items
 from salesmart.quality import amounts, deliveries, links, values
+from salesmart.sources.csv_records import open_sources
 from salesmart.sources.landing import Sources, read_source
-from salesmart.sources.layouts import ORDER_ITEMS, ORDERS
+from salesmart.sources.layouts import ORDERS
 from salesmart.storage.store import Store
 from salesmart.warehouse.schema import REFUSED_ITEMS
 
@@ -17,7 +22,7 @@ log = logging.getLogger(__name__)
 
 def orphan_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and count the order items that a load skips because their order is missing."""
-    orphans = links.orphans(Sources.read(spark, data_dir))
+    orphans = links.orphans(open_sources(spark, data_dir))
     stored = Store(spark, output_dir).save("orphan_items", orphans)
     log.info("%d order items have no order and are skipped", stored.count())
     return stored
@@ -25,7 +30,7 @@ def orphan_items(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def fact_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every order item that cannot enter the fact, with the first rule that it breaks."""
-    sources = Sources.read(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     refused = refused_items(checked_items(sources.order_items, Current.of(sources)))
     stored = Store(spark, output_dir).save(REFUSED_ITEMS.name, REFUSED_ITEMS.conform(refused))
     return stored.select("row_no", "order_item_id", "order_id", "product_id", "reason")
@@ -33,42 +38,42 @@ def fact_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def required_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count null and blank values in each source column that feeds a required warehouse column."""
-    return values.missing_values(Sources.read(spark, data_dir))
+    return values.missing_values(open_sources(spark, data_dir))
 
 
 def domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List segments, statuses and channels outside their lists, and whether they still stand."""
-    return values.unlisted_values(Sources.read(spark, data_dir))
+    return values.unlisted_values(open_sources(spark, data_dir))
 
 
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that come more than once, telling plain repeats from conflicting rows."""
-    return values.repeated_ids(Sources.read(spark, data_dir))
+    return values.repeated_ids(open_sources(spark, data_dir))
 
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the dimension keys that fact rows would point at in vain, with the rows affected."""
-    return links.dangling_keys(Sources.read(spark, data_dir))
+    return links.dangling_keys(open_sources(spark, data_dir))
 
 
 def defaulted_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the unknown channels and products for which a look-up has only its default to give."""
-    return links.silent_defaults(Sources.read(spark, data_dir))
+    return links.silent_defaults(open_sources(spark, data_dir))
 
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders whose stated total does not agree with their items."""
-    return amounts.unreconciled_orders(Sources.read(spark, data_dir))
+    return amounts.unreconciled_orders(open_sources(spark, data_dir))
 
 
 def line_subtotal_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order items whose stated subtotal is more than a cent off their net revenue."""
-    return amounts.wrong_subtotals(read_source(spark, data_dir, ORDER_ITEMS))
+    return amounts.wrong_subtotals(open_sources(spark, data_dir).order_items)
 
 
 def repeated_item_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per month how far items that were delivered twice overstate the revenue."""
-    return amounts.overstated_revenue(Sources.read(spark, data_dir))
+    return amounts.overstated_revenue(open_sources(spark, data_dir))
 
 
 def list_price_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def top_products(mart: Mart, count: int = TOP_COUNT) -> DataFrame:
     totals = sales.groupBy("product_id").agg(
         F.sum("quantity").alias("units_sold"), *sums("net_revenue", "gross_margin")
     )
-    best = totals.orderBy(*ranking).limit(count).join(mart.products(), "product_id")
+    best = mart.with_products(totals.orderBy(*ranking).limit(count))
     report = best.orderBy(*ranking).select(
         "product_name", "category", "units_sold", "net_revenue", "gross_margin", _margin_pct()
     )
@@ -121,7 +121,7 @@ def top_customers(mart: Mart, count: int = TOP_COUNT) -> DataFrame:
     """The customers with the highest lifetime value. Ties go to the lower id."""
     ranking = [F.desc("lifetime_value"), "customer_id"]
     best = customer_totals(mart).orderBy(*ranking).limit(count)
-    report = best.join(mart.customers(), "customer_id").select(
+    report = mart.with_customers(best).select(
         "customer_id",
         "full_name",
         "city",

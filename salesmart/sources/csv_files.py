@@ -1,43 +1,27 @@
-"""Cutting CSV files into numbered records, in parallel within each file.
-
-A quoted field may hold line breaks, so a line's meaning depends on the lines before it, and Spark's
-multi-line reader gives each file to one task. Here every line is first tested for both cases, as
-the start of a record and as the inside of a quoted field. The outcomes compose, so they are
-chained within each file split, and then across the splits with one row for each.
-"""
+"""Cutting CSV files into numbered records, in parallel within each file."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.frames import union_all
-from salesmart.operators.ordered import sum_before, with_previous
+from salesmart.operators.joins import lookup
+from salesmart.operators.ordered import sum_before
 from salesmart.sources.csv_export import csv_path
-from salesmart.sources.csv_records import FIELD, QUOTED_TEXT
+from salesmart.sources.csv_lines import SPLIT, opens_field, rejoin
+from salesmart.sources.csv_records import cut_fields, quoted_fields
 from salesmart.sources.landing import CSV_RECORDS, landed_path, read_landed
 from salesmart.sources.layouts import LAYOUTS, Layout
 from salesmart.storage import files
 from salesmart.storage.scratch import materialize
 
-_OPEN_FIELD = rf'(?:{FIELD},)*+"{QUOTED_TEXT}\z'
-# A line that starts a record and ends inside a quoted field.
-_OPENS = rf"\A{_OPEN_FIELD}"
-# A line that starts inside a quoted field and ends inside that or a later one.
-_CONTINUES = rf'\A{QUOTED_TEXT}(?:\z|",{_OPEN_FIELD})'
-# A line that starts inside a quoted field and completes the record.
-_CLOSES = rf'\A{QUOTED_TEXT}"(?:,{FIELD})*+\r?\z'
-
-# Two quotes that lie further apart are stray ones, and the lines between them stay records.
-MAX_RECORD_LINES = 10_000
-
-_SPLIT = ["file", "split_start"]
 _MAX_BROADCAST_SPLITS = 1_000_000
 _NUMBER_WIDTH = 20
 
 
 class HeaderError(ValueError):
-    """A CSV file does not start with its source's header."""
+    """A CSV file's first line does not name all fields of its source."""
 
 
 def _read_lines(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
@@ -48,8 +32,8 @@ def _read_lines(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
         line.alias("line"),
-        line.isin(layout.header, f"{layout.header}\r").alias("is_header"),
-        (line.contains('"') & line.rlike(_OPENS)).alias("opens"),
+        line.isin(layout.header, f"{layout.header}\r").alias("is_declared_header"),
+        opens_field(line).alias("opens"),
     )
 
 
@@ -60,129 +44,68 @@ def _natural_order(name: str) -> Column:
 
 
 def _describe_splits(lines: DataFrame) -> DataFrame:
-    splits = lines.groupBy("source_name", *_SPLIT).agg(
+    """One row per file split, with the number of lines ``before`` it."""
+    splits = lines.groupBy("source_name", *SPLIT).agg(
         F.min("position").alias("first"),
         F.count("*").alias("size"),
-        F.min_by("is_header", "position").alias("has_header"),
+        F.expr("split_start = 0 and not min_by(is_declared_header, position)").alias("own_header"),
         F.bool_or("opens").alias("has_opening"),
     )
-    in_order = Window.orderBy(_natural_order("file"), *_SPLIT)
+    in_order = Window.orderBy(_natural_order("file"), *SPLIT)
     return splits.withColumn("before", sum_before("size", in_order))
 
 
-def _number_lines(lines: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The lines with ``line_no``, and the sources in which a line ends inside a quoted field."""
-    splits = materialize(_describe_splits(lines))
-    count, headless, open_sources = splits.selectExpr(
-        "count(*)",
-        "min(file) filter (where split_start = 0 and not has_header)",
-        "collect_set(source_name) filter (where has_opening)",
-    ).first()
-    if headless:
-        # Fields are taken by position, so a file with other columns must not be read at all.
-        raise HeaderError(f"{headless} does not start with the header of its source")
-    starts = splits.select(*_SPLIT, "first", "before")
-    starts = F.broadcast(starts) if count <= _MAX_BROADCAST_SPLITS else starts
-    numbered = lines.join(starts, _SPLIT).selectExpr(
-        "source_name",
-        *_SPLIT,
-        "before + position - first + 1 as line_no",
-        "line",
-        "opens",
+def _in_declared_order(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Rearrange the records of files that have a header of their own, finding fields by name."""
+    declared = F.coalesce(
+        *(F.when(F.col("source_name") == each.name, F.lit(list(each.columns))) for each in layouts)
     )
-    return numbered, open_sources
-
-
-def _chain(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Turn the effect of each step into that of all steps up to it.
-
-    ``if_outside`` and ``if_inside`` tell whether a step ends inside a quoted field, given where it
-    starts. A step either settles that regardless, keeps it or flips it, so the outcome is that of
-    the last settling step, flipped once for each flip since.
-    """
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flips = F.count_if(F.expr("if_outside and not if_inside")).over(so_far)
-    settled = F.expr("if(if_outside = if_inside, if_outside != flipped, null)")
+    text = F.col("record_text")
+    places = F.transform(declared, lambda name: F.array_position(cut_fields(text), name) - 1)
+    headers = materialize(records.where("is_own_header").select("file", places.alias("places")))
+    incomplete = headers.where("forall(places, place -> place >= 0) is not true")
+    if file := incomplete.agg(F.min("file")).first()[0]:
+        raise HeaderError(f"the header of {file} does not name all fields of its source")
+    rearranged = F.expr("array_join(transform(places, place -> get(fields, int(place))), ',', '')")
     return (
-        steps.withColumn("flipped", flips % 2 == 1)
-        .withColumn("settled", F.last(settled, ignorenulls=True).over(so_far))
-        .withColumn("if_outside", F.expr("coalesce(settled, false) != flipped"))
-        .withColumn("if_inside", F.expr("coalesce(settled, true) != flipped"))
-    )
-
-
-def _multi_line_records(lines: DataFrame) -> DataFrame:
-    """Each ``line_no`` of a record that has several, with its first as ``record_no``."""
-    line = F.col("line")
-    tested = lines.where(line.contains('"')).select(
-        *_SPLIT,
-        "line_no",
-        "opens",
-        line.rlike(_CONTINUES).alias("continues"),
-        line.rlike(_CLOSES).alias("closes"),
-    )
-    # A line that can neither continue nor close an open field starts afresh. The quote that was
-    # left open then spoils only its own line.
-    steps = tested.selectExpr(
-        "*", "opens as if_outside", "continues or (opens and not closes) as if_inside"
-    )
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
-    in_file = Window.partitionBy("file").orderBy("split_start")
-    chained = materialize(_chain(steps, in_split))
-    splits = chained.groupBy(*_SPLIT).agg(
-        *(F.max_by(name, "line_no").alias(name) for name in ("if_outside", "if_inside"))
-    )
-    entries = _chain(splits, in_file).select(
-        *_SPLIT, F.lag("if_outside", default=False).over(in_file).alias("enters_inside")
-    )
-    ends_inside = F.expr("if(enters_inside, if_inside, if_outside)")
-    bounds = (
-        chained.join(entries, _SPLIT)
-        .withColumn("inside", F.coalesce(F.lag(ends_inside).over(in_split), "enters_inside"))
-        .withColumn("is_last", F.expr("inside and closes"))
-        .where("is_last or (opens and not (inside and continues))")
-        .select("file", "line_no", "is_last")
-    )
-    spans = with_previous(bounds, "line_no", ["line_no"], group="file").where(
-        f"is_last and line_no - get(previous, 0) < {MAX_RECORD_LINES}"
-    )
-    return spans.selectExpr(
-        "previous[0] as record_no", "explode(sequence(previous[0], line_no)) as line_no"
+        lookup(records.where("is_own_header is not true"), headers, "file", how="left")
+        .withColumn("fields", F.when(F.isnotnull("places") & (text != ""), quoted_fields(text)))
+        .withColumn("record_text", F.when(F.isnotnull("fields"), rearranged).otherwise(text))
     )
 
 
-def _rejoin(lines: DataFrame) -> DataFrame:
-    """Make the lines of each record one, under the ``line_no`` of the first."""
-    members = materialize(_multi_line_records(lines))
-    parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    joined = (
-        lines.join(members, "line_no")
-        .groupBy("source_name", "record_no")
-        .agg(F.array_join(parts["line"], "\n").alias("line"))
-        .withColumnRenamed("record_no", "line_no")
-    )
-    return union_all([lines.join(members, "line_no", "left_anti"), joined])
-
-
 def read_csv_files(
     spark: SparkSession, folder: str, layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
     """The records of ``customers.csv``, ``products.csv``, ``orders.csv`` and ``order_items.csv``.
 
-    Each is a UTF-8 file, or a folder of such files that follow each other by name. Lines end in LF
-    or CRLF. ``record_no`` rises through a source, so the last row of an id can be told.
+    Each is a UTF-8 file with a header, or a folder of such files that follow each other by name.
+    Lines end in LF or CRLF. ``record_no`` rises through a source, so an id's last row can be told.
+    Lines are not shuffled unless their source has very many records with line breaks.
     """
     # Positions depend on how the files were split, so they are written before anything uses them.
     unnumbered = materialize(union_all(_read_lines(spark, folder, layout) for layout in layouts))
-    lines, open_sources = _number_lines(unnumbered)
+    splits = materialize(_describe_splits(unnumbered))
+    split_count, own_headers, open_sources = splits.selectExpr(
+        "count(*)", "count_if(own_header)", "collect_set(source_name) filter (where has_opening)"
+    ).first()
+    starts = splits.drop("source_name")
+    if split_count <= _MAX_BROADCAST_SPLITS:
+        starts = F.broadcast(starts)
+    lines = unnumbered.join(starts, SPLIT).selectExpr(
+        "*",
+        "before + position - first + 1 as line_no",
+        "own_header and position = first as is_own_header",
+    )
     if open_sources:
         affected = F.col("source_name").isin(open_sources)
-        lines = union_all([lines.where(~affected), _rejoin(lines.where(affected))])
-    return lines.selectExpr(
-        "line_no as record_no",
-        "source_name",
-        r"if(endswith(line, '\r'), left(line, length(line) - 1), line) as record_text",
+        lines = union_all([lines.where(~affected), rejoin(lines.where(affected))])
+    records = lines.selectExpr(
+        "*", r"if(endswith(line, '\r'), left(line, length(line) - 1), line) as record_text"
     )
+    if own_headers:
+        records = _in_declared_order(records, layouts)
+    return records.selectExpr("line_no as record_no", "source_name", "record_text")
 
 
 def read_csv_records(

@@ -8,12 +8,12 @@ parser repairs broken quoting silently, so fields are cut by patterns, which can
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.sources.landing import Sources
 from salesmart.sources.layouts import LAYOUTS, Field, Layout
-from salesmart.storage.store import Draft, Snapshot, Table
+from salesmart.storage.store import Draft, Snapshot, Store, Table
 
 # The quantifiers are possessive, so matching takes linear time and no stack on any length of text.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -43,12 +43,16 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _cut_fields(record: Column) -> Column:
-    """A record's fields; null if its quoting is broken. Most records have no quote at all."""
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"))
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(_WELL_QUOTED_RECORD), F.transform(quoted_fields, _unquoted)
-    )
+def quoted_fields(record: Column) -> Column:
+    """A record's fields as they are written; null if its quoting is broken."""
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"))
+    return F.when(record.rlike(_WELL_QUOTED_RECORD), fields)
+
+
+def cut_fields(record: Column) -> Column:
+    """A record's fields without their quoting, or null. Most records have no quote at all."""
+    unquoted = F.transform(quoted_fields(record), _unquoted)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def _value(field: Field, place: int) -> str:
@@ -107,7 +111,7 @@ def parse_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Da
     filled = "transform(fields, field -> field != '') as filled"
     return (
         records.where(wanted)
-        .withColumn("fields", _cut_fields(F.col("record_text")))
+        .withColumn("fields", cut_fields(F.col("record_text")))
         .selectExpr("*", filled, *_values(layouts))
         .selectExpr("*", *_first_fault(layouts))
         .selectExpr(*REJECTED_RECORDS.columns, *names)
@@ -142,3 +146,11 @@ def accepted_sources(snapshot: Snapshot) -> Sources:
         .withColumnRenamed("record_no", "row_no")
         .withColumn("load_date", F.lit(None).cast("date"))
     )
+
+
+def open_sources(spark: SparkSession, folder: str) -> Sources:
+    """The sources of a landing folder, or of a store into which CSV records have been loaded."""
+    snapshot = Store(spark, folder).snapshot()
+    if all(accepted_table(layout).name in snapshot.tables for layout in LAYOUTS):
+        return accepted_sources(snapshot)
+    return Sources.read(spark, folder)

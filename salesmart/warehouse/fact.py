@@ -57,6 +57,7 @@ def take_in(draft: Draft, items: DataFrame, current: Current) -> Iterator[Intake
     was_sale = F.isnotnull("sale_id") if "sale_id" in items.columns else F.lit(False)
     with Scratch(draft.spark) as scratch:
         checked = scratch.keep(checked_items(items, current))
+        # These counts are a few rows for each month of the calendar.
         outcomes = checked.groupBy(
             "reason", was_sale.alias("was_sale"), month_id("order_date").alias("month")
         )
@@ -69,7 +70,7 @@ def take_in(draft: Draft, items: DataFrame, current: Current) -> Iterator[Intake
                 refusals[reason] += rows
                 deleted += rows if stored else 0
         skipped = refusals.pop(NO_ORDER, 0)
-        log.info("%d new sales, %d items without an order, refused %s", inserted, skipped, refusals)
+        log.info("%d new sales, %d orphans skipped, refused: %s", inserted, skipped, dict(refusals))
         sales = _with_sale_ids(draft, accepted_sales(checked), inserted)
         yield Intake(sales, refused_items(checked), months, inserted, deleted)
 

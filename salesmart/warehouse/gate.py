@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from salesmart.operators.frames import as_rows, union_all
 from salesmart.plans.current import Current, segment_ok
 from salesmart.plans.sales import NO_ORDER, breaks, joined_items
+from salesmart.sources.csv_records import REJECTED_RECORDS, accepted_sources
 from salesmart.sources.landing import Sources
-from salesmart.storage.store import Store
+from salesmart.storage.store import Snapshot, Store
 from salesmart.warehouse.refresh import refresh
 
 log = logging.getLogger(__name__)
@@ -19,6 +20,10 @@ log = logging.getLogger(__name__)
 _TOLERATED_RULE = "item_orphan"
 
 
+class LoadBlockedError(ValueError):
+    """The sources of a strict load have faults."""
+
+
 def _violations(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     counts = rows.agg(*(F.count_if(broken).alias(rule) for rule, broken in rules.items()))
     return counts.select(as_rows({"rule": rule, "violations": F.col(rule)} for rule in rules))
@@ -49,6 +54,19 @@ def rule_report(sources: Sources) -> DataFrame:
     return report.withColumn("blocks_load", blocks_load)
 
 
+def _blocking_rules(report: DataFrame) -> str:
+    return ", ".join(sorted(row.rule for row in report.where("blocks_load").collect()))
+
+
+def refuse_faulty_records(ingested: Snapshot) -> None:
+    """Raise if a CSV record was rejected, or if the accepted ones break a blocking rule."""
+    if first := ingested.read(REJECTED_RECORDS).orderBy("record_no").first():
+        fault = " ".join(filter(None, (first.reason, first.field_name)))
+        raise LoadBlockedError(f"{first.source_name} record {first.record_no} has {fault}")
+    if blocking := _blocking_rules(rule_report(accepted_sources(ingested))):
+        raise LoadBlockedError(f"the load is blocked by {blocking}")
+
+
 def strict_refresh(store: Store, sources: Sources) -> DataFrame:
     """Refresh the warehouse only if no rule blocks the load; return the rule report either way.
 
@@ -56,9 +74,8 @@ def strict_refresh(store: Store, sources: Sources) -> DataFrame:
     add a version to the warehouse.
     """
     report = store.beside("gate").save("load_rules", rule_report(sources))
-    blocking = [row.rule for row in report.where("blocks_load").collect()]
-    if blocking:
-        log.warning("the load is blocked by %s", ", ".join(sorted(blocking)))
+    if blocking := _blocking_rules(report):
+        log.warning("the load is blocked by %s", blocking)
     else:
         refresh(store, sources)
     return report

@@ -13,7 +13,7 @@ from salesmart.domain import COMPLETED
 from salesmart.functions.money import TOTAL_AMOUNT, total
 from salesmart.operators.frames import union_all
 from salesmart.operators.joins import lookup
-from salesmart.plans.current import current_customers, current_orders, current_products
+from salesmart.plans.current import current_customers, current_orders, current_products, segment_ok
 from salesmart.plans.mart import ITEM_COLUMNS
 from salesmart.session import run_together
 from salesmart.sources.landing import Sources
@@ -23,7 +23,7 @@ from salesmart.storage.store import Draft, Snapshot, Store, Table
 from salesmart.warehouse import dimensions
 from salesmart.warehouse.fact import HIGHEST_SALE_ID, Intake, take_in
 from salesmart.warehouse.refresh import build_star
-from salesmart.warehouse.schema import FACT_SALES, ORDER_HEADERS, REFUSED_CUSTOMERS, REFUSED_ITEMS
+from salesmart.warehouse.schema import DIM_PRODUCT, FACT_SALES, ORDER_HEADERS, REFUSED_ITEMS
 from salesmart.warehouse.stored import known_customers, known_products, parents_of
 
 DELIVERY_LOG = Table(
@@ -41,6 +41,26 @@ DELIVERY_LOG = Table(
 _DONE_STEPS = "done_steps"
 
 
+def _news(earlier: Snapshot, delivery: Sources) -> DataFrame:
+    """The ids, one in each row, whose stored sales a delivery may change.
+
+    They are those of known orders that came again or got items, of customers who came with a bad
+    segment, and of products whose cost has moved.
+    """
+    named = union_all(rows.select("order_id") for rows in (delivery.orders, delivery.order_items))
+    costs = current_products(delivery.products).selectExpr(
+        "product_id", "row_no as new_row_no", "unit_cost as new_cost"
+    )
+    replaced = earlier.read(DIM_PRODUCT).join(costs, "product_id").where("new_row_no > row_no")
+    return union_all(
+        [
+            earlier.read(ORDER_HEADERS).join(named.distinct(), "order_id").select("order_id"),
+            delivery.customers.where(~segment_ok()).select("customer_id"),
+            replaced.where("new_cost is distinct from unit_cost").select("product_id"),
+        ]
+    ).distinct()
+
+
 def _merge_parents(draft: Draft, delivery: Sources) -> None:
     customers = current_customers(union_all([known_customers(draft), delivery.customers]))
     products = current_products(union_all([known_products(draft), delivery.products]))
@@ -53,21 +73,14 @@ def _merge_parents(draft: Draft, delivery: Sources) -> None:
     )
 
 
-def _stale_sales(merged: Snapshot, delivery: Sources) -> DataFrame:
-    """Stored sales whose order or item came again, whose buyer is refused or whose cost moved."""
-    orders = union_all(rows.select("order_id") for rows in (delivery.orders, delivery.order_items))
-    delivered = delivery.products.select("product_id").distinct()
-    products = known_products(merged).join(delivered, "product_id")
-    news = {
-        "product_id": products.selectExpr("product_id", "true as recosted", "unit_cost as cost"),
-        "customer_id": merged.read(REFUSED_CUSTOMERS).selectExpr("customer_id", "true as refused"),
-        "order_id": orders.distinct().selectExpr("order_id", "true as came_again"),
-    }
-    sales = merged.read(FACT_SALES)
-    for key, rows in news.items():
-        sales = lookup(sales, rows, key, how="left")
-    stale = sales.where("came_again or refused or (recosted and cost is distinct from unit_cost)")
-    return stale.select("sale_id", "month_id", "order_id", *ITEM_COLUMNS)
+def _stale_sales(fact: DataFrame, news: DataFrame, scratch: Scratch) -> DataFrame:
+    # Once written the news have a known size. If they are small, the fact is only scanned.
+    news = scratch.keep(news)
+    for key in news.columns:
+        ids = news.where(f"{key} is not null").selectExpr(key, f"true as {key}_in_news")
+        fact = lookup(fact, ids, key, how="left")
+    stale = fact.where(" or ".join(f"{key}_in_news" for key in news.columns))
+    return scratch.keep(stale.select("sale_id", "month_id", "order_id", *ITEM_COLUMNS))
 
 
 def _exchange_sales(draft: Draft, stale: DataFrame, intake: Intake) -> None:
@@ -82,9 +95,13 @@ def _merge_delivery(draft: Draft, delivery: Sources) -> tuple[int, int]:
     if ORDER_HEADERS.name not in draft.tables:
         build_star(draft, delivery)
         return draft.marks[HIGHEST_SALE_ID], 0
-    _merge_parents(draft, delivery)
+    news = _news(draft, delivery)
     with Scratch(draft.spark) as scratch:
-        stale = scratch.keep(_stale_sales(draft, delivery))
+        stale, _ = run_together(
+            draft.spark,
+            lambda: _stale_sales(draft.read(FACT_SALES), news, scratch),
+            lambda: _merge_parents(draft, delivery),
+        )
         earlier = union_all([stale, draft.read(REFUSED_ITEMS)]).drop("month_id", "reason")
         items = union_all([earlier, delivery.order_items.join(earlier, "row_no", "left_anti")])
         parents = parents_of(draft, union_all([earlier, delivery.order_items]))

@@ -22,7 +22,7 @@ from salesmart.storage.store import Store
 from salesmart.warehouse import audit, database, dimensions, fact
 from salesmart.warehouse.constraints import constraint_report
 from salesmart.warehouse.flat import flat_sales
-from salesmart.warehouse.gate import strict_refresh
+from salesmart.warehouse.gate import refuse_faulty_records, strict_refresh
 from salesmart.warehouse.history import customer_versions
 from salesmart.warehouse.incremental import DELIVERY_LOG, apply_delivery
 from salesmart.warehouse.month_reload import month_totals, reload_months
@@ -95,11 +95,14 @@ def warehouse_full_refresh(
 
 
 def csv_to_warehouse_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Rebuild the whole warehouse from a folder of CSV sources and return each table's totals."""
-    records = read_csv_records(spark, data_dir)
-    return audit.table_totals(refresh_from_csv(Store(spark, output_dir), records))
+    """Rebuild the whole warehouse from a folder of CSV sources and return each table's totals.
+
+    Faulty records are quarantined. With ``strict`` they fail the load, which then changes nothing.
+    """
+    records, vet = read_csv_records(spark, data_dir), refuse_faulty_records if strict else None
+    return audit.table_totals(refresh_from_csv(Store(spark, output_dir), records, vet))
 
 
 def warehouse_refresh_restart(

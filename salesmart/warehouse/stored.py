@@ -12,6 +12,7 @@ from salesmart.operators.frames import union_all
 from salesmart.operators.joins import lookup
 from salesmart.operators.winners import latest
 from salesmart.plans.current import Current, segment_ok
+from salesmart.plans.dimensions import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES
 from salesmart.plans.mart import (
     MEASURES,
     ORDER_COLUMNS,
@@ -108,8 +109,11 @@ class StoredMart(Mart):
     def amounts(self) -> DataFrame:
         return self.fact.selectExpr(*ORDER_COLUMNS, "1L as sale_rows", *MEASURES)
 
-    def customers(self) -> DataFrame:
-        return self.snapshot.read(DIM_CUSTOMER)
+    def with_customers(self, few: DataFrame) -> DataFrame:
+        return self._described(few, CUSTOMER_ATTRIBUTES)
+
+    def with_products(self, few: DataFrame) -> DataFrame:
+        return self._described(few, PRODUCT_ATTRIBUTES)
 
     def products(self) -> DataFrame:
         return self.snapshot.read(DIM_PRODUCT)

@@ -134,7 +134,7 @@ def tiny_shop() -> Shop:
     return shop
 
 
-_ODD_TEXTS = ("", " ", "NULL", " Zoë ", 'say "hi", twice', "a\\", "two\nlines", "cr\r\nlf", "東京")
+_ODD_TEXTS = ("", " ", "NULL", " Zoë ", 'say "hi", twice', "a\\", "l\nf", "c\r\nl", "東\r京")
 _ODD_FIELDS = ("", " ", " 7 ", "A-17", "2.0", "1.234", "-0", "nan", "٣", "2023-02-30", "2023-2-3")
 _LARGEST_PRICE = "9999999999.99"
 

@@ -10,7 +10,8 @@ import pytest
 
 from salesmart.sources import jobs
 from salesmart.sources.csv_export import csv_path, current_export, export_sources
-from salesmart.sources.csv_files import MAX_RECORD_LINES, HeaderError, read_csv_files
+from salesmart.sources.csv_files import HeaderError, read_csv_files
+from salesmart.sources.csv_lines import MAX_RECORD_LINES
 from salesmart.sources.landing import Sources
 from salesmart.sources.layouts import CUSTOMERS, LAYOUTS, ORDERS
 from salesmart.storage.upkeep import unused_folders
@@ -76,7 +77,20 @@ def test_the_files_of_a_folder_follow_each_other_by_their_numbers(spark, tmp_pat
     assert customer_records(spark, tmp_path)[1::2] == ["9", "10", "100"]
 
 
-def test_a_file_with_other_columns_is_refused(spark, csv_dir):
+def test_fields_are_found_by_their_name_in_the_header(spark, csv_dir):
+    header = 'note,"city",customer_id,last_name,first_name,email,segment,registered_at'
+    lines = [header, 'x,"Lima,\nPeru",1,Ruiz,Ana,,Retail,2020-01-01', "", "y,Quito,2", '"a"b,,3']
+    (csv_dir / "customers.csv").write_text("\r\n".join(lines))
+
+    assert customer_records(spark, csv_dir) == [
+        '1,Ana,Ruiz,,"Lima,\nPeru",Retail,2020-01-01',
+        "",
+        "2,,,,Quito,,",
+        '"a"b,,3',
+    ]
+
+
+def test_a_file_that_lacks_a_column_is_refused(spark, csv_dir):
     (csv_dir / "orders.csv").write_text("customer_id,order_id\n1,2\n")
 
     with pytest.raises(HeaderError, match="orders.csv"):

@@ -190,13 +190,15 @@ def test_demand_forecast_covers_every_category_and_ignores_later_sales(spark, me
     assert_rows(weeks.drop("actual_units").collect(), swapped.drop("actual_units").collect())
 
 
-def test_demand_forecast_repeats_last_years_peak_at_this_years_level(spark, tmp_path):
+def test_demand_forecast_repeats_last_years_peak_and_ignores_freak_weeks(spark, tmp_path):
     shop = Shop()
     shop.customer(1)
     shop.product(1)
     for week in range(-60, 0):
         shop.order(week, day=date(2024, 11, 4) + timedelta(weeks=week))
         shop.item(week, quantity=30 if week == -49 else 10 if week < -30 else 20)
+    for freak_week in (-55, -2):
+        shop.item(freak_week, quantity=5000)
 
     weeks = jobs.category_demand_forecast(spark, shop.land(tmp_path)).orderBy("week_start")
 

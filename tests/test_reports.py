@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 
+from salesmart.quality.jobs import duplicate_key_check
 from salesmart.reports import jobs
 from salesmart.reports.kpis import KPI_REPORTS
 from salesmart.reports.orders import SAMPLED_ITEMS
@@ -66,7 +67,7 @@ def tiny_warehouse(spark, tmp_path_factory):
     """The tiny shop, loaded from CSV files."""
     warehouse = str(tmp_path_factory.mktemp("warehouse"))
     files = tiny_shop().write_csv_files(tmp_path_factory.mktemp("csv"))
-    csv_to_warehouse_load(spark, files, warehouse)
+    csv_to_warehouse_load(spark, files, warehouse, strict=True)
     return warehouse
 
 
@@ -78,6 +79,12 @@ def test_kpis_by_hand(spark, request, name, folder):
     assert_rows(report.collect(), BY_HAND[name], ordered=name != "kpi_weekend_weekday")
 
 
+def test_checks_run_on_the_sources_of_a_csv_load(spark, tiny_warehouse):
+    repeated = duplicate_key_check(spark, tiny_warehouse).collect()
+
+    assert [row[:4] for row in repeated] == [("src_customers", 3, 2, 2)]
+
+
 def test_ties_go_to_the_lower_id_and_zero_revenue_has_no_percentages(spark, tmp_path):
     shop = Shop()
     for number in range(12, 0, -1):

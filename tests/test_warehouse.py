@@ -13,7 +13,7 @@ from salesmart.warehouse import database, jobs, refresh
 from salesmart.warehouse.audit import expected_counts
 from salesmart.warehouse.constraints import ConstraintError, constraint_report
 from salesmart.warehouse.dimensions import insert_missing_products, seed_channels, upsert_customers
-from salesmart.warehouse.gate import strict_refresh
+from salesmart.warehouse.gate import LoadBlockedError, strict_refresh
 from salesmart.warehouse.incremental import DELIVERY_LOG, apply_delivery
 from salesmart.warehouse.month_reload import reload_months
 from salesmart.warehouse.schema import (
@@ -187,6 +187,20 @@ def test_the_gate_lets_orphans_through_and_blocks_other_faults(store, tiny, chan
     assert (store.version(), store.read(FACT_SALES).count()) == (1, 9)
 
 
+@pytest.mark.parametrize(
+    ("fault", "complaint"),
+    [({"quantity": "two"}, "ill_formed quantity"), ({"product_id": 404}, "product_unknown")],
+)
+def test_a_strict_csv_load_fails_on_a_fault(spark, warehouse, tmp_path, fault, complaint):
+    shop, version = tiny_shop(), warehouse.version()
+    shop.item(10, **fault)
+
+    with pytest.raises(LoadBlockedError, match=complaint):
+        jobs.csv_to_warehouse_load(spark, shop.write_csv_files(tmp_path), warehouse.root, True)
+
+    assert warehouse.version() == version
+
+
 def test_merging_a_dimension_delivery_again_changes_nothing(warehouse, changing):
     def merge():
         with warehouse.update() as draft:
