@@ -12,7 +12,7 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: Callable[[str], str
 
 
 def latest(rows: DataFrame, *keys: str, by: str = "row_no") -> DataFrame:
-    """The row with the highest ``by`` of each key, nulls included. ``by`` must not tie.
+    """The row with the highest ``by`` of each key, nulls included. Of tied rows, any one.
 
     This is an aggregate, so the copies of a hot key collapse before the shuffle. Each column is
     picked on its own, which lets Spark drop the unused ones and hash instead of sort when no text

@@ -84,7 +84,7 @@ class LandedMart(Mart):
         # Totalled first, both sides have one row per order and the join reuses their shuffle.
         items = with_measures(sound_items(self.sources.order_items, self.current))
         totals = items.groupBy("order_id").agg(*order_totals())
-        orders = totals.join(sound_orders(self.current), "order_id")
+        orders = totals.hint("merge").join(sound_orders(self.current), "order_id")
         return orders.selectExpr(*ORDER_COLUMNS, "sale_rows", *MEASURES, *attributes)
 
     def with_customers(self, few: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import NamedTuple
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,14 +39,15 @@ class Database:
 
 def embedded_database(spark: SparkSession, folder: str) -> Database:
     """The Derby engine that ships with Spark, in a local folder. Only this process can see it."""
-    if not is_single_process(spark):
+    address = urlsplit(folder)
+    if not is_single_process(spark) or address.scheme not in ("", "file"):
         raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach.")
-    home = Path(folder.removeprefix("file:"))
+    home = Path(address.path)
     home.mkdir(parents=True, exist_ok=True)
     properties = java_class(spark, "java.lang.System").getProperties()
     properties.putIfAbsent("derby.stream.error.file", str(home / "derby.log"))
     properties.putIfAbsent("derby.storage.pageSize", "32768")
-    properties.putIfAbsent("derby.storage.pageCacheSize", "4000")
+    properties.putIfAbsent("derby.storage.pageCacheSize", "2000")
     return Database(f"jdbc:derby:{home / 'star'};create=true")
 
 

@@ -13,6 +13,7 @@ from salesmart.domain import COMPLETED
 from salesmart.functions.money import TOTAL_AMOUNT, total
 from salesmart.operators.frames import union_all
 from salesmart.operators.joins import lookup
+from salesmart.operators.winners import earliest
 from salesmart.plans.current import current_customers, current_orders, current_products, segment_ok
 from salesmart.plans.mart import ITEM_COLUMNS
 from salesmart.session import run_together
@@ -39,6 +40,7 @@ DELIVERY_LOG = Table(
 )
 
 _DONE_STEPS = "done_steps"
+_ID_OR_LAST = f"coalesce(sale_id, {2**63 - 1})"
 
 
 def _news(earlier: Snapshot, delivery: Sources) -> DataFrame:
@@ -102,10 +104,10 @@ def _merge_delivery(draft: Draft, delivery: Sources) -> tuple[int, int]:
             lambda: _stale_sales(draft.read(FACT_SALES), news, scratch),
             lambda: _merge_parents(draft, delivery),
         )
-        earlier = union_all([stale, draft.read(REFUSED_ITEMS)]).drop("month_id", "reason")
-        items = union_all([earlier, delivery.order_items.join(earlier, "row_no", "left_anti")])
-        parents = parents_of(draft, union_all([earlier, delivery.order_items]))
-        with take_in(draft, items, parents) as intake:
+        copies = union_all([stale, draft.read(REFUSED_ITEMS), delivery.order_items])
+        # An item row that is here more than once, as after a reload, keeps its oldest id.
+        items = earliest(copies.drop("month_id", "reason"), "row_no", by=_ID_OR_LAST)
+        with take_in(draft, items, parents_of(draft, copies)) as intake:
             run_together(
                 draft.spark,
                 lambda: _exchange_sales(draft, stale, intake),

@@ -19,15 +19,22 @@ from salesmart.storage.scratch import Scratch
 from salesmart.storage.store import Draft, Store
 from salesmart.warehouse.dimensions import add_dates
 from salesmart.warehouse.fact import Intake, take_in
-from salesmart.warehouse.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, REFUSED_ITEMS
-from salesmart.warehouse.stored import require_warehouse
+from salesmart.warehouse.schema import (
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    FACT_SALES,
+    ORDER_HEADERS,
+    REFUSED_ITEMS,
+)
+from salesmart.warehouse.stored import require_warehouse, with_merged_status
 
 
-def _complete_dimensions(draft: Draft, current: Current) -> None:
+def _complete_parents(draft: Draft, current: Current) -> None:
     customers, products = customer_dimension(current.customers), product_dimension(current.products)
     run_together(
         draft.spark,
         lambda: add_dates(draft, current.orders),
+        lambda: draft.append(ORDER_HEADERS, current.orders),
         lambda: insert_missing(draft, DIM_CUSTOMER, DIM_CUSTOMER.key, customers),
         lambda: insert_missing(draft, DIM_PRODUCT, DIM_PRODUCT.key, products),
     )
@@ -43,20 +50,20 @@ def reload_months(store: Store, sources: Sources, months: Collection[int]) -> No
     """Replace the stored sales of the months, given as YYYYMM, by those that the sources hold now.
 
     A month may become empty. The files of other months are neither read nor rewritten, so an order
-    whose date moved across the boundary stands twice or not at all until the next refresh. Sales
-    that stay keep their id, and the dimensions only gain the rows that they lack.
+    whose date moved across the boundary stands twice or not at all until it is loaded in full.
+    Sales that stay keep their id, and the dimensions only gain the rows that they lack.
     """
     current = Current.of(sources)
     with store.update() as draft, Scratch(store.spark) as scratch:
         require_warehouse(draft)
         orders = scratch.keep(current.orders.where(month_id("order_date").isin(*months)))
-        current = replace(current, orders=orders)
+        current = replace(current, orders=with_merged_status(draft, orders))
         items = lookup(sources.order_items, orders.select("order_id"), "order_id", how="left_semi")
         ids = draft.read(FACT_SALES, months).select("row_no", "sale_id")
         with take_in(draft, items.join(ids, "row_no", "left"), current) as intake:
             run_together(
                 store.spark,
-                lambda: _complete_dimensions(draft, current),
+                lambda: _complete_parents(draft, current),
                 lambda: draft.replace_partitions(FACT_SALES, intake.sales, months),
                 lambda: _replace_refusals(draft, intake),
             )

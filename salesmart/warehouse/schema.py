@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from salesmart.domain import CHANNEL_TYPES, SEGMENTS
 from salesmart.functions.money import LINE_AMOUNT, LINE_DISCOUNT, LINE_MEASURES
 from salesmart.sources import layouts
-from salesmart.sources.landing import landed_table
+from salesmart.sources.landing import STATUS_CHANGES, landed_table
 from salesmart.storage.store import Table
 
 # Kept for later loads and not part of the model: the source row, and the fact's partition.
@@ -142,4 +142,8 @@ ORDER_HEADERS = Table(
     },
 )
 
+# Each order's newest message over all merges, so that an older one that comes late is ignored.
+NEWEST_CHANGES = Table("newest_status_changes", STATUS_CHANGES.columns)
+UNMATCHED_CHANGES = Table("unmatched_status_changes", STATUS_CHANGES.columns)
+
 LOAD_AUDIT = Table("load_audit", {"stage": "string", "table_name": "string", "row_count": "bigint"})

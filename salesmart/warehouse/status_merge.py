@@ -7,14 +7,11 @@ from salesmart.functions.money import sums
 from salesmart.operators.joins import lookup
 from salesmart.operators.winners import latest
 from salesmart.session import run_together
-from salesmart.sources.landing import STATUS_CHANGES, usable_changes
+from salesmart.sources.landing import usable_changes
 from salesmart.storage.merge import partitions_of
-from salesmart.storage.store import Draft, Store, Table
-from salesmart.warehouse.schema import FACT_SALES
-
-# Each order's newest message over all merges, so that an older one that comes late is ignored.
-NEWEST_CHANGES = Table("newest_status_changes", STATUS_CHANGES.columns)
-UNMATCHED_CHANGES = Table("unmatched_status_changes", STATUS_CHANGES.columns)
+from salesmart.storage.store import Draft, Store
+from salesmart.warehouse.schema import FACT_SALES, NEWEST_CHANGES, UNMATCHED_CHANGES
+from salesmart.warehouse.stored import with_merged_status
 
 
 def _stored_orders(fact: DataFrame) -> DataFrame:
@@ -27,8 +24,7 @@ def _update_fact(draft: Draft, orders: DataFrame) -> None:
     outdated = orders.join(newest, "order_id").where("status != new_status")
     months = partitions_of(FACT_SALES, outdated)
     if months:
-        sales = lookup(draft.read(FACT_SALES, months), newest, "order_id", how="left")
-        updated = sales.withColumn("status", F.coalesce("new_status", "status"))
+        updated = with_merged_status(draft, draft.read(FACT_SALES, months))
         draft.replace_partitions(FACT_SALES, updated, months)
 
 
@@ -36,7 +32,7 @@ def merge_status_changes(store: Store, changes: DataFrame) -> None:
     """Give all sales of an order the status of its newest message; no other column changes.
 
     Only months in which a status moves are rewritten. Messages about orders without stored sales
-    are set aside, and take effect in the first merge after their order is loaded.
+    are set aside. Later deliveries and reloads heed all messages; a full refresh forgets them.
     """
     messages = usable_changes(changes)
     with store.update() as draft:

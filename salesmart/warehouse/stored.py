@@ -27,6 +27,7 @@ from salesmart.warehouse.schema import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
     FACT_SALES,
+    NEWEST_CHANGES,
     ORDER_HEADERS,
     REFUSED_CUSTOMERS,
     REFUSED_PRODUCTS,
@@ -67,10 +68,18 @@ def known_products(snapshot: Snapshot) -> DataFrame:
     return union_all(map(snapshot.read, (DIM_PRODUCT, REFUSED_PRODUCTS)))
 
 
+def with_merged_status(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+    """Give rows the status of the newest message that has been merged for their order, if any."""
+    newest = snapshot.read(NEWEST_CHANGES).selectExpr("order_id", "status as new_status")
+    joined = lookup(rows, newest, "order_id", how="left")
+    return joined.withColumn("status", F.coalesce("new_status", "status")).drop("new_status")
+
+
 def parents_of(snapshot: Snapshot, items: DataFrame) -> Current:
     """What a batch of items is checked against. Of all orders, only those that it names go on."""
     named = items.select("order_id").distinct()
     orders = latest(snapshot.read(ORDER_HEADERS).join(named, "order_id"), "order_id")
+    orders = with_merged_status(snapshot, orders)
     return Current(known_customers(snapshot), known_products(snapshot), orders)
 
 

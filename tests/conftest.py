@@ -13,13 +13,10 @@ from tests.shops import Shop, messy_shop, tiny_shop
 # The inputs are tiny, so compiling their plans would take longer than running them.
 _QUICK_START = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.sql.codegen.wholeStage": "false",
     "spark.sql.codegen.factoryMode": "NO_CODEGEN",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.shuffle.sort.bypassMergeThreshold": "0",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
 }
 # As on a cluster, rows stay spread over several tasks, and a task that fails is tried again.
 _SPREAD = {

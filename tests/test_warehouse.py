@@ -274,6 +274,37 @@ def test_the_newest_status_message_wins_over_all_merges(spark, warehouse, tmp_pa
     assert [row.order_id for row in warehouse.read(UNMATCHED_CHANGES).collect()] == [77]
 
 
+def test_a_delivery_does_not_double_what_a_reload_has_brought_in(spark, warehouse, tmp_path):
+    shop = tiny_shop()
+    shop.order(20, 1, "2022-01-05", load_date=_LATER)
+    shop.item(20, load_date=_LATER)
+    shop.order(13, 1, "2022-01-06", load_date=_LATER)
+    sources = Sources.read(spark, shop.land(tmp_path / "landing"))
+
+    reload_months(warehouse, sources, [202201])
+    apply_delivery(warehouse, 1, sources.delivered(since=_LATER))
+
+    items = warehouse.read(FACT_SALES).select("order_item_id", "sale_id").collect()
+    assert_rows(items, [*zip(range(1, 10), range(1, 10)), (11, 12)])
+
+
+def test_a_merged_status_outlasts_deliveries_and_reloads(spark, warehouse, tmp_path):
+    shop = tiny_shop()
+    shop.change(1, 10, "returned", "2022-02-02")
+    shop.product(1, unit_cost="70", load_date=_LATER)
+    data_dir = shop.land(tmp_path / "landing")
+    sources = Sources.read(spark, data_dir)
+
+    def statuses() -> list[str]:
+        return [row.status for row in warehouse.read(FACT_SALES).where("order_id = 10").collect()]
+
+    merge_status_changes(warehouse, read_landed(spark, data_dir, STATUS_CHANGES))
+    apply_delivery(warehouse, 1, sources.delivered(since=_LATER))
+    assert statuses() == ["returned", "returned"]
+    reload_months(warehouse, sources, [202201])
+    assert statuses() == ["returned", "returned"]
+
+
 def test_sale_ids_are_the_same_after_a_rerun(spark, store, tmp_path):
     data_dir = changing_shop().land(tmp_path / "landing")
 
