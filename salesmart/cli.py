@@ -36,7 +36,7 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(
             flag,
             type=date.fromisoformat if kind is date else kind,
-            nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+            nargs="*" if get_origin(parameter.annotation) is Sequence else None,
             default=parameter.default,
             help="default: %(default)s",
         )

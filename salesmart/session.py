@@ -1,4 +1,4 @@
-"""Spark sessions, and running several Spark actions on one at a time."""
+"""Spark sessions, and running several actions on one side by side."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 # Results depend on none of these; the jobs also run in a session made elsewhere.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -34,7 +35,6 @@ def local_session(cores: int, overrides: Mapping[str, str] | None = None) -> Spa
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
-        "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**sizing, **(overrides or {})})
 

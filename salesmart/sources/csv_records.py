@@ -57,11 +57,9 @@ def cut_fields(record: Column) -> Column:
 
 def _value(field: Field, place: int) -> str:
     """A field with its type; null if it is ill-formed, or empty and without a default."""
-    text, form = f"get(fields, {place})", field.format
-    if field.default is not None:
-        text = f"if({text} != '', {text}, '{field.default}')"
-    elif form.pattern is None:
-        text = f"nullif({text}, '')"
+    raw, form = f"get(fields, {place})", field.format
+    default = "null" if field.default is None else repr(field.default)
+    text = f"if({raw} != '', {raw}, {default})"
     if form.pattern is None:
         return text
     return rf"if({text} rlike r'\A{form.pattern}\z', try_cast({text} as {form.sql_type}), null)"

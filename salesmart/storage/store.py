@@ -207,6 +207,9 @@ class Store:
     def snapshot(self) -> Snapshot:
         return Snapshot(self.spark, self.root, self._manifest(self.version()))
 
+    def has(self, table: Table) -> bool:
+        return table.name in self.snapshot().tables
+
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 

@@ -23,7 +23,7 @@ def load_item_stream(items: DataFrame, sources: Sources, store: Store) -> DataSt
     from ``sources``, once, instead of being derived for every batch. There is no watermark, so no
     item is too late.
     """
-    if ORDER_HEADERS.name not in store.snapshot().tables:
+    if not store.has(ORDER_HEADERS):
         with store.update() as draft:
             build_parents(draft, sources)
             draft.declare(FACT_SALES)

@@ -94,7 +94,7 @@ def track_monthly_revenue(orders: DataFrame, sources: Sources, store: Store) ->
     The items, products and customers of ``sources`` are taken as complete. They are reduced to one
     row per order and per customer when the store is first used.
     """
-    if ORDER_VALUES.name not in store.snapshot().tables:
+    if not store.has(ORDER_VALUES):
         with store.update() as draft:
             _store_lookups(draft, sources)
     return store_sink(orders, store, _apply_batch)

@@ -174,14 +174,18 @@ def dim_customer_upsert(
     output_dir: str | None = None,
     cutoff: date = date(2024, 1, 1),
 ) -> DataFrame:
-    """Store the customers known before a day, merge the later rows, and tell what that changed."""
+    """Merge the customer rows delivered from a day on into the dimension, and tell what changed.
+
+    If there is no dimension yet, one is stored first from the earlier rows.
+    """
     store, customers = Store(spark, output_dir), read_source(spark, data_dir, CUSTOMERS)
-    with store.update() as earlier:
-        earlier.clear(DIM_CUSTOMER)
-        dimensions.upsert_customers(earlier, customers.where(F.col("load_date") < cutoff))
-    with store.update() as merged:
-        dimensions.upsert_customers(merged, customers.where(F.col("load_date") >= cutoff))
-    return dimensions.customer_actions(earlier.read(DIM_CUSTOMER), merged.read(DIM_CUSTOMER))
+    if not store.has(DIM_CUSTOMER):
+        with store.update() as earlier:
+            dimensions.upsert_customers(earlier, customers.where(F.col("load_date") < cutoff))
+    with store.update() as draft:
+        before = draft.read(DIM_CUSTOMER)
+        dimensions.upsert_customers(draft, customers.where(F.col("load_date") >= cutoff))
+    return dimensions.customer_actions(before, draft.read(DIM_CUSTOMER))
 
 
 def dim_product_insert_missing(
@@ -190,16 +194,19 @@ def dim_product_insert_missing(
     output_dir: str | None = None,
     cutoff: date = date(2024, 1, 1),
 ) -> DataFrame:
-    """Store the products known before a day, then add only new ones: the first row wins."""
+    """Add the unknown products delivered from a day on to the dimension: the first row wins.
+
+    If there is no dimension yet, one is stored first from the earlier rows.
+    """
     store, products = Store(spark, output_dir), read_source(spark, data_dir, PRODUCTS)
     offered = products.where(F.col("load_date") >= cutoff)
-    with store.update() as earlier:
-        earlier.clear(DIM_PRODUCT)
-        dimensions.insert_missing_products(earlier, products.where(F.col("load_date") < cutoff))
-    with store.update() as merged:
-        dimensions.insert_missing_products(merged, offered)
-    before, after = earlier.read(DIM_PRODUCT), merged.read(DIM_PRODUCT)
-    return dimensions.product_insertions(before, after, offered)
+    if not store.has(DIM_PRODUCT):
+        with store.update() as earlier:
+            dimensions.insert_missing_products(earlier, products.where(F.col("load_date") < cutoff))
+    with store.update() as draft:
+        before = draft.read(DIM_PRODUCT)
+        dimensions.insert_missing_products(draft, offered)
+    return dimensions.product_insertions(before, draft.read(DIM_PRODUCT), offered)
 
 
 def fact_incremental_load(
@@ -207,10 +214,15 @@ def fact_incremental_load(
     data_dir: str,
     output_dir: str | None = None,
     cutoffs: Sequence[date] = (date(2024, 10, 1), date(2024, 11, 1), date(2024, 12, 1)),
+    first_step: int = 1,
 ) -> DataFrame:
-    """Load the sources delivery by delivery, resuming after a stop, and return the delivery log."""
+    """Load the sources delivery by delivery, resuming after a stop, and return the delivery log.
+
+    The cutoffs part the landed rows into deliveries, numbered from ``first_step``. A number that is
+    done is skipped, so load a later delivery's folder without cutoffs and under a new number.
+    """
     store, sources = Store(spark, output_dir), Sources.read(spark, data_dir)
-    for step, (since, before) in enumerate(pairwise([None, *cutoffs, None]), start=1):
+    for step, (since, before) in enumerate(pairwise([None, *cutoffs, None]), start=first_step):
         apply_delivery(store, step, sources.delivered(since=since, before=before))
     return store.read(DELIVERY_LOG).orderBy("step")
 
@@ -220,7 +232,7 @@ def fact_status_merge(
 ) -> DataFrame:
     """Merge the status messages into the fact, stored first if need be, and show what moved."""
     store = Store(spark, output_dir)
-    if FACT_SALES.name not in store.snapshot().tables:
+    if not store.has(FACT_SALES):
         fact_sales_build(spark, data_dir, store.root)
     before = store.read(FACT_SALES)
     merge_status_changes(store, read_landed(spark, data_dir, STATUS_CHANGES))
@@ -239,7 +251,7 @@ def fact_month_reload(
     If there is no warehouse yet, one is built first from the rows delivered before ``cutoff``.
     """
     store, sources = Store(spark, output_dir), Sources.read(spark, data_dir)
-    if FACT_SALES.name not in store.snapshot().tables:
+    if not store.has(FACT_SALES):
         with store.update() as earlier:
             build_star(earlier, sources.delivered(before=cutoff))
     reload_months(store, sources, months)

@@ -4,6 +4,8 @@ import pytest
 
 from salesmart.catalog import all_jobs
 from salesmart.cli import main
+from salesmart.warehouse.incremental import DELIVERY_LOG
+from tests.shops import Shop
 
 
 def test_every_job_is_listed_and_has_help(capsys):
@@ -23,6 +25,16 @@ def test_a_job_takes_its_parameters_as_options(spark, tiny_dir, tmp_path):
     assert [row.inserted for row in spark.read.parquet(saved).collect()] == [True] * 3
 
 
+def test_a_folder_is_loaded_as_one_further_delivery(warehouse, tmp_path):
+    shop = Shop()
+    shop.item(16, row_no=2**50)
+    options = ["--output-dir", warehouse.root, "--cutoffs", "--first-step", "7"]
+
+    main(["run", "fact_incremental_load", shop.land(tmp_path / "delivery"), *options])
+
+    assert [row[:4] for row in warehouse.read(DELIVERY_LOG).collect()] == [(7, 10, 1, 0)]
+
+
 def test_sql_runs_on_the_tables_of_a_store(warehouse, capsys):
     query = """
         SELECT c.channel_name, sum(f.net_revenue) FROM fact_sales f

@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -113,3 +114,12 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, rows):
 
     assert not Path(passing.path.removeprefix("file:")).exists()
     assert lasting.first().id == 1
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})
+
+    assert scratch.shared_folder(configured) == "/shared"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
