@@ -84,7 +84,7 @@ def _links(past: DataFrame) -> DataFrame:
     )
     low, high = F.col("low"), F.col("high")
     both_ways = [{"product_id": low, "other": high}, {"product_id": high, "other": low}]
-    return pairs.select("trails", as_rows(both_ways))
+    return pairs.select(as_rows(both_ways), "trails")
 
 
 def _companions(links: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,23 +1,63 @@
 """Joins on keys of which one may hold a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from salesmart.session import shuffle_partitions, splits_hot_keys
+
+_SAMPLE_SHARE = 0.01
+_MIN_SAMPLED_ROWS = 10
+# Any key beyond the most frequent thousand holds less than a thousandth of the rows.
+_MAX_HOT_KEYS = 1000
+
+
+def _lanes(rows: DataFrame, marker: Column) -> Column:
+    """How many shuffle partitions the rows of a row's key would fill, going by a sample."""
+    counts = rows.select(marker.alias("marker")).sample(_SAMPLE_SHARE, 0).rollup("marker").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
+    rows_per_lane = largest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    lanes = {
+        value: int(count / rows_per_lane)
+        for value, count in largest.items()
+        if count >= max(2 * rows_per_lane, _MIN_SAMPLED_ROWS)
+    }
+    if not lanes:
+        return F.lit(1)
+    by_marker = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in lanes.items())})")
+    return F.when(marker.isin(*lanes), by_marker[marker]).otherwise(1)
+
+
+def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of each hot key over several ``_lane``, and copy its table rows into all."""
+    lanes = _lanes(rows, F.xxhash64(*(F.col(key).cast("string") for key in keys)))
+    spreader = next((name for name in rows.columns if name not in keys), keys[0])
+    return (
+        rows.withColumn("_lane", F.pmod(F.hash(spreader), lanes)),
+        table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))),
+    )
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, *keys: str, also: Column | None = None, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to ``table`` on equally named keys, such that Spark can split a hot key.
+    """Join ``rows`` to ``table`` on equally named keys, spreading a hot key over many tasks.
 
     Adaptive execution splits an oversized join partition only if both inputs come straight from a
     shuffle and nothing downstream relies on their partitioning. An aggregate on the same key before
     or after the join, which is the usual case here, silently turns that off. The keys are therefore
     compared in an equivalent form whose partitioning no neighbouring step shares.
 
-    ``also`` is a further condition of the join. There is no hint: Spark broadcasts a side only if
-    it finds it below its size threshold.
+    In a session that cannot split at all, an extra pass over ``rows`` finds the hot keys, and they
+    are salted by the first column that is no key.
+
+    ``how`` is inner or any kind of left join, and ``also`` a further condition. There is no hint:
+    Spark broadcasts a side only if it finds it below its size threshold.
     """
+    if not splits_hot_keys(rows.sparkSession):
+        (rows, table), keys = _salted(rows, table, keys), (*keys, "_lane")
     theirs = {key: f"_their_{key}" for key in keys}
     conditions = [f"{key} = {other}" for key, other in theirs.items()]
     first = keys[0]
@@ -28,4 +68,4 @@ def lookup(
     match = F.expr(" and ".join(conditions))
     if also is not None:
         match &= also
-    return rows.join(table.withColumnsRenamed(theirs), match, how).drop(*theirs.values())
+    return rows.join(table.withColumnsRenamed(theirs), match, how).drop("_lane", *theirs.values())

@@ -18,9 +18,11 @@ _QUICK_START = {
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.shuffle.sort.bypassMergeThreshold": "0",
 }
-# As on a cluster, rows stay spread over several tasks, and a task that fails is tried again.
+# As on a large cluster, rows stay spread over several tasks, a task that fails is tried again, and
+# wide shuffles report their sizes only in summary.
 _SPREAD = {
     "spark.master": "local[8,2]",
+    "spark.shuffle.minNumPartitionsToHighlyCompress": "16",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -98,6 +98,27 @@ def test_lookup_splits_a_hot_key_between_two_aggregates(spark, settings, key_typ
     assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("hot_key", ["7", "null"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_salts_a_hot_key_if_spark_cannot_split_it(spark, settings, hot_key, how):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    rows = spark.range(12_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) as key")
+    table = spark.range(12_000).selectExpr("int(id div 2) as key", "id as value")
+
+    joined = lookup(rows, table, "key", how=how).withColumn("task", F.spark_partition_id())
+
+    found = joined.collect()
+    plain = rows.join(table, "key", how).select(*joined.columns[:-1])
+    assert_rows([row[:-1] for row in found], plain.collect())
+    assert max(Counter(row.task for row in found).values()) < len(found) / 5
+
+
 def test_rows_are_numbered_however_their_positions_are_spread(frame, dice):
     dense = range(2**18 - 50, 2**18 + 50)
     sparse = (dice.randint(-(2**bits), 2**bits) for bits in (20, 42, 62) for _ in range(50))
