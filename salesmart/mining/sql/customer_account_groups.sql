@@ -1,14 +1,19 @@
 WITH RECURSIVE uses AS (
-    SELECT DISTINCT customer_id,
-        translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-            AS address
+    SELECT customer_id, min(customer_id) OVER (
+        PARTITION BY translate(
+            trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+        )
+    ) AS first_id
     FROM src_customers
     WHERE contains(email, '@')
 ),
-reached(customer_id, other_id) AS (
+links(customer_id, other_id) AS (FROM uses UNION SELECT first_id, customer_id FROM uses),
+-- Every id travels along the links as far as it meets higher ones, so the lowest reaches all.
+reached(customer_id, origin) AS (
     SELECT customer_id, customer_id FROM src_customers
     UNION
-    SELECT r.customer_id, b.customer_id
-    FROM reached r JOIN uses a ON a.customer_id = r.other_id JOIN uses b USING (address)
+    SELECT other_id, origin FROM reached JOIN links USING (customer_id) WHERE origin < other_id
 )
-SELECT customer_id, min(other_id) AS group_id, count(*) AS group_size FROM reached GROUP BY ALL
+SELECT customer_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
+FROM reached
+GROUP BY customer_id
