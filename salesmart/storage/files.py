@@ -47,13 +47,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+def write_new_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a small file appear whole or not at all. An existing file is never replaced."""
     folder, _, name = path.rpartition("/")
     file_system, pending = _locate(spark, f"{folder}/_{name}.{uuid4().hex}")
     stream = file_system.create(pending, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     _, final = _locate(spark, path)
@@ -61,6 +61,10 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    write_new_bytes(spark, path, text.encode())
+
+
 class TemporaryFolder:
     """A newly made folder with a unique name, removed at the latest when the application ends."""
 
