@@ -2,7 +2,8 @@
 
 Each language is a distribution over hashed character n-grams. A text is a row of short spans, each
 drawn from one language, and expectation-maximisation estimates in which proportions. A language
-enters a text's set only if it raises the likelihood by more than a penalty.
+enters a text's set only if it raises the likelihood by more than a penalty. A uniform distribution
+stands for all languages that were not learned; it is never chosen, but it lowers the score.
 """
 
 from collections import defaultdict
@@ -24,8 +25,8 @@ _BUCKET_BITS = 17
 _BUCKETS = 1 << _BUCKET_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SPAN_CHARS = 32
-# The part of every distribution that is uniform, so that an unseen n-gram favours no language.
-_SMOOTHING = 0.01
+# The least and the most of a distribution that is set aside for unseen n-grams.
+_UNSEEN = (0.01, 0.5)
 # A further language must gain this much log likelihood beyond the Bayesian information criterion.
 _LANGUAGE_COST = 10.0
 _TOLERANCE, _MAX_PASSES = 1e-3, 100
@@ -94,14 +95,15 @@ def _mixtures(spans: _Spans) -> tuple[np.ndarray, np.ndarray]:
     """Each text's shares within its chosen set, and its expected shares among all languages.
 
     Languages are tried in the order of their shares among all, for as long as even all of them
-    together would gain more than the penalty.
+    together would gain more than the penalty. The last row is that of the unknown languages.
     """
     count = len(spans.likelihoods)
     unrestricted, ceiling = spans.fit(np.ones((count, len(spans.sizes)), bool))
-    places = np.argsort(np.argsort(-unrestricted, axis=0, kind="stable"), axis=0)
+    places = np.full(unrestricted.shape, count)
+    places[:-1] = np.argsort(np.argsort(-unrestricted[:-1], axis=0, kind="stable"), axis=0)
     penalty = _LANGUAGE_COST + 0.5 * np.log(spans.sizes)
     shares, likelihood = spans.fit(places == 0)
-    for place in range(1, count):
+    for place in range(1, count - 1):
         hopeful = ceiling - likelihood > penalty
         if not hopeful.any():
             break
@@ -116,10 +118,10 @@ def _mixtures(spans: _Spans) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Language names in alphabetical order, and a row of log probabilities for each."""
+    """Language names in alphabetical order, and the log odds of their n-grams against chance."""
 
     languages: Sequence[str]
-    log_probabilities: np.ndarray
+    log_odds: np.ndarray
 
     def _spans(self, texts: list[str]) -> _Spans:
         """Cut each text into spans of equal length, as near to the standard as it allows."""
@@ -131,10 +133,10 @@ class LanguageModel:
         starts = bounds[text] + (np.arange(first[-1]) - first[text]) * lengths[text] // sizes[text]
         sums = [
             np.add.reduceat(sum(row.take(each) for each in buckets), starts)
-            for row in self.log_probabilities
+            for row in self.log_odds
         ]
         # Every character lies in this many n-grams, and is to count once.
-        evidence = np.array(sums, np.float64) / sum(_ORDERS)
+        evidence = np.array([*sums, np.zeros(len(starts))]) / sum(_ORDERS)
         return _Spans(np.exp(evidence - evidence.max(axis=0)), sizes)
 
     def _describe(self, texts: list[str]) -> list:
@@ -176,6 +178,13 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"language": languages, "bucket": seen, "count": counts[seen]})
 
 
+def _log_odds(counts: np.ndarray) -> np.ndarray:
+    """Unseen n-grams are taken to be as frequent as those seen once (Good and Turing)."""
+    totals = counts.sum(axis=1, keepdims=True)
+    unseen = np.clip((counts == 1).sum(axis=1, keepdims=True, dtype=np.float32) / totals, *_UNSEEN)
+    return np.log((1 - unseen) * counts / totals * _BUCKETS + unseen)
+
+
 def fit_languages(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
     """Learn each ``lang`` from the whole ``text`` of all rows that have both, and a letter in it.
 
@@ -200,6 +209,4 @@ def fit_languages(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
         rows, buckets, sums = (column.to_numpy() for column in totals.toArrow().columns)
         counts[rows, buckets] = sums
     learned = np.flatnonzero(counts.any(axis=1))
-    frequencies = counts[learned] / counts[learned].sum(axis=1, keepdims=True)
-    smoothed = (1 - _SMOOTHING) * frequencies + _SMOOTHING / _BUCKETS
-    return LanguageModel([names[row] for row in learned], np.log(smoothed))
+    return LanguageModel([names[row] for row in learned], _log_odds(counts[learned]))

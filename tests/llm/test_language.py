@@ -52,10 +52,15 @@ def test_a_long_text_is_read_to_its_end(spark, model, speakers):
     assert identify(spark, model, [text])[0].lang_pred == "bb"
 
 
-def test_an_unknown_script_ties_and_gets_no_confidence(spark, model):
-    (row,) = identify(spark, model, ["λόγος " * 50])
+def test_an_unknown_script_gets_no_confidence(spark, model):
+    assert identify(spark, model, [Prose(1, "αβγδεικλμνος").text(50)])[0].score < 0.01
 
-    assert (row.lang_pred, row.score) == ("aa", pytest.approx(1 / 3))
+
+def test_languages_that_tie_go_by_name_and_share_the_score(spark):
+    text = Prose().text(100)
+    twins = fit_languages(frame(spark, [(text, "yy"), (text, "xx")], LABELLED))
+
+    assert identify(spark, twins, [text]) == [(0, "xx", pytest.approx(0.5), [("xx", 1.0)])]
 
 
 def test_a_result_does_not_depend_on_the_neighbouring_rows(spark, model, speakers):
