@@ -1,8 +1,10 @@
 """Token counts under a unigram model, by a Viterbi search that never builds the tokens.
 
 Each position carries only the best score that reaches it and the number of pieces on that path.
-The rules are SentencePiece's: of equally good paths the one with the longest last piece wins, and
-a character that is no piece scores ten less than the worst piece.
+The rules are those of the unigram tokenizers in SentencePiece and in the tokenizers library: of
+equally good paths the one with the longest last piece wins, and a character that is no piece scores
+ten less than the worst piece. Scores add up in double precision, as in the tokenizers library.
+SentencePiece adds in single precision, and may choose otherwise where that rounds.
 """
 
 from collections.abc import Iterable, Sequence

@@ -1,11 +1,13 @@
-"""Encoding, decoding and counting, against the SentencePiece library."""
+"""Encoding, decoding and counting, against the SentencePiece and tokenizers libraries."""
 
 import hashlib
 import random
+import struct
 from pathlib import Path
 
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers.models import Unigram
 
 from salesmart.llm import jobs
 from salesmart.llm.piece_encoding import BacktrackingEncoder, decode_ids, encode_texts, round_trip
@@ -44,8 +46,11 @@ def merging(model):
 
 
 @pytest.fixture(scope="module")
-def unigram(model):
-    return SentencePieceProcessor(model_proto=model + AS_UNIGRAM)
+def unigram_count(merging):
+    """Counts by the tokenizers library. The names of bytes and controls are too poor to match."""
+    scored = [(merging.id_to_piece(each), merging.get_score(each) or -1e9) for each in range(32_000)]
+    unigram = Unigram(scored, unk_id=0, byte_fallback=True)
+    return lambda text: len(unigram.tokenize(merging.normalize(text)))
 
 
 @pytest.fixture(scope="module")
@@ -72,10 +77,20 @@ def test_backtracking_finds_the_pieces_that_merging_does(vocabulary, merging, gl
     assert encoded.to_pylist() == merging.encode(glued_pieces)
 
 
-def test_viterbi_counts_the_pieces_of_the_unigram_model(vocabulary, unigram, glued_pieces):
+def test_viterbi_counts_the_pieces_of_the_unigram_model(vocabulary, unigram_count, glued_pieces):
     counts = ViterbiCounter(vocabulary).count(glued_pieces)
 
-    assert counts.tolist() == list(map(len, unigram.encode(glued_pieces)))
+    assert counts.tolist() == list(map(unigram_count, glued_pieces))
+
+
+def test_viterbi_agrees_with_sentencepiece_where_single_precision_is_exact(model, glued_pieces):
+    moderate = model.replace(struct.pack("<f", -1e9), struct.pack("<f", -32_000)) + AS_UNIGRAM
+    texts = glued_pieces + ODD_TEXTS
+
+    counts = ViterbiCounter(Vocabulary(moderate)).count(texts)
+
+    expected = SentencePieceProcessor(model_proto=moderate).encode(texts)
+    assert counts.tolist() == list(map(len, expected))
 
 
 def test_of_equally_good_paths_the_longest_last_piece_wins(model):
@@ -86,7 +101,7 @@ def test_of_equally_good_paths_the_longest_last_piece_wins(model):
     assert ViterbiCounter(tied).count(["the"]).tolist() == [3]
 
 
-def test_odd_texts_encode_decode_and_count_as_in_the_library(spark, merging, unigram):
+def test_odd_texts_encode_decode_and_count_as_in_the_library(spark, merging, unigram_count):
     docs = with_clashing_columns(documents(spark, enumerate(ODD_TEXTS)))
 
     encoded = sorted(round_trip(docs, model_file()).collect())
@@ -94,7 +109,7 @@ def test_odd_texts_encode_decode_and_count_as_in_the_library(spark, merging, uni
 
     assert [row.token_ids for row in encoded] == merging.encode(ODD_TEXTS)
     assert [row.decoded for row in encoded] == [merging.decode(row.token_ids) for row in encoded]
-    assert [row.n_tokens for row in counted] == list(map(len, unigram.encode(ODD_TEXTS)))
+    assert [row.n_tokens for row in counted] == list(map(unigram_count, ODD_TEXTS))
 
 
 def test_null_and_repeated_rows_each_get_a_result(spark):
@@ -126,7 +141,7 @@ def test_any_ids_decode_as_in_the_library(spark, merging):
     assert decoded == [*map(merging.decode, id_lists), "", ""]
 
 
-def test_the_jobs_digest_and_count_every_document(spark, small_dir, merging, unigram):
+def test_the_jobs_digest_and_count_every_document(spark, small_dir, merging, unigram_count):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
@@ -138,5 +153,5 @@ def test_the_jobs_digest_and_count_every_document(spark, small_dir, merging, uni
 
     assert sorted(jobs.piece_round_trip(spark, small_dir).collect()) == sorted(expected)
     assert by_id(jobs.unigram_token_counts(spark, small_dir), "n_tokens") == {
-        doc_id: len(unigram.encode(text)) for doc_id, text in texts.items()
+        doc_id: unigram_count(text) for doc_id, text in texts.items()
     }
