@@ -17,7 +17,7 @@ def _address_links(customers: DataFrame) -> DataFrame:
         F.min("customer_id").alias("first_id"), F.max("customer_id").alias("last_id")
     )
     shared = firsts.where("first_id < last_id")
-    return lookup(uses, shared, "address").select("customer_id", "first_id")
+    return lookup(uses, shared, "address", sampled=uses).select("customer_id", "first_id")
 
 
 def account_groups(customers: DataFrame) -> DataFrame:
@@ -27,10 +27,9 @@ def account_groups(customers: DataFrame) -> DataFrame:
     """
     roots = component_roots(_address_links(customers)).toDF("customer_id", "group_id")
     sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    accounts = (
-        customers.select("customer_id")
-        .distinct()
-        .join(roots, "customer_id", "left")
-        .withColumn("group_id", F.coalesce("group_id", "customer_id"))
+    members = lookup(roots, sizes, "group_id", sampled=roots)
+    grouped = members.unionByName(sizes.withColumn("customer_id", F.col("group_id")))
+    accounts = customers.select("customer_id").distinct().join(grouped, "customer_id", "left")
+    return accounts.selectExpr(
+        "customer_id", "nvl(group_id, customer_id) as group_id", "nvl(group_size, 1) as group_size"
     )
-    return lookup(accounts, sizes, "group_id", how="left").fillna({"group_size": 1})

@@ -19,13 +19,16 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node that it knows."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    relinked = lookup(edges, lowest, "low", how="left")
+    relinked = lookup(edges, lowest, "low", how="left", sampled=edges)
     return relinked.selectExpr("high", "coalesce(lowest, low) as low").distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its lower neighbours to the lowest of them."""
-    relinked = lookup(edges, _lowest_neighbours(edges), "high")
+def _small_star(edges: DataFrame, written: DataFrame) -> DataFrame:
+    """Link each node and its lower neighbours to the lowest of them.
+
+    ``written`` are the edges before the large-star step, which have the same higher ends.
+    """
+    relinked = lookup(edges, _lowest_neighbours(edges), "high", sampled=written)
     return relinked.selectExpr("if(low = lowest, high, low) as high", "lowest as low").distinct()
 
 
@@ -46,5 +49,5 @@ def component_roots(edges: DataFrame) -> DataFrame:
     directed = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = scratch.keep(directed.where("high > low").distinct())
     while not _only_stars(edges):
-        edges = scratch.keep(_small_star(_large_star(edges)))
+        edges = scratch.keep(_small_star(_large_star(edges), edges))
     return edges.selectExpr("high as node", "low as root")

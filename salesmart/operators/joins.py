@@ -14,25 +14,29 @@ _MIN_SAMPLED_ROWS = 10
 _MAX_HOT_KEYS = 1000
 
 
-def _lanes(rows: DataFrame, marker: Column) -> Column:
-    """How many shuffle partitions the rows of a row's key would fill, going by a sample."""
-    counts = rows.select(marker.alias("marker")).sample(_SAMPLE_SHARE, 0).rollup("marker").count()
+def _marker(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The marker of each key whose rows would fill several shuffle partitions, and how many."""
+    sample = rows.select(_marker(keys).alias("marker")).sample(_SAMPLE_SHARE, 0)
+    counts = sample.rollup("marker").count()
     largest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
     rows_per_lane = largest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    lanes = {
-        value: int(count / rows_per_lane)
-        for value, count in largest.items()
+    return {
+        marker: int(count / rows_per_lane)
+        for marker, count in largest.items()
         if count >= max(2 * rows_per_lane, _MIN_SAMPLED_ROWS)
     }
-    if not lanes:
-        return F.lit(1)
-    by_marker = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in lanes.items())})")
-    return F.when(marker.isin(*lanes), by_marker[marker]).otherwise(1)
 
 
-def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: dict[int, int]
+) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of each hot key over several ``_lane``, and copy its table rows into all."""
-    lanes = _lanes(rows, F.xxhash64(*(F.col(key).cast("string") for key in keys)))
+    by_marker = F.expr(f"map({', '.join(f'{marker}L, {count}' for marker, count in hot.items())})")
+    lanes = F.when(_marker(keys).isin(*hot), by_marker[_marker(keys)]).otherwise(1)
     spreader = next((name for name in rows.columns if name not in keys), keys[0])
     return (
         rows.withColumn("_lane", F.pmod(F.hash(spreader), lanes)),
@@ -41,7 +45,12 @@ def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[Dat
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, *keys: str, also: Column | None = None, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    *keys: str,
+    also: Column | None = None,
+    how: str = "inner",
+    sampled: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on equally named keys, spreading a hot key over many tasks.
 
@@ -50,20 +59,24 @@ def lookup(
     or after the join, which is the usual case here, silently turns that off. The keys are therefore
     compared in an equivalent form whose partitioning no neighbouring step shares.
 
-    In a session that cannot split at all, an extra pass over ``rows`` finds the hot keys, and they
-    are salted by the first column that is no key.
+    It still misses a key whose rows compress well or come from one file. Where that is likely, pass
+    as ``sampled`` a frame that is cheap to scan and has the keys as often as ``rows``. Its hot keys
+    are then salted by the first column of ``rows`` that is no key, and the join may share its
+    neighbours' shuffles. A session that cannot split at all samples ``rows`` itself.
 
     ``how`` is inner or any kind of left join, and ``also`` a further condition. There is no hint:
     Spark broadcasts a side only if it finds it below its size threshold.
     """
-    if not splits_hot_keys(rows.sparkSession):
-        (rows, table), keys = _salted(rows, table, keys), (*keys, "_lane")
+    if sampled is None and not splits_hot_keys(rows.sparkSession):
+        sampled = rows
+    if sampled is not None and (hot := _hot_keys(sampled, keys)):
+        (rows, table), keys = _salted(rows, table, keys, hot), (*keys, "_lane")
     theirs = {key: f"_their_{key}" for key in keys}
     conditions = [f"{key} = {other}" for key, other in theirs.items()]
     first = keys[0]
-    if isinstance(table.schema[first].dataType, IntegralType):
+    if sampled is None and isinstance(table.schema[first].dataType, IntegralType):
         conditions[0] = f"~{first} = ~{theirs[first]}"
-    else:
+    elif sampled is None:
         conditions.append(f"hash({first}) = hash({theirs[first]})")
     match = F.expr(" and ".join(conditions))
     if also is not None:
