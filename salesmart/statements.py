@@ -5,8 +5,10 @@ landed tables. The statements are written for clarity instead of scale; the test
 with its own. ``$name`` stands for the shared definitions in ``plans/sql/name.sql``.
 """
 
+import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 from string import Template
 
 
@@ -21,6 +23,5 @@ def expand(statement: str) -> str:
 
 def statement_of(job: Callable) -> str | None:
     """The job's statement, or None if its result is not fixed or cannot be put in SQL."""
-    package = job.__module__.rpartition(".")[0]
-    source = files(package) / "sql" / f"{job.__name__}.sql"
+    source = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     return expand(source.read_text()) if source.is_file() else None
