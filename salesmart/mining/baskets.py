@@ -65,7 +65,7 @@ def product_centrality(members: DataFrame) -> DataFrame:
     """Each product's neighbours, strength and PageRank in the network of joint purchases."""
     neighbours, ranks = run_together(
         members.sparkSession,
-        lambda: materialize(neighbour_counts(members)),
+        lambda: neighbour_counts(members),
         lambda: basket_pagerank(members),
     )
     return neighbours.join(ranks, "item").withColumnRenamed("item", "product_id")

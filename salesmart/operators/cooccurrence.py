@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from salesmart.operators.frames import union_all
 from salesmart.operators.joins import lookup
 from salesmart.operators.winners import top_per_group
+from salesmart.storage.scratch import Scratch, materialize
 
 NARROW = 64
 
 _PAIR = ["item_a", "item_b"]
+_PLACE = ["basket", "item"]
 
 
 def with_sizes(members: DataFrame) -> DataFrame:
@@ -26,6 +28,10 @@ def with_sizes(members: DataFrame) -> DataFrame:
     return lookup(members, members.groupBy("basket").agg(F.count("*").alias("size")), "basket")
 
 
+def _narrow(members: DataFrame) -> DataFrame:
+    return members.where(F.col("size").between(2, NARROW))
+
+
 def _wide(members: DataFrame) -> DataFrame:
     return members.where(F.col("size") > NARROW)
 
@@ -52,13 +58,11 @@ def _tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(members: DataFrame, sat_out: DataFrame) -> DataFrame:
-    """Pairs with the number of ``baskets`` that they share and that neither sits out."""
-    remainder = _wide(members).join(sat_out, ["basket", "item"], "left_anti").drop("size")
-    taking_part = members.where(F.col("size").between(2, NARROW)).unionByName(with_sizes(remainder))
+def _pairs(members: DataFrame) -> DataFrame:
+    """All pairs with the number of ``baskets`` that they share."""
     partners = F.expr("if(low = high, slice(left, position + 2, size(left)), right)")
     return (
-        _tiles(taking_part)
+        _tiles(members)
         .select("*", F.posexplode("left").alias("position", "item"))
         .select("item", F.explode(partners).alias("partner"))
         .selectExpr("least(item, partner) as item_a", "greatest(item, partner) as item_b")
@@ -67,6 +71,11 @@ def _candidates(members: DataFrame, sat_out: DataFrame) -> DataFrame:
     )
 
 
+def _remainder(members: DataFrame, sat_out: DataFrame) -> DataFrame:
+    """The wide baskets without the items that sit them out."""
+    return with_sizes(_wide(members).select("basket", "item").join(sat_out, _PLACE, "left_anti"))
+
+
 def _missed_meetings(candidates: DataFrame, members: DataFrame, sat_out: DataFrame) -> DataFrame:
     """A candidate's row once for each basket that holds both items and that either sits out."""
     lists = sat_out.groupBy("item").agg(F.collect_list("basket").alias("list"))
@@ -83,7 +92,7 @@ def _missed_meetings(candidates: DataFrame, members: DataFrame, sat_out: DataFra
 def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     """Each ``item_a`` < ``item_b`` that share at least ``min_baskets``, with their ``baskets``."""
     sat_out = _sat_out(members, min_baskets - 1)
-    candidates = _candidates(members, sat_out)
+    candidates = _pairs(_narrow(members).unionByName(_remainder(members, sat_out)))
     completed = (
         _missed_meetings(candidates, members, sat_out)
         .groupBy(*_PAIR)
@@ -93,25 +102,67 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     return frequent.groupBy(*_PAIR).agg(F.max("baskets").alias("baskets"))
 
 
+def _twins(members: DataFrame) -> DataFrame:
+    """Items that lie in just the same wide baskets: each with the ``lowest`` and their ``weight``.
+
+    A set of baskets is known by 128 bits of hash, so that it is never gathered.
+    """
+    hashes = (F.expr(f"bit_xor(xxhash64({seed}, basket)) as hash_{seed}") for seed in (0, 1))
+    items = _wide(members).groupBy("item").agg(*hashes)
+    groups = items.groupBy("hash_0", "hash_1").agg(
+        F.min("item").alias("lowest"), F.count("*").alias("weight")
+    )
+    return lookup(items, groups, "hash_0", "hash_1").select("item", "lowest", "weight")
+
+
+def _with_twins(pairs: DataFrame, twins: DataFrame) -> DataFrame:
+    for side in "ab":
+        described = twins.toDF(f"item_{side}", f"lowest_{side}", f"weight_{side}")
+        pairs = lookup(pairs, described, f"item_{side}")
+    return pairs
+
+
+def _for_both(pairs: DataFrame, for_a: str, for_b: str) -> DataFrame:
+    return pairs.selectExpr(f"stack(2, item_a, {for_a}, item_b, {for_b}) as (item, count)")
+
+
 def neighbour_counts(members: DataFrame) -> DataFrame:
     """Each ``item`` with the number of other items that it shares a basket with: ``neighbours``.
 
-    A pair that meets in the widest basket of either item is counted there by arithmetic, and the
-    other pairs are the candidates that do not.
+    In the wide baskets one item stands for all its twins. Two that meet in the widest basket of
+    either are counted there by arithmetic, and only the further ones that meet are listed. The
+    pairs of the narrow baskets are added unless they are among those.
     """
-    sat_out = _sat_out(members, 1)
-    sitters = sat_out.groupBy("basket").agg(F.count("*").alias("sitters"))
-    candidates = _candidates(members, sat_out)
-
-    def for_both(pairs: DataFrame, count: int) -> DataFrame:
-        return pairs.select(F.explode(F.array(*_PAIR)).alias("item"), F.lit(count).alias("count"))
-
-    counts = union_all(
-        [
-            lookup(_wide(members), sitters, "basket").selectExpr("item", "sitters as count"),
-            lookup(sat_out, sitters, "basket").selectExpr("item", "size - sitters - 1 as count"),
-            for_both(candidates, 1),
-            for_both(_missed_meetings(candidates, members, sat_out), -1),
+    with Scratch(members.sparkSession) as scratch:
+        twins = scratch.keep(_twins(members))
+        wide = scratch.keep(lookup(_wide(members), twins.where("item = lowest"), "item"))
+        sat_out = scratch.keep(_sat_out(wide, 1))
+        sitters = sat_out.groupBy("basket").agg(F.sum("weight").alias("sitters"))
+        listed = _pairs(_remainder(wide, sat_out)).select(*_PAIR)
+        further = scratch.keep(listed.subtract(_missed_meetings(listed, wide, sat_out)))
+        in_wide = union_all(
+            [
+                lookup(wide, sitters, "basket").selectExpr("item", "sitters as count"),
+                lookup(sat_out, sitters, "basket").selectExpr("item", "size - sitters - 1 as count"),
+                _for_both(_with_twins(further, twins), "weight_b", "weight_a"),
+            ]
+        )
+        by_lowest = in_wide.groupBy(F.col("item").alias("lowest")).agg(F.sum("count").alias("count"))
+
+        narrow = _pairs(_narrow(members)).select(*_PAIR)
+        as_lowest = _with_twins(narrow, twins).selectExpr(
+            "struct(item_a, item_b) as pair",
+            "least(lowest_a, lowest_b) as item_a",
+            "greatest(lowest_a, lowest_b) as item_b",
+        )
+        as_lowest = scratch.keep(as_lowest)
+        met = [
+            _missed_meetings(as_lowest, wide, sat_out),
+            lookup(as_lowest, further, *_PAIR, how="left_semi"),
         ]
-    )
-    return counts.groupBy("item").agg(F.sum("count").alias("neighbours"))
+        counts = [
+            lookup(twins, by_lowest, "lowest"),
+            _for_both(narrow, "1L", "1L"),
+            _for_both(union_all(met).select("pair.*"), "-1L", "-1L"),
+        ]
+        return materialize(union_all(counts).groupBy("item").agg(F.sum("count").alias("neighbours")))

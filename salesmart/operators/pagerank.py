@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
-from salesmart.storage.scratch import Scratch
+from salesmart.storage.scratch import Scratch, materialize
 
 _MAX_PASSES = 200
 
@@ -30,17 +30,7 @@ def _with_image(state: DataFrame, links: DataFrame, damping: float) -> DataFrame
     return state.join(pooled, "item").withColumn("image", image).drop("pooled")
 
 
-def basket_pagerank(
-    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
-) -> DataFrame:
-    """The ``strength`` and ``score`` of each ``item`` that shares a basket with another.
-
-    ``members`` has rows of ``basket``, ``item`` and the basket's ``size``. The passes end once no
-    residual exceeds ``tolerance`` times the system's right-hand side. The inverse of the system has
-    no negative entry, so every score is then within that relative tolerance.
-    """
-    links = members.where("size > 1")
-    scratch = Scratch(members.sparkSession)
+def _solve(links: DataFrame, damping: float, tolerance: float, scratch: Scratch) -> DataFrame:
     items = scratch.keep(
         links.groupBy("item").agg(
             F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("strength")
@@ -73,3 +63,16 @@ def basket_pagerank(
         )
         previous_energy = energy
     raise ArithmeticError(f"PageRank did not converge in {_MAX_PASSES} passes")
+
+
+def basket_pagerank(
+    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
+) -> DataFrame:
+    """The ``strength`` and ``score`` of each ``item`` that shares a basket with another.
+
+    ``members`` has rows of ``basket``, ``item`` and the basket's ``size``. The passes end once no
+    residual exceeds ``tolerance`` times the system's right-hand side. The inverse of the system has
+    no negative entry, so every score is then within that relative tolerance.
+    """
+    with Scratch(members.sparkSession) as scratch:
+        return materialize(_solve(members.where("size > 1"), damping, tolerance, scratch))

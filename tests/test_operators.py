@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import cooccurrence
 from salesmart.operators.calendar_fill import fill_days
+from salesmart.operators.communities import communities
 from salesmart.operators.components import component_roots
 from salesmart.operators.gaps import first_free
 from salesmart.operators.heavy_keys import heavy_keys
@@ -119,6 +120,17 @@ def test_lookup_salts_a_hot_key_if_spark_cannot_split_it(spark, settings, hot_ke
     assert max(Counter(row.task for row in found).values()) < len(found) / 5
 
 
+def test_lookup_salts_a_hot_key_too_well_compressed_for_spark_to_split(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(12_000, numPartitions=1).selectExpr("id", "if(id < 4000, 7, id) as key")
+    table = spark.range(12_000).toDF("key")
+
+    joined = lookup(rows, table, "key", sampled=rows).select(F.spark_partition_id())
+
+    tasks = Counter(joined.collect())
+    assert tasks.total() == 12_000 and max(tasks.values()) < 2000
+
+
 def test_rows_are_numbered_however_their_positions_are_spread(frame, dice):
     dense = range(2**18 - 50, 2**18 + 50)
     sparse = (dice.randint(-(2**bits), 2**bits) for bits in (20, 42, 62) for _ in range(50))
@@ -267,6 +279,26 @@ def test_a_basket_with_billions_of_pairs_is_counted_without_listing_them(frame):
     assert_rows(degrees.collect(), [(69_999, 69_998), (70_000, 2), (2, 1)])
 
 
+def test_equal_wide_baskets_are_counted_without_listing_their_pairs(frame):
+    wide = set(range(50_000))
+    members = members_of(frame, [wide, wide, set(range(40_000, 60_000)), {0, 1, 59_999}])
+
+    degrees = cooccurrence.neighbour_counts(members).groupBy("neighbours").count()
+
+    expected = [(49_999, 39_998), (50_000, 2), (59_999, 10_000), (19_999, 9_999), (20_001, 1)]
+    assert_rows(degrees.collect(), expected)
+
+
+def test_communities_are_found_although_one_item_links_them_all(frame, dice):
+    own_items = (dice.sample(range(member % 3, 18, 3), 5) for member in range(60))
+    links = [(member, item, 1, 1) for member, items in enumerate(own_items) for item in [*items, 99]]
+
+    found = communities(frame("member item member_weight item_weight", links), "member", "item", 3)
+
+    labels = {(row.member % 3, row.community) for row in found.collect()}
+    assert len(labels) == len({community for _, community in labels}) == 3
+
+
 def test_frequent_sets_of_every_size(frame, dice):
     baskets = [set(dice.sample(range(-2, 10), dice.randint(1, 5))) for _ in range(120)]
     baskets += [{0, 1, 2, 3, 4, 5, 6}] * 4 + [set(range(-2, 500))]
