@@ -4,14 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import ratio
-from salesmart.operators.ordered import sum_before
-
-# Probabilities that agree in this many decimals tie on the ROC curve, which bounds its length.
-_CURVE_DECIMALS = 4
+from salesmart.operators.ordered import running_totals
 
 
 def log_size(value: Column | str) -> Column:
@@ -39,12 +36,13 @@ def fit_probability(training: DataFrame, features: Sequence[str], label: str) ->
 
 def classifier_quality(scored: DataFrame, probability: str, label: str) -> DataFrame:
     """One row: the rows scored, the true and the predicted share of positives, and the ROC area."""
-    steps = scored.groupBy(F.round(probability, _CURVE_DECIMALS).alias("level")).agg(
+    steps = scored.groupBy(F.col(probability).alias("level")).agg(
         F.count_if(label).alias("positives"),
         F.count_if(~F.col(label)).alias("negatives"),
         F.sum(probability).alias("expected"),
     )
-    outranked = sum_before("negatives", Window.orderBy("level")) + F.col("negatives") / 2
+    steps = running_totals(steps, ["negatives"], ["level"])
+    outranked = F.col("negatives_before") + F.col("negatives") / 2
     positives, negatives = F.sum("positives"), F.sum("negatives")
     return steps.withColumn("wins", F.col("positives") * outranked).agg(
         F.coalesce(positives + negatives, F.lit(0)).alias("scored_rows"),

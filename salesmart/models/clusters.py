@@ -16,8 +16,9 @@ from salesmart.storage.scratch import Scratch
 TRAITS = ("recency_days", "total_orders", "lifetime_value")
 
 # The centres are learned from the customers counted per cell of a fine grid, so that the many
-# passes of k-means cost the same for any number of customers.
+# passes of k-means cost the same for any number of customers. The last passes read the customers.
 _CELLS_PER_SPREAD = 16
+_EXACT_PASSES = 3
 
 # One start may spend a centre on an outlier such as the walk-in account, so the best is kept.
 _STARTS = 3
@@ -48,12 +49,27 @@ def _learn_centres(customers: DataFrame, coordinates: list[Column], clusters: in
     return min(models, key=lambda model: model.summary.trainingCost)
 
 
+def _nearest(axes: list[str], centres: list[list[float]]) -> Column:
+    distances = F.array(
+        *(
+            sum((F.col(axis) - value) ** 2 for axis, value in zip(axes, centre, strict=True))
+            for centre in centres
+        )
+    )
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int").alias("cluster")
+
+
 def cluster_customers(mart: Mart, clusters: int = 5) -> DataFrame:
     """Each buyer's traits and cluster, learned on the standardised logarithms of the traits."""
     customers = customer_profiles(mart).select("customer_id", *TRAITS)
     coordinates = _coordinates(customers)
     if not coordinates:
         return customers.withColumn("cluster", F.lit(0))
-    model = _learn_centres(customers, coordinates, clusters).setPredictionCol("cluster")
-    points = customers.withColumn("features", array_to_vector(F.array(*coordinates)))
-    return model.transform(points).drop("features")
+    model = _learn_centres(customers, coordinates, clusters)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    axes = [f"axis_{number}" for number in range(len(coordinates))]
+    points = customers.withColumns(dict(zip(axes, coordinates, strict=True)))
+    for _ in range(_EXACT_PASSES):
+        for cluster, *mean in points.groupBy(_nearest(axes, centres)).avg(*axes).collect():
+            centres[cluster] = mean
+    return points.select(*customers.columns, _nearest(axes, centres))

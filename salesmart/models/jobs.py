@@ -69,10 +69,11 @@ def product_recommendations(
     data_dir: str,
     output_dir: str | None = None,
     cutoff: date = date(2024, 7, 1),
+    passes: int = 3,
 ) -> DataFrame:
     """Recommend five new products to each customer, and count the hits beside the best sellers'."""
     bought = recommendations.purchases(open_mart(spark, data_dir), cutoff)
-    recommended, best_sellers = recommendations.recommend(bought)
+    recommended, best_sellers = recommendations.recommend(bought, passes=passes)
     assess = partial(recommendations.hit_counts, best_sellers=best_sellers, bought=bought)
     return _publish(Store(spark, output_dir), "recommendations", recommended, assess)
 

@@ -1,12 +1,11 @@
-"""Recommending products from what other customers took up just before and after them.
+"""Recommending to each customer what the others of their community have bought.
 
-A customer's products, in the order of their first purchase, form a trail. A product pulls towards
-its companions: those that stand near it on more trails than their popularity explains. A product's
-score for a customer is its share of all purchases plus the mean pull of that customer's products.
+Communities of like taste are learned from all purchases. A product's score for a customer blends
+its share of that community's purchases with its share of everybody's.
 
-A product that nothing pulls towards scores by popularity alone. A customer's best of the whole
-catalogue are therefore among their companions and the first best sellers that they lack, and the
-work is linear in the purchases, however many of them one customer or product holds.
+A product that the community never bought scores by popularity alone. A customer's best of the whole
+catalogue are therefore among the first that they lack of their community's products and of the best
+sellers. The work is linear in the purchases, however many of them one customer or product holds.
 """
 
 from datetime import date
@@ -15,26 +14,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.frames import as_rows, union_all
+from salesmart.operators.communities import communities
+from salesmart.operators.frames import union_all
 from salesmart.operators.gaps import first_free
 from salesmart.operators.joins import lookup
-from salesmart.operators.ordered import running_totals, with_previous
+from salesmart.operators.ordered import running_totals
 from salesmart.operators.winners import top_per_group
 from salesmart.plans.mart import Mart
 from salesmart.session import run_together
 from salesmart.storage.scratch import materialize
 
-# Products stand near each other if they are at most this many steps apart on a trail.
-_REACH = 3
-
-# A link on a single trail, or with a weaker pull than this, is taken for chance.
-_MIN_TRAILS = 2
-_MIN_PULL = 0.005
-
-# Thin evidence is damped as if a product had this many more buyers, and a customer more products.
-_PRIOR_BUYERS = 10
-_PRIOR_PRODUCTS = 5
-_PULL_WEIGHT = 4
+# The part of a score that comes from the community.
+_TASTE = 0.7
+# A small community is damped as if it had made this many more purchases in the usual proportions.
+_PRIOR_PURCHASES = 50
+# A customer with more products than this has no more say for it; each of them counts for less.
+_FULL_SAY = 20
+# Weights are whole multiples of one in this many.
+_UNIT = 100_000
 
 _PURCHASE = ["customer_id", "product_id"]
 
@@ -49,14 +46,14 @@ class Suggestions(NamedTuple):
 def purchases(mart: Mart, cutoff: date) -> DataFrame:
     """One row per customer and product bought.
 
-    ``first_bought`` is the day of the first sale before ``cutoff``, null if there was none, and
-    ``bought_later`` tells whether there was one from then on.
+    ``bought_before`` and ``bought_later`` tell whether there was a sale before ``cutoff``, and one
+    from then on.
     """
     day = F.col("order_date")
     sales = mart.completed().sales()
     return materialize(
         sales.groupBy(*_PURCHASE).agg(
-            F.min(F.when(day < cutoff, day)).alias("first_bought"),
+            F.bool_or(day < cutoff).alias("bought_before"),
             F.bool_or(day >= cutoff).alias("bought_later"),
         )
     )
@@ -71,56 +68,63 @@ def _popularity(past: DataFrame) -> DataFrame:
     )
 
 
-def _links(past: DataFrame) -> DataFrame:
-    """Each ``product_id`` and ``other`` that stand near each other, and on how many ``trails``."""
-    in_order = ["first_bought", "product_id"]
-    pairs = (
-        with_previous(past, "product_id", in_order, group="customer_id", count=_REACH)
-        .select("product_id", F.explode("previous").alias("other"))
-        .selectExpr("least(product_id, other) as low", "greatest(product_id, other) as high")
-        .groupBy("low", "high")
-        .agg(F.count("*").alias("trails"))
-        .where(F.col("trails") >= _MIN_TRAILS)
-    )
-    low, high = F.col("low"), F.col("high")
-    both_ways = [{"product_id": low, "other": high}, {"product_id": high, "other": low}]
-    return pairs.select(as_rows(both_ways), "trails")
+def _weighted(past: DataFrame, products: DataFrame) -> DataFrame:
+    """The purchases with their weights. A rare product tells more about a customer's taste."""
+    owned = past.groupBy("customer_id").agg(F.count("*").alias("owned"))
+    say = F.least(F.lit(1), _FULL_SAY / F.col("owned"))
+    weights = {
+        "say": say,
+        "customer_id_weight": -F.log("share") / F.col("owned"),
+        "product_id_weight": say * (1 - 1 / F.col("owned")),
+    }
+    described = lookup(lookup(past, products, "product_id"), owned, "customer_id")
+    return described.withColumns({name: F.floor(w * _UNIT) + 1 for name, w in weights.items()})
+
 
+def _community_charts(links: DataFrame) -> DataFrame:
+    """Each community's products with their ``score`` and ``place``.
 
-def _companions(links: DataFrame, products: DataFrame) -> DataFrame:
-    """The links with a ``pull``. One product's pulls sum to at most 1, so it has few of them."""
-    others = products.selectExpr("product_id as other", "share")
-    linked = lookup(lookup(links, others, "other"), products.drop("share"), "product_id")
-    met = F.col("trails") / (2 * _REACH)
-    pull = (met - F.col("buyers") * F.col("share")) / (F.col("buyers") + _PRIOR_BUYERS)
-    strong = linked.where(pull >= _MIN_PULL)
-    return strong.select("product_id", "other", "share", pull.alias("pull"))
+    ``unsold`` is what the share of a product that the community never bought is multiplied by.
+    """
+    bought = materialize(
+        links.groupBy("community", "product_id", "share").agg((F.sum("say") / _UNIT).alias("said"))
+    )
+    sizes = links.groupBy("community").agg((F.sum("say") / _UNIT + _PRIOR_PURCHASES).alias("size"))
+    unsold = 1 - _TASTE + _TASTE * _PRIOR_PURCHASES / F.col("size")
+    score = unsold * F.col("share") + _TASTE * F.col("said") / F.col("size")
+    scored = lookup(bought, sizes, "community").select(
+        "community", "product_id", score.alias("score"), unsold.alias("unsold"), F.lit(1).alias("one")
+    )
+    ranked = running_totals(scored, ["one"], [F.desc("score"), "product_id"], ["community"])
+    return ranked.selectExpr("community", "product_id", "score", "unsold", "one_before + 1 as place")
 
 
-def recommend(bought: DataFrame, count: int = 5) -> Suggestions:
+def recommend(bought: DataFrame, count: int = 5, passes: int = 3) -> Suggestions:
     """Each earlier customer's best products among those that others have bought and they have not.
 
-    ``bought`` comes from :func:`purchases`; only what precedes its cutoff is used.
+    ``bought`` comes from :func:`purchases`; only what precedes its cutoff is used. The communities
+    are refined in ``passes`` over all purchases.
     """
-    past = bought.where("first_bought is not null").drop("bought_later")
-    products, links = run_together(
-        past.sparkSession, lambda: materialize(_popularity(past)), lambda: _links(past)
-    )
-    lacking = first_free(lookup(past, products, "product_id"), ["customer_id"], "place", count)
-    best_sellers = materialize(lookup(lacking, products, "place").select(*_PURCHASE, "share"))
-
-    pulled = lookup(past, _companions(links, products), "product_id").selectExpr(
-        "customer_id", "other as product_id", "share", "pull"
-    )
-    candidates = (
-        union_all([pulled, best_sellers.withColumn("pull", F.lit(0.0))])
-        .groupBy(*_PURCHASE)
-        .agg(F.max("share").alias("share"), F.sum("pull").alias("pull"))
-        .join(past, _PURCHASE, "left_anti")
+    past = bought.where("bought_before").select(*_PURCHASE)
+    products = materialize(_popularity(past))
+    links = materialize(_weighted(past, products))
+    lacking = first_free(links, ["customer_id"], "place", count)
+    best_sellers, members = run_together(
+        past.sparkSession,
+        lambda: materialize(lookup(lacking, products, "place").select(*_PURCHASE, "share")),
+        lambda: communities(links, "customer_id", "product_id", passes),
     )
-    owned = past.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    score = F.col("share") + _PULL_WEIGHT * F.col("pull") / (F.col("owned") + _PRIOR_PRODUCTS)
-    scored = lookup(candidates, owned, "customer_id").select(*_PURCHASE, score.alias("score"))
+    links = lookup(links.drop("place"), members, "customer_id")
+    charts = materialize(_community_charts(links))
+    owned = lookup(links, charts, "product_id", "community")
+    unowned = first_free(owned, ["customer_id", "community"], "place", count)
+    factors = charts.where("place = 1").select("community", "unsold")
+    popular = lookup(best_sellers.join(members, "customer_id"), factors, "community")
+    candidates = [
+        lookup(unowned, charts, "community", "place"),
+        popular.withColumn("score", F.expr("unsold * share")),
+    ]
+    scored = union_all(candidates).groupBy(*_PURCHASE).agg(F.max("score").alias("score"))
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], count, "rank")
     ranked = best.selectExpr("customer_id", "rank as product_rank", "product_id", "score")
     return Suggestions(ranked, best_sellers.select(*_PURCHASE))

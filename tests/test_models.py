@@ -63,7 +63,7 @@ def test_return_risk_separates_held_out_orders(spark, medium_dir, store):
     area = roc_area(scored.return_probability, scored.returned)
     assert area >= 0.68
     assert abs(scored.return_probability.mean() - scored.returned.mean()) <= 0.05
-    assert reported_quality(store, "return_risk").roc_area == pytest.approx(area, abs=1e-3)
+    assert reported_quality(store, "return_risk").roc_area == pytest.approx(area)
 
 
 def test_return_risk_scores_every_later_order_without_seeing_its_outcome(
@@ -88,7 +88,7 @@ def test_repeat_purchase_separates_the_held_out_half_year(spark, medium_dir, sto
 
     area = roc_area(scored.buy_probability, scored.bought_again)
     assert area >= 0.78
-    assert reported_quality(store, "repeat_purchase").roc_area == pytest.approx(area, abs=1e-3)
+    assert reported_quality(store, "repeat_purchase").roc_area == pytest.approx(area)
 
 
 def test_repeat_purchase_scores_every_earlier_buyer_without_seeing_later_orders(
