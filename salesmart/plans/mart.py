@@ -1,17 +1,18 @@
 """The view of the sales that reports and models work on."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import LINE_MEASURES, sums
+from salesmart.functions.money import LINE_MEASURES, LINE_NET, sums
 from salesmart.operators.joins import lookup
 from salesmart.plans.current import Current, current_customers, current_products
 from salesmart.plans.dimensions import described_customers, described_products, product_dimension
-from salesmart.plans.sales import sound_items, sound_orders, with_measures
+from salesmart.plans.sales import priced_items, sound_items, sound_orders, with_measures
 from salesmart.sources.landing import Sources
 
 ORDER_COLUMNS = ("order_id", "order_date", "customer_id", "channel_id", "status")
@@ -44,6 +45,24 @@ class Mart(ABC):
         """The columns of :meth:`orders`, for sums: where it is cheaper, an order has many rows."""
         return self.orders()
 
+    @abstractmethod
+    def uncosted_sales(self) -> DataFrame:
+        """``order_date``, ``product_id``, ``quantity`` and ``net_revenue`` of all sales.
+
+        Items that are no sales only for their product's sake may be among them.
+        """
+
+    def product_totals(self, *attributes: str, per: Sequence[Column] = ()) -> DataFrame:
+        """Each sold product's ``quantity``, revenue and margin, per period, with named attributes.
+
+        Sales are totalled before they meet their product, so a hot product is never shuffled.
+        """
+        sold = self.uncosted_sales().groupBy("product_id", *per)
+        totals = sold.agg(*sums("quantity", "net_revenue"))
+        return totals.join(self.products(), "product_id").selectExpr(
+            *totals.columns, "net_revenue - quantity * unit_cost as gross_margin", *attributes
+        )
+
     @abstractmethod
     def with_customers(self, few: DataFrame) -> DataFrame:
         """Add the dimension's attributes to a few rows with distinct ``customer_id``."""
@@ -75,11 +94,18 @@ class LandedMart(Mart):
         orders = self.current.orders.where("completed")
         return replace(self, current=replace(self.current, orders=orders))
 
+    def _with_orders(self, items: DataFrame) -> DataFrame:
+        landed = self.sources.order_items
+        return lookup(items, sound_orders(self.current), "order_id", sampled=landed)
+
     def sales(self, *attributes: str) -> DataFrame:
-        items = sound_items(self.sources.order_items, self.current)
-        sold = lookup(items, sound_orders(self.current), "order_id")
+        sold = self._with_orders(sound_items(self.sources.order_items, self.current))
         return with_measures(sold).selectExpr(*SALE_COLUMNS, *attributes)
 
+    def uncosted_sales(self) -> DataFrame:
+        sold = self._with_orders(priced_items(self.sources.order_items))
+        return sold.withColumn("net_revenue", F.expr(LINE_NET))
+
     def orders(self, *attributes: str) -> DataFrame:
         # Totalled first, both sides have one row per order and the join reuses their shuffle.
         items = with_measures(sound_items(self.sources.order_items, self.current))

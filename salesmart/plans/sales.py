@@ -78,6 +78,11 @@ def sound_items(items: DataFrame, current: Current) -> DataFrame:
     return _passing(items_with_products(items, current), ITEM_RULES)
 
 
+def priced_items(items: DataFrame) -> DataFrame:
+    """The items that pass the rules which need no product."""
+    return _passing(items, {reason: RULES[reason] for reason in ("no_quantity", "no_price")})
+
+
 def joined_items(items: DataFrame, current: Current) -> DataFrame:
     """Every item with what is known of its product, its order and that order's customer."""
     orders = orders_with_customers(current)

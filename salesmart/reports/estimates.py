@@ -10,6 +10,7 @@ from salesmart.functions.money import sums
 from salesmart.operators.frames import as_rows
 from salesmart.operators.heavy_keys import heavy_keys
 from salesmart.plans.mart import Mart
+from salesmart.storage.scratch import materialize
 
 # 2**14 HyperLogLog registers take at most 16 kB and have a standard error of 0.8 %.
 _SKETCH_BITS = 14
@@ -47,13 +48,23 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
 def order_value_quantiles(mart: Mart) -> DataFrame:
     """Per segment, values of completed orders that lie close to each of ``PERCENTILES``."""
     fractions = [percent / 100 for percent in PERCENTILES]
-    orders = mart.completed().orders("segment")
-    segments = orders.groupBy("segment").agg(
-        F.count("*").alias("orders"),
-        F.percentile_approx("net_revenue", fractions, _QUANTILE_ACCURACY).alias("found"),
+    orders = materialize(mart.completed().orders("segment").select("segment", "net_revenue"))
+    estimates = orders.groupBy(F.col("segment").alias("of_segment")).agg(
+        F.percentile_approx("net_revenue", fractions, _QUANTILE_ACCURACY).alias("found")
+    )
+    # The sketch holds doubles, so each estimate is moved to the nearest exact value. There is one
+    # row of estimates for each allowed segment, and one for none.
+    nearest = (
+        F.expr(f"min_by(net_revenue, (abs(net_revenue - found[{at}]), net_revenue))")
+        for at in range(len(PERCENTILES))
+    )
+    segments = (
+        orders.join(F.broadcast(estimates), F.expr("segment <=> of_segment"))
+        .groupBy("segment")
+        .agg(F.count("*").alias("orders"), F.array(*nearest).alias("exact"))
     )
     quantiles = as_rows(
-        {"percentile": percent, "total_orders": F.col("orders"), "approx_value": F.get("found", at)}
+        {"percentile": percent, "total_orders": F.col("orders"), "approx_value": F.get("exact", at)}
         for at, percent in enumerate(PERCENTILES)
     )
     return segments.select("segment", quantiles)

@@ -81,10 +81,7 @@ def channel_revenue(mart: Mart) -> DataFrame:
 def top_products(mart: Mart, count: int = TOP_COUNT) -> DataFrame:
     """The products with the most revenue. Namesakes stay apart, and ties go to the lower id."""
     ranking = [F.desc("net_revenue"), "product_id"]
-    sales = mart.completed().sales()
-    totals = sales.groupBy("product_id").agg(
-        F.sum("quantity").alias("units_sold"), *sums("net_revenue", "gross_margin")
-    )
+    totals = mart.completed().product_totals().withColumnRenamed("quantity", "units_sold")
     best = mart.with_products(totals.orderBy(*ranking).limit(count))
     report = best.orderBy(*ranking).select(
         "product_name", "category", "units_sold", "net_revenue", "gross_margin", _margin_pct()

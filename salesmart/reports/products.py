@@ -25,9 +25,9 @@ ABC_LIMITS = {"A": 80, "B": 95, "C": 100}
 def category_leaders(mart: Mart, count: int = 3) -> DataFrame:
     """The best products of each category and month, with their share of its completed revenue."""
     cell = ["year", "month", "category"]
-    sales = mart.completed().sales("category").select("*", *year_and_month("order_date"))
+    sold = mart.completed().product_totals("category", per=year_and_month("order_date"))
     # The category's total rides along as a row without a product.
-    totals = sales.groupingSets([[*cell, "product_id"], cell], *cell, "product_id").agg(
+    totals = sold.groupingSets([[*cell, "product_id"], cell], *cell, "product_id").agg(
         F.sum("quantity").alias("units_sold"), *sums("net_revenue")
     )
     leaders = top_per_group(
@@ -47,7 +47,7 @@ def category_leaders(mart: Mart, count: int = 3) -> DataFrame:
 
 def abc_classes(mart: Mart) -> DataFrame:
     """The whole catalogue ranked by completed revenue; products that earn nothing have no rank."""
-    sold = mart.completed().sales().groupBy("product_id").agg(*sums("net_revenue"))
+    sold = mart.completed().uncosted_sales().groupBy("product_id").agg(*sums("net_revenue"))
     net = F.coalesce("net_revenue", F.lit(0)).cast(TOTAL_AMOUNT)
     catalogue = (
         mart.products()
@@ -139,10 +139,8 @@ def revenue_bridge(mart: Mart) -> DataFrame:
     A product that moved units in both years adds its change in units at the old price to the
     volume effect and the rest to the price effect. Any other product adds to the range effect.
     """
-    sales = mart.completed().sales("category")
-    yearly = sales.groupBy("product_id", "category", F.year("order_date").alias("sold_in")).agg(
-        *sums("quantity", "net_revenue")
-    )
+    by_year = [F.year("order_date").alias("sold_in")]
+    yearly = mart.completed().product_totals("category", per=by_year)
     sold_in, units, net = F.col("sold_in"), F.col("quantity"), F.col("net_revenue")
     # A year's totals serve once as its own and once as the base of the next.
     roles = [
