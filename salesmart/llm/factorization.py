@@ -49,6 +49,13 @@ class _ProximalAdagrad:
         self._rows *= np.maximum(1 - rates * penalty / np.maximum(lengths, 1e-12), 0)
 
 
+def _thinned(packed: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Dropout: every other row loses half its features, so that none can lean on another."""
+    kept = random.integers(256, size=packed.shape, dtype=np.uint8)
+    kept[::2] = 255
+    return packed & kept
+
+
 def fit(
     packed: np.ndarray, labels: np.ndarray, features: int, rank: int, steps: int, sparsity: float
 ) -> FactorizationMachine:
@@ -78,8 +85,8 @@ def fit(
     )
     for step in range(steps):
         rows = random.integers(len(labels), size=_BATCH_ROWS)
-        present = np.unpackbits(packed[rows], axis=1, count=features).astype(np.float32)
-        of_bias, of_weights, of_factors = machine.gradients(present, labels[rows])
+        present = np.unpackbits(_thinned(packed[rows], random), axis=1, count=features)
+        of_bias, of_weights, of_factors = machine.gradients(np.float32(present), labels[rows])
         bias.step(of_bias, 0.0)
         weights.step(of_weights, penalty)
         if rank:

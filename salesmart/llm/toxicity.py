@@ -1,11 +1,12 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-Terms are words and word stems, and count by their presence, so that a long text does not dilute an
-insult. Besides a weight for each term, the model learns what two terms mean together, such as an
-insult beside the name of a group when either alone is harmless.
+A term is a word or the beginning of one, that either is repeated or dense, or a length that the
+text reaches. Terms count by their presence, so that a long text does not dilute an insult. Besides
+a weight for each term, the model learns what two terms mean together, such as an insult beside the
+name of a group when either alone is harmless.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,25 +14,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm import factorization
-from salesmart.llm.arrays import HashIndex, as_lists, mix, owners_of, run_starts
-from salesmart.llm.batches import map_texts
+from salesmart.llm.arrays import HashIndex, mix, owners_of
+from salesmart.llm.batches import flat_map_texts, map_texts
 from salesmart.llm.factorization import FactorizationMachine
 from salesmart.llm.words import Words
 from salesmart.storage.scratch import Scratch
 
-_STEM_LETTERS = 4
+_STEM_LETTERS = (3, 4, 5, 6, 7)
+_REPETITIONS = (1, 2, 4)
+_ONCE_IN_WORDS = (64, 256)
+_WORD_COUNTS = 2 ** np.arange(3, 16, dtype=np.uint64)
 _TERM_BITS = 40
 # The G statistic that chance exceeds for one term in ten thousand.
 _SIGNIFICANT = 15.1
 
 
+def _occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts' indexes and the hashes of all words, all stems and all lengths reached."""
+    owners, letters = owners_of(words.bounds), words.ends - words.starts
+    yield owners, words.hashes()
+    for stem in _STEM_LETTERS:
+        longer = np.flatnonzero(letters >= stem)
+        yield owners[longer], ~words.hashes(longer, stem)
+    texts, reached = np.nonzero(np.diff(words.bounds)[:, None] >= _WORD_COUNTS)
+    yield texts, mix(~_WORD_COUNTS[reached])
+
+
 def hashed_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Every occurrence of a term: the index of its text, and its hash."""
+    """The distinct terms of each text: the index of the text, and the term's hash."""
     words = Words(texts)
-    owners = owners_of(words.bounds)
-    longer = words.ends - words.starts > _STEM_LETTERS
-    hashes = np.concatenate([words.hashes(), mix(words.hashes(_STEM_LETTERS)[longer])])
-    return np.concatenate([owners, owners[longer]]), (hashes >> (64 - _TERM_BITS)).view(np.int64)
+    keys = [
+        owners << _TERM_BITS | (hashes >> 64 - _TERM_BITS).view(np.int64)
+        for owners, hashes in _occurrences(words)
+    ]
+    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    spacing = np.diff(words.bounds)[keys >> _TERM_BITS] / counts
+    levels = [counts >= times for times in _REPETITIONS] + [spacing <= n for n in _ONCE_IN_WORDS]
+    keys = np.concatenate([keys[reached] ^ level for level, reached in enumerate(levels)])
+    return keys >> _TERM_BITS, keys & (1 << _TERM_BITS) - 1
 
 
 def _presence(texts: list[str], known: HashIndex) -> np.ndarray:
@@ -71,12 +91,15 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     return labelled.select(F.coalesce("text", F.lit("")).alias("text"), "toxic").distinct()
 
 
-def _term_sets(texts: list[str]) -> list:
-    owners, terms = hashed_terms(texts)
-    keys = np.sort(owners << _TERM_BITS | terms)
-    keys = keys[run_starts(keys)]
-    bounds = np.searchsorted(keys, np.arange(len(texts) + 1) << _TERM_BITS)
-    return [as_lists(keys & (1 << _TERM_BITS) - 1, bounds)]
+def _term_counts(sample: DataFrame) -> DataFrame:
+    """For each term in more than one text, how many ``texts`` and ``toxic`` texts hold it."""
+
+    def list_terms(texts: list[str]) -> tuple[np.ndarray, list]:
+        owners, terms = hashed_terms(texts)
+        return owners, [terms]
+
+    held = flat_map_texts(sample, list_terms, "term long", ["toxic"]).groupBy("term")
+    return held.agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")).where("texts > 1")
 
 
 def _association(rows: int, positives: int) -> Column:
@@ -107,7 +130,7 @@ def fit_toxicity(
     *,
     max_rows: int = 40_000,
     telling_terms: int = 4096,
-    common_terms: int = 512,
+    common_terms: int = 256,
     rank: int = 8,
     steps: int = 1500,
     sparsity: float = 0.1,
@@ -125,13 +148,7 @@ def fit_toxicity(
     with Scratch(docs.sparkSession) as scratch:
         sample = scratch.keep(_sample(docs, labels, max_rows))
         rows, positives = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-        counts = (
-            map_texts(sample, _term_sets, "terms array<long>", ["toxic"])
-            .select("toxic", F.explode("terms").alias("term"))
-            .groupBy("term")
-            .agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
-        )
-        counts = scratch.keep(counts.where("texts > 1"))
+        counts = scratch.keep(_term_counts(sample))
         association = _association(rows, positives)
         terms = HashIndex(_vocabulary(counts, association, telling_terms, common_terms))
 

@@ -63,8 +63,9 @@ class Words:
         self._prefix_sums = np.cumsum(self.folded * _powers(1, count)[: len(self.codes)])
         self._shifts = _powers(-1, count).take(self.starts)
 
-    def hashes(self, length: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first ``length`` characters."""
-        ends = self.ends if length is None else np.minimum(self.ends, self.starts + length)
-        sums = self._prefix_sums.take(ends - 1) - self._prefix_sums.take(self.starts - 1)
-        return mix(sums * self._shifts)
+    def hashes(self, which: np.ndarray | slice = slice(None), length: int = 0) -> np.ndarray:
+        """A 64-bit hash of each word, or of the first ``length`` characters of some long ones."""
+        starts = self.starts[which]
+        ends = starts + length if length else self.ends[which]
+        sums = self._prefix_sums.take(ends - 1) - self._prefix_sums.take(starts - 1)
+        return mix(sums * self._shifts[which])

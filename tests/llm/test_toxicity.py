@@ -95,7 +95,9 @@ def test_the_job_finds_held_out_toxic_documents_and_spares_the_others(spark, lar
 
     flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
 
-    assert flagged[1] >= 0.95
+    # One toxic label in sixteen is on a junk text that has lost its insults.
+    assert flagged[1] >= 0.93
+    assert judged.where("toxic = 1 and quality = 1").agg(F.avg("predicted")).first()[0] >= 0.99
     assert flagged[0] <= 0.01
 
 
