@@ -1,18 +1,20 @@
 """Writing the sources as CSV files for other systems, and reading such an export back."""
 
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.session import run_together
 from salesmart.sources.landing import Sources
 from salesmart.sources.layouts import LAYOUTS, Layout
+from salesmart.storage import files
 from salesmart.storage.store import Store, Table
+from salesmart.storage.upkeep import SPARE_EXPORTS
 
 # A file whose fields hold line breaks is read by one task, so no file may grow without limit.
 RECORDS_PER_FILE = 2_000_000
 
-_EXPORT = "csv"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -32,8 +34,9 @@ def csv_path(folder: str, layout: Layout) -> str:
 def export_sources(store: Store, sources: Sources, keep_order: bool = False) -> str:
     """Write one CSV folder per source and return the folder that holds the four.
 
-    The export takes the place of the store's earlier one once all four are complete. Sorting the
-    rows costs a shuffle, so only with ``keep_order`` is the last row of an id its current one.
+    That is always :func:`current_export`. Once all four are complete, they move there and the
+    earlier export is set aside. Sorting the rows costs a shuffle, so only with ``keep_order`` is
+    the last row of an id its current one.
     """
 
     def write(layout: Layout, folder: str) -> None:
@@ -41,15 +44,18 @@ def export_sources(store: Store, sources: Sources, keep_order: bool = False) ->
         writer = rows.select(*layout.columns).write.options(**_DIALECT, emptyValue="")
         writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(csv_path(folder, layout))
 
-    with store.update() as draft:
-        folder = draft.new_export(_EXPORT)
-        run_together(store.spark, *(partial(write, layout, folder) for layout in LAYOUTS))
-    return folder
+    spark, current = store.spark, current_export(store)
+    spare = f"{store.root}/{SPARE_EXPORTS}/{uuid4().hex}"
+    run_together(spark, *(partial(write, layout, f"{spare}-new") for layout in LAYOUTS))
+    if files.exists(spark, current):
+        files.rename(spark, current, f"{spare}-replaced")
+    files.rename(spark, f"{spare}-new", current)
+    return current
 
 
 def current_export(store: Store) -> str:
-    """The folder of the store's last complete export."""
-    return store.snapshot().exports[_EXPORT]
+    """The folder of the store's last complete export, for other systems to read."""
+    return f"{store.root}/export"
 
 
 def read_export(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:

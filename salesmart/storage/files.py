@@ -38,6 +38,14 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    file_system, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise FileExistsError(new_path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
@@ -50,15 +58,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_new_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a small file appear whole or not at all. An existing file is never replaced."""
     folder, _, name = path.rpartition("/")
-    file_system, pending = _locate(spark, f"{folder}/_{name}.{uuid4().hex}")
-    stream = file_system.create(pending, False)
+    pending = f"{folder}/_{name}.{uuid4().hex}"
+    file_system, location = _locate(spark, pending)
+    stream = file_system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    _, final = _locate(spark, path)
-    if file_system.exists(final) or not file_system.rename(pending, final):
-        raise FileExistsError(path)
+    rename(spark, pending, path)
 
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:

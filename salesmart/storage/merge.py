@@ -1,9 +1,8 @@
 """Merging rows into a stored table by key."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
+from salesmart.storage.corrections import amend
 from salesmart.storage.store import Draft, Table
 
 
@@ -15,20 +14,6 @@ def partitions_of(table: Table, *row_sets: DataFrame) -> set[int]:
     return {row[0] for row in values.distinct().collect()}
 
 
-def accumulate(
-    draft: Draft, table: Table, key: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Fold rows into a partitioned table, where ``combine`` reduces the rows of a key to one.
-
-    Only the partitions that hold or receive one of the keys are rewritten.
-    """
-    keys = rows.select(key).distinct()
-    touched = partitions_of(table, rows, draft.read(table).join(keys, key, "left_semi"))
-    if touched:
-        combined = combine(draft.read(table, touched).unionByName(table.conform(rows)))
-        draft.replace_partitions(table, combined, touched)
-
-
 def upsert(draft: Draft, table: Table, key: str, rows: DataFrame) -> None:
     """Store rows, one per key, in the place of any stored rows with the same key."""
     kept = draft.read(table).join(rows, key, "left_anti")
@@ -37,4 +22,9 @@ def upsert(draft: Draft, table: Table, key: str, rows: DataFrame) -> None:
 
 def insert_missing(draft: Draft, table: Table, key: str, rows: DataFrame) -> None:
     """Add those rows, one per key, whose key is not stored yet. No stored file is rewritten."""
-    draft.append(table, rows.join(draft.read(table), key, "left_anti"))
+    missing = rows.join(draft.read(table), key, "left_anti")
+    if draft.paths(table.corrections):
+        # A correction may have withdrawn one of these keys, and would hide an appended row.
+        amend(draft, table, table.empty(draft.spark), missing)
+    else:
+        draft.append(table, missing)

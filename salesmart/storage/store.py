@@ -14,7 +14,9 @@ from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salesmart.operators.winners import latest
 from salesmart.storage import files
 from salesmart.storage.scratch import Scratch
 
@@ -24,12 +26,27 @@ class Table:
     """A table's name, its columns' SQL types and the integer column that partitions it.
 
     ``generated`` gives the SQL for columns that are worked out from the others as they are written.
+    The files of each partition are sorted by ``sort_by``. A table whose rows are told apart by a
+    ``key`` can be corrected without being rewritten; see :mod:`salesmart.storage.corrections`.
     """
 
     name: str
     columns: Mapping[str, str]
     partition_by: str | None = None
     generated: Mapping[str, str] = field(default_factory=dict)
+    key: str | None = None
+    sort_by: str | None = None
+
+    @property
+    def identity(self) -> list[str]:
+        """The columns that name a stored row: its key and its partition."""
+        return [name for name in (self.key, self.partition_by) if name]
+
+    @property
+    def corrections(self) -> "Table":
+        """The rows that replace or withdraw some of this table's. The highest number counts."""
+        columns = {**self.columns, "correction_no": "int", "withdrawn": "boolean"}
+        return Table(f"{self.name}_corrections", columns, self.partition_by, sort_by=self.sort_by)
 
     @property
     def ddl(self) -> str:
@@ -47,6 +64,9 @@ class Table:
         return spark.sql(f"select {', '.join(nulls)} limit 0")
 
 
+_RECORDED = ("columns", "partition_by", "key", "sort_by")
+
+
 def _new_folder(name: str) -> str:
     # Named like a text partition, so that one scan can read the partitions of many writes.
     return f"tables/{name}/write=w{uuid4().hex}"
@@ -64,25 +84,24 @@ class Snapshot:
         self.root = root
         self.marks: dict = manifest.setdefault("marks", {})
         self._entries: dict = manifest.setdefault("tables", {})
-        self._exports: dict = manifest.setdefault("exports", {})
-
-    @property
-    def exports(self) -> dict[str, str]:
-        return {name: f"{self.root}/{folder}" for name, folder in self._exports.items()}
 
     @property
     def tables(self) -> dict[str, Table]:
         return {
-            name: Table(name, entry["columns"], entry["partition_by"])
+            name: Table(name, **{part: entry.get(part) for part in _RECORDED})
             for name, entry in sorted(self._entries.items())
         }
 
     def _folders(self, table: Table) -> list[str]:
         return self._entries.get(table.name, {}).get("folders", [])
 
-    def paths(self, table: Table) -> list[str]:
+    def paths(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that hold the table's files, for tools that read them directly."""
-        return [f"{self.root}/{folder}" for folder in self._folders(table)]
+        return [
+            f"{self.root}/{folder}"
+            for folder in self._folders(table)
+            if partitions is None or _partition_of(folder) in partitions
+        ]
 
     def pieces(self, table: Table) -> dict[int | None, list[str]]:
         """The paths by partition; a table without partitions has all under ``None``."""
@@ -93,9 +112,16 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """A table, or some of its partitions. One that was never written has no rows."""
-        paths = self.paths(table)
-        if partitions is not None:
-            paths = [path for path in paths if _partition_of(path) in partitions]
+        rows = self.read_uncorrected(table, partitions)
+        if not self.paths(table.corrections, partitions):
+            return rows
+        corrections = self.read(table.corrections, partitions)
+        standing = rows.join(corrections, table.identity, "left_anti").select(*table.columns)
+        last = latest(corrections, *table.identity, by="correction_no")
+        return standing.union(last.where("not withdrawn").select(*table.columns))
+
+    def read_uncorrected(self, table: Table, partitions: Collection[int] | None) -> DataFrame:
+        paths = self.paths(table, partitions)
         return self._scan(table, paths) if paths else table.empty(self.spark)
 
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
@@ -110,11 +136,8 @@ class Draft(Snapshot):
     """A snapshot in the making. It reads its own writes; nobody else sees them yet."""
 
     def _record(self, table: Table, folders: Sequence[str]) -> None:
-        self._entries[table.name] = {
-            "columns": dict(table.columns),
-            "partition_by": table.partition_by,
-            "folders": list(folders),
-        }
+        described = {part: getattr(table, part) for part in _RECORDED}
+        self._entries[table.name] = {**described, "folders": list(folders)}
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = _new_folder(table.name)
@@ -123,24 +146,25 @@ class Draft(Snapshot):
             table.conform(rows).write.parquet(path)
             return [folder]
         # Rebalancing gathers a small partition in one file and spreads a large one over tasks.
-        balanced = table.conform(rows.hint("rebalance", table.partition_by))
+        place = F.expr(table.generated.get(table.partition_by, table.partition_by))
+        placed = rows.withColumn(table.partition_by, place)
+        balanced = table.conform(placed.hint("rebalance", table.partition_by))
+        if table.sort_by:
+            balanced = balanced.sortWithinPartitions(table.partition_by, table.sort_by)
         balanced.write.partitionBy(table.partition_by).parquet(path)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
 
-    def new_export(self, name: str) -> str:
-        """A new folder for files that are no table. It takes the place of the last of that name."""
-        self._exports[name] = f"exports/{name}-{uuid4().hex}"
-        return self.exports[name]
-
     def declare(self, table: Table) -> None:
         """Add an empty table unless it exists."""
         self._record(table, self._folders(table))
 
     def clear(self, table: Table) -> None:
         self._record(table, [])
+        self._entries.pop(table.corrections.name, None)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         self._record(table, self._write(table, rows))
+        self._entries.pop(table.corrections.name, None)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table whose columns are simply those of the rows, and read it back."""
@@ -155,8 +179,13 @@ class Draft(Snapshot):
         self, table: Table, rows: DataFrame, partitions: Collection[int]
     ) -> None:
         """Put ``rows`` in the place of the named partitions; the others keep their files."""
-        kept = [each for each in self._folders(table) if _partition_of(each) not in partitions]
-        self._record(table, kept + self._write(table, rows))
+
+        def others(of: Table) -> list[str]:
+            return [each for each in self._folders(of) if _partition_of(each) not in partitions]
+
+        self._record(table, others(table) + self._write(table, rows))
+        if self._folders(table.corrections):
+            self._record(table.corrections, others(table.corrections))
 
     def merge_pieces(self, table: Table, paths: Sequence[str]) -> None:
         """Rewrite some of a table's folders as one per partition."""

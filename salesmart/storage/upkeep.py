@@ -5,6 +5,9 @@ from collections.abc import Iterator
 from salesmart.storage import files
 from salesmart.storage.store import Snapshot, Store, Table
 
+# Where exports are written before they count, and where they lie after they have been replaced.
+SPARE_EXPORTS = "spare_exports"
+
 # Only small pieces are merged, so compaction costs little however large a table has grown.
 _SMALL_BYTES = 128 * 2**20
 
@@ -36,7 +39,6 @@ def unused_folders(store: Store) -> list[str]:
     """
     snapshot = store.snapshot()
     used = {path for table in snapshot.tables.values() for path in snapshot.paths(table)}
-    used.update(snapshot.exports.values())
 
     def unused_in(folder: str) -> list[str]:
         if folder in used:
@@ -46,5 +48,5 @@ def unused_folders(store: Store) -> list[str]:
         inside = (f"{folder}/{name}" for name in files.list_names(store.spark, folder))
         return [path for each in inside for path in unused_in(each)]
 
-    areas = (f"{store.root}/{name}" for name in ("tables", "exports"))
+    areas = (f"{store.root}/{name}" for name in ("tables", SPARE_EXPORTS))
     return [path for area in areas if files.exists(store.spark, area) for path in unused_in(area)]

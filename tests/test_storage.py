@@ -1,12 +1,13 @@
 """Stores publish all or nothing, and scratch folders clean up only after themselves."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from salesmart.storage import scratch
+from salesmart.storage import corrections, scratch
 from salesmart.storage.merge import insert_missing, upsert
 from salesmart.storage.store import Table
 from salesmart.storage.upkeep import compact, unused_folders
@@ -86,6 +87,37 @@ def test_merging_by_key(store, rows, merge, kept):
     assert_rows(store.read(PLAIN).collect(), [(1, 1), kept, (3, 9)])
 
 
+@pytest.mark.parametrize("table", [replace(PLAIN, key="id"), replace(MONTHLY, key="id")])
+def test_corrections_apply_on_read_and_folding_them_changes_no_row(store, rows, table):
+    with store.update() as draft:
+        draft.replace(table, rows((1, 1), (2, 2), (3, 3), (4, 4)))
+        files = draft.paths(table)
+        corrections.amend(draft, table, rows((1, 1), (2, 2), (3, 3)), rows((1, 1), (2, 5)))
+        corrections.amend(draft, table, rows((2, 5), (4, 4)), rows((2, 2)))
+        insert_missing(draft, table, "id", rows((1, 9), (3, 3)))
+    expected = [(1, 1), (2, 2), (3, 3)]
+
+    assert draft.paths(table) == files
+    assert 1 not in {row.id for row in draft.read(table.corrections).collect()}
+    assert_rows(store.read(store.snapshot().tables[table.name]).collect(), expected)
+
+    assert corrections.fold_all(store) == [table.name]
+    assert store.snapshot().paths(table.corrections) == []
+    assert_rows(store.read(table).collect(), expected)
+
+
+def test_only_partitions_with_many_corrections_are_folded_unasked(store, rows, monkeypatch):
+    monkeypatch.setattr(corrections, "FOLD_FROM_ROWS", 2)
+    table, kept = replace(MONTHLY, key="id"), [(each, 2) for each in range(10, 20)]
+
+    with store.update() as draft:
+        draft.replace(table, rows((1, 1), (2, 1), (3, 2), *kept))
+        corrections.amend(draft, table, rows((1, 1), (3, 2)), table.empty(store.spark))
+
+    assert list(draft.pieces(table.corrections)) == [2]
+    assert_rows(store.read(table).collect(), [(2, 1), *kept])
+
+
 def test_rows_outlast_compaction_and_the_removal_of_unused_folders(store, rows):
     batches = [[(1, 1), (2, 2)], [(3, 2)], [(4, 2)]]
     for batch in batches:
