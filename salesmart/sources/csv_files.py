@@ -1,6 +1,7 @@
 """Cutting CSV files into numbered records, in parallel within each file."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,22 +22,48 @@ _NUMBER_WIDTH = 20
 
 
 class HeaderError(ValueError):
-    """A CSV file's first line does not name all fields of its source."""
+    """A CSV file's first record does not name all the fields that the warehouse needs."""
 
 
-def _read_lines(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    line = F.col("value")
+class CutFiles(NamedTuple):
+    """The records of the usable files, and the ``source_name``, ``file`` and ``header`` of others."""
+
+    records: DataFrame
+    incomplete_headers: DataFrame
+
+
+def _split_at_returns(rows: DataFrame) -> DataFrame:
+    """Finish cutting text that is cut at line feeds: each ``line`` with its LF, CRLF or CR."""
+    pieces = r"if(contains(value, '\r'), split(value, '\r'), array(value))"
+    whole = rows.selectExpr("*", f"{pieces} as pieces", r"endswith(value, '\r') as paired")
+    cut = whole.select("*", F.posexplode_outer("pieces").alias("place", "line"))
+    last = "size(pieces) - 1 - int(paired)"
+    line = F.col("line")
+    return cut.where(f"place <= {last}").select(
+        "source_name",
+        *SPLIT,
+        F.monotonically_increasing_id().alias("position"),
+        line,
+        F.expr(rf"if(place < {last}, '\r', if(paired, '\r\n', '\n')) as ending"),
+        opens_field(line).alias("opens"),
+    )
+
+
+def _read_text(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     return spark.read.text(csv_path(folder, layout), lineSep="\n").select(
         F.lit(layout.name).alias("source_name"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-        line.alias("line"),
-        line.isin(layout.header, f"{layout.header}\r").alias("is_declared_header"),
-        opens_field(line).alias("opens"),
+        "value",
     )
 
 
+def _of_source(value: Callable[[Layout], object]) -> Column:
+    """A constant that depends on the row's source."""
+    cases = (F.when(F.col("source_name") == each.name, F.lit(value(each))) for each in LAYOUTS)
+    return F.coalesce(*cases)
+
+
 def _natural_order(name: str) -> Column:
     """A sort key that compares the numbers in a name by value, so that part-9 precedes part-10."""
     padded = F.regexp_replace(name, r"\d+", "0" * _NUMBER_WIDTH + "$0")
@@ -45,46 +72,54 @@ def _natural_order(name: str) -> Column:
 
 def _describe_splits(lines: DataFrame) -> DataFrame:
     """One row per file split, with the number of lines ``before`` it."""
+    is_declared = F.col("line") == _of_source(lambda layout: layout.header)
     splits = lines.groupBy("source_name", *SPLIT).agg(
         F.min("position").alias("first"),
         F.count("*").alias("size"),
-        F.expr("split_start = 0 and not min_by(is_declared_header, position)").alias("own_header"),
+        ((F.col("split_start") == 0) & ~F.min_by(is_declared, "position")).alias("own_header"),
         F.bool_or("opens").alias("has_opening"),
     )
     in_order = Window.orderBy(_natural_order("file"), *SPLIT)
     return splits.withColumn("before", sum_before("size", in_order))
 
 
-def _in_declared_order(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Rearrange the records of files that have a header of their own, finding fields by name."""
-    declared = F.coalesce(
-        *(F.when(F.col("source_name") == each.name, F.lit(list(each.columns))) for each in layouts)
+def _own_headers(records: DataFrame) -> DataFrame:
+    """Each header that is not the declared one, and the ``places`` of the declared fields in it.
+
+    Of equal names the last counts.
+    """
+    names = cut_fields(F.col("record_text"))
+    declared = _of_source(lambda layout: list(layout.columns))
+    needed = _of_source(lambda layout: [each.name for each in layout.fields if not each.dispensable])
+
+    def place_of(name: Column) -> Column:
+        return F.size(names) - F.nullifzero(F.array_position(F.reverse(names), name))
+
+    return records.where("is_own_header").select(
+        "source_name",
+        "file",
+        F.col("record_text").alias("header"),
+        F.transform(declared, place_of).alias("places"),
+        F.size(F.array_except(needed, F.coalesce(names, F.array()))).alias("lacking"),
     )
+
+
+def _in_declared_order(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """Rearrange the records of files that have a header of their own, and drop those headers."""
     text = F.col("record_text")
-    places = F.transform(declared, lambda name: F.array_position(cut_fields(text), name) - 1)
-    headers = materialize(records.where("is_own_header").select("file", places.alias("places")))
-    incomplete = headers.where("forall(places, place -> place >= 0) is not true")
-    if file := incomplete.agg(F.min("file")).first()[0]:
-        raise HeaderError(f"the header of {file} does not name all fields of its source")
     rearranged = F.expr("array_join(transform(places, place -> get(fields, int(place))), ',', '')")
     return (
-        lookup(records.where("is_own_header is not true"), headers, "file", how="left")
+        lookup(records, headers.drop("source_name"), "file", how="left")
+        .where("header is null or lacking = 0 and record_text != header")
         .withColumn("fields", F.when(F.isnotnull("places") & (text != ""), quoted_fields(text)))
         .withColumn("record_text", F.when(F.isnotnull("fields"), rearranged).otherwise(text))
     )
 
 
-def read_csv_files(
-    spark: SparkSession, folder: str, layouts: Sequence[Layout] = LAYOUTS
-) -> DataFrame:
-    """The records of ``customers.csv``, ``products.csv``, ``orders.csv`` and ``order_items.csv``.
-
-    Each is a UTF-8 file with a header, or a folder of such files that follow each other by name.
-    Lines end in LF or CRLF. ``record_no`` rises through a source, so an id's last row can be told.
-    Lines are not shuffled unless their source has very many records with line breaks.
-    """
+def _cut(rows: DataFrame) -> CutFiles:
+    """Make records of the text between line feeds, which comes in the order of its file split."""
     # Positions depend on how the files were split, so they are written before anything uses them.
-    unnumbered = materialize(union_all(_read_lines(spark, folder, layout) for layout in layouts))
+    unnumbered = materialize(_split_at_returns(rows))
     splits = materialize(_describe_splits(unnumbered))
     split_count, own_headers, open_sources = splits.selectExpr(
         "count(*)", "count_if(own_header)", "collect_set(source_name) filter (where has_opening)"
@@ -95,17 +130,49 @@ def read_csv_files(
     lines = unnumbered.join(starts, SPLIT).selectExpr(
         "*",
         "before + position - first + 1 as line_no",
+        "before + size as split_end",
+        "position = first as starts_split",
         "own_header and position = first as is_own_header",
     )
     if open_sources:
         affected = F.col("source_name").isin(open_sources)
         lines = union_all([lines.where(~affected), rejoin(lines.where(affected))])
-    records = lines.selectExpr(
-        "*", r"if(endswith(line, '\r'), left(line, length(line) - 1), line) as record_text"
-    )
+    records = lines.withColumnsRenamed({"line_no": "record_no", "line": "record_text"})
+    headers = _own_headers(records).limit(0)
     if own_headers:
-        records = _in_declared_order(records, layouts)
-    return records.selectExpr("line_no as record_no", "source_name", "record_text")
+        headers = materialize(_own_headers(records))
+        records = _in_declared_order(records, headers)
+    incomplete = headers.where("lacking > 0").select("source_name", "file", "header")
+    return CutFiles(records.select(*CSV_RECORDS.columns), incomplete)
+
+
+def cut_landed_files(landed: DataFrame) -> CutFiles:
+    """The records of whole files that have landed as rows; those of unknown sources are ignored."""
+    known = landed.where(F.col("source_name").isin([layout.name for layout in LAYOUTS]))
+    text = F.regexp_replace("file_text", r"\r?\n\z", "")
+    return _cut(
+        known.where("file_text != ''").select(
+            "source_name",
+            F.col("file_no").cast("string").alias("file"),
+            F.lit(0).alias("split_start"),
+            F.explode_outer(F.split(text, "\n")).alias("value"),
+        )
+    )
+
+
+def read_csv_files(
+    spark: SparkSession, folder: str, layouts: Sequence[Layout] = LAYOUTS
+) -> DataFrame:
+    """The records of ``customers.csv``, ``products.csv``, ``orders.csv`` and ``order_items.csv``.
+
+    Each is a UTF-8 file with a header, or a folder of such files that follow each other by name.
+    Lines end in LF, CRLF or CR. ``record_no`` rises through a source, so an id's last row can be
+    told. Lines are not shuffled unless their source has very many records with line breaks.
+    """
+    cut = _cut(union_all(_read_text(spark, folder, layout) for layout in layouts))
+    if first := cut.incomplete_headers.orderBy("file").first():
+        raise HeaderError(f"the header of {first.file} lacks a field that the warehouse needs")
+    return cut.records
 
 
 def read_csv_records(

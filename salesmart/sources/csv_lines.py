@@ -1,29 +1,26 @@
 """Putting together the lines of CSV records whose quoted fields hold line breaks.
 
-A line's meaning depends on the lines before it, so Spark's multi-line reader gives each file to one
-task. Here every line is first tested for both cases, as the start of a record and as the inside of
-a quoted field. The outcomes compose, so they are chained within each file split, and then across
-the splits with one row for each.
+A quoted field closes at its next quote that is not doubled, however many lines on, and without one
+it runs to the end of its file. A line's meaning thus depends on the lines before it, which is why
+Spark's multi-line reader gives each file to one task. Here every line is first tested for both
+cases, as the start of a record and as the inside of a quoted field. The outcomes compose, so they
+are chained within each file split, and then across the splits with one row for each.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salesmart.operators.frames import union_all
-from salesmart.operators.ordered import with_previous
-from salesmart.sources.csv_records import FIELD, QUOTED_TEXT
+from salesmart.sources.csv_records import QUOTED_TEXT
 from salesmart.storage.scratch import materialize
 
-_OPEN_FIELD = rf'(?:{FIELD},)*+"{QUOTED_TEXT}\z'
+# Text after a closing quote breaks the record, but runs on to the next comma like any other.
+_ANY_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,]*+'
+_OPEN_FIELD = rf'(?:{_ANY_FIELD},)*+"{QUOTED_TEXT}\z'
 # A line that starts a record and ends inside a quoted field.
 _OPENS = rf"\A{_OPEN_FIELD}"
 # A line that starts inside a quoted field and ends inside that or a later one.
-_CONTINUES = rf'\A{QUOTED_TEXT}(?:\z|",{_OPEN_FIELD})'
-# A line that starts inside a quoted field and completes the record.
-_CLOSES = rf'\A{QUOTED_TEXT}"(?:,{FIELD})*+\r?\z'
-
-# Two quotes that lie further apart are stray ones, and the lines between them stay records.
-MAX_RECORD_LINES = 10_000
+_CONTINUES = rf'\A{QUOTED_TEXT}(?:\z|"[^,]*+,{_OPEN_FIELD})'
 
 SPLIT = ["file", "split_start"]
 
@@ -33,6 +30,14 @@ def opens_field(line: Column) -> Column:
     return line.contains('"') & line.rlike(_OPENS)
 
 
+def _in_split() -> WindowSpec:
+    return Window.partitionBy(*SPLIT).orderBy("line_no")
+
+
+def _in_file() -> WindowSpec:
+    return Window.partitionBy("file").orderBy("split_start")
+
+
 def _chain(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Turn the effect of each step into that of all steps up to it.
 
@@ -51,57 +56,87 @@ def _chain(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     )
 
 
-def _multi_line_records(lines: DataFrame) -> DataFrame:
-    """Each ``line_no`` of a record that has several, with its first as ``record_no``."""
+def _stretches(lines: DataFrame) -> DataFrame:
+    """The lines from ``line_no`` to ``through`` that belong to a record of several.
+
+    ``opened_at`` is the record's first line if that lies in the same split. A split's first line is
+    always tested, so that a field may span splits that hold no quote.
+    """
     line = F.col("line")
-    tested = lines.where(line.contains('"')).select(
+    steps = lines.where(line.contains('"') | F.col("starts_split")).select(
         *SPLIT,
         "line_no",
-        "opens",
-        line.rlike(_CONTINUES).alias("continues"),
-        line.rlike(_CLOSES).alias("closes"),
+        "split_end",
+        F.col("opens").alias("if_outside"),
+        line.rlike(_CONTINUES).alias("if_inside"),
     )
-    # A line that can neither continue nor close an open field starts afresh. The quote that was
-    # left open then spoils only its own line.
-    steps = tested.selectExpr(
-        "*", "opens as if_outside", "continues or (opens and not closes) as if_inside"
-    )
-    in_split = Window.partitionBy(*SPLIT).orderBy("line_no")
-    in_file = Window.partitionBy("file").orderBy("split_start")
-    chained = materialize(_chain(steps, in_split))
+    chained = materialize(_chain(steps, _in_split()))
     splits = chained.groupBy(*SPLIT).agg(
         *(F.max_by(name, "line_no").alias(name) for name in ("if_outside", "if_inside"))
     )
-    entries = _chain(splits, in_file).select(
-        *SPLIT, F.lag("if_outside", default=False).over(in_file).alias("enters_inside")
+    entries = _chain(splits, _in_file()).select(
+        *SPLIT,
+        F.lag("if_outside", default=False).over(_in_file()).alias("enters_inside"),
+        F.max_by("if_outside", "split_start").over(Window.partitionBy("file")).alias("left_open"),
     )
     ends_inside = F.expr("if(enters_inside, if_inside, if_outside)")
-    bounds = (
+    before_next = F.coalesce(F.lead("line_no").over(_in_split()) - 1, "split_end")
+    return (
         chained.join(entries, SPLIT)
-        .withColumn("inside", F.coalesce(F.lag(ends_inside).over(in_split), "enters_inside"))
-        .withColumn("is_last", F.expr("inside and closes"))
-        .where("is_last or (opens and not (inside and continues))")
-        .select("file", "line_no", "is_last")
+        .withColumn("inside", F.coalesce(F.lag(ends_inside).over(_in_split()), "enters_inside"))
+        .withColumn("through", F.when(ends_inside, before_next).otherwise(F.col("line_no")))
+        .where(F.col("inside") | ends_inside)
+        .withColumn("opened_at", F.expr("max(if(inside, null, line_no))").over(_in_split()))
+        .select(*SPLIT, "line_no", "through", "opened_at", "left_open")
     )
-    spans = with_previous(bounds, "line_no", ["line_no"], group="file").where(
-        f"is_last and line_no - get(previous, 0) < {MAX_RECORD_LINES}"
+
+
+def _multi_line_records(lines: DataFrame) -> DataFrame:
+    """Each ``line_no`` of a record that has several, with its first as ``record_no``."""
+    stretches = materialize(_stretches(lines))
+    earlier_splits = _in_file().rowsBetween(Window.unboundedPreceding, -1)
+    openings = (
+        stretches.groupBy(*SPLIT)
+        .agg(F.max("opened_at").alias("opened_at"))
+        .select(
+            *SPLIT,
+            F.max("opened_at").over(earlier_splits).alias("opened_before"),
+            F.max("opened_at").over(Window.partitionBy("file")).alias("opened_last"),
+        )
     )
-    return spans.selectExpr(
-        "previous[0] as record_no", "explode(sequence(previous[0], line_no)) as line_no"
+    return stretches.join(openings, SPLIT).selectExpr(
+        "nvl(opened_at, opened_before) as record_no",
+        "left_open and nvl(opened_at, opened_before) = opened_last as unclosed",
+        "explode(sequence(line_no, through)) as line_no",
     )
 
 
 def rejoin(lines: DataFrame) -> DataFrame:
     """Make the lines of each record one, under the ``line_no`` of the first.
 
-    The lines have their ``source_name``, their ``SPLIT`` and ``opens`` from :func:`opens_field`.
+    A record whose quote never closes may be most of a huge file. It stays in one piece per split,
+    and each further piece opens the quote again, so that all are rejected.
+
+    The lines have their ``source_name``, their ``ending``, ``opens`` from :func:`opens_field`, and
+    of their ``SPLIT`` the last line, ``split_end``, and whether they are the first, ``starts_split``.
     """
     members = materialize(_multi_line_records(lines))
-    parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    parts = F.sort_array(F.collect_list(F.expr("struct(line_no, concat(line, ending) as text)")))
     joined = (
         lines.join(members, "line_no")
-        .groupBy("source_name", "file", "record_no")
-        .agg(F.array_join(parts["line"], "\n").alias("line"))
-        .withColumnRenamed("record_no", "line_no")
+        .groupBy("source_name", "file", "record_no", F.expr("if(unclosed, split_start, null)"))
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.bool_or("is_own_header").alias("is_own_header"),
+            F.array_join(parts["text"], "").alias("text"),
+            F.length(F.max_by("ending", "line_no")).alias("surplus"),
+        )
+        .selectExpr(
+            "source_name",
+            "file",
+            "line_no",
+            "is_own_header",
+            """if(line_no = record_no, '', '"') || left(text, length(text) - surplus) as line""",
+        )
     )
     return union_all([lines.join(members, "line_no", "left_anti"), joined])

@@ -28,6 +28,9 @@ STATUS_CHANGES = Table(
 CSV_RECORDS = Table(
     "csv_records", {"record_no": "bigint", "source_name": "string", "record_text": "string"}
 )
+CSV_FILES = Table(
+    "csv_files", {"file_no": "bigint", "source_name": "string", "file_text": "string"}
+)
 
 
 def landed_table(layout: Layout) -> Table:

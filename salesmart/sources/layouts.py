@@ -26,13 +26,15 @@ class Field:
     """One field of a source.
 
     In CSV an empty field reads as ``default``. A record is rejected if a ``required`` field then
-    has no value; any other field that cannot be typed becomes null.
+    has no value; any other field that cannot be typed becomes null. The warehouse does not use a
+    ``dispensable`` field, so a file may lack it.
     """
 
     name: str
     format: Format
     required: bool = False
     default: str | None = None
+    dispensable: bool = False
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ CUSTOMERS = Layout(
         Field("email", TEXT),
         Field("city", TEXT),
         Field("segment", TEXT),
-        Field("registered_at", DATE),
+        Field("registered_at", DATE, dispensable=True),
     ),
 )
 PRODUCTS = Layout(
@@ -73,7 +75,7 @@ PRODUCTS = Layout(
         Field("product_id", ID, required=True),
         Field("product_name", TEXT, default=""),
         Field("category", TEXT, default=""),
-        Field("unit_price", PRICE),
+        Field("unit_price", PRICE, dispensable=True),
         Field("unit_cost", COST, required=True),
         Field("supplier", TEXT),
     ),
@@ -86,8 +88,8 @@ ORDERS = Layout(
         Field("order_date", DATE, required=True),
         Field("status", TEXT, default=""),
         Field("channel", TEXT),
-        Field("payment_method", TEXT),
-        Field("order_total", PRICE),
+        Field("payment_method", TEXT, dispensable=True),
+        Field("order_total", PRICE, dispensable=True),
     ),
 )
 ORDER_ITEMS = Layout(
@@ -99,7 +101,7 @@ ORDER_ITEMS = Layout(
         Field("quantity", QUANTITY, required=True),
         Field("unit_price", PRICE, required=True),
         Field("discount", FRACTION, required=True, default="0"),
-        Field("subtotal", PRICE),
+        Field("subtotal", PRICE, dispensable=True),
     ),
 )
 LAYOUTS = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)

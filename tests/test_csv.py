@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,13 +11,13 @@ import pytest
 
 from salesmart.sources import jobs
 from salesmart.sources.csv_export import csv_path, current_export, export_sources
-from salesmart.sources.csv_files import HeaderError, read_csv_files
-from salesmart.sources.csv_lines import MAX_RECORD_LINES
-from salesmart.sources.landing import Sources
+from salesmart.sources.csv_files import HeaderError, cut_landed_files, read_csv_files
+from salesmart.sources.landing import CSV_FILES, Sources, read_landed
 from salesmart.sources.layouts import CUSTOMERS, LAYOUTS, ORDERS
-from salesmart.storage.upkeep import unused_folders
-from tests.compare import assert_rows
-from tests.shops import Shop, messy_shop
+from salesmart.storage.upkeep import SPARE_EXPORTS, unused_folders
+from salesmart.warehouse.jobs import csv_files_load, csv_to_warehouse_load
+from tests.compare import assert_matches_statement, assert_rows
+from tests.shops import Shop, messy_shop, tiny_shop
 
 
 @pytest.fixture
@@ -36,7 +37,21 @@ def csv_line(fields) -> str:
     return line.getvalue().removesuffix("\r\n")
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def records_of(text: str) -> list[list[str]]:
+    """The fields of each record as they are written, read from the start of the file on."""
+    field = re.compile(r'((?:"(?:[^"]++|"")*+"?)?[^,\r\n]*)(,|\r\n|\r|\n|\Z)')
+    records, at = [], 0
+    while at < len(text):
+        fields, ending = [], ","
+        while ending == ",":
+            found = field.match(text, at)
+            fields.append(found[1])
+            ending, at = found[2], found.end()
+        records.append(fields)
+    return records
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_records_with_line_breaks_survive_being_split_between_tasks(
     spark, settings, csv_dir, line_end
 ):
@@ -52,19 +67,83 @@ def test_records_with_line_breaks_survive_being_split_between_tasks(
     assert customer_records(spark, csv_dir) == records
 
 
-def test_a_quote_left_open_spoils_only_its_own_line(spark, csv_dir):
-    records = [CUSTOMERS.header, '1,"open,x', "2,Bo,Li", '3,"two\nlines",y', '4,"open', "5,Cy,Doe"]
-    (csv_dir / "customers.csv").write_text("\n".join(records))
+def test_a_field_of_twenty_thousand_lines_that_look_like_records_is_one_field(
+    spark, settings, csv_dir
+):
+    city = "\n".join(f"{number},Bo,Li" for number in range(20_003))
+    lines = [CUSTOMERS.header, csv_line([1, "Ana", "Ruiz", "", city]), "2,Cy,Doe,,Lima"]
+    (csv_dir / "customers.csv").write_text("\n".join(lines))
+    settings({"spark.sql.files.maxPartitionBytes": "30k", "spark.sql.files.openCostInBytes": "0"})
 
-    assert customer_records(spark, csv_dir) == records
+    loaded = jobs.csv_extract_customers(spark, str(csv_dir))
 
+    assert_rows(loaded.select("customer_id", "city").collect(), [(1, city), (2, "Lima")])
 
-def test_stray_quotes_far_apart_do_not_swallow_the_records_between(spark, csv_dir):
-    between = [f"{number},Bo,Li" for number in range(MAX_RECORD_LINES)]
-    records = [CUSTOMERS.header, '1,"open', *between, '2,12",x']
-    (csv_dir / "customers.csv").write_text("\n".join(records))
 
-    assert customer_records(spark, csv_dir) == records
+def test_a_quote_that_never_closes_sends_the_rest_of_its_file_to_the_quarantine(
+    spark, settings, csv_dir
+):
+    swallowed = [f"{number},Bo,Li" for number in range(10, 300)]
+    lines = [CUSTOMERS.header, '1,"two\nlines"', '2,"a\nb"x,y', "3,Cy", '4,"open', *swallowed]
+    (csv_dir / "customers.csv").write_text("\n".join(lines))
+    settings({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"})
+
+    loaded = jobs.csv_extract_customers(spark, str(csv_dir))
+    rejected = sorted(jobs.csv_reject_report(spark, str(csv_dir)).collect())
+
+    broken, opening, *pieces = (row.record_text for row in rejected)
+    assert sorted(row.customer_id for row in loaded.collect()) == [1, 3]
+    assert {row.reason for row in rejected} == {"broken_quoting"} and broken == lines[2]
+    assert pieces and "\n".join([opening, *(each[1:] for each in pieces)]) == "\n".join(lines[4:])
+
+
+def test_jumbled_files_are_cut_as_by_reading_them_from_the_start(spark):
+    dice = random.Random(3)
+    signs = ['"', '"', ",", ",", "\n", "\r", "\r\n", "a", "b"]
+    texts = [f"{ORDERS.header}\n{''.join(dice.choices(signs, k=30))}." for _ in range(300)]
+    landed = spark.createDataFrame([(at, "orders", t) for at, t in enumerate(texts)], CSV_FILES.ddl)
+
+    found = sorted(cut_landed_files(landed).records.collect())
+
+    expected = [",".join(fields) for text in texts for fields in records_of(text)]
+    assert [row.record_text for row in found] == expected
+
+
+def test_landed_files_load_like_their_records_cut_and_arranged_by_hand(
+    spark, medium_dir, store, tmp_path
+):
+    shop, unusable, layouts = Shop(), set(), {layout.name: layout for layout in LAYOUTS}
+    sound = re.compile(r'"(?:[^"]++|"")*+"|(?!").*', re.DOTALL).fullmatch
+    for number, source, text in sorted(read_landed(spark, medium_dir, CSV_FILES).collect()):
+        if source not in layouts or not text:
+            continue
+        header, *records = records_of(text)
+        places = {name.strip('"'): at for at, name in enumerate(header)}
+        needed = (field.name for field in layouts[source].fields if not field.dispensable)
+        if not all(map(sound, header)) or not set(needed) <= set(places):
+            unusable.add(str(number))
+            continue
+        for fields in records:
+            if fields != header and all(map(sound, fields)):
+                found = (dict(enumerate(fields)).get(places.get(n)) for n in layouts[source].columns)
+                shop.record(source, ",".join(each or "" for each in found))
+
+    loaded = csv_files_load(spark, medium_dir, store.root)
+
+    assert_matches_statement(loaded, csv_to_warehouse_load, shop.land(tmp_path / "records"))
+    listed = store.beside("files").snapshot()
+    assert {row.file for row in listed.read(*listed.tables.values()).collect()} == unusable
+
+
+def test_files_without_the_unused_columns_load(spark, tmp_path):
+    for layout in LAYOUTS:
+        names = [field.name for field in layout.fields if not field.dispensable]
+        rows = ([row.get(name) for name in names] for row in tiny_shop().of(layout))
+        (tmp_path / f"{layout.name}.csv").write_text("\n".join(map(csv_line, [names, *rows])))
+
+    totals = csv_to_warehouse_load(spark, str(tmp_path), strict=True)
+
+    assert totals.where("table_name = 'fact_sales'").first()[1:] == (9, Decimal("687.4255"))
 
 
 def test_the_files_of_a_folder_follow_each_other_by_their_numbers(spark, tmp_path):
@@ -135,9 +214,10 @@ def test_an_export_replaces_the_last_and_reads_in_order_with_another_parser(
     spark, store, tiny_dir, messy_dir
 ):
     earlier = export_sources(store, Sources.read(spark, tiny_dir))
-    export_sources(store, Sources.read(spark, messy_dir), keep_order=True)
+    later = export_sources(store, Sources.read(spark, messy_dir), keep_order=True)
 
-    assert unused_folders(store) == [earlier]
+    assert earlier == later == current_export(store)
+    assert unused_folders(store) == [f"{store.root}/{SPARE_EXPORTS}"]
     for layout, column in ((CUSTOMERS, "last_name"), (ORDERS, "order_date")):
         found = []
         for path in sorted(Path(csv_path(current_export(store), layout)).glob("*.csv")):
