@@ -31,6 +31,14 @@ def _tally(table: StarTable, rows: DataFrame, checks: dict[tuple[str, str], Colu
     )
 
 
+def dangling_keys(snapshot: Snapshot, table: StarTable, parent: StarTable) -> DataFrame:
+    """The parent's keys that the table refers to in vain, each with its ``count`` of rows."""
+    used = snapshot.read(table).where(F.isnotnull(parent.key)).groupBy(parent.key).count()
+    # Spark would move an anti join before the counting, and so shuffle every row.
+    held = snapshot.read(parent).select(parent.key, F.lit(True).alias("held"))
+    return used.join(held, parent.key, "left").where(F.isnull("held")).drop("held")
+
+
 def _table_checks(snapshot: Snapshot, table: StarTable) -> Iterator[DataFrame]:
     rows = snapshot.read(table)
     row_checks = {("not_null", name): F.count_if(F.isnull(name)) for name in table.required}
@@ -43,12 +51,8 @@ def _table_checks(snapshot: Snapshot, table: StarTable) -> Iterator[DataFrame]:
         yield _tally(table, rows, {("unique", name): repeats})
 
     for parent in table.parents:
-        used = rows.where(F.isnotnull(parent.key)).groupBy(parent.key).count()
-        # Spark would move an anti join before the counting, and so shuffle every row.
-        held = snapshot.read(parent).withColumn("held", F.lit(True))
-        dangling = used.join(held, parent.key, "left")
-        missed = F.sum(F.when(F.isnull("held"), F.col("count")))
-        yield _tally(table, dangling, {("foreign_key", parent.key): missed})
+        dangling = dangling_keys(snapshot, table, parent)
+        yield _tally(table, dangling, {("foreign_key", parent.key): F.sum("count")})
 
 
 def constraint_report(snapshot: Snapshot, tables: Sequence[StarTable] = STAR) -> DataFrame:

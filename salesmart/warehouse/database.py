@@ -14,6 +14,7 @@ from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.session import is_single_process
 from salesmart.storage.files import java_class
@@ -22,19 +23,27 @@ from salesmart.warehouse.schema import FACT_SALES, STAR, StarTable
 from salesmart.warehouse.stored import read_model, require_warehouse
 
 URL_SETTING = "spark.salesmart.database.url"
+TEXT_SETTING = "spark.salesmart.database.textBytes"
 
 # The fact is indexed on what reports join and filter by.
 _INDEXED = {FACT_SALES.name: (*(parent.key for parent in FACT_SALES.parents), "status")}
 
 
+class TextTooLongError(ValueError):
+    """A text would not fit its column in the database."""
+
+
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address, its connection properties, and how many executors may write at once."""
+    """A JDBC address, its connection properties, and how many executors may write at once.
+
+    ``text_bytes`` is the width of the text columns.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
-    text_type: str = "VARCHAR(32000)"
+    text_bytes: int = 32_000
 
 
 def embedded_database(spark: SparkSession, folder: str) -> Database:
@@ -54,12 +63,25 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
 def configured_database(spark: SparkSession) -> Database | None:
     """The database that the session names, if any."""
     url = spark.conf.get(URL_SETTING, None)
-    return Database(url) if url else None
+    text_bytes = int(spark.conf.get(TEXT_SETTING, str(Database.text_bytes)))
+    return Database(url, text_bytes=text_bytes) if url else None
 
 
 def _sql_type(database: Database, table: StarTable, column: str) -> str:
     kind = table.columns[column]
-    return database.text_type if kind == "string" else kind.upper()
+    return f"VARCHAR({database.text_bytes})" if kind == "string" else kind.upper()
+
+
+def _require_room(snapshot: Snapshot, database: Database, table: StarTable) -> None:
+    """Fail rather than let the database cut a text short."""
+    texts = (name for name in table.model_columns if table.columns[name] == "string")
+    longest = snapshot.read(table).agg(*(F.max(F.octet_length(name)).alias(name) for name in texts))
+    for name, length in longest.first().asDict().items():
+        if (length or 0) > database.text_bytes:
+            raise TextTooLongError(
+                f"{table.name}.{name} holds {length} bytes and the database takes "
+                f"{database.text_bytes}; raise {TEXT_SETTING} if it can take more"
+            )
 
 
 def _definition(database: Database, table: StarTable) -> str:
@@ -157,7 +179,7 @@ def _insertion(database: Database, table: StarTable, staging: str, distinct: boo
 
 
 def _replacement(
-    transaction: _Transaction, database: Database, table: StarTable, staged: _Staged, mirror: bool
+    transaction: _Transaction, database: Database, table: StarTable, staged: _Staged, keep: bool
 ) -> list[str]:
     # A task that is retried after its commit has staged its rows twice.
     doubled = transaction.count_rows(staged.name) > staged.rows
@@ -166,15 +188,18 @@ def _replacement(
         # Indexes are built far faster over a full table than row by row.
         return [_definition(database, table), insertion, *_keys_and_indexes(table)]
     same_key = f' WHERE "{table.key}" IN (SELECT "{table.key}" FROM {staged.name})'
-    return [f"DELETE FROM {table.name}{'' if mirror else same_key}", insertion]
+    return [f"DELETE FROM {table.name}{same_key if keep else ''}", insertion]
 
 
-def publish_to_database(snapshot: Snapshot, database: Database, mirror: bool = False) -> None:
+def publish_to_database(snapshot: Snapshot, database: Database, keep_parents: bool = False) -> None:
     """Load the five star tables, creating them if need be and replacing rows by primary key.
 
-    Rows whose key the warehouse does not have stay in the database, unless ``mirror`` is set.
+    Rows whose key the warehouse does not have leave the database, except for dimension rows with
+    ``keep_parents``. Sales never stay: a refresh numbers them anew, so they would count twice.
     """
     require_warehouse(snapshot)
+    for table in STAR:
+        _require_room(snapshot, database, table)
     spark = snapshot.spark
     run = uuid4().hex[:12]
     staging = {table.name: f"staged_{table.name}_{run}" for table in STAR}
@@ -182,7 +207,8 @@ def publish_to_database(snapshot: Snapshot, database: Database, mirror: bool = F
         staged = [_stage(snapshot, database, table, staging[table.name]) for table in STAR]
         with _transaction(spark, database) as transaction:
             for table, rows in zip(STAR, staged, strict=True):
-                transaction.execute(*_replacement(transaction, database, table, rows, mirror))
+                keep = keep_parents and table is not FACT_SALES
+                transaction.execute(*_replacement(transaction, database, table, rows, keep))
     finally:
         with _transaction(spark, database) as transaction:
             made = filter(transaction.has_table, staging.values())

@@ -29,7 +29,7 @@ def store_dates(draft: Draft, orders: DataFrame) -> None:
 
 def add_dates(draft: Draft, orders: DataFrame) -> None:
     """Add the dates of the given order rows to the date dimension."""
-    upsert(draft, DIM_DATE, DIM_DATE.key, dimensions.date_dimension(orders))
+    insert_missing(draft, DIM_DATE, DIM_DATE.key, dimensions.date_dimension(orders))
 
 
 def store_customers(draft: Draft, customers: DataFrame) -> None:

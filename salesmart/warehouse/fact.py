@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.calendar import month_id
 from salesmart.functions.money import sums
 from salesmart.operators.numbering import fill_keys
 from salesmart.plans.current import Current
@@ -30,14 +29,13 @@ SALE_IDS = Table("sale_ids", {"sale_id": "bigint", "row_no": "bigint", "order_it
 
 @dataclass(frozen=True)
 class Intake:
-    """Items parted into numbered ``sales``, which fall in ``months``, and ``refused`` ones.
+    """Items parted into numbered ``sales`` and ``refused`` ones.
 
     ``inserted`` counts the items that became sales, and ``deleted`` those that ceased to be.
     """
 
     sales: DataFrame
     refused: DataFrame
-    months: set[int]
     inserted: int
     deleted: int
 
@@ -57,14 +55,10 @@ def take_in(draft: Draft, items: DataFrame, current: Current) -> Iterator[Intake
     was_sale = F.isnotnull("sale_id") if "sale_id" in items.columns else F.lit(False)
     with Scratch(draft.spark) as scratch:
         checked = scratch.keep(checked_items(items, current))
-        # These counts are a few rows for each month of the calendar.
-        outcomes = checked.groupBy(
-            "reason", was_sale.alias("was_sale"), month_id("order_date").alias("month")
-        )
-        months, refusals, inserted, deleted = set(), Counter(), 0, 0
-        for reason, stored, month, rows in outcomes.count().collect():
+        outcomes = checked.groupBy("reason", was_sale.alias("was_sale"))
+        refusals, inserted, deleted = Counter(), 0, 0
+        for reason, stored, rows in outcomes.count().collect():
             if reason is None:
-                months.add(month)
                 inserted += 0 if stored else rows
             else:
                 refusals[reason] += rows
@@ -72,7 +66,7 @@ def take_in(draft: Draft, items: DataFrame, current: Current) -> Iterator[Intake
         skipped = refusals.pop(NO_ORDER, 0)
         log.info("%d new sales, %d orphans skipped, refused: %s", inserted, skipped, dict(refusals))
         sales = _with_sale_ids(draft, accepted_sales(checked), inserted)
-        yield Intake(sales, refused_items(checked), months, inserted, deleted)
+        yield Intake(sales, refused_items(checked), inserted, deleted)
 
 
 def append_items(draft: Draft, items: DataFrame, current: Current) -> None:

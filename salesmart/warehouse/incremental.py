@@ -2,30 +2,46 @@
 
 After each delivery the star holds what a full refresh over all deliveries so far would hold, except
 that a sale keeps the id that it got first. Only three kinds of item are checked: the delivered
-ones, those waiting in the quarantine, and the stored sales that the delivery bears on. Only the
-months that lose or gain a sale are rewritten.
+ones, those waiting in the quarantine, and the stored sales that the delivery bears on. New sales
+are appended, and every other change is written as a correction, so that what a delivery writes
+follows what it changes.
 """
 
+import hashlib
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.domain import COMPLETED
-from salesmart.functions.money import TOTAL_AMOUNT, total
-from salesmart.operators.frames import union_all
+from salesmart.functions.calendar import month_id
+from salesmart.functions.money import TOTAL_AMOUNT
+from salesmart.operators.frames import constant_rows, union_all
 from salesmart.operators.joins import lookup
 from salesmart.operators.winners import earliest
+from salesmart.plans import dimensions
 from salesmart.plans.current import current_customers, current_orders, current_products, segment_ok
 from salesmart.plans.mart import ITEM_COLUMNS
 from salesmart.session import run_together
 from salesmart.sources.landing import Sources
-from salesmart.storage.merge import partitions_of
+from salesmart.storage.corrections import amend
+from salesmart.storage.ranges import read_named
 from salesmart.storage.scratch import Scratch
 from salesmart.storage.store import Draft, Snapshot, Store, Table
-from salesmart.warehouse import dimensions
-from salesmart.warehouse.fact import HIGHEST_SALE_ID, Intake, take_in
+from salesmart.warehouse.dimensions import add_dates
+from salesmart.warehouse.fact import HIGHEST_SALE_ID, take_in
 from salesmart.warehouse.refresh import build_star
-from salesmart.warehouse.schema import DIM_PRODUCT, FACT_SALES, ORDER_HEADERS, REFUSED_ITEMS
-from salesmart.warehouse.stored import known_customers, known_products, parents_of
+from salesmart.warehouse.schema import (
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    FACT_SALES,
+    ORDER_HEADERS,
+    REFUSED_CUSTOMERS,
+    REFUSED_ITEMS,
+    REFUSED_PRODUCTS,
+)
+from salesmart.warehouse.stored import parents_of
 
 DELIVERY_LOG = Table(
     "delivery_log",
@@ -39,106 +55,169 @@ DELIVERY_LOG = Table(
     },
 )
 
-_DONE_STEPS = "done_steps"
+# The fingerprint of each delivery that is done, by step and in the order in which they came.
+_DELIVERIES = "deliveries"
+# Which files the fact had when the last totals were logged.
+_LOGGED_FACT = "logged_fact"
 _ID_OR_LAST = f"coalesce(sale_id, {2**63 - 1})"
+_MAX_BROADCAST_IDS = 5_000_000
+
+
+class DeliveryChangedError(ValueError):
+    """A step that later ones have followed comes again with other rows."""
 
 
 def _news(earlier: Snapshot, delivery: Sources) -> DataFrame:
-    """The ids, one in each row, whose stored sales a delivery may change.
+    """The ids, one in each row, whose stored sales a delivery may change; orders with their months.
 
-    They are those of known orders that came again or got items, of customers who came with a bad
-    segment, and of products whose cost has moved.
+    They are those of known orders that came again or got items, of stored customers who came with
+    a bad segment, and of products whose cost has moved.
     """
     named = union_all(rows.select("order_id") for rows in (delivery.orders, delivery.order_items))
+    headers = read_named(earlier, ORDER_HEADERS, named)
+    doubtful = delivery.customers.where(~segment_ok()).select("customer_id")
     costs = current_products(delivery.products).selectExpr(
         "product_id", "row_no as new_row_no", "unit_cost as new_cost"
     )
     replaced = earlier.read(DIM_PRODUCT).join(costs, "product_id").where("new_row_no > row_no")
     return union_all(
         [
-            earlier.read(ORDER_HEADERS).join(named.distinct(), "order_id").select("order_id"),
-            delivery.customers.where(~segment_ok()).select("customer_id"),
+            headers.select("order_id", month_id("order_date").alias("month_id")),
+            doubtful.join(earlier.read(DIM_CUSTOMER), "customer_id", "left_semi"),
             replaced.where("new_cost is distinct from unit_cost").select("product_id"),
         ]
     ).distinct()
 
 
+def _stale_sales(earlier: Snapshot, delivery: Sources, scratch: Scratch) -> DataFrame:
+    """One scan of the fact, and only of the orders' months if no customer or product is news."""
+    news, keys = scratch.keep(_news(earlier, delivery)), ("order_id", "customer_id", "product_id")
+    months, *counts = news.agg(F.collect_set("month_id"), *map(F.count, keys)).first()
+    fact, stale = earlier.read(FACT_SALES, None if any(counts[1:]) else months), F.lit(False)
+    for key, count in zip(keys, counts, strict=True):
+        if count:
+            ids = news.select(key).dropna().distinct().withColumn(f"{key}_is_news", F.lit(True))
+            if count <= _MAX_BROADCAST_IDS:
+                fact = fact.join(F.broadcast(ids), key, "left")
+            else:
+                fact = lookup(fact, ids, key, how="left")
+            stale |= F.col(f"{key}_is_news")
+    return scratch.keep(fact.where(stale).select(*FACT_SALES.columns))
+
+
+def _merge_dimension(
+    draft: Draft,
+    delivered: DataFrame,
+    current: Callable[[DataFrame], DataFrame],
+    *parts: tuple[Table, Callable[[DataFrame], DataFrame]],
+) -> None:
+    """Correct a dimension and its quarantine, each given with the way to pick its rows."""
+    stored = [draft.read(table).join(delivered, table.key, "left_semi") for table, _ in parts]
+    with Scratch(draft.spark) as scratch:
+        winners = scratch.keep(current(union_all([*stored, delivered])))
+        for (table, pick), before in zip(parts, stored, strict=True):
+            amend(draft, table, before, pick(winners))
+
+
 def _merge_parents(draft: Draft, delivery: Sources) -> None:
-    customers = current_customers(union_all([known_customers(draft), delivery.customers]))
-    products = current_products(union_all([known_products(draft), delivery.products]))
+    customers = (DIM_CUSTOMER, dimensions.customer_dimension)
+    refused_customers = (REFUSED_CUSTOMERS, dimensions.refused_customers)
+    products = (DIM_PRODUCT, dimensions.product_dimension)
+    refused_products = (REFUSED_PRODUCTS, dimensions.refused_products)
+    merge = partial(_merge_dimension, draft)
     run_together(
         draft.spark,
-        lambda: dimensions.add_dates(draft, delivery.orders),
-        lambda: dimensions.store_customers(draft, customers),
-        lambda: dimensions.store_products(draft, products),
+        lambda: add_dates(draft, delivery.orders),
+        lambda: merge(delivery.customers, current_customers, customers, refused_customers),
+        lambda: merge(delivery.products, current_products, products, refused_products),
         lambda: draft.append(ORDER_HEADERS, current_orders(delivery.orders)),
     )
 
 
-def _stale_sales(fact: DataFrame, news: DataFrame, scratch: Scratch) -> DataFrame:
-    # Once written the news have a known size. If they are small, the fact is only scanned.
-    news = scratch.keep(news)
-    for key in news.columns:
-        ids = news.where(f"{key} is not null").selectExpr(key, f"true as {key}_in_news")
-        fact = lookup(fact, ids, key, how="left")
-    stale = fact.where(" or ".join(f"{key}_in_news" for key in news.columns))
-    return scratch.keep(stale.select("sale_id", "month_id", "order_id", *ITEM_COLUMNS))
-
-
-def _exchange_sales(draft: Draft, stale: DataFrame, intake: Intake) -> None:
-    if months := intake.months | partitions_of(FACT_SALES, stale):
-        kept = draft.read(FACT_SALES, months).join(stale, "sale_id", "left_anti")
-        sales = kept.unionByName(FACT_SALES.conform(intake.sales))
-        draft.replace_partitions(FACT_SALES, sales, months)
+def _postings(sales: DataFrame, sign: int) -> DataFrame:
+    """What sales add to the totals of the log, or take from them."""
+    return sales.selectExpr(
+        f"{sign} as sale_rows",
+        f"if(status = '{COMPLETED}', {sign} * net_revenue, 0) as completed_net",
+        f"if(status = '{COMPLETED}', {sign} * gross_margin, 0) as completed_margin",
+    )
 
 
-def _merge_delivery(draft: Draft, delivery: Sources) -> tuple[int, int]:
-    """Return how many items became sales, and how many ceased to be."""
-    if ORDER_HEADERS.name not in draft.tables:
+def _merge_delivery(
+    earlier: Snapshot, draft: Draft, delivery: Sources, scratch: Scratch
+) -> list[DataFrame]:
+    """Change the draft's tables, and return the postings that take the log there."""
+    if ORDER_HEADERS.name not in earlier.tables:
         build_star(draft, delivery)
-        return draft.marks[HIGHEST_SALE_ID], 0
-    news = _news(draft, delivery)
-    with Scratch(draft.spark) as scratch:
-        stale, _ = run_together(
+        counts = constant_rows(draft.spark, [{"inserted": draft.marks[HIGHEST_SALE_ID]}])
+        old, new = earlier.read(FACT_SALES), draft.read(FACT_SALES)
+        return [counts, _postings(old, -1), _postings(new, 1)]
+    stale, _ = run_together(
+        draft.spark,
+        lambda: _stale_sales(earlier, delivery, scratch),
+        lambda: _merge_parents(draft, delivery),
+    )
+    waiting = earlier.read(REFUSED_ITEMS)
+    stored_items = stale.select("sale_id", "order_id", *ITEM_COLUMNS)
+    copies = union_all([stored_items, waiting.drop("reason"), delivery.order_items])
+    # An item row that is here more than once, as after a reload, keeps its oldest id.
+    items = earliest(copies, "row_no", by=_ID_OR_LAST)
+    is_new = F.col("sale_id") > earlier.marks.get(HIGHEST_SALE_ID, 0)
+    with take_in(draft, items, parents_of(draft, copies)) as intake:
+        sales = scratch.keep(FACT_SALES.conform(intake.sales))
+        draft.append(FACT_SALES, sales.where(is_new))
+        run_together(
             draft.spark,
-            lambda: _stale_sales(draft.read(FACT_SALES), news, scratch),
-            lambda: _merge_parents(draft, delivery),
+            lambda: amend(draft, FACT_SALES, stale, sales.where(~is_new)),
+            lambda: amend(draft, REFUSED_ITEMS, waiting, intake.refused),
         )
-        copies = union_all([stale, draft.read(REFUSED_ITEMS), delivery.order_items])
-        # An item row that is here more than once, as after a reload, keeps its oldest id.
-        items = earliest(copies.drop("month_id", "reason"), "row_no", by=_ID_OR_LAST)
-        with take_in(draft, items, parents_of(draft, copies)) as intake:
-            run_together(
-                draft.spark,
-                lambda: _exchange_sales(draft, stale, intake),
-                lambda: draft.replace(REFUSED_ITEMS, intake.refused),
-            )
-    return intake.inserted, intake.deleted
-
-
-def _log_entry(fact: DataFrame, step: int, inserted: int, deleted: int) -> DataFrame:
-    completed = F.col("status") == COMPLETED
-    return fact.agg(
-        F.lit(step).alias("step"),
-        F.count("*").alias("sale_rows"),
-        F.lit(inserted).alias("inserted"),
-        F.lit(deleted).alias("deleted"),
-        total("net_revenue", where=completed).alias("completed_net"),
-        total("gross_margin", where=completed).alias("completed_margin"),
+    counts = constant_rows(draft.spark, [{"inserted": intake.inserted, "deleted": intake.deleted}])
+    return [counts, _postings(stale, -1), _postings(sales, 1)]
+
+
+def _fact_files(snapshot: Snapshot) -> str:
+    folders = snapshot.paths(FACT_SALES) + snapshot.paths(FACT_SALES.corrections)
+    return hashlib.sha256("\n".join(folders).encode()).hexdigest()
+
+
+def _log_step(earlier: Snapshot, draft: Draft, step: int, postings: list[DataFrame]) -> None:
+    """Carry the last totals forward. The fact is summed again only if another job has changed it."""
+    entries = earlier.read(DELIVERY_LOG)
+    if earlier.marks.get(_LOGGED_FACT) == _fact_files(earlier):
+        last = list(earlier.marks[_DELIVERIES])[-1]
+        opening = entries.where(f"step = {last}").drop("inserted", "deleted")
+    else:
+        opening = _postings(earlier.read(FACT_SALES), 1)
+    so_far = entries.where(f"step = {step}").select("inserted", "deleted")
+    totals = (f"nvl(sum({name}), 0) as {name}" for name in DELIVERY_LOG.columns if name != "step")
+    entry = union_all([opening, so_far, *postings]).selectExpr(f"{step} as step", *totals)
+    draft.replace(DELIVERY_LOG, entries.where(f"step != {step}").union(entry).repartition(1))
+    draft.marks[_LOGGED_FACT] = _fact_files(draft)
+
+
+def _fingerprint(delivery: Sources) -> list[int]:
+    """The number of a delivery's rows, and a hash of their positions in any order."""
+    rows = union_all(
+        rows.selectExpr(f"xxhash64('{layout.name}', row_no) as mark")
+        for layout, rows in delivery.items()
     )
+    return list(rows.selectExpr("count(*)", "bit_xor(mark)").first())
 
 
 def apply_delivery(store: Store, step: int, delivery: Sources) -> bool:
     """Merge the delivery numbered ``step`` into the warehouse, or start one with it.
 
     The tables, the entry in ``DELIVERY_LOG`` and the note that the step is done are published
-    together. A step that is done is not applied again; the result tells whether this one was.
+    together. A step that comes again with the same rows is skipped, which the result tells. The
+    last step may come again with more rows; an earlier one may not.
     """
-    done = store.snapshot().marks.get(_DONE_STEPS, [])
-    if step in done:
+    earlier, fingerprint = store.snapshot(), _fingerprint(delivery)
+    done = earlier.marks.get(_DELIVERIES, {})
+    if done.get(str(step)) == fingerprint:
         return False
-    with store.update() as draft:
-        inserted, deleted = _merge_delivery(draft, delivery)
-        draft.append(DELIVERY_LOG, _log_entry(draft.read(FACT_SALES), step, inserted, deleted))
-        draft.marks[_DONE_STEPS] = [*done, step]
+    if str(step) in list(done)[:-1]:
+        raise DeliveryChangedError(f"step {step} is done but has other rows; give them a new step")
+    with store.update() as draft, Scratch(store.spark) as scratch:
+        _log_step(earlier, draft, step, _merge_delivery(earlier, draft, delivery, scratch))
+        draft.marks[_DELIVERIES] = {**done, str(step): fingerprint}
     return True

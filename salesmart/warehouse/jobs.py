@@ -3,67 +3,79 @@
 Each reads the landing folder ``data_dir``, publishes its tables in the store ``output_dir`` and
 returns rows read back from there. Without an ``output_dir`` the store is a trial one in the
 session's checkpoint folder. Jobs that merge later data into earlier data split the landed rows by
-their ``load_date``.
+their ``load_date``. A write that would leave a stored sale without its date, customer, product or
+channel is refused as a whole.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans.current import Current, current_customers, current_products
 from salesmart.plans.mart import LandedMart
-from salesmart.sources.csv_files import read_csv_records
-from salesmart.sources.landing import STATUS_CHANGES, Sources, read_landed, read_source
+from salesmart.sources.csv_files import cut_landed_files, read_csv_records
+from salesmart.sources.landing import CSV_FILES, STATUS_CHANGES, Sources, read_landed, read_source
 from salesmart.sources.layouts import CUSTOMERS, ORDERS, PRODUCTS
 from salesmart.storage.store import Store
 from salesmart.warehouse import audit, database, dimensions, fact
 from salesmart.warehouse.constraints import constraint_report
 from salesmart.warehouse.flat import flat_sales
 from salesmart.warehouse.gate import refuse_faulty_records, strict_refresh
+from salesmart.warehouse.guard import guarded_update, rebuild_tables, rehearse_refusals
 from salesmart.warehouse.history import customer_versions
 from salesmart.warehouse.incremental import DELIVERY_LOG, apply_delivery
+from salesmart.warehouse.lifecycle import FACT_ORDERS, order_lifecycles
 from salesmart.warehouse.month_reload import month_totals, reload_months
 from salesmart.warehouse.refresh import (
+    Progress,
     build_star,
-    declare_warehouse,
     published_or_refreshed,
     refresh,
     refresh_from_csv,
     rehearse_restart,
 )
-from salesmart.warehouse.schema import DIM_CHANNEL, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES
-from salesmart.warehouse.status_merge import merge_status_changes, status_moves
+from salesmart.warehouse.schema import (
+    DIM_CHANNEL,
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    FACT_SALES,
+    StarTable,
+)
+from salesmart.warehouse.status_merge import merge_status_changes
 from salesmart.warehouse.stored import open_mart, read_model
 
+log = logging.getLogger(__name__)
+
+
+def _rebuild(
+    spark: SparkSession, data_dir: str, output_dir: str | None, table: StarTable
+) -> DataFrame:
+    rows_of = partial(read_source, spark, data_dir)
+    return read_model(rebuild_tables(Store(spark, output_dir), [table], rows_of), table)
+
 
 def dim_date_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the date dimension: one row per date that occurs in an order row."""
-    with Store(spark, output_dir).update() as draft:
-        dimensions.store_dates(draft, read_source(spark, data_dir, ORDERS))
-    return read_model(draft, DIM_DATE)
+    return _rebuild(spark, data_dir, output_dir, DIM_DATE)
 
 
 def dim_customer_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each customer's last row as the dimension; quarantine those with a bad segment."""
-    customers = current_customers(read_source(spark, data_dir, CUSTOMERS))
-    with Store(spark, output_dir).update() as draft:
-        dimensions.store_customers(draft, customers)
-    return read_model(draft, DIM_CUSTOMER)
+    return _rebuild(spark, data_dir, output_dir, DIM_CUSTOMER)
 
 
 def dim_product_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each product's last row as the dimension; quarantine those without a cost."""
-    products = current_products(read_source(spark, data_dir, PRODUCTS))
-    with Store(spark, output_dir).update() as draft:
-        dimensions.store_products(draft, products)
-    return read_model(draft, DIM_PRODUCT)
+    return _rebuild(spark, data_dir, output_dir, DIM_PRODUCT)
 
 
 def dim_channel_seed(
@@ -79,19 +91,33 @@ def fact_sales_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the sales fact with gapless ids; quarantine the items that are no sales."""
-    sources = Sources.read(spark, data_dir)
+    return _rebuild(spark, data_dir, output_dir, FACT_SALES)
+
+
+def fact_order_lifecycle(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a fact of whole orders: their value, their status now, and when they first came back."""
+    mart = LandedMart.of(Sources.read(spark, data_dir))
+    changes = read_landed(spark, data_dir, STATUS_CHANGES)
     with Store(spark, output_dir).update() as draft:
-        fact.store_fact(draft, sources.order_items, Current.of(sources))
-    return read_model(draft, FACT_SALES)
+        draft.replace(FACT_ORDERS, order_lifecycles(mart, changes))
+    return draft.read(FACT_ORDERS)
 
 
 def warehouse_full_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    progress: Progress = log.info,
 ) -> DataFrame:
-    """Rebuild the whole warehouse over the existing one and return the fact's control totals."""
-    store = Store(spark, output_dir)
-    declare_warehouse(store)
-    return fact.control_totals(refresh(store, Sources.read(spark, data_dir)).read(FACT_SALES))
+    """Rebuild the whole warehouse over the existing one and return the fact's control totals.
+
+    Nothing is published until all is written. ``progress`` is told of each part on the way.
+    """
+    refreshed = refresh(Store(spark, output_dir), Sources.read(spark, data_dir), progress)
+    return fact.control_totals(refreshed.read(FACT_SALES))
 
 
 def csv_to_warehouse_load(
@@ -105,12 +131,37 @@ def csv_to_warehouse_load(
     return audit.table_totals(refresh_from_csv(Store(spark, output_dir), records, vet))
 
 
+def csv_files_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the whole warehouse from landed CSV files, one per row, and return each table's totals.
+
+    A file whose header lacks a needed field is left out, and listed in the subfolder ``files``.
+    """
+    store, cut = Store(spark, output_dir), cut_landed_files(read_landed(spark, data_dir, CSV_FILES))
+    store.beside("files").save("incomplete_headers", cut.incomplete_headers)
+    return audit.table_totals(refresh_from_csv(store, cut.records))
+
+
 def warehouse_refresh_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Recovery drill: stop a refresh before its fact, run it again, and count rows and keys."""
-    recovered = rehearse_restart(Store(spark, output_dir), Sources.read(spark, data_dir))
-    return audit.key_counts(recovered)
+    store = Store(spark, output_dir)
+    rehearse_restart(partial(warehouse_full_refresh, spark, data_dir, store.root))
+    return audit.key_counts(store.snapshot())
+
+
+def warehouse_guarded_writes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = date(2024, 7, 1),
+) -> DataFrame:
+    """Safety drill: try to mix tables from before and after a day, and show which writes fail.
+
+    It works on a warehouse of its own, in the subfolder ``guard_drill``.
+    """
+    store, sources = Store(spark, output_dir).beside("guard_drill"), Sources.read(spark, data_dir)
+    return rehearse_refusals(store, sources.delivered(before=cutoff), sources)
 
 
 def strict_load_gate(
@@ -137,19 +188,19 @@ def warehouse_constraint_check(
 
 
 def warehouse_database_publish(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, mirror: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_parents: bool = False
 ) -> DataFrame:
     """Load a warehouse, built first if given a landing folder, into a SQL database.
 
     The database is the one that ``spark.salesmart.database.url`` names. A single-process session
-    without that setting uses an embedded one in the store. With ``mirror`` the database also loses
-    the rows that the warehouse lacks. The result is the database's row counts.
+    without that setting uses an embedded one in the store. The database ends up with exactly the
+    warehouse's rows; with ``keep_parents`` its other dimension rows stay. The result is its row counts.
     """
     store = Store(spark, output_dir)
     target = database.configured_database(spark)
     if target is None:
         target = database.embedded_database(spark, f"{store.root}/database")
-    database.publish_to_database(published_or_refreshed(store, data_dir), target, mirror)
+    database.publish_to_database(published_or_refreshed(store, data_dir), target, keep_parents)
     return database.database_row_counts(spark, target)
 
 
@@ -180,7 +231,7 @@ def dim_customer_upsert(
     """
     store, customers = Store(spark, output_dir), read_source(spark, data_dir, CUSTOMERS)
     if not store.has(DIM_CUSTOMER):
-        with store.update() as earlier:
+        with guarded_update(store) as earlier:
             dimensions.upsert_customers(earlier, customers.where(F.col("load_date") < cutoff))
     with store.update() as draft:
         before = draft.read(DIM_CUSTOMER)
@@ -201,7 +252,7 @@ def dim_product_insert_missing(
     store, products = Store(spark, output_dir), read_source(spark, data_dir, PRODUCTS)
     offered = products.where(F.col("load_date") >= cutoff)
     if not store.has(DIM_PRODUCT):
-        with store.update() as earlier:
+        with guarded_update(store) as earlier:
             dimensions.insert_missing_products(earlier, products.where(F.col("load_date") < cutoff))
     with store.update() as draft:
         before = draft.read(DIM_PRODUCT)
@@ -219,7 +270,8 @@ def fact_incremental_load(
     """Load the sources delivery by delivery, resuming after a stop, and return the delivery log.
 
     The cutoffs part the landed rows into deliveries, numbered from ``first_step``. A number that is
-    done is skipped, so load a later delivery's folder without cutoffs and under a new number.
+    done is skipped, unless rows have landed for it since: the last step then loads them, and an
+    earlier one fails. Load a later delivery's own folder without cutoffs and under a new number.
     """
     store, sources = Store(spark, output_dir), Sources.read(spark, data_dir)
     for step, (since, before) in enumerate(pairwise([None, *cutoffs, None]), start=first_step):
@@ -234,9 +286,7 @@ def fact_status_merge(
     store = Store(spark, output_dir)
     if not store.has(FACT_SALES):
         fact_sales_build(spark, data_dir, store.root)
-    before = store.read(FACT_SALES)
-    merge_status_changes(store, read_landed(spark, data_dir, STATUS_CHANGES))
-    return status_moves(before, store.read(FACT_SALES))
+    return merge_status_changes(store, read_landed(spark, data_dir, STATUS_CHANGES))
 
 
 def fact_month_reload(

@@ -7,6 +7,7 @@ from salesmart.domain import CHANNEL_TYPES, SEGMENTS
 from salesmart.functions.money import LINE_AMOUNT, LINE_DISCOUNT, LINE_MEASURES
 from salesmart.sources import layouts
 from salesmart.sources.landing import STATUS_CHANGES, landed_table
+from salesmart.storage.ranges import ranged_table
 from salesmart.storage.store import Table
 
 # Kept for later loads and not part of the model: the source row, and the fact's partition.
@@ -17,7 +18,6 @@ _BOOKKEEPING_COLUMNS = ("row_no", "month_id")
 class StarTable(Table):
     """A table with constraints. A parent's key column is a foreign key of the same name here."""
 
-    key: str
     optional: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     allowed: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
@@ -119,18 +119,18 @@ FACT_SALES = StarTable(
 STAR = (*DIMENSIONS, FACT_SALES)
 
 
-def _quarantine_table(name: str, layout: layouts.Layout) -> Table:
+def _quarantine_table(name: str, layout: layouts.Layout, key: str = "row_no") -> Table:
     """A table of refused source rows, each with the reason."""
-    return Table(name, {**landed_table(layout).columns, "reason": "string"})
+    return Table(name, {**landed_table(layout).columns, "reason": "string"}, key=key)
 
 
-REFUSED_CUSTOMERS = _quarantine_table("refused_customers", layouts.CUSTOMERS)
+REFUSED_CUSTOMERS = _quarantine_table("refused_customers", layouts.CUSTOMERS, "customer_id")
 REFUSED_CUSTOMER_UPDATES = _quarantine_table("refused_customer_updates", layouts.CUSTOMERS)
-REFUSED_PRODUCTS = _quarantine_table("refused_products", layouts.PRODUCTS)
+REFUSED_PRODUCTS = _quarantine_table("refused_products", layouts.PRODUCTS, "product_id")
 REFUSED_ITEMS = _quarantine_table("refused_items", layouts.ORDER_ITEMS)
 
 # What items are checked against. Each delivery appends its orders; the highest row_no wins.
-ORDER_HEADERS = Table(
+ORDER_HEADERS = ranged_table(
     "order_headers",
     {
         "order_id": "bigint",

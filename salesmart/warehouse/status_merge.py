@@ -8,55 +8,60 @@ from salesmart.operators.joins import lookup
 from salesmart.operators.winners import latest
 from salesmart.session import run_together
 from salesmart.sources.landing import usable_changes
+from salesmart.storage.corrections import amend
 from salesmart.storage.merge import partitions_of
+from salesmart.storage.scratch import Scratch, materialize
 from salesmart.storage.store import Draft, Store
 from salesmart.warehouse.schema import FACT_SALES, NEWEST_CHANGES, UNMATCHED_CHANGES
-from salesmart.warehouse.stored import with_merged_status
 
 
-def _stored_orders(fact: DataFrame) -> DataFrame:
-    """The fact's orders. After a reload an order may stand in two months, with a status in each."""
-    return fact.select("order_id", "month_id", "status").distinct()
+def _stored_orders(draft: Draft) -> DataFrame:
+    """The fact's orders with their totals, their ``old_status`` and their ``new_status``.
+
+    After a reload an order may stand in two months, with a status in each.
+    """
+    orders = (
+        draft.read(FACT_SALES)
+        .groupBy("order_id", "month_id", F.col("status").alias("old_status"))
+        .agg(F.count("*").alias("sale_rows"), *sums("net_revenue"))
+    )
+    told = orders.join(draft.read(NEWEST_CHANGES), "order_id", "left")
+    return told.select(*orders.columns, F.coalesce("status", "old_status").alias("new_status"))
 
 
 def _update_fact(draft: Draft, orders: DataFrame) -> None:
-    newest = draft.read(NEWEST_CHANGES).selectExpr("order_id", "status as new_status")
-    outdated = orders.join(newest, "order_id").where("status != new_status")
-    months = partitions_of(FACT_SALES, outdated)
-    if months:
-        updated = with_merged_status(draft, draft.read(FACT_SALES, months))
-        draft.replace_partitions(FACT_SALES, updated, months)
+    moved = orders.where("old_status != new_status").select("order_id", "month_id", "new_status")
+    if months := partitions_of(FACT_SALES, moved):
+        fact = draft.read(FACT_SALES, months)
+        with Scratch(draft.spark) as scratch:
+            sales = scratch.keep(lookup(fact, moved, "order_id", "month_id", sampled=fact))
+            amend(draft, FACT_SALES, sales, sales.withColumn("status", F.col("new_status")))
+
+
+def _set_aside_unmatched(draft: Draft, messages: DataFrame, orders: DataFrame) -> None:
+    waiting = messages.unionByName(draft.read(UNMATCHED_CHANGES))
+    stored = orders.select("order_id")
+    unmatched = lookup(waiting, stored, "order_id", how="left_anti", sampled=waiting)
+    draft.replace(UNMATCHED_CHANGES, unmatched.distinct())
 
 
-def merge_status_changes(store: Store, changes: DataFrame) -> None:
+def merge_status_changes(store: Store, changes: DataFrame) -> DataFrame:
     """Give all sales of an order the status of its newest message; no other column changes.
 
-    Only months in which a status moves are rewritten. Messages about orders without stored sales
-    are set aside. Later deliveries and reloads heed all messages; a full refresh forgets them.
+    Only the sales whose status moves are written. Messages about orders without stored sales are
+    set aside. Later deliveries and reloads heed all messages; a full refresh forgets them. The
+    result has the orders, sales and revenue by their status before and after.
     """
     messages = usable_changes(changes)
     with store.update() as draft:
         known = messages.unionByName(draft.read(NEWEST_CHANGES))
         draft.replace(NEWEST_CHANGES, latest(known, "order_id", by="(changed_at, change_id)"))
-
-        waiting = messages.unionByName(draft.read(UNMATCHED_CHANGES)).distinct()
-        orders = _stored_orders(draft.read(FACT_SALES))
-        unmatched = lookup(waiting, orders.select("order_id"), "order_id", how="left_anti")
+        orders = materialize(_stored_orders(draft))
         run_together(
             store.spark,
             lambda: _update_fact(draft, orders),
-            lambda: draft.replace(UNMATCHED_CHANGES, unmatched),
+            lambda: _set_aside_unmatched(draft, messages, orders),
         )
-
-
-def status_moves(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Orders, sales and revenue by their status in two states of the fact."""
-    old = _stored_orders(before).withColumnRenamed("status", "old_status")
-    new = after.groupBy("order_id", "month_id", F.col("status").alias("new_status")).agg(
-        F.count("*").alias("sale_rows"), *sums("net_revenue")
-    )
-    return (
-        old.join(new, ["order_id", "month_id"])
-        .groupBy("old_status", "new_status")
-        .agg(F.count_distinct("order_id").alias("total_orders"), *sums("sale_rows", "net_revenue"))
+    return orders.groupBy("old_status", "new_status").agg(
+        F.count_distinct("order_id").alias("total_orders"), *sums("sale_rows", "net_revenue")
     )

@@ -22,6 +22,7 @@ from salesmart.plans.mart import (
     order_totals,
 )
 from salesmart.sources.landing import Sources
+from salesmart.storage.ranges import read_named
 from salesmart.storage.store import Snapshot, Store
 from salesmart.warehouse.schema import (
     DIM_CUSTOMER,
@@ -53,8 +54,10 @@ def read_model(snapshot: Snapshot, table: StarTable) -> DataFrame:
 
 def register_views(snapshot: Snapshot) -> None:
     """Make every table of the snapshot available to Spark SQL under its name."""
+    star = {table.name: table for table in STAR}
     for name, table in snapshot.tables.items():
-        snapshot.read(table).createOrReplaceTempView(name)
+        rows = read_model(snapshot, star[name]) if name in star else snapshot.read(table)
+        rows.createOrReplaceTempView(name)
 
 
 def known_customers(snapshot: Snapshot) -> DataFrame:
@@ -76,9 +79,8 @@ def with_merged_status(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
 
 
 def parents_of(snapshot: Snapshot, items: DataFrame) -> Current:
-    """What a batch of items is checked against. Of all orders, only those that it names go on."""
-    named = items.select("order_id").distinct()
-    orders = latest(snapshot.read(ORDER_HEADERS).join(named, "order_id"), "order_id")
+    """What a batch of items is checked against. Of all orders, only those that it names are read."""
+    orders = latest(read_named(snapshot, ORDER_HEADERS, items), "order_id")
     orders = with_merged_status(snapshot, orders)
     return Current(known_customers(snapshot), known_products(snapshot), orders)
 
@@ -118,6 +120,9 @@ class StoredMart(Mart):
     def amounts(self) -> DataFrame:
         return self.fact.selectExpr(*ORDER_COLUMNS, "1L as sale_rows", *MEASURES)
 
+    def uncosted_sales(self) -> DataFrame:
+        return self.fact
+
     def with_customers(self, few: DataFrame) -> DataFrame:
         return self._described(few, CUSTOMER_ATTRIBUTES)
 

@@ -1,20 +1,27 @@
 """What the loads leave in the store, and what repeating or stopping them does."""
 
 from datetime import date
+from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
-from salesmart.sources.landing import STATUS_CHANGES, Sources, read_landed
+from salesmart.reports.jobs import kpi_revenue_overview, warehouse_sql_views
+from salesmart.sources.landing import STATUS_CHANGES, Sources, landed_table, read_landed
+from salesmart.sources.layouts import ORDER_ITEMS
 from salesmart.storage.store import Store
 from salesmart.warehouse import database, jobs, refresh
 from salesmart.warehouse.audit import expected_counts
 from salesmart.warehouse.constraints import ConstraintError, constraint_report
 from salesmart.warehouse.dimensions import insert_missing_products, seed_channels, upsert_customers
 from salesmart.warehouse.gate import LoadBlockedError, strict_refresh
-from salesmart.warehouse.incremental import DELIVERY_LOG, apply_delivery
+from salesmart.warehouse.guard import OrphanedSalesError
+from salesmart.warehouse.incremental import DELIVERY_LOG, DeliveryChangedError, apply_delivery
 from salesmart.warehouse.month_reload import reload_months
 from salesmart.warehouse.schema import (
     DIM_CHANNEL,
@@ -32,7 +39,7 @@ from salesmart.warehouse.schema import (
 from salesmart.warehouse.status_merge import UNMATCHED_CHANGES, merge_status_changes
 from salesmart.warehouse.stored import NoWarehouseError, StoredMart, read_model
 from tests.compare import assert_rows
-from tests.shops import Shop, tiny_shop
+from tests.shops import Shop, land_file, tiny_shop
 
 _LATER = date(2024, 6, 1)
 
@@ -135,6 +142,105 @@ def test_a_refresh_is_the_same_if_every_task_that_reads_a_source_dies_once(
     assert_same_tables(refresh.refresh(store, fragile), refreshed, refreshed.tables.values())
 
 
+def test_a_failed_first_refresh_leaves_no_warehouse_and_its_rerun_a_whole_one(
+    spark, store, tmp_path
+):
+    data_dir = tiny_shop().land(tmp_path / "landing")
+    items = next(Path(data_dir).glob("src_order_items.parquet/*"))
+    content = items.read_bytes()
+    items.write_text("made up damage")
+
+    with pytest.raises(Py4JJavaError):
+        jobs.warehouse_full_refresh(spark, data_dir, store.root)
+    assert store.snapshot().tables == {}
+    for reader in (kpi_revenue_overview, jobs.warehouse_constraint_check):
+        with pytest.raises(AnalysisException):
+            reader(spark, store.root)
+
+    items.write_bytes(content)
+    jobs.warehouse_full_refresh(spark, data_dir, store.root)
+    assert kpi_revenue_overview(spark, store.root).first().total_net_revenue == 482.4255
+    checked = jobs.warehouse_constraint_check(spark, store.root).collect()
+    assert {row.violations for row in checked} == {0}
+    assert sum(row.constraint_kind == "foreign_key" for row in checked) == 4
+
+
+@pytest.mark.parametrize(
+    ("job", "sales", "references"),
+    [
+        (jobs.dim_customer_build, 5, {"customer_id": 5}),
+        (jobs.dim_product_build, 6, {"product_id": 6}),
+        (jobs.dim_date_build, 7, {"date_id": 7}),
+        (jobs.fact_sales_build, 2, {"date_id": 2, "customer_id": 2, "product_id": 1}),
+    ],
+)
+def test_a_rebuild_that_would_orphan_sales_is_refused(
+    spark, warehouse, tmp_path, job, sales, references
+):
+    shop, version = Shop(), warehouse.version()
+    for number, day in ((1, "2022-01-01"), (7, "2025-05-05")):
+        shop.customer(number)
+        shop.product(number)
+        shop.order(number, number, day)
+        shop.item(number, 1)
+    shop.item(7, 7)
+
+    with pytest.raises(OrphanedSalesError, match=next(iter(references))) as refusal:
+        job(spark, shop.land(tmp_path / "landing"), warehouse.root)
+
+    assert (refusal.value.sales, refusal.value.references) == (sales, references)
+    assert warehouse.version() == version
+
+
+def test_the_guard_drill_applies_only_the_writes_that_orphan_nothing(spark, tmp_path):
+    shop = tiny_shop()
+    shop.customer(4, load_date="2024-08-01")
+    shop.order(17, 4, "2024-08-01", load_date="2024-08-01")
+    shop.order(18, 1, "2024-08-01", load_date="2024-08-01")
+    for order_id in (17, 17, 18):
+        shop.item(order_id, load_date="2024-08-01")
+
+    assert_rows(
+        jobs.warehouse_guarded_writes(spark, shop.land(tmp_path)).collect(),
+        [
+            (1, 3, False, 7, 3, 3, 9),
+            (2, 0, True, 7, 4, 3, 9),
+            (3, 0, True, 8, 4, 3, 12),
+            (4, 2, False, 8, 4, 3, 12),
+            (5, 0, True, 8, 4, 3, 12),
+            (6, 3, False, 8, 4, 3, 12),
+        ],
+    )
+
+
+def test_a_new_session_queries_tables_and_kpi_views_from_the_store_alone(spark, warehouse_dir):
+    query = """
+        SELECT channel_id, total_orders, (SELECT count(*) FROM fact_sales)
+        FROM kpi_channel_revenue JOIN dim_channel USING (channel_name)
+    """
+
+    answer = warehouse_sql_views(spark.newSession(), warehouse_dir, query=query)
+
+    assert_rows(answer.collect(), [(1, 2, 9), (2, 1, 9), (3, 1, 9)])
+
+
+def test_an_order_follows_its_messages_by_time_and_then_by_id(spark, tmp_path):
+    shop = tiny_shop()
+    shop.change(5, 10, "completed", "2021-12-30")
+    shop.change(4, 10, "returned", "2021-12-31 23:30:00")
+    shop.change(4, 10, "returned", "2021-12-31 23:30:00")
+    shop.change(2, 10, "on_hold", "2022-02-01")
+    shop.change(1, 10, "cancelled", "2022-02-01")
+    shop.change(6, 11, None, "2022-02-01")
+
+    orders = jobs.fact_order_lifecycle(spark, shop.land(tmp_path)).orderBy("order_id").collect()
+
+    assert [row.order_id for row in orders] == [10, 11, 12, 13, 14, 15]
+    returned_on, cancelled_on = date(2021, 12, 31), date(2022, 2, 1)
+    assert orders[0][3:] == (2, Decimal("228.4715"), "on_hold", 3, returned_on, cancelled_on, -1)
+    assert orders[1][5:] == ("completed", 0, None, None, None)
+
+
 def test_a_store_without_the_star_is_no_warehouse(store):
     with pytest.raises(NoWarehouseError, match="fact_sales"):
         StoredMart.of(store.snapshot())
@@ -143,8 +249,8 @@ def test_a_store_without_the_star_is_no_warehouse(store):
 def test_declaring_and_seeding_again_change_nothing(warehouse):
     before = warehouse.snapshot()
 
-    refresh.declare_warehouse(warehouse)
     with warehouse.update() as draft:
+        refresh.declare_warehouse(draft)
         seed_channels(draft)
 
     assert_same_tables(warehouse.snapshot(), before)
@@ -232,6 +338,46 @@ def test_deliveries_add_up_to_a_full_refresh_and_can_be_replayed(store, changing
     assert merged.read(FACT_SALES, [202301]).inputFiles() == january
 
 
+def test_a_delivery_writes_only_the_rows_that_it_changes(spark, store, tmp_path):
+    shop = Shop()
+    for number in range(1, 601):
+        shop.customer(number)
+        shop.product(number)
+        shop.order(number, number, f"2023-{number % 12 + 1:02}-15")
+        shop.item(number, number)
+        shop.item(number, 7 if number <= 12 else 9999)
+    shop.product(7, unit_cost="5", load_date=_LATER)
+    shop.customer(100, segment="VIP", load_date=_LATER)
+    shop.item(200, 200, load_date=_LATER)
+    sources = Sources.read(spark, shop.land(tmp_path / "landing"))
+    apply_delivery(store, 1, sources.delivered(before=_LATER))
+    earlier = set(Path(store.root).rglob("*.parquet"))
+
+    apply_delivery(store, 2, sources.delivered(since=_LATER))
+
+    written = set(Path(store.root).rglob("*.parquet")) - earlier
+    # 13 sales are recosted, one is withdrawn and one new. Then there are a product, a customer in
+    # two tables, that customer's two refused items, and the two rows of the log.
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 15 + 1 + 2 + 2 + 2
+    assert sorted(store.read(DELIVERY_LOG).collect())[1] == (2, 612, 1, 1, 6120, 612 * 6 - 13)
+
+
+def test_rows_that_land_later_join_the_last_step_or_fail_an_earlier_one(spark, store, tmp_path):
+    shop = tiny_shop()
+    data_dir = shop.land(tmp_path / "landing")
+
+    def load() -> list:
+        steps = jobs.fact_incremental_load(spark, data_dir, store.root, [_LATER]).collect()
+        return [row[:4] for row in steps]
+
+    assert load() == [(1, 9, 9, 0), (2, 9, 0, 0)]
+    land_file(data_dir, landed_table(ORDER_ITEMS), [shop.item(10, load_date="2025-01-01")])
+    assert load() == load() == [(1, 9, 9, 0), (2, 10, 1, 0)]
+    land_file(data_dir, landed_table(ORDER_ITEMS), [shop.item(10, load_date="2020-01-01")])
+    with pytest.raises(DeliveryChangedError, match="step 1"):
+        load()
+
+
 def test_a_reload_touches_only_its_months_and_can_be_repeated(spark, warehouse, tmp_path):
     shop = tiny_shop()
     shop.customer(4)
@@ -341,6 +487,28 @@ def test_a_database_takes_the_whole_star_by_key_or_nothing(spark, warehouse, tmp
     assert_published(renamed, [DIM_CUSTOMER, FACT_SALES])
 
 
+def test_a_database_keeps_no_renumbered_sale_and_takes_no_text_that_it_would_cut(
+    spark, warehouse, tmp_path
+):
+    shop = Shop()
+    shop.customer(1)
+    shop.product(1)
+    shop.order(1)
+    shop.item(1)
+
+    def publish(data_dir: str, **options) -> dict:
+        counts = jobs.warehouse_database_publish(spark, data_dir, warehouse.root, **options)
+        return dict(counts.collect())
+
+    assert publish(warehouse.root)["fact_sales"] == 9
+    smaller = publish(shop.land(tmp_path / "small"), keep_parents=True)
+    assert (smaller["fact_sales"], smaller["dim_customer"]) == (1, 3)
+    assert publish(warehouse.root)["dim_customer"] == 1
+    shop.product(1, "x" * 100_000)
+    with pytest.raises(database.TextTooLongError, match="product_name holds 100000"):
+        publish(shop.land(tmp_path / "long"))
+
+
 def test_rows_that_retried_tasks_stage_twice_reach_the_database_once(
     spark, warehouse_dir, tmp_path, monkeypatch
 ):
