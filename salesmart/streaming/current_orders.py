@@ -4,40 +4,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from salesmart.functions.calendar import month_id
 from salesmart.functions.money import sums
+from salesmart.operators.frames import union_all
 from salesmart.sources.layouts import ORDERS
-from salesmart.storage.merge import accumulate
-from salesmart.storage.store import Draft, Store, Table
+from salesmart.storage.corrections import amend
+from salesmart.storage.ranges import ranged_table, read_named
+from salesmart.storage.scratch import Scratch
+from salesmart.storage.store import Draft, Store
 from salesmart.streaming.sink import store_sink
 
 _FIELDS = ("customer_id", "order_date", "status", "channel", "order_total")
 
-# Orders are filed under the month of their first delivery, so new ones share a few partitions.
-CURRENT_ORDERS = Table(
+CURRENT_ORDERS = ranged_table(
     "current_orders",
     {
         "order_id": "bigint",
         "row_no": "bigint",
         **{name: ORDERS.columns[name] for name in _FIELDS},
         "rows_seen": "bigint",
-        "first_month": "int",
     },
-    partition_by="first_month",
+    unique=True,
 )
 
 
-def _combine(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("order_id").agg(
-        *(F.max_by(name, "row_no").alias(name) for name in ("row_no", *_FIELDS)),
-        *sums("rows_seen"),
-        F.min("first_month").alias("first_month"),
-    )
-
-
 def _apply_batch(draft: Draft, orders: DataFrame) -> None:
-    rows = orders.withColumns({"rows_seen": F.lit(1), "first_month": month_id("load_date")})
-    accumulate(draft, CURRENT_ORDERS, "order_id", rows, _combine)
+    """Append the new orders and correct the known ones; no other stored row is touched."""
+    with Scratch(draft.spark) as scratch:
+        known = scratch.keep(read_named(draft, CURRENT_ORDERS, orders))
+        rows = [known.selectExpr("*", "true as known"), orders.selectExpr("*", "1L as rows_seen")]
+        last_row = (F.max_by(name, "row_no").alias(name) for name in ("row_no", *_FIELDS))
+        merged = scratch.keep(
+            union_all(rows)
+            .groupBy("order_id")
+            .agg(*last_row, *sums("rows_seen"), F.expr("count(known) > 0 as known"))
+        )
+        draft.append(CURRENT_ORDERS, merged.where("not known"))
+        amend(draft, CURRENT_ORDERS, known, merged.where("known"))
 
 
 def upsert_order_stream(orders: DataFrame, store: Store) -> DataStreamWriter:

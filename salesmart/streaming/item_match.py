@@ -2,14 +2,13 @@
 
 Each stream must come in ascending ``load_date``, though one may run far ahead of the other. The day
 that a stream has reached tells which rows of the other can meet no further partner. The remaining
-rows, those of about two weeks, are stored from batch to batch.
+rows, those of about two weeks, are stored from batch to batch. The streams are never closed: items
+that still wait are stored apart, and count as unmatched until their order comes.
 
 Spark's own stream-stream join keeps all rows of an order in one task, and never releases the items
 of the last week when the streams end. Joins within a batch can split a hot order.
 """
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,11 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from salesmart.operators.frames import union_all
 from salesmart.operators.joins import lookup
 from salesmart.session import run_together
-from salesmart.storage.store import Draft, Store, Table
+from salesmart.storage.store import Draft, Snapshot, Store, Table
 from salesmart.streaming.sink import store_sink
 
-log = logging.getLogger(__name__)
-
 MAX_WAIT_DAYS = 7
 
 ITEM_MATCHES = Table(
@@ -34,6 +31,7 @@ ITEM_MATCHES = Table(
         "wait_days": "int",
     },
 )
+WAITING_ITEMS = Table("waiting_items", {"item_row_no": "bigint", "order_id": "bigint"})
 OPEN_ROWS = Table(
     "open_rows",
     {"side": "string", "row_no": "bigint", "order_id": "bigint", "status": "string", "day": "int"},
@@ -41,11 +39,15 @@ OPEN_ROWS = Table(
 
 _ITEMS, _ORDERS = "items", "orders"
 _DAYS_REACHED = "days_reached"
-_NOT_BEGUN, _ENDED = -(2**30), 2**30
+_NOT_BEGUN = -(2**30)
+
+
+class OutOfOrderError(ValueError):
+    """A stream went back to a day whose partners may have been let go."""
 
 
-def _results(rows: DataFrame, first_open_day: int) -> DataFrame:
-    """The pairs that have a new row, and the items before ``first_open_day`` that have no pair."""
+def _outcomes(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs that have a new row, and the items that have no pair."""
     items = rows.where(F.col("side") == _ITEMS).selectExpr(
         "row_no as item_row_no", "order_id", "day", "is_new"
     )
@@ -55,10 +57,9 @@ def _results(rows: DataFrame, first_open_day: int) -> DataFrame:
     wait = F.col("order_day") - F.col("day")
     in_time = F.abs(wait) <= MAX_WAIT_DAYS
     pairs = lookup(items, orders, "order_id", also=in_time).where("is_new or order_is_new")
-    overdue = items.where(F.col("day") < first_open_day)
     order_days = orders.select("order_id", "order_day").distinct()
-    unmatched = lookup(overdue, order_days, "order_id", also=in_time, how="left_anti")
-    return union_all([pairs.withColumn("wait_days", wait), unmatched])
+    unmatched = lookup(items, order_days, "order_id", also=in_time, how="left_anti")
+    return pairs.withColumn("wait_days", wait), unmatched
 
 
 def _settle(draft: Draft, new_rows: DataFrame, reached: dict[str, int]) -> None:
@@ -69,9 +70,12 @@ def _settle(draft: Draft, new_rows: DataFrame, reached: dict[str, int]) -> None:
     # Order rows serve the items to come, and show that an open item has been matched.
     first_order_day = min(reached.get(_ITEMS, _NOT_BEGUN), first_item_day) - MAX_WAIT_DAYS
     first_day = F.when(F.col("side") == _ITEMS, first_item_day).otherwise(first_order_day)
+    pairs, unmatched = _outcomes(rows)
+    overdue = F.col("day") < first_item_day
     run_together(
         draft.spark,
-        lambda: draft.append(ITEM_MATCHES, _results(rows, first_item_day)),
+        lambda: draft.append(ITEM_MATCHES, union_all([pairs, unmatched.where(overdue)])),
+        lambda: draft.replace(WAITING_ITEMS, unmatched.where(~overdue)),
         lambda: draft.replace(OPEN_ROWS, rows.where(F.col("day") >= first_day)),
     )
 
@@ -80,7 +84,10 @@ def _apply_batch(draft: Draft, rows: DataFrame) -> None:
     reached = draft.marks.setdefault(_DAYS_REACHED, {})
     for side, first_day, last_day in rows.groupBy("side").agg(F.min("day"), F.max("day")).collect():
         if first_day < reached.setdefault(side, first_day):
-            log.warning("%s came out of order and may miss partners that are closed", side)
+            raise OutOfOrderError(
+                f"{side} came {reached[side] - first_day} days out of order and could miss their "
+                "partners; match all files in one batch, into a new folder"
+            )
         reached[side] = max(reached[side], last_day)
     _settle(draft, rows, reached)
 
@@ -88,7 +95,8 @@ def _apply_batch(draft: Draft, rows: DataFrame) -> None:
 def match_streams(items: DataFrame, orders: DataFrame, store: Store) -> DataStreamWriter:
     """Append to ``ITEM_MATCHES`` each item with every row of its order that comes within a week.
 
-    An item without any gets one row with nulls, once the orders of that week are all in.
+    An item without any gets one row with nulls, once the orders of that week are all in. A batch
+    that goes back in time fails the stream, and changes nothing.
     """
     sides = {_ITEMS: items, _ORDERS: orders}
     both = union_all(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
@@ -96,8 +104,6 @@ def match_streams(items: DataFrame, orders: DataFrame, store: Store) -> DataStre
     return store_sink(rows, store, _apply_batch)
 
 
-def close_match(store: Store) -> None:
-    """Declare that no more order rows will come, which releases the items that still wait."""
-    with store.update() as draft:
-        reached = {**draft.marks.get(_DAYS_REACHED, {}), _ORDERS: _ENDED}
-        _settle(draft, OPEN_ROWS.empty(store.spark), reached)
+def matches_so_far(snapshot: Snapshot) -> DataFrame:
+    """The result if the streams ended now: what is settled, and each waiting item as unmatched."""
+    return union_all(map(snapshot.read, (ITEM_MATCHES, WAITING_ITEMS)))

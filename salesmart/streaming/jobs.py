@@ -19,7 +19,7 @@ from salesmart.storage.store import Store
 from salesmart.streaming.csv_ingest import ingest_counts, ingest_stream
 from salesmart.streaming.current_orders import CURRENT_ORDERS, upsert_order_stream
 from salesmart.streaming.fact_load import load_item_stream
-from salesmart.streaming.item_match import ITEM_MATCHES, close_match, match_streams
+from salesmart.streaming.item_match import ITEM_MATCHES, match_streams, matches_so_far
 from salesmart.streaming.monthly_revenue import monthly_revenue, track_monthly_revenue
 from salesmart.streaming.sink import drain
 from salesmart.streaming.status_counts import STATUS_COUNTS, count_status_stream
@@ -112,17 +112,15 @@ def stream_order_item_match(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    keep_open: bool = False,
+    settled_only: bool = False,
 ) -> DataFrame:
     """Match items with the order rows that land within a week of them, and flag those without.
 
-    The streams are taken to have ended, so that the last days' items are settled too. With
-    ``keep_open`` those items wait for the next run instead.
+    Items of the last days that have no order yet count as unmatched, and a later run may still
+    match them. With ``settled_only`` they are left out until their week is over.
     """
     store = Store(spark, output_dir).beside("item_matches")
     items = stream_landed(spark, data_dir, landed_table(ORDER_ITEMS), files_per_batch)
     orders = stream_landed(spark, data_dir, landed_table(ORDERS), files_per_batch)
     drain(match_streams(items, orders, store))
-    if not keep_open:
-        close_match(store)
-    return store.read(ITEM_MATCHES)
+    return store.read(ITEM_MATCHES) if settled_only else matches_so_far(store.snapshot())

@@ -2,7 +2,8 @@
 
 A ledger gets one entry for each order row that wins, saying what the order adds to which month. A
 newly winning row withdraws the order's last entry from the totals and adds its own, however late an
-order is returned, cancelled or redated. The ledger is only appended to, never rewritten.
+order is returned, cancelled or redated. The ledger is only appended to, never rewritten, and a
+batch reads only the ranges of order ids that it names.
 """
 
 from pyspark.sql import DataFrame
@@ -18,17 +19,18 @@ from salesmart.plans.current import Current, current_orders
 from salesmart.plans.sales import sound_items, with_measures
 from salesmart.session import run_together
 from salesmart.sources.landing import Sources
+from salesmart.storage.ranges import ranged_table, read_named
 from salesmart.storage.scratch import Scratch
 from salesmart.storage.store import Draft, Snapshot, Store, Table
 from salesmart.streaming.sink import store_sink
 
 _AMOUNTS = {"net_revenue": TOTAL_AMOUNT, "gross_margin": TOTAL_AMOUNT}
 
-ORDER_VALUES = Table("order_values", {"order_id": "bigint", **_AMOUNTS})
+ORDER_VALUES = ranged_table("order_values", {"order_id": "bigint", **_AMOUNTS})
 CUSTOMER_STANDING = Table("customer_standing", {"customer_id": "bigint", "segment_ok": "boolean"})
 
 # An order that adds nothing gets an entry without amounts, which an older row cannot displace.
-ORDER_LEDGER = Table(
+ORDER_LEDGER = ranged_table(
     "order_ledger", {"order_id": "bigint", "row_no": "bigint", "month_id": "int", **_AMOUNTS}
 )
 MONTHLY_REVENUE = Table(
@@ -48,13 +50,13 @@ def _store_lookups(draft: Draft, sources: Sources) -> None:
 
 def _entries(snapshot: Snapshot, orders: DataFrame) -> DataFrame:
     """The entry of each order whose row in the batch wins, with its ``former`` entry, if any."""
-    earlier = snapshot.read(ORDER_LEDGER).join(orders.select("order_id").distinct(), "order_id")
+    earlier = read_named(snapshot, ORDER_LEDGER, orders)
     former = latest(earlier, "order_id").select("order_id", F.struct("*").alias("former"))
     winners = (
         current_orders(orders)
         .join(former, "order_id", "left")
         .where("former is null or row_no > former.row_no")
-        .join(snapshot.read(ORDER_VALUES), "order_id", "left")
+        .join(read_named(snapshot, ORDER_VALUES, orders), "order_id", "left")
     )
     counts = F.expr("completed and segment_ok and order_date is not null")
     return lookup(winners, snapshot.read(CUSTOMER_STANDING), "customer_id", how="left").select(

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from salesmart.sources.landing import CSV_RECORDS, STATUS_CHANGES, landed_table, stream_landed
 from salesmart.sources.layouts import ORDER_ITEMS, ORDERS
+from salesmart.storage.ranges import RANGE_BITS
 from salesmart.storage.store import Table
 from salesmart.streaming import jobs
 from salesmart.streaming.sink import BATCHES_PER_COMPACTION, drain, store_sink
@@ -56,8 +57,7 @@ def test_batches_a_restart_and_a_replay_change_nothing(
 
     land_third(0)
     land_third(1)
-    more_to_come = {"keep_open": True} if len(streamed) > 1 else {}
-    job(spark, data_dir, str(output_dir), files_per_batch=1, **more_to_come)
+    job(spark, data_dir, str(output_dir), files_per_batch=1)
     forget_last_commit(output_dir)
     land_third(2)
 
@@ -103,7 +103,7 @@ def test_an_item_waits_until_the_orders_of_its_week_are_in(spark, tmp_path):
     shop, data_dir = Shop(), str(tmp_path / "in")
 
     def matches() -> list:
-        stored = jobs.stream_order_item_match(spark, data_dir, str(tmp_path), keep_open=True)
+        stored = jobs.stream_order_item_match(spark, data_dir, str(tmp_path), settled_only=True)
         return stored.select("order_id", "wait_days").collect()
 
     items = [shop.item(order_id, load_date="2024-01-01") for order_id in (1, 2)]
@@ -114,3 +114,54 @@ def test_an_item_waits_until_the_orders_of_its_week_are_in(spark, tmp_path):
     orders = [shop.order(1, load_date="2024-01-08"), shop.order(2, load_date="2024-01-09")]
     land_file(data_dir, ORDER_ROWS, orders)
     assert_rows(matches(), [(1, 7), (2, None)])
+
+
+def test_a_later_run_matches_an_item_that_an_earlier_one_showed_as_unmatched(spark, tmp_path):
+    shop, data_dir = Shop(), str(tmp_path / "in")
+
+    def waits() -> list:
+        matches = jobs.stream_order_item_match(spark, data_dir, str(tmp_path))
+        return [row.wait_days for row in matches.collect()]
+
+    land_file(data_dir, ITEM_ROWS, [shop.item(1, load_date="2024-01-01")])
+    land_file(data_dir, ORDER_ROWS, [])
+    assert waits() == [None]
+
+    land_file(data_dir, ORDER_ROWS, [shop.order(1, load_date="2024-01-02")])
+    assert waits() == [1]
+
+    land_file(data_dir, ORDER_ROWS, [shop.order(1, load_date="2023-12-01")])
+    with pytest.raises(StreamingQueryException, match="32 days out of order"):
+        waits()
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.stream_order_upsert, jobs.stream_monthly_revenue, jobs.stream_fact_load]
+)
+def test_a_small_batch_reads_only_its_own_range_of_a_long_history(spark, tmp_path, job):
+    shop, output_dir = Shop(), tmp_path / "out"
+    shop.customer(1)
+    shop.product(1)
+    history = [(each // 50 << RANGE_BITS) + each % 50 for each in range(600)]
+    for order_id in history:
+        shop.order(order_id)
+        shop.item(order_id)
+    data_dir = shop.land(tmp_path / "in")
+    job(spark, data_dir, str(output_dir))
+    if job is jobs.stream_fact_load:
+        land_file(data_dir, ITEM_ROWS, [shop.item(each) for each in history[150:160]])
+    else:
+        late = [shop.order(each, status="returned") for each in history[150:160]]
+        land_file(data_dir, ORDER_ROWS, late)
+    stored = output_dir.glob("**/id_range=*/*.parquet")
+    elsewhere = {path: path.read_bytes() for path in stored if path.parent.name != "id_range=3"}
+
+    # While the batch runs, the files of all other ranges are unreadable.
+    for path in elsewhere:
+        path.write_text("made up damage")
+    job(spark, data_dir, str(output_dir))
+    for path, content in elsewhere.items():
+        path.write_bytes(content)
+
+    assert len(elsewhere) >= 11
+    assert_matches_statement(job(spark, data_dir, str(output_dir)), job, data_dir)
