@@ -10,10 +10,11 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.catalog import PACKAGES, all_jobs, jobs_of
+from salesmart.reports.views import open_views
 from salesmart.session import build_session
 from salesmart.storage import upkeep
+from salesmart.storage.corrections import fold_all
 from salesmart.storage.store import Store
-from salesmart.warehouse.stored import register_views
 
 
 def _summary(job: Callable) -> str:
@@ -21,8 +22,9 @@ def _summary(job: Callable) -> str:
 
 
 def _job_parameters(job: Callable) -> list[inspect.Parameter]:
-    """The parameters that follow the session."""
-    return list(inspect.signature(job).parameters.values())[1:]
+    """The parameters that follow the session. Keyword-only ones are for callers in Python."""
+    _, *parameters = inspect.signature(job).parameters.values()
+    return [each for each in parameters if each.kind is not each.KEYWORD_ONLY]
 
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -63,7 +65,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    register_views(Store(spark, options.store).snapshot())
+    open_views(Store(spark, options.store).snapshot())
     _deliver(spark.sql(options.query), options)
 
 
@@ -71,12 +73,11 @@ def _list_tables(spark: SparkSession, options: argparse.Namespace) -> None:
     snapshot = Store(spark, options.store).snapshot()
     for name, table in snapshot.tables.items():
         print(f"{name} ({table.ddl})", *snapshot.paths(table), sep="\n  ")
-    for name, folder in snapshot.exports.items():
-        print(f"{name} export\n  {folder}")
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    for name in upkeep.compact(Store(spark, options.store)):
+    store = Store(spark, options.store)
+    for name in fold_all(store) + upkeep.compact(store):
         print(name)
 
 
@@ -108,9 +109,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         return command
 
-    on_store("sql", _run_sql, "query a store's tables", parents=[output]).add_argument("query")
+    on_store("sql", _run_sql, "query tables and KPI views", parents=[output]).add_argument("query")
     on_store("tables", _list_tables, "list a store's tables and their folders")
-    on_store("compact", _compact, "merge the small files that appends have left")
+    on_store("compact", _compact, "fold corrections into their tables, and merge small files")
     on_store("unused", _list_unused, "list the folders that a store no longer needs")
     return parser
 

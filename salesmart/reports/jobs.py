@@ -13,6 +13,7 @@ from salesmart.plans.mart import LandedMart
 from salesmart.reports import customers, estimates, kpis, orders, products, trends
 from salesmart.reports.cube import summary_cube
 from salesmart.reports.publish import publish_kpis
+from salesmart.reports.views import VIEW_SUMMARY, open_views
 from salesmart.sources.landing import Sources, read_source
 from salesmart.sources.layouts import ORDER_ITEMS
 from salesmart.storage.store import Store
@@ -78,6 +79,17 @@ def kpi_report_publish(
     return publish_kpis(published_or_refreshed(store, data_dir), store.beside("kpis"))
 
 
+def warehouse_sql_views(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, query: str | None = None
+) -> DataFrame:
+    """Open a warehouse, built first if need be, and its ten KPIs to SQL, and answer a query.
+
+    Without a ``query`` the result is each KPI view's number of rows and its revenue.
+    """
+    open_views(published_or_refreshed(Store(spark, output_dir), data_dir))
+    return spark.sql(query or VIEW_SUMMARY)
+
+
 def sales_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store totals for every combination of year, channel, category and segment."""
     return Store(spark, output_dir).save("sales_cube", summary_cube(open_mart(spark, data_dir)))
