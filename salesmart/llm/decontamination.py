@@ -122,10 +122,11 @@ def _alignments(of_docs: DataFrame, of_items: DataFrame) -> DataFrame:
         "tokens",
         "found_at - start as offset",
         "sequence(start, start + width - 1) as covered",
-        "zip_with(slots, filled, (a, b) -> struct(a.kind, a.value as old, b.value as new)) as swaps",
+        "zip_with(slots, filled, (a, b) -> (a.kind, a.value as old, b.value as new)) as swaps",
     )
     gathered = (
-        F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in ("covered", "swaps")
+        F.array_distinct(F.flatten(F.collect_set(name))).alias(name)
+        for name in ("covered", "swaps")
     )
     aligned = matches.groupBy("doc", "item", "reading", "tokens", "offset").agg(*gathered)
     bound = F.filter("swaps", lambda swap: swap["kind"] != NUMBER)

@@ -111,7 +111,8 @@ def _without(text: Column, runs: Column) -> Column:
         return F.flatten(F.array_compact(between))
 
     def kept_lines(lines: Column) -> Column:
-        filled = F.array_compact(F.transform(lines, lambda line, n: F.when(_trimmed(line) != "", n)))
+        numbered = F.transform(lines, lambda line, number: F.when(_trimmed(line) != "", number))
+        filled = F.array_compact(numbered)
         numbers = let(filled, lambda bound: kept_numbers(bound, F.size(lines)))
         return F.transform(numbers, lambda number: lines[number])
 

@@ -40,7 +40,8 @@ def _shared_buckets(originals: DataFrame, likeness: Likeness) -> DataFrame:
         .select("doc", "band", bucket.alias("bucket"))
     )
     shared = lookup(placed, placed.groupBy("bucket").count().where("count > 1"), "bucket")
-    return shared.withColumn("company", F.sum("count").over(Window.partitionBy("doc"))).drop("count")
+    company = F.sum("count").over(Window.partitionBy("doc"))
+    return shared.withColumn("company", company).drop("count")
 
 
 def _links_to_centres(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -52,9 +53,10 @@ def _links_to_centres(members: DataFrame, texts: DataFrame, likeness: Likeness)
 
 
 def _in_mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, each with its ``root`` and a ``label`` for it."""
-    classed = lookup(members, roots, "doc", how="left").withColumn("root", F.coalesce("root", "doc"))
-    classed = classed.select("doc", "band", "bucket", "root", F.xxhash64("root").alias("label"))
+    """The members of buckets with several classes, with their ``root`` and its hash, ``label``."""
+    classed = lookup(members, roots, "doc", how="left").selectExpr(
+        "doc", "band", "bucket", "nvl(root, doc) as root", "xxhash64(nvl(root, doc)) as label"
+    )
     mixed = classed.groupBy("bucket").agg(F.expr("min(label) != max(label) as mixed"))
     return lookup(classed, mixed.where("mixed"), "bucket", how="left_semi")
 
@@ -129,7 +131,9 @@ def _links_in_tiles(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
     return seekers.cogroup(partners).applyInArrow(link, links)
 
 
-def _roots(docs: DataFrame, originals: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
+def _roots(
+    docs: DataFrame, originals: DataFrame, likeness: Likeness, scratch: Scratch
+) -> DataFrame:
     """Each distinct text that is not the first of its class, with that first as ``root``."""
     members = scratch.keep(_shared_buckets(originals, likeness))
     involved = scratch.keep(members.select("doc").distinct())
@@ -145,8 +149,8 @@ def _roots(docs: DataFrame, originals: DataFrame, likeness: Likeness, scratch: S
     hopeful = scratch.keep(_hopeful(reaching, likeness))
     signed = labelled.join(originals, "doc").select("doc", "signature", "text")
     merged = component_roots(_links_in_tiles(hopeful, signed, likeness)).toDF("root", "new_root")
-    moved = lookup(roots, merged, "root", how="left").selectExpr("doc", "nvl(new_root, root) as root")
-    return moved.union(merged)
+    moved = lookup(roots, merged, "root", how="left")
+    return moved.select("doc", F.coalesce("new_root", "root").alias("root")).union(merged)
 
 
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -185,5 +189,6 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     kept = with_findings(packed(docs), surplus, "left_anti")
     repeated = surplus.where("is_first")
     if not repeated.isEmpty():
-        kept = kept.union(with_findings(packed(docs), repeated, "left_semi").dropDuplicates(["doc"]))
+        once_each = with_findings(packed(docs), repeated, "left_semi").dropDuplicates(["doc"])
+        kept = kept.union(once_each)
     return kept.select("row.*")

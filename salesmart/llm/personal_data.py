@@ -118,7 +118,8 @@ FURTHER = (
     ),
     Recognizer(
         "local_phone",
-        r"(?=[(0-9])(?<![\w+(.-])(?<![0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
+        r"(?=[(0-9])(?<![\w+(.-])(?<![0-9] )"
+        r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
         0.3,
         _PHONE_WORDS,
     ),

@@ -47,7 +47,8 @@ class Likeness:
     def sign(self, texts: list[str]) -> list:
         """Each text's signature; null if it has no words."""
         sets = shingle_sets(texts, self.shingle_words)
-        signed = zip(signatures(sets, self.bands * self.band_size), np.diff(sets.bounds), strict=True)
+        size = self.bands * self.band_size
+        signed = zip(signatures(sets, size), np.diff(sets.bounds), strict=True)
         return [[signature.tobytes() if shingles else None for signature, shingles in signed]]
 
     def list_shingles(self, texts: list[str]) -> tuple[np.ndarray, list]:

@@ -48,7 +48,8 @@ def _lexicon() -> tuple[HashIndex, np.ndarray, np.ndarray]:
     entries |= {f"{word}s": (UNIT, word) for word in _UNIT_NAMES}
     entries |= {plural: (UNIT, word) for plural, word in _IRREGULAR_PLURALS.items()}
     kinds, singulars = zip(*entries.values(), strict=True)
-    return HashIndex(Words(list(entries)).hashes()), np.uint8(kinds), Words(list(singulars)).hashes()
+    listed = HashIndex(Words(list(entries)).hashes())
+    return listed, np.uint8(kinds), Words(list(singulars)).hashes()
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,8 @@ class Template:
         """What stood in the placeholders of the windows at ``starts``: ``kind`` and ``value``."""
         tokens = starts[:, None] + np.arange(width)
         filled = self.kinds[tokens] != WORD
-        fields = [self.kinds[tokens[filled]].view(np.int8), self.values[tokens[filled]].view(np.int64)]
+        placeholders = tokens[filled]
+        fields = [self.kinds[placeholders].view(np.int8), self.values[placeholders].view(np.int64)]
         slots = pa.StructArray.from_arrays(fields, ["kind", "value"])
         return as_lists(slots, bounds_of(filled.sum(axis=1)))
 

@@ -112,7 +112,8 @@ def _association(rows: int, positives: int) -> Column:
         (rows - holding - positives + toxic, (rows - holding) * (rows - positives)),
     ]
     return 2 * sum(
-        F.when(seen > 0, seen * F.log(seen * rows / margins)).otherwise(0) for seen, margins in cells
+        F.when(seen > 0, seen * F.log(seen * rows / margins)).otherwise(0)
+        for seen, margins in cells
     )
 
 

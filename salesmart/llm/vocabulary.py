@@ -18,7 +18,7 @@ SEGMENTED_BYTES = 1 << 21
 
 
 class Segments(NamedTuple):
-    """Texts as sequences of segments: each is ``distinct[i]`` for ``i`` in its part of ``order``."""
+    """Texts in segments: each text is ``distinct[i]`` for the ``i`` in its part of ``order``."""
 
     distinct: list[str]
     order: np.ndarray

@@ -96,4 +96,6 @@ def test_the_job_finds_what_a_plain_search_for_thirteen_words_does(spark, large_
         for window in item_of.keys() & windows(text)
     }
 
-    assert expected and {row[:2] for row in jobs.benchmark_leaks(spark, large_dir).collect()} == expected
+    found = {row[:2] for row in jobs.benchmark_leaks(spark, large_dir).collect()}
+
+    assert expected and found == expected

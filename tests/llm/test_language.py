@@ -81,7 +81,9 @@ def test_texts_without_letters_are_undetermined(spark, model):
 
 
 def test_with_nothing_to_learn_from_every_text_is_undetermined(spark):
-    assert identify(spark, fit_languages(frame(spark, [], LABELLED)), ["a"]) == [(0, "und", 0.0, [])]
+    untaught = fit_languages(frame(spark, [], LABELLED))
+
+    assert identify(spark, untaught, ["a"]) == [(0, "und", 0.0, [])]
 
 
 def test_too_many_languages_are_refused(spark):

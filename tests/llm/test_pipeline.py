@@ -40,7 +40,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, land):
 
     result = corpus_pipeline.run(spark, land([*rows, rows[1]])).orderBy("doc_id").collect()
 
-    assert [(row.doc_id, row.text) for row in result] == [(None, TEXTS[None]), (1, TEXTS[1]), (2, NOTE)]
+    kept = [(None, TEXTS[None]), (1, TEXTS[1]), (2, NOTE)]
+    assert [(row.doc_id, row.text) for row in result] == kept
     for row in result:
         assert (row.lang, row.source, row.n_chars) == ("xx", None, len(row.text))
         assert (row.token_ids, row.n_tokens) == (library.encode(row.text), len(row.token_ids))

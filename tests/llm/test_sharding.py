@@ -70,7 +70,8 @@ def test_versions_stay_readable_and_only_the_listed_slots_move(spark, store):
 
 
 def test_null_and_repeated_rows_all_get_a_place(spark, store):
-    rows = [(None, 20), (None, 30), (1, None), *[(2, 40)] * 3, *((each, 50) for each in range(3, 30))]
+    rows = [(None, 20), (None, 30), (1, None), *[(2, 40)] * 3]
+    rows += [(each, 50) for each in range(3, 30)]
     records = with_clashing_columns(frame(spark, rows, RECORDS)).selectExpr("*", "'old' as shard")
     shard_map = ShardMap(store, slots=64)
     shard_map.rebalance(records, 3)
@@ -108,7 +109,8 @@ def test_the_job_fills_forty_shards_of_near_equal_bytes(spark, large_dir):
 
     totals = loads([row.size for row in rows], [row.shard for row in rows])
     assert sorted(row[:3] for row in rows) == sorted(
-        (doc_id, len(text.encode()) + 16, zlib.crc32(text.encode())) for doc_id, text in texts.items()
+        (doc_id, len(text.encode()) + 16, zlib.crc32(text.encode()))
+        for doc_id, text in texts.items()
     )
     assert sorted(totals) == list(range(40))
     assert max(totals.values()) < 1.01 * min(totals.values())

@@ -48,7 +48,8 @@ def merging(model):
 @pytest.fixture(scope="module")
 def unigram_count(merging):
     """Counts by the tokenizers library. The names of bytes and controls are too poor to match."""
-    scored = [(merging.id_to_piece(each), merging.get_score(each) or -1e9) for each in range(32_000)]
+    ids = range(merging.get_piece_size())
+    scored = [(merging.id_to_piece(each), merging.get_score(each) or -1e9) for each in ids]
     unigram = Unigram(scored, unk_id=0, byte_fallback=True)
     return lambda text: len(unigram.tokenize(merging.normalize(text)))
 

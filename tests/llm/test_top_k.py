@@ -19,7 +19,8 @@ def brute_force(queries, vectors, k):
         return [
             (vec_id, [math.floor(256 * x) for x in vector])
             for vec_id, vector in rows
-            if None not in (vec_id, vector) and all(x is not None and math.isfinite(x) for x in vector)
+            if None not in (vec_id, vector)
+            and all(x is not None and math.isfinite(x) for x in vector)
         ]
 
     found = []
@@ -29,7 +30,8 @@ def brute_force(queries, vectors, k):
             for vec_id, vector in usable(vectors)
             if vec_id != query_id
         )
-        found += [(query_id, at + 1, vec_id, -score) for at, (score, vec_id) in enumerate(scored[:k])]
+        best = enumerate(scored[:k], start=1)
+        found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in best]
     return sorted(found)
 
 
@@ -38,12 +40,14 @@ def search(spark, queries, vectors, k=5, **options):
     return sorted(top_k(*tables, k, **options).collect())
 
 
-@pytest.mark.parametrize("values", [(-1 / 256, 0.0, 1 / 256), tuple(np.linspace(-1, 1, 999).tolist())])
+@pytest.mark.parametrize("values", [[-1 / 256, 0.0, 1 / 256], np.linspace(-1, 1, 999).tolist()])
 def test_many_small_blocks_give_the_exact_result_also_among_ties(spark, values):
     draw = random.Random(0)
     vectors = [(each, draw.choices(values, k=3)) for each in range(600)]
 
-    assert search(spark, vectors[::4], vectors, block_rows=70) == brute_force(vectors[::4], vectors, 5)
+    found = search(spark, vectors[::4], vectors, block_rows=70)
+
+    assert found == brute_force(vectors[::4], vectors, 5)
 
 
 def test_the_search_stops_early_where_the_bound_allows():
@@ -89,4 +93,6 @@ def test_without_queries_or_candidates_nothing_is_found(spark):
 
 
 def test_the_job_matches_its_statement(spark, large_dir):
-    assert_matches_statement(jobs.nearest_vectors(spark, large_dir), jobs.nearest_vectors, large_dir)
+    found = jobs.nearest_vectors(spark, large_dir)
+
+    assert_matches_statement(found, jobs.nearest_vectors, large_dir)
