@@ -1,7 +1,7 @@
 """The jobs that can be run by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -19,5 +19,5 @@ def jobs_of(package: str) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    return {name: job for package in PACKAGES for name, job in jobs_of(package).items()}
+def all_jobs(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    return {name: job for package in packages for name, job in jobs_of(package).items()}

@@ -51,15 +51,15 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.show, truncate=60)
 
 
-def _list_jobs() -> None:
-    for package in PACKAGES:
+def _list_jobs(packages: Sequence[str]) -> None:
+    for package in packages:
         print(package)
         for name, job in jobs_of(package).items():
             print(f"  {name:30} {_summary(job)}")
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = all_jobs()[options.job]
+    job = options.function
     arguments = {each.name: getattr(options, each.name) for each in _job_parameters(job)}
     _deliver(job(spark, **arguments), options)
 
@@ -86,7 +86,7 @@ def _list_unused(spark: SparkSession, options: argparse.Namespace) -> None:
         print(folder)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(packages: Sequence[str]) -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     output.add_argument("--show", metavar="ROWS", type=int, default=50, help="rows to print")
@@ -98,8 +98,9 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job")
     run.set_defaults(action=_run_job)
     jobs = run.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(packages).items():
         job_parser = jobs.add_parser(name, parents=[output], description=inspect.getdoc(job))
+        job_parser.set_defaults(function=job)
         for parameter in _job_parameters(job):
             _add_parameter(job_parser, parameter)
 
@@ -116,10 +117,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = PACKAGES) -> None:
+    options = _parser(packages).parse_args(arguments)
     if options.command == "list":
-        _list_jobs()
+        _list_jobs(packages)
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("salesmart").setLevel(logging.INFO)

@@ -93,10 +93,10 @@ def _community_charts(links: DataFrame) -> DataFrame:
     unsold = 1 - _TASTE + _TASTE * _PRIOR_PURCHASES / F.col("size")
     score = unsold * F.col("share") + _TASTE * F.col("said") / F.col("size")
     scored = lookup(bought, sizes, "community").select(
-        "community", "product_id", score.alias("score"), unsold.alias("unsold"), F.lit(1).alias("one")
+        "community", "product_id", score.alias("score"), unsold.alias("unsold"), F.expr("1 as one")
     )
     ranked = running_totals(scored, ["one"], [F.desc("score"), "product_id"], ["community"])
-    return ranked.selectExpr("community", "product_id", "score", "unsold", "one_before + 1 as place")
+    return ranked.selectExpr(*scored.columns, "one_before + 1 as place").drop("one")
 
 
 def recommend(bought: DataFrame, count: int = 5, passes: int = 3) -> Suggestions:

@@ -143,11 +143,11 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
         in_wide = union_all(
             [
                 lookup(wide, sitters, "basket").selectExpr("item", "sitters as count"),
-                lookup(sat_out, sitters, "basket").selectExpr("item", "size - sitters - 1 as count"),
+                lookup(sat_out, sitters, "basket").selectExpr("item", "size - sitters - 1 count"),
                 _for_both(_with_twins(further, twins), "weight_b", "weight_a"),
             ]
         )
-        by_lowest = in_wide.groupBy(F.col("item").alias("lowest")).agg(F.sum("count").alias("count"))
+        by_lowest = in_wide.groupBy("item").sum("count").toDF("lowest", "count")
 
         narrow = _pairs(_narrow(members)).select(*_PAIR)
         as_lowest = _with_twins(narrow, twins).selectExpr(
@@ -165,4 +165,5 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
             _for_both(narrow, "1L", "1L"),
             _for_both(union_all(met).select("pair.*"), "-1L", "-1L"),
         ]
-        return materialize(union_all(counts).groupBy("item").agg(F.sum("count").alias("neighbours")))
+        totals = union_all(counts).groupBy("item").agg(F.sum("count").alias("neighbours"))
+        return materialize(totals)

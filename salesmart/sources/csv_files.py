@@ -26,7 +26,7 @@ class HeaderError(ValueError):
 
 
 class CutFiles(NamedTuple):
-    """The records of the usable files, and the ``source_name``, ``file`` and ``header`` of others."""
+    """The records of the usable files; of the others, ``source_name``, ``file`` and ``header``."""
 
     records: DataFrame
     incomplete_headers: DataFrame
@@ -90,7 +90,7 @@ def _own_headers(records: DataFrame) -> DataFrame:
     """
     names = cut_fields(F.col("record_text"))
     declared = _of_source(lambda layout: list(layout.columns))
-    needed = _of_source(lambda layout: [each.name for each in layout.fields if not each.dispensable])
+    needed = _of_source(lambda layout: layout.needed)
 
     def place_of(name: Column) -> Column:
         return F.size(names) - F.nullifzero(F.array_position(F.reverse(names), name))

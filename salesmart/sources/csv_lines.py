@@ -118,7 +118,7 @@ def rejoin(lines: DataFrame) -> DataFrame:
     and each further piece opens the quote again, so that all are rejected.
 
     The lines have their ``source_name``, their ``ending``, ``opens`` from :func:`opens_field`, and
-    of their ``SPLIT`` the last line, ``split_end``, and whether they are the first, ``starts_split``.
+    the last line of their ``SPLIT`` as ``split_end``. ``starts_split`` marks the first.
     """
     members = materialize(_multi_line_records(lines))
     parts = F.sort_array(F.collect_list(F.expr("struct(line_no, concat(line, ending) as text)")))

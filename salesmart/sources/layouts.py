@@ -52,6 +52,10 @@ class Layout:
     def columns(self) -> dict[str, str]:
         return {field.name: field.format.sql_type for field in self.fields}
 
+    @property
+    def needed(self) -> list[str]:
+        return [field.name for field in self.fields if not field.dispensable]
+
     @property
     def header(self) -> str:
         return ",".join(self.columns)

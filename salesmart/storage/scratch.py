@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_single_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
+    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir(), "salesmart").path)
     return context.getCheckpointDir()
 
 

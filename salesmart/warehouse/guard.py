@@ -48,7 +48,7 @@ class OrphanedSalesError(ConstraintError):
 
 
 def _endangered_parents(before: Snapshot, after: Snapshot) -> list[StarTable]:
-    """The stored dimensions whose rows the fact may no longer find. Added files endanger nothing."""
+    """The stored dimensions in which a sale may now miss its row. Added files endanger none."""
     if not after.paths(FACT_SALES):
         return []
     fact = (FACT_SALES, FACT_SALES.corrections)
@@ -66,8 +66,9 @@ def _endangered_parents(before: Snapshot, after: Snapshot) -> list[StarTable]:
 def _check_references(snapshot: Snapshot, parents: list[StarTable]) -> None:
     with Scratch(snapshot.spark) as scratch:
         missing = scratch.keep(union_all(dangling_keys(snapshot, FACT_SALES, p) for p in parents))
-        lost = (F.expr(f"sum(count) filter (where {p.key} is not null) as {p.key}") for p in parents)
-        references = {key: rows for key, rows in missing.agg(*lost).first().asDict().items() if rows}
+        lost = (F.sum(F.when(F.isnotnull(p.key), F.col("count"))).alias(p.key) for p in parents)
+        by_reference = missing.agg(*lost).first().asDict()
+        references = {key: sales for key, sales in by_reference.items() if sales}
         if not references:
             return
         fact = sound = snapshot.read(FACT_SALES)
@@ -110,7 +111,7 @@ def rebuild_tables(store: Store, tables: Collection[StarTable], rows_of: RowsOf)
 
 
 def _stored_rows(snapshot: Snapshot) -> DataFrame:
-    tables = {"date": DIM_DATE, "customer": DIM_CUSTOMER, "product": DIM_PRODUCT, "sale": FACT_SALES}
+    tables = dict(date=DIM_DATE, customer=DIM_CUSTOMER, product=DIM_PRODUCT, sale=FACT_SALES)
     rows = union_all(snapshot.read(each).selectExpr(f"'{n}' as kind") for n, each in tables.items())
     return rows.selectExpr(*(f"count_if(kind = '{kind}') as {kind}_rows" for kind in tables))
 

@@ -181,7 +181,7 @@ def _fact_files(snapshot: Snapshot) -> str:
 
 
 def _log_step(earlier: Snapshot, draft: Draft, step: int, postings: list[DataFrame]) -> None:
-    """Carry the last totals forward. The fact is summed again only if another job has changed it."""
+    """Carry the last totals forward. The fact is summed anew only after another job changed it."""
     entries = earlier.read(DELIVERY_LOG)
     if earlier.marks.get(_LOGGED_FACT) == _fact_files(earlier):
         last = list(earlier.marks[_DELIVERIES])[-1]

@@ -97,7 +97,7 @@ def fact_sales_build(
 def fact_order_lifecycle(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a fact of whole orders: their value, their status now, and when they first came back."""
+    """Store a fact of whole orders: their value, their status now and when they came back."""
     mart = LandedMart.of(Sources.read(spark, data_dir))
     changes = read_landed(spark, data_dir, STATUS_CHANGES)
     with Store(spark, output_dir).update() as draft:
@@ -132,7 +132,7 @@ def csv_to_warehouse_load(
 
 
 def csv_files_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the whole warehouse from landed CSV files, one per row, and return each table's totals.
+    """Rebuild the warehouse from landed CSV files, one per row, and return each table's totals.
 
     A file whose header lacks a needed field is left out, and listed in the subfolder ``files``.
     """
@@ -194,7 +194,8 @@ def warehouse_database_publish(
 
     The database is the one that ``spark.salesmart.database.url`` names. A single-process session
     without that setting uses an embedded one in the store. The database ends up with exactly the
-    warehouse's rows; with ``keep_parents`` its other dimension rows stay. The result is its row counts.
+    warehouse's rows; with ``keep_parents`` its other dimension rows stay. The result is its row
+    counts.
     """
     store = Store(spark, output_dir)
     target = database.configured_database(spark)

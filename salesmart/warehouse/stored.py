@@ -79,7 +79,7 @@ def with_merged_status(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
 
 
 def parents_of(snapshot: Snapshot, items: DataFrame) -> Current:
-    """What a batch of items is checked against. Of all orders, only those that it names are read."""
+    """What a batch of items is checked against. Only the orders that it names are read."""
     orders = latest(read_named(snapshot, ORDER_HEADERS, items), "order_id")
     orders = with_merged_status(snapshot, orders)
     return Current(known_customers(snapshot), known_products(snapshot), orders)

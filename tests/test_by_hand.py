@@ -82,7 +82,8 @@ def nine_mondays() -> Shop:
     shop = Shop()
     shop.customer(1)
     shop.product(1)
-    for first, channel, prices in ((0, "online", [9, 11] * 4 + [20]), (9, "store", [10] * 8 + [50])):
+    series = ((0, "online", [9, 11] * 4 + [20]), (9, "store", [10] * 8 + [50]))
+    for first, channel, prices in series:
         for week, price in enumerate(prices):
             shop.order(first + week, 1, NEW_YEAR + timedelta(weeks=week), channel=channel)
             shop.item(first + week, price=price)
@@ -314,7 +315,8 @@ def results(request, spark, tmp_path_factory):
 
     def run(name: str) -> list:
         result = all_jobs()[name](session, folders[CASES[name][0]])
-        return [tuple(map(plain, row)) for row in result.where(EXCERPTS.get(name, "true")).collect()]
+        rows = result.where(EXCERPTS.get(name, "true")).collect()
+        return [tuple(map(plain, row)) for row in rows]
 
     pool = ThreadPoolExecutor(6)
     cases = (item.callspec.params for item in request.session.items if item.path == request.path)

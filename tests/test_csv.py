@@ -119,13 +119,13 @@ def test_landed_files_load_like_their_records_cut_and_arranged_by_hand(
             continue
         header, *records = records_of(text)
         places = {name.strip('"'): at for at, name in enumerate(header)}
-        needed = (field.name for field in layouts[source].fields if not field.dispensable)
-        if not all(map(sound, header)) or not set(needed) <= set(places):
+        if not all(map(sound, header)) or not set(layouts[source].needed) <= set(places):
             unusable.add(str(number))
             continue
         for fields in records:
             if fields != header and all(map(sound, fields)):
-                found = (dict(enumerate(fields)).get(places.get(n)) for n in layouts[source].columns)
+                by_place = dict(enumerate(fields))
+                found = (by_place.get(places.get(name)) for name in layouts[source].columns)
                 shop.record(source, ",".join(each or "" for each in found))
 
     loaded = csv_files_load(spark, medium_dir, store.root)
@@ -137,7 +137,7 @@ def test_landed_files_load_like_their_records_cut_and_arranged_by_hand(
 
 def test_files_without_the_unused_columns_load(spark, tmp_path):
     for layout in LAYOUTS:
-        names = [field.name for field in layout.fields if not field.dispensable]
+        names = layout.needed
         rows = ([row.get(name) for name in names] for row in tiny_shop().of(layout))
         (tmp_path / f"{layout.name}.csv").write_text("\n".join(map(csv_line, [names, *rows])))
 

@@ -291,7 +291,7 @@ def test_equal_wide_baskets_are_counted_without_listing_their_pairs(frame):
 
 def test_communities_are_found_although_one_item_links_them_all(frame, dice):
     own_items = (dice.sample(range(member % 3, 18, 3), 5) for member in range(60))
-    links = [(member, item, 1, 1) for member, items in enumerate(own_items) for item in [*items, 99]]
+    links = [(member, item, 1, 1) for member, own in enumerate(own_items) for item in [*own, 99]]
 
     found = communities(frame("member item member_weight item_weight", links), "member", "item", 3)
 
