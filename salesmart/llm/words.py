@@ -2,7 +2,7 @@
 
 import sys
 import unicodedata
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 
@@ -12,7 +12,8 @@ from salesmart.llm.arrays import GOLDEN, bounds_of, mix
 _PLANES_IN_USE = 0x40000
 # Kana and Han ideographs, which are written without spaces; each counts as a word.
 _UNSPACED = ((0x3040, 0xA000), (0x20000, 0x40000))
-_MIN_POWERS = 1 << 20
+_BLOCK_BITS = 16
+_BLOCK = 1 << _BLOCK_BITS
 
 
 @cache
@@ -36,9 +37,22 @@ def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined, np.uint32), bounds_of([len(text) + 1 for text in spelled])
 
 
-@lru_cache(maxsize=2)
-def _powers(exponent: int, count: int) -> np.ndarray:
-    return np.cumprod(np.full(count, pow(int(GOLDEN), exponent, 1 << 64), np.uint64))
+@cache
+def _powers(step: int) -> np.ndarray:
+    """One block of the powers of the hash's base, from exponent 0 on and ``step`` apart."""
+    factors = np.full(_BLOCK, pow(int(GOLDEN), step, 1 << 64), np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
+
+
+def _prefix_sums(values: np.ndarray) -> np.ndarray:
+    """The polynomial hash of every prefix. That of any stretch is a shifted difference of two."""
+    sums = values.astype(np.uint64)
+    for number, start in enumerate(range(0, len(sums), _BLOCK)):
+        block = sums[start : start + _BLOCK]
+        block *= _powers(1)[: len(block)]
+        block *= _powers(_BLOCK)[number]
+    return np.cumsum(sums, out=sums)
 
 
 class Words:
@@ -59,9 +73,9 @@ class Words:
         self.starts = np.flatnonzero(inside[1:] & apart) + 1
         self.ends = np.flatnonzero(inside[:-1] & apart) + 1
         self.bounds = np.searchsorted(self.starts, text_bounds)
-        count = max(len(self.codes), _MIN_POWERS)
-        self._prefix_sums = np.cumsum(self.folded * _powers(1, count)[: len(self.codes)])
-        self._shifts = _powers(-1, count).take(self.starts)
+        self._prefix_sums = _prefix_sums(self.folded)
+        blocks, within = self.starts >> _BLOCK_BITS, self.starts & (_BLOCK - 1)
+        self._shifts = _powers(-_BLOCK).take(blocks) * _powers(-1).take(within)
 
     def hashes(self, which: np.ndarray | slice = slice(None), length: int = 0) -> np.ndarray:
         """A 64-bit hash of each word, or of the first ``length`` characters of some long ones."""
