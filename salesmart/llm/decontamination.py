@@ -22,8 +22,9 @@ from salesmart.llm.templates import NUMBER, Template, readings
 from salesmart.operators.joins import lookup
 from salesmart.storage.scratch import materialize
 
-# A window with fewer real words than this, such as a row of numbers, would match by chance.
-_MIN_WORDS = 4
+# A window with fewer words than this would match by chance. A placeholder counts as part of one.
+_MIN_WORDS, _WORDS_PER_SLOT = 4, 0.25
+_MOST_OF_IT = 0.85
 _FILTER_BITS = 26
 _PROBE_SHIFTS = (0, _FILTER_BITS)
 _WINDOWS = (
@@ -51,7 +52,7 @@ def _windows(rows: DataFrame, key: str, widths: Sequence[int], choose: _Choice)
             "tokens": beyond - first,
             "slots": slots,
         }
-        words = width - slots.value_lengths().to_numpy()
+        words = width - (1 - _WORDS_PER_SLOT) * slots.value_lengths().to_numpy()
         return pa.table(columns).filter((starts + width <= beyond) & (words >= _MIN_WORDS))
 
     def compute(texts: list[str]) -> tuple[np.ndarray, list]:
@@ -142,7 +143,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int)
         aligned.withColumn("token", F.explode("covered"))
         .groupBy("doc", "item", "reading", "tokens")
         .agg(F.size(F.collect_set("token")).alias("found"), F.bool_or("changed").alias("changed"))
-        .where(F.col("found") >= F.least("tokens", F.lit(min_tokens)))
+        .where(F.col("found") >= F.least(F.col("tokens") * _MOST_OF_IT, F.lit(min_tokens)))
     )
 
 
@@ -151,13 +152,13 @@ def find_contamination(
 ) -> DataFrame:
     """One row per document and item in it: ``doc_id``, ``item_id``, ``coverage``, ``reworded``.
 
-    An item is in a document if consistent alignments cover ``min_tokens`` of its tokens, or all of
-    a shorter item. ``coverage`` is the covered part, and ``reworded`` tells that a slot differs.
-    Case and punctuation do not count.
+    An item is in a document if consistent alignments cover ``min_tokens`` of its tokens, or 85 % of
+    them. ``coverage`` is the covered part, and ``reworded`` tells that a slot differs. Case and
+    punctuation do not count. An item that is nearly all numbers and names is found only verbatim.
 
-    Null and empty texts match nothing, nor does an item with fewer than four real words. Equal
-    items count once under their lowest id, and repeated documents once. Null ids stay null, and
-    other columns are ignored.
+    Null and empty texts match nothing, nor does an item of fewer than four tokens. Equal items
+    count once under their lowest id, and repeated documents once. Null ids stay null, and other
+    columns are ignored.
     """
     evidence = F.expr("struct(found / tokens as coverage, not changed as verbatim)")
     leaks = _leaks(docs, benchmark, window, min_tokens)

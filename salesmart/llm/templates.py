@@ -1,8 +1,9 @@
 """Texts as templates, in which numbers, units and names are typed placeholders.
 
 "Alice walks 3.5 miles" and "Bob Smith walks twelve km" both become "NAME walks NUMBER UNIT". Names
-are known only by their capitals, which a copy may have lost or gained. Each text therefore has two
-readings, one with its names replaced and one with them left as words.
+are known only by their capitals, which a copy may have lost or gained, and a sum leaves hardly any
+template. Each text therefore has three readings: as it stands, with its numbers and units replaced,
+and with its names replaced too.
 """
 
 from collections.abc import Iterator
@@ -85,9 +86,11 @@ def _template(kinds: np.ndarray, values: np.ndarray, bounds: np.ndarray) -> Temp
 
 
 def readings(texts: list[str]) -> Iterator[Template]:
-    """The texts with their names as words, and then with their names as placeholders."""
+    """The texts with no placeholder, with those for numbers and units, and with all."""
     words = Words(texts)
     values, first, last = words.hashes(), words.starts, words.ends - 1
+    yield Template(np.full(len(values), WORD, np.uint8), values.copy(), words.bounds)
+
     kinds = (folding("N").take(words.codes[first]) != 0) * np.uint8(NUMBER)
     lexicon, listed_kinds, singulars = _lexicon()
     listed, entries = lexicon.find(values)

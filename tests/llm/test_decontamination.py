@@ -57,11 +57,21 @@ def test_a_part_counts_from_thirteen_tokens_and_survives_an_insertion(spark):
     assert found == [(1, 1, 13 / 40, False), (2, 1, 1.0, False)]
 
 
-def test_short_items_match_whole_and_bare_numbers_never(spark):
-    items = [(1, "Why is the sky blue?"), (2, "Why not?"), (3, "1 km 2 km 3 km 4 km 5 km")]
-    texts = ["Ask why is the sky blue, why not?", "why is the sky", "blue", items[2][1]]
+def test_short_items_match_whole_and_sums_only_verbatim(spark):
+    items = [(1, "Why is the sky blue?"), (2, "Why not?"), (3, "What is 12 + 7 * 3 - 4?")]
+    texts = ["Ask why is the sky blue, why not?", "why is the sky", "blue", "What is 12+7*3-4"]
 
-    assert leaks(spark, texts, items) == [(0, 1, 1.0, False)]
+    found = leaks(spark, [*texts, "What is 5 + 5?"], items)
+
+    assert found == [(0, 1, 1.0, False), (3, 3, 1.0, False)]
+
+
+def test_a_short_question_full_of_slots_is_found_reworded(spark):
+    items = [(1, "Tom has 3 kg and Ann has 5 kg. How much together?")]
+
+    found = leaks(spark, ["Eve has 7 lbs and Max has 2 lbs. How much together?"], items)
+
+    assert found == [(0, 1, 1.0, True)]
 
 
 def test_odd_rows_on_both_sides_have_defined_results(spark):
