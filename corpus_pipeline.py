@@ -13,7 +13,7 @@ from salesmart.llm.line_dedup import delete_repeated_runs
 from salesmart.llm.near_duplicates import drop_near_duplicates
 from salesmart.llm.piece_encoding import round_trip
 from salesmart.llm.tables import model_file, read_table
-from salesmart.storage.scratch import Scratch, materialize
+from salesmart.storage.scratch import Scratch
 
 # Low enough for a document that is evenly split between two languages.
 MIN_LANGUAGE_SCORE = 0.4
@@ -91,10 +91,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    *cleaning, (_, last) = STAGES
-    with Scratch(spark) as scratch:
-        for _, stage in cleaning:
+    """Apply all stages to ``documents``, writing each result as Parquet for the next to read.
+
+    The results lie in the session's checkpoint folder, each until the next one is complete.
+    """
+    docs, scratch = read_table(spark, sf_dir, "documents"), Scratch(spark)
+    for _, stage in STAGES:
+        with scratch:
+            scratch = Scratch(spark)
             docs = scratch.keep(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+    return docs
