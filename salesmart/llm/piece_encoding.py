@@ -3,6 +3,7 @@
 Merging gives the one sequence of pieces in which every two neighbours are compatible: merged again
 on their own, they come out as the same two. The encoder searches for that sequence from the left.
 It tries the longest piece first, backs up at a dead end, and never returns to a failed position.
+The model must fall back on bytes for the characters that it lacks.
 
 Every input row gives one output row, repeated rows too. Only the columns in ``keep`` are carried
 along, nulls included, and a result column replaces a kept one of its name. Nothing is shuffled.

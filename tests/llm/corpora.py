@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,17 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("mine").alias(name) for name in CLASHING))
 
 
+def fragile(rows: DataFrame) -> DataFrame:
+    """The same rows, but every task that reads them dies once, as on a lost executor."""
+
+    def die_after_the_last_row(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    return rows.mapInArrow(die_after_the_last_row, rows.schema)
+
+
 def by_id(result: DataFrame, column: str) -> dict:
     return {row.doc_id: row[column] for row in result.collect()}
 

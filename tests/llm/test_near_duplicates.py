@@ -13,7 +13,7 @@ from salesmart.llm import jobs, near_duplicates
 from salesmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from salesmart.llm.probminhash import shingle_sets, signatures, similarity, similarity_bounds
 from salesmart.llm.tables import read_table
-from tests.llm.corpora import CLASHING, Prose, by_id, documents, with_clashing_columns
+from tests.llm.corpora import CLASHING, Prose, by_id, documents, fragile, with_clashing_columns
 
 
 def weighted_shingles(text):
@@ -90,7 +90,7 @@ def test_no_link_is_lost_in_crowded_buckets_chains_or_small_tiles(spark, monkeyp
     corpus = chain + around_an_absent_base + quoting + [chain[3]] * 50
     texts = dict(zip(prose.random.sample(range(9999), len(corpus)), corpus, strict=True))
 
-    found = near_duplicate_classes(documents(spark, texts.items()))
+    found = near_duplicate_classes(fragile(documents(spark, texts.items())))
 
     assert by_id(found, "class_id") == brute_force(texts)
 
