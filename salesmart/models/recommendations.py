@@ -77,7 +77,8 @@ def _weighted(past: DataFrame, products: DataFrame) -> DataFrame:
         "customer_id_weight": -F.log("share") / F.col("owned"),
         "product_id_weight": say * (1 - 1 / F.col("owned")),
     }
-    described = lookup(lookup(past, products, "product_id"), owned, "customer_id")
+    with_products = lookup(past, products, "product_id", sampled=past)
+    described = lookup(with_products, owned, "customer_id", sampled=past)
     return described.withColumns({name: F.floor(w * _UNIT) + 1 for name, w in weights.items()})
 
 
@@ -114,7 +115,7 @@ def recommend(bought: DataFrame, count: int = 5, passes: int = 3) -> Suggestions
         lambda: materialize(lookup(lacking, products, "place").select(*_PURCHASE, "share")),
         lambda: communities(links, "customer_id", "product_id", passes),
     )
-    links = lookup(links.drop("place"), members, "customer_id")
+    links = lookup(links.drop("place"), members, "customer_id", sampled=links)
     charts = materialize(_community_charts(links))
     owned = lookup(links, charts, "product_id", "community")
     unowned = first_free(owned, ["customer_id", "community"], "place", count)

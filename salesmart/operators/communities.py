@@ -33,6 +33,8 @@ def communities(links: DataFrame, member: str, item: str, passes: int) -> DataFr
     with Scratch(links.sparkSession) as scratch:
         members = _choices(links.withColumn("community", F.col(item)), member, to_members, scratch)
         for _ in range(passes):
-            items = _choices(lookup(links, members, member), item, to_items, scratch)
-            members = _choices(lookup(links, items, item), member, to_members, scratch)
+            by_members = lookup(links, members, member, sampled=links)
+            items = _choices(by_members, item, to_items, scratch)
+            by_items = lookup(links, items, item, sampled=links)
+            members = _choices(by_items, member, to_members, scratch)
         return materialize(members)
