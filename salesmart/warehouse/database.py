@@ -1,8 +1,8 @@
 """Publishing the star to a SQL database over JDBC.
 
-Executors fill staging tables in parallel. One transaction inside the database then moves their rows
-into the constrained tables, parents first, so it either takes the whole star or stays as it was.
-The SQL is standard and needs deferrable foreign keys.
+Executors fill staging tables in parallel. One transaction inside the database then replaces the
+dimensions' rows by key, and lets the staged fact take the old one's place without moving its rows.
+The database thus takes the whole star or stays as it was, provided that its DDL is transactional.
 """
 
 from collections.abc import Iterator, Mapping
@@ -84,25 +84,21 @@ def _require_room(snapshot: Snapshot, database: Database, table: StarTable) -> N
             )
 
 
-def _definition(database: Database, table: StarTable) -> str:
+def _definition(database: Database, table: StarTable, called: str) -> str:
     columns = (
         f'"{name}" {_sql_type(database, table, name)}'
         + ("" if name in table.optional else " NOT NULL")
         for name in table.model_columns
     )
     checks = (f'CHECK ("{name}" IN {values})' for name, values in table.allowed.items())
-    return f"CREATE TABLE {table.name} ({', '.join([*columns, *checks])})"
+    return f"CREATE TABLE {called} ({', '.join([*columns, *checks])})"
 
 
 def _keys_and_indexes(table: StarTable) -> list[str]:
-    # Foreign keys are checked at commit, so that a parent can be replaced while sales point at it.
     keys = [
         f'PRIMARY KEY ("{table.key}")',
         *(f'UNIQUE ("{name}")' for name in table.unique),
-        *(
-            f'FOREIGN KEY ("{parent.key}") REFERENCES {parent.name} DEFERRABLE INITIALLY DEFERRED'
-            for parent in table.parents
-        ),
+        *(f'FOREIGN KEY ("{parent.key}") REFERENCES {parent.name}' for parent in table.parents),
     ]
     indexes = (
         f'CREATE INDEX {table.name}_by_{name} ON {table.name} ("{name}")'
@@ -164,7 +160,10 @@ class _Staged(NamedTuple):
 
 def _stage(snapshot: Snapshot, database: Database, table: StarTable, staging: str) -> _Staged:
     rows = read_model(snapshot, table)
-    writer = rows.write.options(numPartitions=database.connections, batchsize=10_000)
+    if table is FACT_SALES:
+        with _transaction(snapshot.spark, database) as transaction:
+            transaction.execute(_definition(database, table, staging))
+    writer = rows.write.mode("append").options(numPartitions=database.connections, batchsize=10_000)
     writer.jdbc(database.url, staging, properties=dict(database.properties))
     return _Staged(staging, rows.count())
 
@@ -178,15 +177,23 @@ def _insertion(database: Database, table: StarTable, staging: str, distinct: boo
     return f"INSERT INTO {table.name} ({names}) {select} {values} FROM {staging}"
 
 
+def _renaming(database: Database, name: str, new_name: str) -> str:
+    if database.url.startswith("jdbc:derby:"):
+        return f"RENAME TABLE {name} TO {new_name}"
+    return f"ALTER TABLE {name} RENAME TO {new_name}"
+
+
 def _replacement(
     transaction: _Transaction, database: Database, table: StarTable, staged: _Staged, keep: bool
 ) -> list[str]:
     # A task that is retried after its commit has staged its rows twice.
     doubled = transaction.count_rows(staged.name) > staged.rows
+    if table is FACT_SALES and not doubled:
+        return [_renaming(database, staged.name, table.name), *_keys_and_indexes(table)]
     insertion = _insertion(database, table, staged.name, distinct=doubled)
     if not transaction.has_table(table.name):
         # Indexes are built far faster over a full table than row by row.
-        return [_definition(database, table), insertion, *_keys_and_indexes(table)]
+        return [_definition(database, table, table.name), insertion, *_keys_and_indexes(table)]
     same_key = f' WHERE "{table.key}" IN (SELECT "{table.key}" FROM {staged.name})'
     return [f"DELETE FROM {table.name}{same_key if keep else ''}", insertion]
 
@@ -206,9 +213,10 @@ def publish_to_database(snapshot: Snapshot, database: Database, keep_parents: bo
     try:
         staged = [_stage(snapshot, database, table, staging[table.name]) for table in STAR]
         with _transaction(spark, database) as transaction:
+            if transaction.has_table(FACT_SALES.name):
+                transaction.execute(f"DROP TABLE {FACT_SALES.name}")
             for table, rows in zip(STAR, staged, strict=True):
-                keep = keep_parents and table is not FACT_SALES
-                transaction.execute(*_replacement(transaction, database, table, rows, keep))
+                transaction.execute(*_replacement(transaction, database, table, rows, keep_parents))
     finally:
         with _transaction(spark, database) as transaction:
             made = filter(transaction.has_table, staging.values())
