@@ -13,7 +13,6 @@ from salesmart.operators.joins import lookup
 from salesmart.operators.ordered import running_totals, sum_before, with_previous
 from salesmart.storage.scratch import Scratch
 
-_BLOCK_BITS = 18
 _ENDED = -1
 
 
@@ -43,17 +42,18 @@ def _with_second_half(suffixes: DataFrame, depth: int) -> DataFrame:
     return suffixes.withColumns({"second": F.when(unsettled, second), "in_use": in_use})
 
 
-def _refined(suffixes: DataFrame, depth: int) -> DataFrame:
+def _refined(suffixes: DataFrame, depth: int, block_bits: int) -> DataFrame:
     """Rank by ``depth`` symbols, given the ranks of both halves.
 
     A rank is the number of smaller suffixes, so a group splits without touching any other. A suffix
-    is settled once it is alone in its group, or has been compared to its end.
+    is settled once it is alone in its group, or has been compared to its end. The smaller ones are
+    counted within blocks of second ranks and then over the blocks, so no task gets a whole group.
     """
     groups = (
         suffixes.where(F.isnotnull("second"))
         .groupBy("rank", "second")
         .agg(F.count("*").alias("members"))
-        .withColumn("block", F.coalesce(F.shiftright("second", _BLOCK_BITS), F.lit(0)))
+        .withColumn("block", F.coalesce(F.shiftright("second", block_bits), F.lit(0)))
     )
     earlier_blocks = sum_before("members", Window.partitionBy("rank").orderBy("block"))
     blocks = groups.groupBy("rank", "block").agg(F.sum("members").alias("members"))
@@ -78,14 +78,15 @@ def rank_suffixes(symbols: DataFrame, scratch: Scratch) -> DataFrame:
     A ``symbol`` must be at least the one below it plus that one's number of rows. Each pass doubles
     the compared length, and a sequence leaves the passes when all its suffixes are settled.
     """
-    suffixes, depth, finished = _ranked_by_symbol(symbols), 1, []
+    suffixes, depth, total, finished = _ranked_by_symbol(symbols), 1, 0, []
     while True:
         paired = scratch.keep(_with_second_half(suffixes, depth))
         finished.append(paired.where("not in_use"))
+        total = total or paired.count()
         if paired.where("in_use").isEmpty():
             return union_all(finished).drop("second", "in_use")
         depth *= 2
-        suffixes = _refined(paired.where("in_use"), depth)
+        suffixes = _refined(paired.where("in_use"), depth, block_bits=total.bit_length() // 2)
 
 
 def _matched_lengths(pairs: DataFrame, symbols: DataFrame) -> DataFrame:

@@ -31,12 +31,13 @@ def brute_force(texts, min_lines, min_chars):
     return results
 
 
-def test_ranks_and_common_prefixes_are_those_of_the_sorted_suffixes(spark, monkeypatch):
-    monkeypatch.setattr(suffix_array, "_BLOCK_BITS", 3)
+def test_ranks_and_common_prefixes_are_those_of_the_sorted_suffixes(spark):
     draw = random.Random(0)
     sequences = ["a" * 13, "ab" * 6, *["abaabab"] * 3]
     sequences += ["".join(draw.choices("aaabbc ", k=14)) for _ in range(30)]
-    places = {(doc, at): c for doc, text in enumerate(sequences) for at, c in enumerate(text) if c != " "}
+    places = {
+        (doc, at): c for doc, text in enumerate(sequences) for at, c in enumerate(text) if c != " "
+    }
     counts = Counter(places.values())
     symbols = dict(zip("abc", accumulate((counts[c] for c in "ab"), initial=0), strict=True))
     rows = [(doc, at, symbols[c]) for (doc, at), c in places.items()]
@@ -51,8 +52,9 @@ def test_ranks_and_common_prefixes_are_those_of_the_sorted_suffixes(spark, monke
     ]
 
     with Scratch(spark) as scratch:
-        ranked = suffix_array.rank_suffixes(frame(spark, rows, "doc int, at int, symbol long"), scratch)
-        found = suffix_array.with_common_prefixes(ranked, scratch).select("rank", "doc", "at", "lcp")
+        table = frame(spark, rows, "doc int, at int, symbol long")
+        ranked = suffix_array.rank_suffixes(table, scratch)
+        found = suffix_array.with_common_prefixes(ranked, scratch)["rank", "doc", "at", "lcp"]
         assert sorted(found.collect()) == expected
 
 
@@ -70,9 +72,11 @@ def test_random_lines_lose_what_a_search_of_all_runs_deletes(spark):
 
 
 def test_maximal_runs_are_listed_with_their_first_copy(spark):
-    rows = [(5, "x\na\nb\nc\nd\ny"), (2, "a\nb\nc\nd\nz"), (9, "w\n\nv\na\nb\n\nc\nd"), (7, "a\nq\nc")]
+    rows = [(5, "x\na\nb\nc\nd\ny"), (2, "a\nb\nc\nd\nz"), (9, "w\n\nv\na\nb\n\nc\nd")]
+
+    runs = repeated_runs(documents(spark, [*rows, (7, "a\nq\nc")]))
 
-    assert sorted(repeated_runs(documents(spark, rows)).collect()) == [(5, 1, 4, 3, 2), (9, 2, 4, 3, 2)]
+    assert sorted(runs.collect()) == [(5, 1, 4, 3, 2), (9, 2, 4, 3, 2)]
 
 
 def test_odd_rows_and_other_columns_have_defined_results(spark):
