@@ -53,9 +53,10 @@ def _line_ids(docs: DataFrame, scratch: Scratch) -> DataFrame:
 def _later_copies(docs: DataFrame, min_lines: int, min_chars: int, scratch: Scratch) -> DataFrame:
     """The suffixes that begin with a long enough run which also stands somewhere earlier."""
     suffixes = with_common_prefixes(rank_suffixes(_line_ids(docs, scratch), scratch), scratch)
+    suffixes = suffixes.withColumn("so_far", F.sum("chars").over(along_sequence()))
 
     def if_long_enough(lines: int) -> Column:
-        chars = F.sum("chars").over(along_sequence().rowsBetween(0, lines - 1))
+        chars = F.lead("so_far", lines - 1).over(along_sequence()) - F.expr("so_far - chars")
         return F.when(chars >= min_chars, lines)
 
     depths = F.array(*map(if_long_enough, range(1, min_lines)), F.lit(min_lines))

@@ -29,15 +29,15 @@ def _ranked_by_symbol(symbols: DataFrame) -> DataFrame:
         "*", unbroken.alias("run"), F.when(follows, F.lag("symbol").over(along)).alias("before")
     )
     length = F.max("at").over(Window.partitionBy("doc", "run")) - F.col("at") + 1
-    fresh = {"length": length, "rank": F.col("symbol"), "settled_at": F.lit(None).cast("int")}
-    return marked.withColumns(fresh).drop("run")
+    measured = marked.withColumn("length", length).drop("run")
+    return measured.selectExpr("*", "symbol as rank", "1 as parted_at", "false as settled")
 
 
 def _with_second_half(suffixes: DataFrame, depth: int) -> DataFrame:
     """Add ``second``: for an unsettled suffix, the rank of the one ``depth`` symbols on."""
     further_on = F.lead("rank", depth).over(along_sequence())
     second = F.when(F.col("length") > depth, further_on).otherwise(_ENDED)
-    unsettled = F.isnull("settled_at")
+    unsettled = ~F.col("settled")
     in_use = F.bool_or(unsettled).over(Window.partitionBy("doc"))
     return suffixes.withColumns({"second": F.when(unsettled, second), "in_use": in_use})
 
@@ -48,6 +48,7 @@ def _refined(suffixes: DataFrame, depth: int, block_bits: int) -> DataFrame:
     A rank is the number of smaller suffixes, so a group splits without touching any other. A suffix
     is settled once it is alone in its group, or has been compared to its end. The smaller ones are
     counted within blocks of second ranks and then over the blocks, so no task gets a whole group.
+    ``parted_at`` is the depth at which a group was told apart from the one before it.
     """
     groups = (
         suffixes.where(F.isnotnull("second"))
@@ -63,10 +64,10 @@ def _refined(suffixes: DataFrame, depth: int, block_bits: int) -> DataFrame:
         .join(blocks.select("rank", "block", earlier_blocks.alias("earlier")), ["rank", "block"])
         .selectExpr("rank", "second", "members", "earlier + in_block as smaller")
     )
-    settles = F.when((F.col("members") == 1) | (F.col("length") < depth), depth)
     updated = {
         "rank": F.col("rank") + F.coalesce("smaller", F.lit(0)),
-        "settled_at": F.coalesce("settled_at", settles),
+        "parted_at": F.when(F.col("smaller") > 0, depth).otherwise(F.col("parted_at")),
+        "settled": F.col("settled") | (F.col("members") == 1) | (F.col("length") < depth),
     }
     split = lookup(suffixes, shifts, "rank", "second", how="left")
     return split.withColumns(updated).drop("members", "smaller")
@@ -90,15 +91,19 @@ def rank_suffixes(symbols: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _matched_lengths(pairs: DataFrame, symbols: DataFrame) -> DataFrame:
-    """``matched``: how many symbols each suffix has in common with its ``neighbour``."""
-    most = F.least("length", "settled_at", "neighbour.length", "neighbour.settled_at")
-    steps = pairs.select(
+    """``matched``: how many symbols each suffix has in common with its ``neighbour``.
+
+    Two that parted at some depth agree on the first half of it, so only the rest is compared, and
+    that is never longer than what they have in common.
+    """
+    bounded = pairs.selectExpr(
         "doc",
-        F.col("at").alias("start"),
+        "at as start",
         "neighbour",
-        most.alias("most"),
-        F.explode(F.sequence(F.lit(0), most - 1)).alias("step"),
+        "if(rank = neighbour.rank, length, shiftright(parted_at, 1)) as known",
+        "least(2 * known - 1, length, neighbour.length) as most",
     )
+    steps = bounded.withColumn("step", F.expr("explode(sequence(known - 1, most - 1))"))
     own = lookup(steps.withColumn("at", F.expr("start + step")), symbols, "at", "doc")
     moved = own.selectExpr(
         "struct(doc, start as at) as suffix",
@@ -120,7 +125,7 @@ def with_common_prefixes(ranked: DataFrame, scratch: Scratch) -> DataFrame:
     the suffix before. Only the other pairs are compared, and their lengths add up to O(n log n)
     (Kärkkäinen, Manzini and Puglisi, 2009).
     """
-    entries = ranked.withColumn("entry", F.struct("doc", "at", "before", "length", "settled_at"))
+    entries = ranked.withColumn("entry", F.struct("doc", "at", "before", "length", "rank"))
     in_order = with_previous(entries, "entry", ["rank", "doc", "at"], group="symbol")
     neighboured = scratch.keep(
         in_order.withColumn("neighbour", F.get("previous", 0)).drop("entry", "previous")

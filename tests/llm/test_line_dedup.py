@@ -11,7 +11,7 @@ from salesmart.llm import jobs, suffix_array
 from salesmart.llm.line_dedup import delete_repeated_runs, repeated_runs
 from salesmart.llm.tables import read_table
 from salesmart.storage.scratch import Scratch
-from tests.llm.corpora import CLASHING, by_id, documents, frame, with_clashing_columns
+from tests.llm.corpora import CLASHING, by_id, documents, fragile, frame, with_clashing_columns
 
 
 def brute_force(texts, min_lines, min_chars):
@@ -66,7 +66,7 @@ def test_random_lines_lose_what_a_search_of_all_runs_deletes(spark):
         for doc_id in draw.sample(range(1000), 150)
     }
 
-    found = delete_repeated_runs(documents(spark, texts.items()), min_lines=3, min_chars=12)
+    found = delete_repeated_runs(fragile(documents(spark, texts.items())), 3, 12)
 
     assert by_id(found, "text") == brute_force(texts, 3, 12)
 
@@ -79,6 +79,14 @@ def test_maximal_runs_are_listed_with_their_first_copy(spark):
     assert sorted(runs.collect()) == [(5, 1, 4, 3, 2), (9, 2, 4, 3, 2)]
 
 
+def test_long_copies_over_two_kinds_of_line_are_not_compared_pair_by_pair(spark):
+    lines = [*"{{}}{", *random.Random(2).choices("{}", k=30_000)]
+
+    found = delete_repeated_runs(documents(spark, [(each, "\n".join(lines)) for each in (1, 2)]))
+
+    assert found.collect() == [(1, "{\n{\n}\n}", 30_001), (2, "", 30_005)]
+
+
 def test_odd_rows_and_other_columns_have_defined_results(spark):
     long = "word " * 300_000
     unique = "\n".join(map(str, range(50_000)))
