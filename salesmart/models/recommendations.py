@@ -82,6 +82,13 @@ def _weighted(past: DataFrame, products: DataFrame) -> DataFrame:
     return described.withColumns({name: F.floor(w * _UNIT) + 1 for name, w in weights.items()})
 
 
+def _best_sellers(links: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """The most popular products that each customer lacks, with their ``share``."""
+    lacking = materialize(first_free(links, ["customer_id"], "place", count))
+    named = lookup(lacking, products, "place", sampled=lacking)
+    return materialize(named.select(*_PURCHASE, "share"))
+
+
 def _community_charts(links: DataFrame) -> DataFrame:
     """Each community's products with their ``score`` and ``place``.
 
@@ -93,7 +100,7 @@ def _community_charts(links: DataFrame) -> DataFrame:
     sizes = links.groupBy("community").agg((F.sum("say") / _UNIT + _PRIOR_PURCHASES).alias("size"))
     unsold = 1 - _TASTE + _TASTE * _PRIOR_PURCHASES / F.col("size")
     score = unsold * F.col("share") + _TASTE * F.col("said") / F.col("size")
-    scored = lookup(bought, sizes, "community").select(
+    scored = lookup(bought, sizes, "community", sampled=bought).select(
         "community", "product_id", score.alias("score"), unsold.alias("unsold"), F.expr("1 as one")
     )
     ranked = running_totals(scored, ["one"], [F.desc("score"), "product_id"], ["community"])
@@ -109,10 +116,9 @@ def recommend(bought: DataFrame, count: int = 5, passes: int = 3) -> Suggestions
     past = bought.where("bought_before").select(*_PURCHASE)
     products = materialize(_popularity(past))
     links = materialize(_weighted(past, products))
-    lacking = first_free(links, ["customer_id"], "place", count)
     best_sellers, members = run_together(
         past.sparkSession,
-        lambda: materialize(lookup(lacking, products, "place").select(*_PURCHASE, "share")),
+        lambda: _best_sellers(links, products, count),
         lambda: communities(links, "customer_id", "product_id", passes),
     )
     links = lookup(links.drop("place"), members, "customer_id", sampled=links)

@@ -18,7 +18,7 @@ def _choices(votes: DataFrame, node: str, total: int, scratch: Scratch) -> DataF
     tallies = scratch.keep(votes.groupBy(node, "community").agg(weight))
     received = tallies.groupBy(node).agg(F.sum("weight").alias("received"))
     shares = tallies.groupBy("community").agg((F.sum("weight") / total).alias("share"))
-    compared = lookup(lookup(tallies, shares, "community"), received, node)
+    compared = lookup(lookup(tallies, shares, "community", sampled=tallies), received, node)
     best = F.expr("min_by(community, (received * share - weight, community)) as community")
     return compared.groupBy(node).agg(best)
 
