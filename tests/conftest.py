@@ -1,7 +1,9 @@
 """The Spark session and the landing folders that the tests share."""
 
+import inspect
 import os
 import shutil
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -26,6 +28,8 @@ _SPREAD = {
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+_SHARED = {"spark", "small_dir", "medium_dir", "large_dir", "tiny_dir", "messy_dir", "empty_dir"}
+_OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -101,3 +105,44 @@ def warehouse_dir(spark, tiny_dir, tmp_path_factory):
 def warehouse(spark, warehouse_dir, tmp_path):
     """A copy of the tiny shop's warehouse that the test may change."""
     return Store(spark, str(shutil.copytree(warehouse_dir, tmp_path / "warehouse")))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def side_by_side(request, tmp_path_factory):
+    """Run the tests of a module so marked in threads, since each leaves most cores idle.
+
+    The mark names the module's fixtures that its tests may share. A test that needs any other, as
+    one that changes settings does, runs alone afterwards.
+    """
+    mark = request.node.get_closest_marker("side_by_side")
+    if mark is None:
+        return
+    spark, shared = request.getfixturevalue("spark"), _SHARED | set(mark.args)
+
+    def own_warehouse(folder):
+        original = request.getfixturevalue("warehouse_dir")
+        return Store(spark, str(shutil.copytree(original, folder / "warehouse")))
+
+    makers = {
+        "tmp_path": lambda folder: folder,
+        "store": lambda folder: Store(spark, str(folder / "store")),
+        "warehouse": own_warehouse,
+    }
+    with ThreadPoolExecutor(6) as pool:
+        for item in (item for item in request.session.items if item.path == request.path):
+            given = dict(item.callspec.params) if hasattr(item, "callspec") else {}
+            needed = set(inspect.signature(item.obj).parameters) - set(given)
+            if needed <= shared | set(makers):
+                folder = tmp_path_factory.mktemp("test")
+                given |= {name: request.getfixturevalue(name) for name in needed & shared}
+                given |= {name: makers[name](folder) for name in needed - shared}
+                item.stash[_OUTCOME] = pool.submit(item.obj, **given)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Report a test that has run side by side with others, instead of running it again."""
+    if _OUTCOME in pyfuncitem.stash:
+        pyfuncitem.stash[_OUTCOME].result()
+        return True
+    return None

@@ -19,6 +19,8 @@ from salesmart.warehouse.jobs import csv_files_load, csv_to_warehouse_load
 from tests.compare import assert_matches_statement, assert_rows
 from tests.shops import Shop, messy_shop, tiny_shop
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.fixture
 def csv_dir(tmp_path):

@@ -15,6 +15,8 @@ from salesmart.storage.store import Store
 from tests.compare import assert_rows, select
 from tests.shops import Shop, messy_shop
 
+pytestmark = pytest.mark.side_by_side
+
 _HALF_YEAR = "2024-07-01"
 _PURCHASES = "SELECT customer_id, product_id FROM completed_sales"
 

@@ -16,6 +16,8 @@ from salesmart.streaming.sink import BATCHES_PER_COMPACTION, drain, store_sink
 from tests.compare import assert_matches_statement, assert_rows
 from tests.shops import LANDED_TABLES, Shop, land_file, messy_shop
 
+pytestmark = pytest.mark.side_by_side
+
 ITEM_ROWS, ORDER_ROWS = landed_table(ORDER_ITEMS), landed_table(ORDERS)
 SEEN = Table("seen", {"order_id": "bigint"})
 

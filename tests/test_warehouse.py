@@ -41,6 +41,8 @@ from salesmart.warehouse.stored import NoWarehouseError, StoredMart, read_model
 from tests.compare import assert_rows
 from tests.shops import Shop, land_file, tiny_shop
 
+pytestmark = pytest.mark.side_by_side("tiny", "changing", "refreshed")
+
 _LATER = date(2024, 6, 1)
 
 
