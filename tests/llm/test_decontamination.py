@@ -2,11 +2,15 @@
 
 import re
 
+import pytest
+
 from salesmart.llm import jobs
 from salesmart.llm.decontamination import drop_contaminated, find_contamination
 from salesmart.llm.tables import read_table
 from tests.llm.corpora import Prose, by_id, documents, frame, with_clashing_columns
 
+pytestmark = pytest.mark.side_by_side
+
 ITEMS = "item_id long, text string"
 FORM = (
     "{} walks {} {} to school and {} rides {} {} to work. "

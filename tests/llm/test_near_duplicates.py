@@ -15,18 +15,18 @@ from salesmart.llm.probminhash import shingle_sets, signatures, similarity, simi
 from salesmart.llm.tables import read_table
 from tests.llm.corpora import CLASHING, Prose, by_id, documents, fragile, with_clashing_columns
 
+pytestmark = pytest.mark.side_by_side
+
 
 def weighted_shingles(text):
     words = re.findall(r"[^\W_]+", text.casefold())
-    counts = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
+    counts = Counter(" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
     return {shingle: 1 + math.log(count) for shingle, count in counts.items()}
 
 
 def probability_jaccard(x, y):
-    return sum(
-        1 / sum(max(x.get(j, 0) / x[i], y.get(j, 0) / y[i]) for j in x.keys() | y.keys())
-        for i in x.keys() & y.keys()
-    )
+    xs, ys = (np.array([each.get(j, 0) for j in x | y]) for each in (x, y))
+    return sum(1 / np.maximum(xs / x[i], ys / y[i]).sum() for i in x.keys() & y.keys())
 
 
 def brute_force(texts):

@@ -7,6 +7,8 @@ import corpus_pipeline
 from salesmart.llm.tables import model_file
 from tests.llm.corpora import CLASHING, DOCUMENTS, Prose, frame, with_clashing_columns
 
+pytestmark = pytest.mark.side_by_side
+
 PROSE = Prose()
 ITEM, FOOTER, ARTICLE, NOTE = (PROSE.text(count) for count in (20, 15, 200, 30))
 TEXTS = {
@@ -22,23 +24,20 @@ TEXTS = {
 }
 
 
-@pytest.fixture
-def land(spark, tmp_path):
-    def write(rows):
-        docs = with_clashing_columns(frame(spark, rows, DOCUMENTS))
-        docs.write.parquet(str(tmp_path / "documents.parquet"))
-        items = frame(spark, [(1, ITEM)], "item_id long, text string")
-        items.write.parquet(str(tmp_path / "benchmark.parquet"))
-        return str(tmp_path)
-
-    return write
+def land(spark, folder, rows) -> str:
+    docs = with_clashing_columns(frame(spark, rows, DOCUMENTS))
+    docs.write.parquet(str(folder / "documents.parquet"))
+    items = frame(spark, [(1, ITEM)], "item_id long, text string")
+    items.write.parquet(str(folder / "benchmark.parquet"))
+    return str(folder)
 
 
-def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, land):
+def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     rows = [(each, text, each and "xx", None, len(text or "")) for each, text in TEXTS.items()]
+    folder = land(spark, tmp_path, [*rows, rows[1]])
     library = SentencePieceProcessor(model_file=model_file())
 
-    result = corpus_pipeline.run(spark, land([*rows, rows[1]])).orderBy("doc_id").collect()
+    result = corpus_pipeline.run(spark, folder).orderBy("doc_id").collect()
 
     kept = [(None, TEXTS[None]), (1, TEXTS[1]), (2, NOTE)]
     assert [(row.doc_id, row.text) for row in result] == kept
@@ -48,8 +47,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, land):
         assert {row[name] for name in CLASHING} == {"mine"}
 
 
-def test_the_stages_keep_their_columns_also_without_rows(spark, land):
-    folder = land([])
+def test_the_stages_keep_their_columns_also_without_rows(spark, tmp_path):
+    folder = land(spark, tmp_path, [])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
 
     *cleaned, encoded = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
