@@ -139,7 +139,7 @@ def rehearse_refusals(store: Store, old: Sources, new: Sources) -> DataFrame:
         except OrphanedSalesError as refusal:
             log.info("attempt %d: %s", attempt, refusal)
             orphaned = refusal.sales
-        verdict = (f"{attempt} as attempt", f"{orphaned}L as orphaned_sales")
+        outcome = (f"{attempt} as attempt", f"{orphaned}L as orphaned_sales")
         counts = _stored_rows(store.snapshot())
-        outcomes.append(counts.selectExpr(*verdict, f"{not orphaned} as applied", "*"))
+        outcomes.append(counts.selectExpr(*outcome, f"{not orphaned} as applied", "*"))
     return union_all(outcomes)
