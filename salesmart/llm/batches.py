@@ -20,11 +20,18 @@ from salesmart.storage.scratch import Scratch
 # A task's working arrays are a fixed multiple of one slice, or of one text if that is longer.
 SLICE_BYTES = 1 << 19
 _BYTES_PER_ROW = 256
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "salesmart-modules.zip"
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable in the executors' Python workers, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library to the executors' Python workers, and have them fed in small batches.
+
+    A batch lies in memory several times over, outside the JVM's heap. A limit that the session has
+    set is left as it is.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "8m")
     context = spark.sparkContext
     if any(name.endswith(_ARCHIVE) for name in context.listFiles):
         return
@@ -69,7 +76,7 @@ def flat_map_texts(
     ``compute`` gets whole texts, null as empty. It returns the index of the text that each new row
     belongs to, and the new columns. A new column takes the place of a kept one of its name.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     added = StructType.fromDDL(schema)
     kept = [name for name in keep if name.lower() not in added.names]
     source = docs.select(*(f"`{name.replace('`', '``')}`" for name in kept), readable_text())

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import bounds_of, owners_of
-from salesmart.llm.batches import map_texts, readable_text, ship_library, slices
+from salesmart.llm.batches import map_texts, prepare_workers, readable_text, slices
 from salesmart.llm.words import code_points, folding
 
 UNDETERMINED = "und"
@@ -191,7 +191,7 @@ def fit_languages(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
     Repeated rows count again. The model takes half a megabyte per language whatever the size of
     the corpus, and more than ``max_languages`` are refused with an error.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = docs.where(F.isnotnull("lang"))
     names = sorted(row.lang for row in labelled.select("lang").distinct().take(max_languages + 1))
     if len(names) > max_languages:

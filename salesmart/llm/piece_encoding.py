@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import as_lists, bounds_of
-from salesmart.llm.batches import map_texts, ship_library
+from salesmart.llm.batches import map_texts, prepare_workers
 from salesmart.llm.vocabulary import REMEMBERED, SEGMENTED_BYTES, SPACE_MARK, Vocabulary
 
 # Each byte that is no part of a valid character decodes to one replacement character.
@@ -159,7 +159,7 @@ def encode_texts(docs: DataFrame, model_path: str, keep: Sequence[str] = ("doc_i
 
 def decode_ids(rows: DataFrame, model_path: str) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids``. Nulls and control ids stand for no text."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     model = Path(model_path).read_bytes()
 
     @F.arrow_udf("string")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import bounds_of
-from salesmart.llm.batches import ship_library
+from salesmart.llm.batches import prepare_workers
 
 # Queries descend in groups of this size and share their reads of the lists.
 _QUERIES_AT_ONCE = 128
@@ -151,7 +151,7 @@ def top_k(
     def search(asking: pa.Table, block: pa.Table) -> pa.Table:
         return _search_block(asking, block, k)
 
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     query_blocks, blocks = (max(ceil(each.count() / block_rows), 1) for each in (queries, vectors))
     distinct = quantized(queries, scale).distinct()
     asked = _in_tiles(distinct, "query_block", query_blocks, "block", blocks)
