@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,15 @@ SLICE_BYTES = 1 << 19
 _BYTES_PER_ROW = 256
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "salesmart-modules.zip"
+_shipping = Lock()
+
+
+def _library_archive() -> bytes:
+    package, content = Path(__file__).parents[1], io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    return content.getvalue()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -32,17 +42,11 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, "8m")
-    context = spark.sparkContext
-    if any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    package = Path(__file__).parents[1]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    path = f"{Scratch(spark).path}/{_ARCHIVE}"
-    files.write_new_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    with _shipping:
+        if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            path = f"{Scratch(spark).path}/{_ARCHIVE}"
+            files.write_new_bytes(spark, path, _library_archive())
+            spark.sparkContext.addPyFile(path)
 
 
 def readable_text() -> Column:
@@ -50,15 +54,13 @@ def readable_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit(""))).alias("text")
 
 
-def slices(
-    batches: Iterator[pa.RecordBatch], texts: int = 1, size: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that their last ``texts`` columns hold about ``size`` bytes."""
+def slices(batches: Iterator[pa.RecordBatch], texts: int = 1) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, to about ``SLICE_BYTES`` in their last ``texts`` columns."""
     for batch in batches:
         if not batch.num_rows:
             continue
         lengths = sum(pc.binary_length(column).to_numpy() for column in batch.columns[-texts:])
-        filled = np.cumsum(lengths + _BYTES_PER_ROW, dtype=np.int64) // size
+        filled = np.cumsum(lengths + _BYTES_PER_ROW, dtype=np.int64) // SLICE_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), batch.num_rows]
         for start, end in pairwise(cuts):
             yield batch.slice(start, end - start)
@@ -69,7 +71,6 @@ def flat_map_texts(
     compute: Callable[[list[str]], tuple[np.ndarray, Sequence]],
     schema: str,
     keep: Sequence[str],
-    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Any number of rows per text: the columns ``keep``, then those of ``schema``.
 
@@ -84,7 +85,9 @@ def flat_map_texts(
     types = [to_arrow_type(field.dataType) for field in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, size=slice_bytes):
+        # Arrow's own allocator would keep freed memory from NumPy for as long as the worker lives.
+        pa.set_memory_pool(pa.system_memory_pool())
+        for part in slices(batches):
             *carried, texts = part.columns
             owners, columns = compute(texts.to_pylist())
             typed = [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)]
@@ -99,9 +102,6 @@ def map_texts(
     compute: Callable[[list[str]], Sequence],
     schema: str,
     keep: Sequence[str],
-    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Like :func:`flat_map_texts`, where ``compute`` returns columns with one value per text."""
-    return flat_map_texts(
-        docs, lambda texts: (np.arange(len(texts)), compute(texts)), schema, keep, slice_bytes
-    )
+    return flat_map_texts(docs, lambda texts: (np.arange(len(texts)), compute(texts)), schema, keep)

@@ -9,9 +9,8 @@ Every input row gives one output row, repeated rows too. Only the columns in ``k
 along, nulls included, and a result column replaces a kept one of its name. Nothing is shuffled.
 """
 
-from array import array
-from collections.abc import Sequence
-from functools import lru_cache
+from collections.abc import Callable, Sequence
+from functools import lru_cache, partial
 from itertools import pairwise
 from math import inf
 from pathlib import Path
@@ -24,12 +23,24 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import as_lists, bounds_of
 from salesmart.llm.batches import map_texts, prepare_workers
-from salesmart.llm.vocabulary import REMEMBERED, SEGMENTED_BYTES, SPACE_MARK, Vocabulary
+from salesmart.llm.vocabulary import REMEMBERED, SPACE_MARK, SegmentMemory, Vocabulary
 
 # Each byte that is no part of a valid character decodes to one replacement character.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 
+class _Memo(dict):
+    """A dict that computes what it lacks."""
+
+    __slots__ = ("_compute",)
+
+    def __init__(self, compute: Callable[[str], object]):
+        self._compute = compute
+
+    def __missing__(self, key: str) -> object:
+        return self.setdefault(key, self._compute(key))
+
+
 class BacktrackingEncoder:
     """Turns texts into the ids that merging by score would give."""
 
@@ -40,8 +51,8 @@ class BacktrackingEncoder:
         pieces = vocabulary.ids
         self._matches = vocabulary.automaton((len(piece) - 1, piece) for piece in pieces)
         self._shorter = {piece: self._longest_proper_prefix(piece) for piece in pieces}
-        self._compatible = lru_cache(REMEMBERED)(self._survive_merging)
-        self._packed_ids = lru_cache(REMEMBERED)(self._encode_segment)
+        self._compatible = _Memo(lambda left: _Memo(partial(self._survive_merging, left)))
+        self._memory = SegmentMemory(self._encode_segment, pa.list_(pa.int32()))
 
     def _longest_proper_prefix(self, piece: str) -> str:
         prefix = piece[:-1]
@@ -77,29 +88,28 @@ class BacktrackingEncoder:
                 failed[position >> 3] |= 1 << (position & 7)
                 piece = chosen.pop()
                 position -= len(piece)
-            elif failed[end >> 3] >> (end & 7) & 1 or not self._compatible(chosen[-1], piece):
+            elif failed[end >> 3] >> (end & 7) & 1 or not self._compatible[chosen[-1]][piece]:
                 piece = self._shorter.get(piece, "")
             else:
                 chosen.append(piece)
                 position, piece = end, longest[end]
         return chosen[1:]
 
-    def _encode_segment(self, segment: str) -> bytes:
+    def _encode_segment(self, segment: str) -> list[int]:
         known, byte_ids = self._vocabulary.ids, self._vocabulary.byte_ids
-        ids = array("i")
+        ids = []
         for piece in self._split(segment):
             if piece in known:
                 ids.append(known[piece])
             else:
                 ids.extend(byte_ids[byte] for byte in piece.encode())
-        return ids.tobytes()
+        return ids
 
     def encode(self, texts: list[str]) -> pa.ListArray:
+        if sum(map(len, self._compatible.values())) > 2 * REMEMBERED:
+            self._compatible.clear()
         segments = self._vocabulary.segments(texts)
-        packed = list(map(self._packed_ids, segments.distinct))
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        distinct = as_lists(ids, bounds_of(list(map(len, packed))) // ids.itemsize)
-        in_order = distinct.take(segments.order)
+        in_order = self._memory.results(segments.distinct).take(segments.order)
         return as_lists(in_order.values, in_order.offsets.to_numpy()[segments.bounds])
 
 
@@ -154,7 +164,7 @@ def encode_texts(docs: DataFrame, model_path: str, keep: Sequence[str] = ("doc_i
         encoder, _ = _codec(model)
         return [encoder.encode(texts)]
 
-    return map_texts(docs, compute, "token_ids array<int>", keep, SEGMENTED_BYTES)
+    return map_texts(docs, compute, "token_ids array<int>", keep)
 
 
 def decode_ids(rows: DataFrame, model_path: str) -> DataFrame:
@@ -179,4 +189,4 @@ def round_trip(docs: DataFrame, model_path: str, keep: Sequence[str] = ("doc_id"
         ids = encoder.encode(texts)
         return [ids, decoder.decode(ids)]
 
-    return map_texts(docs, compute, "token_ids array<int>, decoded string", keep, SEGMENTED_BYTES)
+    return map_texts(docs, compute, "token_ids array<int>, decoded string", keep)

@@ -13,11 +13,12 @@ from math import inf
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from salesmart.llm.arrays import bounds_of
 from salesmart.llm.batches import map_texts
-from salesmart.llm.vocabulary import REMEMBERED, SEGMENTED_BYTES, Vocabulary
+from salesmart.llm.vocabulary import SegmentMemory, Vocabulary
 
 _UNKNOWN_PENALTY = 10.0
 
@@ -31,7 +32,7 @@ class ViterbiCounter:
         self._matches = vocabulary.automaton((len(each), scores[each], 1) for each in scores)
         self._characters = frozenset(piece for piece in scores if len(piece) == 1)
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
-        self._count = lru_cache(REMEMBERED)(self._count_segment)
+        self._memory = SegmentMemory(self._count_segment, pa.int64())
         if not vocabulary.byte_ids:
             raise ValueError("The model needs byte fallback, so that every text can be counted.")
 
@@ -59,7 +60,7 @@ class ViterbiCounter:
 
     def count(self, texts: list[str]) -> np.ndarray:
         segments = self._vocabulary.segments(texts)
-        counts = np.fromiter(map(self._count, segments.distinct), np.int64)
+        counts = self._memory.results(segments.distinct).to_numpy()
         return np.diff(bounds_of(counts[segments.order])[segments.bounds])
 
 
@@ -76,6 +77,4 @@ def count_tokens(docs: DataFrame, model_path: str, keep: Sequence[str] = ("doc_i
     gives one output row, repeated rows and null ids too, and nothing is shuffled.
     """
     model = Path(model_path).read_bytes()
-    return map_texts(
-        docs, lambda texts: [_counter(model).count(texts)], "n_tokens long", keep, SEGMENTED_BYTES
-    )
+    return map_texts(docs, lambda texts: [_counter(model).count(texts)], "n_tokens long", keep)

@@ -1,30 +1,52 @@
 """The pieces of a SentencePiece model, and the places where a text may be cut without harm."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from salesmart.llm.arrays import bounds_of
 
 SPACE_MARK = "▁"
-# How many segments a worker remembers, and how much text it searches for repeats at a time.
+# How many segments a worker remembers.
 REMEMBERED = 1 << 18
-SEGMENTED_BYTES = 1 << 21
 
 
 class Segments(NamedTuple):
     """Texts in segments: each text is ``distinct[i]`` for the ``i`` in its part of ``order``."""
 
-    distinct: list[str]
+    distinct: pa.Array
     order: np.ndarray
     bounds: np.ndarray
 
 
+class SegmentMemory:
+    """The results for the segments seen last, as Arrow arrays in a tenth of a dict's room."""
+
+    def __init__(self, compute: Callable[[str], object], result_type: pa.DataType):
+        self._compute, self._type = compute, result_type
+        self._rows = self._computed(pa.array([], pa.large_string()))
+
+    def _computed(self, segments: pa.Array) -> pa.Table:
+        results = pa.array(map(self._compute, segments.to_pylist()), self._type)
+        return pa.table({"segment": segments, "result": results})
+
+    def results(self, distinct: pa.Array) -> pa.Array:
+        """The result for each of some distinct segments, computed only for the new ones."""
+        again = pc.is_in(self._rows["segment"], distinct)
+        known = self._rows.filter(again)
+        new = distinct.filter(pc.invert(pc.is_in(distinct, known["segment"])))
+        recent = pa.concat_tables([known, self._computed(new)])
+        older = self._rows.filter(pc.invert(again))
+        self._rows = pa.concat_tables([recent, older])[:REMEMBERED].combine_chunks()
+        return recent["result"].combine_chunks().take(pc.index_in(distinct, recent["segment"]))
+
+
 class Vocabulary:
     """The ordinary pieces of a model with their ids and scores.
 
@@ -80,4 +102,4 @@ class Vocabulary:
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content)
         ).dictionary_encode()
         bounds = np.searchsorted(cuts, text_bounds)
-        return Segments(coded.dictionary.to_pylist(), coded.indices.to_numpy(), bounds)
+        return Segments(coded.dictionary, coded.indices.to_numpy(), bounds)
