@@ -7,17 +7,22 @@ Numbers may change freely.
 
 A Bloom filter of fixed size keeps nearly all windows of the corpus out of the shuffle. It lets
 every true match through, however large the benchmark.
+
+Many items may share a stock phrase, such as an instruction, and so may many documents. Those are
+not all paired: of the items with the same stock windows, one stands for the rest, which are aligned
+only with documents that also hold a window of their own. No document is missed by that.
 """
 
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.batches import flat_map_texts
 from salesmart.llm.documents import keyed, packed, with_findings
+from salesmart.llm.expressions import let
 from salesmart.llm.templates import NUMBER, Template, readings
 from salesmart.operators.joins import lookup
 from salesmart.storage.scratch import materialize
@@ -25,6 +30,8 @@ from salesmart.storage.scratch import materialize
 # A window with fewer words than this would match by chance. A placeholder counts as part of one.
 _MIN_WORDS, _WORDS_PER_SLOT = 4, 0.25
 _MOST_OF_IT = 0.85
+# A window that more items than this have is a stock window.
+STOCK_ITEMS = 8
 _FILTER_BITS = 26
 _PROBE_SHIFTS = (0, _FILTER_BITS)
 _WINDOWS = (
@@ -110,13 +117,63 @@ def _likely_windows(docs: DataFrame, of_items: DataFrame, window: int) -> DataFr
     return _windows(keyed(docs), "doc", sorted(widths), choose)
 
 
-def _alignments(of_docs: DataFrame, of_items: DataFrame) -> DataFrame:
+def _needed(min_tokens: int) -> Column:
+    """How many of an item's ``tokens`` a document must hold."""
+    return F.least(F.col("tokens") * _MOST_OF_IT, F.lit(min_tokens))
+
+
+def _stock_windows(of_items: DataFrame) -> DataFrame:
+    holders = of_items.groupBy("window", "reading").agg(F.count_distinct("item").alias("items"))
+    common = holders.where(F.col("items") > STOCK_ITEMS)
+    return lookup(of_items, common, "window", "reading", how="left_semi")
+
+
+def _represented(stock: DataFrame, min_tokens: int) -> DataFrame:
+    """The stock windows of the items for which one with a lower id can stand.
+
+    That takes the same windows at the same distances, names and units that recur in the same
+    pattern, and the same number of tokens needed. Such windows then convict the same documents.
+    """
+
+    def distances(windows: Column) -> Column:
+        return F.transform(windows, lambda each: each["start"] - windows[0]["start"])
+
+    def first_uses(slots: Column) -> Column:
+        return F.transform(slots, lambda slot: F.array_position(slots, slot))
+
+    in_order = F.sort_array(F.collect_list(F.struct("start", "window", "slots")))
+    bound = F.filter(F.flatten("windows.slots"), lambda slot: slot["kind"] != NUMBER)
+    traits = ("windows.window", distances(F.col("windows")), let(bound, first_uses))
+    outlines = (
+        stock.groupBy("item", "reading", "tokens")
+        .agg(in_order.alias("windows"))
+        .select("item", "reading", F.xxhash64(_needed(min_tokens), *traits).alias("outline"))
+    )
+    firsts = outlines.groupBy("outline", "reading").agg(F.min("item").alias("first"))
+    later = lookup(outlines, firsts, "outline", "reading").where("item != first")
+    return stock.join(later, ["item", "reading"], "left_semi")
+
+
+def _matches(of_docs: DataFrame, of_items: DataFrame, min_tokens: int) -> DataFrame:
+    """The documents' windows beside equal ones of the items, without pairing by stock phrases."""
+    found = of_docs.selectExpr("doc", "reading", "window", "start as found_at", "slots as filled")
+    stock = materialize(_stock_windows(of_items))
+    if stock.isEmpty():
+        return lookup(found, of_items, "window", "reading")
+    found, deferred = materialize(found), materialize(_represented(stock, min_tokens))
+    searched = of_items.join(deferred, ["item", "reading", "start"], "left_anti")
+    direct = lookup(found, searched, "window", "reading")
+    suspects = direct.select("doc", "item", "reading").distinct()
+    wanted = lookup(suspects, deferred, "item", "reading")
+    return direct.unionByName(found.join(wanted, ["doc", "window", "reading"]))
+
+
+def _alignments(matches: DataFrame) -> DataFrame:
     """The item's tokens that each consistent alignment ``covered``, and whether a slot changed.
 
     An alignment has at most one match for each window of its item, which bounds the groups.
     """
-    found = of_docs.selectExpr("doc", "reading", "window", "start as found_at", "slots as filled")
-    matches = lookup(found, of_items, "window", "reading").selectExpr(
+    placed = matches.selectExpr(
         "doc",
         "item",
         "reading",
@@ -129,7 +186,7 @@ def _alignments(of_docs: DataFrame, of_items: DataFrame) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_set(name))).alias(name)
         for name in ("covered", "swaps")
     )
-    aligned = matches.groupBy("doc", "item", "reading", "tokens", "offset").agg(*gathered)
+    aligned = placed.groupBy("doc", "item", "reading", "tokens", "offset").agg(*gathered)
     bound = F.filter("swaps", lambda swap: swap["kind"] != NUMBER)
     olds, news = (F.size(F.array_distinct(bound[side])) for side in ("old", "new"))
     changed = F.exists("swaps", lambda swap: swap["old"] != swap["new"])
@@ -138,12 +195,12 @@ def _alignments(of_docs: DataFrame, of_items: DataFrame) -> DataFrame:
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
     of_items = materialize(_item_windows(benchmark, window))
-    aligned = _alignments(_likely_windows(docs, of_items, window), of_items)
+    aligned = _alignments(_matches(_likely_windows(docs, of_items, window), of_items, min_tokens))
     return (
         aligned.withColumn("token", F.explode("covered"))
         .groupBy("doc", "item", "reading", "tokens")
         .agg(F.size(F.collect_set("token")).alias("found"), F.bool_or("changed").alias("changed"))
-        .where(F.col("found") >= F.least(F.col("tokens") * _MOST_OF_IT, F.lit(min_tokens)))
+        .where(F.col("found") >= _needed(min_tokens))
     )
 
 
@@ -155,6 +212,8 @@ def find_contamination(
     An item is in a document if consistent alignments cover ``min_tokens`` of its tokens, or 85 % of
     them. ``coverage`` is the covered part, and ``reworded`` tells that a slot differs. Case and
     punctuation do not count. An item that is nearly all numbers and names is found only verbatim.
+    Where a document holds nothing but wording that more than ``STOCK_ITEMS`` items share, the items
+    that have it alike are reported once, as the one with the lowest id.
 
     Null and empty texts match nothing, nor does an item of fewer than four tokens. Equal items
     count once under their lowest id, and repeated documents once. Null ids stay null, and other

@@ -1,10 +1,11 @@
 """Benchmark items in documents. The questions are made up for the tests."""
 
+import random
 import re
 
 import pytest
 
-from salesmart.llm import jobs
+from salesmart.llm import decontamination, jobs
 from salesmart.llm.decontamination import drop_contaminated, find_contamination
 from salesmart.llm.tables import read_table
 from tests.llm.corpora import Prose, by_id, documents, frame, with_clashing_columns
@@ -78,6 +79,51 @@ def test_a_short_question_full_of_slots_is_found_reworded(spark):
     assert found == [(0, 1, 1.0, True)]
 
 
+def test_an_instruction_that_all_items_share_does_not_pair_them_with_all_documents(spark):
+    prose = Prose()
+    instruction = " ".join(prose.words(15))
+    items = [(each, " ".join([instruction, f"q{each}", *prose.words(14)])) for each in range(200)]
+    texts = [items[77][1], *(f"{instruction} d{each}" for each in range(100))]
+
+    found = leaks(spark, texts, items)
+
+    of_instruction = [(at, 0, 0.5, False) for at in range(len(texts))]
+    assert found == sorted([(0, 77, 1.0, False), *of_instruction])
+
+
+def test_of_a_family_of_questions_the_copied_one_is_named(spark):
+    def question(number, one, other):
+        return FORM.format(one, number, "km", other, number + 1, "km", one, other)
+
+    items = [(each, question(each, "Alice", "Bob")) for each in range(30)]
+    items += [(each, question(each, "Alice", "Alice")) for each in range(30, 60)]
+    texts = [items[17][1], question(99, "Eve", "Max"), question(99, "Eve", "Eve")]
+
+    found = leaks(spark, texts, items)
+
+    assert (0, 17, 1.0, False) in found
+    assert [row for row in found if row.doc_id] == [(1, 0, 1.0, True), (2, 30, 1.0, True)]
+
+
+def test_stand_ins_convict_the_same_documents_as_pairing_all_does(spark, monkeypatch):
+    prose, draw = Prose(), random.Random(0)
+    phrases = [" ".join(prose.words(length)) for length in (4, 6, 9, 11)]
+
+    def text(parts):
+        fillers = ["Ann", "Tom", "3 kg", "5 km", *prose.words(2)]
+        return " ".join(f"{draw.choice(phrases)} {draw.choice(fillers)}" for _ in range(parts))
+
+    items = [(each, text(draw.randint(2, 4))) for each in range(80)]
+    texts = [text(draw.randint(1, 3)) for _ in range(200)]
+    sparing = leaks(spark, texts, items)
+    monkeypatch.setattr(decontamination, "STOCK_ITEMS", len(items))
+    every_pair = leaks(spark, texts, items)
+
+    convicted = {row.doc_id for row in every_pair}
+    assert {row.doc_id for row in sparing} == convicted and 0 < len(convicted) < len(texts)
+    assert {row[:2] for row in sparing} < {row[:2] for row in every_pair}
+
+
 def test_odd_rows_on_both_sides_have_defined_results(spark):
     long = "so it goes " * 200_000 + QUESTION
     clean = [(None, "clean"), (1, None), (2, ""), (5, "clean"), (5, "clean")]
