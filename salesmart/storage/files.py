@@ -72,6 +72,12 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     write_new_bytes(spark, path, text.encode())
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself named and made in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 class TemporaryFolder:
     """A newly made folder with a unique name, removed at the latest when the application ends."""
 

@@ -16,6 +16,8 @@ _PARTITIONS = 4096
 _RANGE = "id_range"
 # For a batch that touches up to this many ranges, Parquet also skips rows within their files.
 _MAX_SPANS = 64
+# Up to this many ids are handed to Parquet as a list, and up to that many are broadcast.
+MAX_LISTED_IDS, MAX_BROADCAST_IDS = 10_000, 5_000_000
 
 
 def ranged_table(name: str, columns: Mapping[str, str], unique: bool = False) -> Table:
@@ -41,3 +43,18 @@ def read_named(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
         within = (f"{name} >= {low} and {name} <= {high}" for _, low, high in spans)
         stored = stored.where(" or ".join(within))
     return stored.join(ids.distinct(), name, "left_semi")
+
+
+def narrowed(stored: DataFrame, rows: DataFrame, key: str, at_most: int) -> DataFrame:
+    """Cut a large table down for a join with ``at_most`` rows, on a whole-number ``key``.
+
+    For a few rows, sorted files are read only in the pages that can hold their ids. For more, the
+    table is scanned but not shuffled. For so many that neither pays, it is returned whole.
+    """
+    ids = rows.select(key).dropna()
+    if at_most <= MAX_LISTED_IDS:
+        listed = ", ".join({f"{each}L" for (each,) in ids.collect()})
+        return stored.where(f"{key} in ({listed})" if listed else "false")
+    if at_most <= MAX_BROADCAST_IDS:
+        return stored.join(F.broadcast(ids), key, "left_semi")
+    return stored

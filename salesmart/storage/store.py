@@ -11,13 +11,13 @@ from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.winners import latest
 from salesmart.storage import files
+from salesmart.storage.retention import own_folders
 from salesmart.storage.scratch import Scratch
 
 
@@ -26,7 +26,7 @@ class Table:
     """A table's name, its columns' SQL types and the integer column that partitions it.
 
     ``generated`` gives the SQL for columns that are worked out from the others as they are written.
-    The files of each partition are sorted by ``sort_by``. A table whose rows are told apart by a
+    The rows of each file are sorted by ``sort_by``. A table whose rows are told apart by a
     ``key`` can be corrected without being rewritten; see :mod:`salesmart.storage.corrections`.
     """
 
@@ -67,11 +67,6 @@ class Table:
 _RECORDED = ("columns", "partition_by", "key", "sort_by")
 
 
-def _new_folder(name: str) -> str:
-    # Named like a text partition, so that one scan can read the partitions of many writes.
-    return f"tables/{name}/write=w{uuid4().hex}"
-
-
 def _partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
@@ -140,10 +135,12 @@ class Draft(Snapshot):
         self._entries[table.name] = {**described, "folders": list(folders)}
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = _new_folder(table.name)
+        folder = own_folders(self.root).new(table.name)
         path = f"{self.root}/{folder}"
         if not table.partition_by:
-            table.conform(rows).write.parquet(path)
+            typed = table.conform(rows)
+            in_order = typed.sortWithinPartitions(table.sort_by) if table.sort_by else typed
+            in_order.write.parquet(path)
             return [folder]
         # Rebalancing gathers a small partition in one file and spreads a large one over tasks.
         place = F.expr(table.generated.get(table.partition_by, table.partition_by))
@@ -194,7 +191,7 @@ class Draft(Snapshot):
 
     def distribute(self, tables: Sequence[Table], rows: DataFrame, target: Column) -> None:
         """Append each row to the unpartitioned table that ``target`` names, in a single pass."""
-        folder = _new_folder("distributed")
+        folder = own_folders(self.root).new("distributed")
         path = f"{self.root}/{folder}"
         rows.withColumn("target", target).write.partitionBy("target").parquet(path)
         written = files.list_names(self.spark, path)
@@ -249,6 +246,8 @@ class Store:
         manifest = {} if from_empty else self._manifest(version)
         yield Draft(self.spark, self.root, manifest)
         files.write_new_text(self.spark, self._manifest_path(version + 1), json.dumps(manifest))
+        published = [folder for entry in manifest["tables"].values() for folder in entry["folders"]]
+        own_folders(self.root).expire(self.spark, published)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish rows as one table, in the place of any earlier ones, and read them back."""

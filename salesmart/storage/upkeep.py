@@ -34,8 +34,8 @@ def compact(store: Store, max_pieces: int = 8) -> list[str]:
 def unused_folders(store: Store) -> list[str]:
     """The folders that only earlier versions or stopped jobs have used.
 
-    The library never deletes them, because it cannot know who still reads them. They are safe to
-    remove while no job is running on the store.
+    The library deletes only those of the running application, after their retention. The others
+    are safe to remove while no job is running on the store.
     """
     snapshot = store.snapshot()
     used = {path for table in snapshot.tables.values() for path in snapshot.paths(table)}

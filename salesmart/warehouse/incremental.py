@@ -26,7 +26,7 @@ from salesmart.plans.mart import ITEM_COLUMNS
 from salesmart.session import run_together
 from salesmart.sources.landing import Sources
 from salesmart.storage.corrections import amend
-from salesmart.storage.ranges import read_named
+from salesmart.storage.ranges import MAX_BROADCAST_IDS, read_named
 from salesmart.storage.scratch import Scratch
 from salesmart.storage.store import Draft, Snapshot, Store, Table
 from salesmart.warehouse.dimensions import add_dates
@@ -60,7 +60,6 @@ _DELIVERIES = "deliveries"
 # Which files the fact had when the last totals were logged.
 _LOGGED_FACT = "logged_fact"
 _ID_OR_LAST = f"coalesce(sale_id, {2**63 - 1})"
-_MAX_BROADCAST_IDS = 5_000_000
 
 
 class DeliveryChangedError(ValueError):
@@ -97,7 +96,7 @@ def _stale_sales(earlier: Snapshot, delivery: Sources, scratch: Scratch) -> Data
     for key, count in zip(keys, counts, strict=True):
         if count:
             ids = news.select(key).dropna().distinct().withColumn(f"{key}_is_news", F.lit(True))
-            if count <= _MAX_BROADCAST_IDS:
+            if count <= MAX_BROADCAST_IDS:
                 fact = fact.join(F.broadcast(ids), key, "left")
             else:
                 fact = lookup(fact, ids, key, how="left")

@@ -23,6 +23,7 @@ from salesmart.warehouse.schema import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
     FACT_SALES,
+    NEWEST_CHANGES,
     ORDER_HEADERS,
     REFUSED_ITEMS,
 )
@@ -57,7 +58,7 @@ def reload_months(store: Store, sources: Sources, months: Collection[int]) -> No
     with store.update() as draft, Scratch(store.spark) as scratch:
         require_warehouse(draft)
         orders = scratch.keep(current.orders.where(month_id("order_date").isin(*months)))
-        current = replace(current, orders=with_merged_status(draft, orders))
+        current = replace(current, orders=with_merged_status(draft.read(NEWEST_CHANGES), orders))
         items = lookup(sources.order_items, orders.select("order_id"), "order_id", how="left_semi")
         ids = draft.read(FACT_SALES, months).select("row_no", "sale_id")
         with take_in(draft, items.join(ids, "row_no", "left"), current) as intake:

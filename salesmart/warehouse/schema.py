@@ -61,6 +61,7 @@ DIM_CUSTOMER = StarTable(
         "row_no": "bigint",
     },
     key="customer_id",
+    sort_by="customer_id",
     optional=("email", "city", "segment"),
     allowed={"segment": SEGMENTS},
 )
@@ -75,6 +76,7 @@ DIM_PRODUCT = StarTable(
         "row_no": "bigint",
     },
     key="product_id",
+    sort_by="product_id",
     optional=("supplier",),
 )
 DIM_CHANNEL = StarTable(
@@ -143,7 +145,7 @@ ORDER_HEADERS = ranged_table(
 )
 
 # Each order's newest message over all merges, so that an older one that comes late is ignored.
-NEWEST_CHANGES = Table("newest_status_changes", STATUS_CHANGES.columns)
+NEWEST_CHANGES = Table("newest_status_changes", STATUS_CHANGES.columns, sort_by="order_id")
 UNMATCHED_CHANGES = Table("unmatched_status_changes", STATUS_CHANGES.columns)
 
 LOAD_AUDIT = Table("load_audit", {"stage": "string", "table_name": "string", "row_count": "bigint"})

@@ -21,8 +21,9 @@ from salesmart.plans.mart import (
     Mart,
     order_totals,
 )
+from salesmart.session import run_together
 from salesmart.sources.landing import Sources
-from salesmart.storage.ranges import read_named
+from salesmart.storage.ranges import narrowed, read_named
 from salesmart.storage.store import Snapshot, Store
 from salesmart.warehouse.schema import (
     DIM_CUSTOMER,
@@ -71,18 +72,25 @@ def known_products(snapshot: Snapshot) -> DataFrame:
     return union_all(map(snapshot.read, (DIM_PRODUCT, REFUSED_PRODUCTS)))
 
 
-def with_merged_status(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
-    """Give rows the status of the newest message that has been merged for their order, if any."""
-    newest = snapshot.read(NEWEST_CHANGES).selectExpr("order_id", "status as new_status")
+def with_merged_status(changes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Give rows the status that ``changes``, read from ``NEWEST_CHANGES``, has for their order."""
+    newest = changes.selectExpr("order_id", "status as new_status")
     joined = lookup(rows, newest, "order_id", how="left")
     return joined.withColumn("status", F.coalesce("new_status", "status")).drop("new_status")
 
 
 def parents_of(snapshot: Snapshot, items: DataFrame) -> Current:
-    """What a batch of items is checked against. Only the orders that it names are read."""
-    orders = latest(read_named(snapshot, ORDER_HEADERS, items), "order_id")
-    orders = with_merged_status(snapshot, orders)
-    return Current(known_customers(snapshot), known_products(snapshot), orders)
+    """What a batch of items is checked against: its products, its orders and their customers."""
+    headers, size = run_together(
+        snapshot.spark, lambda: read_named(snapshot, ORDER_HEADERS, items), items.count
+    )
+    orders = latest(headers, "order_id")
+    changes = narrowed(snapshot.read(NEWEST_CHANGES), items, "order_id", size)
+    return Current(
+        narrowed(known_customers(snapshot), orders, "customer_id", size),
+        narrowed(known_products(snapshot), items, "product_id", size),
+        with_merged_status(changes, orders),
+    )
 
 
 @dataclass(frozen=True)

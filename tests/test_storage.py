@@ -7,9 +7,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from salesmart.storage import corrections, scratch
+from salesmart.storage import corrections, ranges, retention, scratch
 from salesmart.storage.merge import insert_missing, upsert
-from salesmart.storage.store import Table
+from salesmart.storage.store import Store, Table
 from salesmart.storage.upkeep import compact, unused_folders
 from tests.compare import assert_rows
 
@@ -137,6 +137,76 @@ def test_rows_outlast_compaction_and_the_removal_of_unused_folders(store, rows):
         assert_rows(store.read(table).collect(), sum(batches, []))
 
 
+@pytest.fixture
+def no_retention(spark):
+    spark.conf.set(retention.RETENTION_SETTING, "0")
+    yield
+    spark.conf.unset(retention.RETENTION_SETTING)
+
+
+def writes(root) -> set[str]:
+    return {folder.name for folder in Path(root).glob("tables/*/write=*")}
+
+
+def test_replaced_folders_stay_for_their_retention_and_then_go(store, rows, monkeypatch):
+    first = store.save("plain", rows((0, 0)))
+    for number in (1, 2):
+        store.save("plain", rows((number, 0)))
+    assert len(writes(store.root)) == 3 and first.first().id == 0
+
+    two_days_on = retention.monotonic() + 2 * 24 * 60 * 60
+    monkeypatch.setattr(retention, "monotonic", lambda: two_days_on)
+    before = store.read(PLAIN)
+    last = store.save("plain", rows((3, 0)))
+
+    assert len(writes(store.root)) == 2
+    assert (before.count(), last.first().id) == (1, 3)
+
+
+def test_a_write_stays_while_one_of_its_partitions_is_used(store, rows, no_retention):
+    with store.update() as draft:
+        draft.replace(MONTHLY, rows((1, 1), (2, 2)))
+    for number in range(3, 7):
+        with Store(store.spark, store.root).update() as draft:
+            draft.replace_partitions(MONTHLY, rows((number, 2)), [2])
+
+    assert len(writes(store.root)) == 3
+    assert_rows(store.read(MONTHLY).collect(), [(1, 1), (6, 2)])
+
+
+def test_folders_that_another_run_wrote_are_never_removed(store, rows, no_retention, tmp_path):
+    store.save("plain", rows((0, 0)))
+    found = Store(store.spark, str(shutil.copytree(store.root, tmp_path / "found")))
+    foreign = writes(found.root)
+
+    for number in range(4):
+        found.save("plain", rows((number, 0)))
+
+    assert foreign < writes(found.root) and len(writes(found.root)) == 3
+
+
+@pytest.mark.parametrize(
+    ("at_most", "kept", "plan"),
+    [
+        (ranges.MAX_LISTED_IDS, [1, 3], "PushedFilters: [In(id"),
+        (ranges.MAX_BROADCAST_IDS, [1, 3], "LeftSemi, BuildRight"),
+        (ranges.MAX_BROADCAST_IDS + 1, [1, 2, 3], "PushedFilters: []"),
+    ],
+)
+def test_a_table_is_narrowed_to_a_batch_without_a_shuffle(store, rows, capsys, at_most, kept, plan):
+    with store.update() as draft:
+        draft.replace(replace(PLAIN, sort_by="id"), rows((3, 0), (1, 0), (2, 0)).coalesce(1))
+    batch = store.spark.sql("VALUES 3, 3, null, 1, -7 AS made(id)")
+
+    few = ranges.narrowed(store.read(PLAIN), batch, "id", at_most)
+    few.explain()
+
+    shown = capsys.readouterr().out
+    assert plan in shown and "hashpartitioning" not in shown
+    assert [row.id for row in few.collect()] == kept
+    assert ranges.narrowed(store.read(PLAIN), batch.limit(0), "id", 0).isEmpty()
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, rows):
     lasting = scratch.materialize(rows((1, 1)))
 
