@@ -9,10 +9,10 @@ import heapq
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.ordered import sum_before
+from salesmart.operators.ordered import running_totals
 from salesmart.storage.store import Store, Table
 
 SLOT_MAPS = Table(
@@ -120,13 +120,13 @@ class ShardMap:
 def with_positions(assigned: DataFrame) -> DataFrame:
     """Add ``position``, a record's place in its shard: gapless from 0, by slot and then by id.
 
-    Records are numbered within their slots, so no task has to sort a whole shard.
+    Records are numbered in even ranges of that order, so no task gets a whole shard or slot. The
+    rows of one id, however many, are split by the partition that they come from.
     """
-    counts = assigned.groupBy("shard", "virtual_slot").count()
-    first = sum_before("count", Window.partitionBy("shard").orderBy("virtual_slot"))
-    starts = F.broadcast(counts.select("virtual_slot", first.alias("first")))
-    packed = assigned.select("virtual_slot", F.struct("*").alias("record"))
-    in_slot = Window.partitionBy("virtual_slot").orderBy("record.doc_id")
-    position = F.col("first") + F.row_number().over(in_slot) - 1
-    numbered = F.col("record").withField("position", position).alias("record")
-    return packed.join(starts, "virtual_slot").select(numbered).select("record.*")
+    packed = assigned.selectExpr(
+        "shard", "virtual_slot", "doc_id", "spark_partition_id() as origin", "struct(*) as record"
+    )
+    order = ["virtual_slot", "doc_id", "origin"]
+    counted = running_totals(packed.withColumn("rows", F.lit(1)), ["rows"], order, ["shard"])
+    numbered = F.col("record").withField("position", F.col("rows_before"))
+    return counted.select(numbered.alias("record")).select("record.*")

@@ -85,6 +85,18 @@ def test_null_and_repeated_rows_all_get_a_place(spark, store):
     assert_gapless(placed, "position")
 
 
+def test_an_id_that_most_rows_have_is_numbered_without_gaps_and_in_order(spark, store):
+    rows = [(each if each % 10 == 0 else 7, 20) for each in range(3000)]
+    shard_map, records = ShardMap(store, slots=64), frame(spark, rows, RECORDS)
+    shard_map.rebalance(records, 3)
+
+    placed = with_positions(shard_map.assign(records)).orderBy("shard", "position").collect()
+
+    keys = [(row.shard, row.virtual_slot, row.doc_id) for row in placed]
+    assert keys == sorted(keys) and len(keys) == len(rows)
+    assert_gapless(placed, "position")
+
+
 def test_without_records_the_slots_are_spread_evenly(spark, store):
     shard_map, nothing = ShardMap(store, slots=64), frame(spark, [], RECORDS)
     shard_map.rebalance(nothing, 4)
