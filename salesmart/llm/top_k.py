@@ -127,9 +127,16 @@ def quantized(vectors: DataFrame, scale: int) -> DataFrame:
     )
 
 
+def _competing(vectors: DataFrame, k: int) -> DataFrame:
+    """The rows that could be among ``k`` best, which is at most ``k`` of each set of equal ones."""
+    counted = vectors.groupBy("vec_id", "embedding").count()
+    copies = F.array_repeat("vec_id", F.least("count", F.lit(k)).cast("int"))
+    return counted.select(F.explode(copies).alias("vec_id"), "embedding")
+
+
 def _in_tiles(rows: DataFrame, own: str, blocks: int, other: str, partners: int) -> DataFrame:
-    """Deal rows into ``blocks`` by id, and copy each block for every block of the other side."""
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    """Deal rows into ``blocks`` by hash, and copy each block for every block of the other side."""
+    block = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int")
     every_partner = F.explode(F.sequence(F.lit(0), F.lit(partners - 1)))
     return rows.withColumn(own, block).withColumn(other, every_partner)
 
@@ -145,7 +152,8 @@ def top_k(
     component take no part. A short vector is padded with zeros, a repeated candidate competes
     again, and a repeated query is answered once. With fewer than ``k`` candidates it gets them all.
 
-    A task holds about ``block_rows`` vectors and as many queries, however alike they are.
+    A task holds about ``block_rows`` vectors and as many queries, however often an id, a vector or
+    a whole row repeats.
     """
 
     def search(asking: pa.Table, block: pa.Table) -> pa.Table:
@@ -155,7 +163,8 @@ def top_k(
     query_blocks, blocks = (max(ceil(each.count() / block_rows), 1) for each in (queries, vectors))
     distinct = quantized(queries, scale).distinct()
     asked = _in_tiles(distinct, "query_block", query_blocks, "block", blocks)
-    stored = _in_tiles(quantized(vectors, scale), "block", blocks, "query_block", query_blocks)
+    candidates = _competing(quantized(vectors, scale), k)
+    stored = _in_tiles(candidates, "block", blocks, "query_block", query_blocks)
     tiles = asked.groupBy("query_block", "block").cogroup(stored.groupBy("query_block", "block"))
     hits = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -88,6 +88,17 @@ def test_a_repeated_query_is_answered_once(spark):
     assert search(spark, vectors[:1] * 3, vectors) == brute_force(vectors[:1], vectors, 5)
 
 
+def test_a_row_or_an_id_that_fills_most_of_the_table_gives_the_exact_result(spark):
+    draw = random.Random(0)
+    plain = [(each, [draw.uniform(-1, 1), draw.uniform(-1, 1)]) for each in range(100)]
+    one_id = [(4, [draw.uniform(-1, 1), draw.uniform(-1, 1)]) for _ in range(200)]
+    vectors = [*plain, *one_id, *[(7, [1.5, 0.5])] * 3000]
+
+    found = search(spark, plain[::4], vectors, block_rows=300)
+
+    assert found == brute_force(plain[::4], vectors, 5)
+
+
 def test_without_queries_or_candidates_nothing_is_found(spark):
     alone = [(1, [1.0])]
 
