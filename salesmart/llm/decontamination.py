@@ -8,12 +8,14 @@ Numbers may change freely.
 A Bloom filter of fixed size keeps nearly all windows of the corpus out of the shuffle. It lets
 every true match through, however large the benchmark.
 
-Many items may share a stock phrase, such as an instruction, and so may many documents. Those are
-not all paired: of the items with the same stock windows, one stands for the rest, which are aligned
-only with documents that also hold a window of their own. No document is missed by that.
+Many items may share a stock phrase, such as an instruction, and so may many documents. The items
+with the same stock windows form a group, which is aligned once with a document. The outcome holds
+for each member, except for those of which the document also has a window of their own. These are
+aligned singly. The result is that of pairing all.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +26,15 @@ from salesmart.llm.batches import flat_map_texts
 from salesmart.llm.documents import keyed, packed, with_findings
 from salesmart.llm.expressions import let
 from salesmart.llm.templates import NUMBER, Template, readings
+from salesmart.operators.frames import union_all
 from salesmart.operators.joins import lookup
+from salesmart.session import shuffle_partitions
 from salesmart.storage.scratch import materialize
 
 # A window with fewer words than this would match by chance. A placeholder counts as part of one.
 _MIN_WORDS, _WORDS_PER_SLOT = 4, 0.25
 _MOST_OF_IT = 0.85
-# A window that more items than this have is a stock window.
+# A window that more items than this have is a stock window. No result depends on it.
 STOCK_ITEMS = 8
 _FILTER_BITS = 26
 _PROBE_SHIFTS = (0, _FILTER_BITS)
@@ -38,9 +42,18 @@ _WINDOWS = (
     "reading byte, window long, start int, width int, tokens int, "
     "slots array<struct<kind: byte, value: long>>"
 )
+_PAIR = ["doc", "item", "reading"]
 _Choice = Callable[[Template, int, np.ndarray], np.ndarray]
 
 
+class _GroupLeaks(NamedTuple):
+    """The ``leaks`` of groups, which hold for all ``members`` but the pairs aligned ``singly``."""
+
+    leaks: DataFrame
+    members: DataFrame
+    singly: DataFrame
+
+
 def _windows(rows: DataFrame, key: str, widths: Sequence[int], choose: _Choice) -> DataFrame:
     """The windows of each text, of all ``widths``, at the positions that ``choose`` picks."""
 
@@ -128,11 +141,12 @@ def _stock_windows(of_items: DataFrame) -> DataFrame:
     return lookup(of_items, common, "window", "reading", how="left_semi")
 
 
-def _represented(stock: DataFrame, min_tokens: int) -> DataFrame:
-    """The stock windows of the items for which one with a lower id can stand.
+def _group_members(stock: DataFrame, min_tokens: int) -> DataFrame:
+    """Each item that has stock windows, with the lowest of its ``group`` and that one's ``size``.
 
-    That takes the same windows at the same distances, names and units that recur in the same
+    A group has the same windows at the same distances, names and units that recur in the same
     pattern, and the same number of tokens needed. Such windows then convict the same documents.
+    An item's own begin at its ``origin``, and its ``wording`` is a hash of the slots of each.
     """
 
     def distances(windows: Column) -> Column:
@@ -143,33 +157,23 @@ def _represented(stock: DataFrame, min_tokens: int) -> DataFrame:
 
     in_order = F.sort_array(F.collect_list(F.struct("start", "window", "slots")))
     bound = F.filter(F.flatten("windows.slots"), lambda slot: slot["kind"] != NUMBER)
-    traits = ("windows.window", distances(F.col("windows")), let(bound, first_uses))
+    starts = distances(F.col("windows"))
+    traits = ("windows.window", starts, let(bound, first_uses))
+    wording = F.zip_with(starts, "windows.slots", lambda start, slots: F.xxhash64(start, slots))
     outlines = (
         stock.groupBy("item", "reading", "tokens")
-        .agg(in_order.alias("windows"))
-        .select("item", "reading", F.xxhash64(_needed(min_tokens), *traits).alias("outline"))
+        .agg(in_order.alias("windows"), F.min("start").alias("origin"))
+        .withColumns({"outline": F.xxhash64(_needed(min_tokens), *traits), "wording": wording})
+        .drop("windows")
     )
-    firsts = outlines.groupBy("outline", "reading").agg(F.min("item").alias("first"))
-    later = lookup(outlines, firsts, "outline", "reading").where("item != first")
-    return stock.join(later, ["item", "reading"], "left_semi")
-
-
-def _matches(of_docs: DataFrame, of_items: DataFrame, min_tokens: int) -> DataFrame:
-    """The documents' windows beside equal ones of the items, without pairing by stock phrases."""
-    found = of_docs.selectExpr("doc", "reading", "window", "start as found_at", "slots as filled")
-    stock = materialize(_stock_windows(of_items))
-    if stock.isEmpty():
-        return lookup(found, of_items, "window", "reading")
-    found, deferred = materialize(found), materialize(_represented(stock, min_tokens))
-    searched = of_items.join(deferred, ["item", "reading", "start"], "left_anti")
-    direct = lookup(found, searched, "window", "reading")
-    suspects = direct.select("doc", "item", "reading").distinct()
-    wanted = lookup(suspects, deferred, "item", "reading")
-    return direct.unionByName(found.join(wanted, ["doc", "window", "reading"]))
+    groups = outlines.groupBy("outline", "reading").agg(
+        F.min("item").alias("group"), F.count("*").alias("size")
+    )
+    return lookup(outlines, groups, "outline", "reading").drop("outline")
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
-    """The item's tokens that each consistent alignment ``covered``, and whether a slot changed.
+    """The windows that each consistent alignment ``matched``, and whether a slot changed.
 
     An alignment has at most one match for each window of its item, which bounds the groups.
     """
@@ -179,28 +183,80 @@ def _alignments(matches: DataFrame) -> DataFrame:
         "reading",
         "tokens",
         "found_at - start as offset",
-        "sequence(start, start + width - 1) as covered",
+        "struct(start, width, xxhash64(start, filled) as filling) as matched",
         "zip_with(slots, filled, (a, b) -> (a.kind, a.value as old, b.value as new)) as swaps",
     )
-    gathered = (
-        F.array_distinct(F.flatten(F.collect_set(name))).alias(name)
-        for name in ("covered", "swaps")
+    aligned = placed.groupBy(*_PAIR, "tokens", "offset").agg(
+        F.collect_set("matched").alias("matched"),
+        F.array_distinct(F.flatten(F.collect_set("swaps"))).alias("swaps"),
     )
-    aligned = placed.groupBy("doc", "item", "reading", "tokens", "offset").agg(*gathered)
     bound = F.filter("swaps", lambda swap: swap["kind"] != NUMBER)
     olds, news = (F.size(F.array_distinct(bound[side])) for side in ("old", "new"))
     changed = F.exists("swaps", lambda swap: swap["old"] != swap["new"])
     return aligned.where(F.least(olds, news) == F.size(bound)).withColumn("changed", changed)
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
+def _convictions(matches: DataFrame, min_tokens: int) -> DataFrame:
+    """The pairs in which enough tokens are ``found``, with hashes of their windows' ``fillings``.
+
+    Of a window that is filled in many ways two are enough to tell that it differs from any item.
+    """
+    windows = (
+        _alignments(matches)
+        .select(*_PAIR, "tokens", "changed", F.inline("matched"))
+        .groupBy(*_PAIR, "tokens", "start", "width")
+        .agg(
+            F.bool_or("changed").alias("changed"),
+            F.array(F.min("filling"), F.max("filling")).alias("fillings"),
+        )
+    )
+    covered = F.flatten(F.collect_list(F.expr("sequence(start, start + width - 1)")))
+    pairs = windows.groupBy(*_PAIR, "tokens").agg(
+        F.size(F.array_distinct(covered)).alias("found"),
+        F.bool_or("changed").alias("changed"),
+        F.array_distinct(F.flatten(F.collect_list("fillings"))).alias("fillings"),
+    )
+    return pairs.where(F.col("found") >= _needed(min_tokens))
+
+
+def _leaks(
+    docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int
+) -> tuple[DataFrame, _GroupLeaks | None]:
+    """The leaks of single items, and those of whole groups if there are any stock windows."""
     of_items = materialize(_item_windows(benchmark, window))
-    aligned = _alignments(_matches(_likely_windows(docs, of_items, window), of_items, min_tokens))
+    found = _likely_windows(docs, of_items, window).selectExpr(
+        "doc", "reading", "window", "start as found_at", "slots as filled"
+    )
+    stock = materialize(_stock_windows(of_items))
+    if stock.isEmpty():
+        return _convictions(lookup(found, of_items, "window", "reading"), min_tokens), None
+    found, members = materialize(found), materialize(_group_members(stock, min_tokens))
+
+    own = of_items.join(stock, ["item", "reading", "start"], "left_anti")
+    direct = lookup(found, own, "window", "reading")
+    singly = materialize(direct.select(*_PAIR).distinct())
+    wanted = lookup(singly, stock, "item", "reading")
+    of_singles = direct.unionByName(found.join(wanted, ["doc", "window", "reading"]))
+
+    firsts = members.where("item = group").select("item", "reading", "origin")
+    shared = stock.join(firsts, ["item", "reading"]).withColumn("start", F.expr("start - origin"))
+    apart = lookup(singly, members, "item", "reading").groupBy("doc", "group", "reading", "size")
+    of_groups = (
+        _convictions(lookup(found, shared, "window", "reading"), min_tokens)
+        .selectExpr("doc", "item as group", "reading", "found", "fillings")
+        .join(apart.count().where("count = size"), ["doc", "group", "reading"], "left_anti")
+    )
+    return _convictions(of_singles, min_tokens), _GroupLeaks(of_groups, members, singly)
+
+
+def _of_each_member(groups: _GroupLeaks) -> DataFrame:
+    """The groups' leaks as those of their items, each with its own ``tokens`` and ``changed``."""
+    # A few rows may become very many, so they are spread by their number and not by their bytes.
+    spread = groups.leaks.repartition(shuffle_partitions(groups.leaks.sparkSession), "doc")
     return (
-        aligned.withColumn("token", F.explode("covered"))
-        .groupBy("doc", "item", "reading", "tokens")
-        .agg(F.size(F.collect_set("token")).alias("found"), F.bool_or("changed").alias("changed"))
-        .where(F.col("found") >= _needed(min_tokens))
+        lookup(spread, groups.members, "group", "reading")
+        .withColumn("changed", F.size(F.array_except("fillings", "wording")) > 0)
+        .join(groups.singly, _PAIR, "left_anti")
     )
 
 
@@ -212,15 +268,16 @@ def find_contamination(
     An item is in a document if consistent alignments cover ``min_tokens`` of its tokens, or 85 % of
     them. ``coverage`` is the covered part, and ``reworded`` tells that a slot differs. Case and
     punctuation do not count. An item that is nearly all numbers and names is found only verbatim.
-    Where a document holds nothing but wording that more than ``STOCK_ITEMS`` items share, the items
-    that have it alike are reported once, as the one with the lowest id.
+    A document that holds wording which many items share has a row for each of them.
 
     Null and empty texts match nothing, nor does an item of fewer than four tokens. Equal items
     count once under their lowest id, and repeated documents once. Null ids stay null, and other
     columns are ignored.
     """
     evidence = F.expr("struct(found / tokens as coverage, not changed as verbatim)")
-    leaks = _leaks(docs, benchmark, window, min_tokens)
+    leaks, groups = _leaks(docs, benchmark, window, min_tokens)
+    if groups:
+        leaks = union_all([leaks, _of_each_member(groups)])
     best = leaks.groupBy("doc", "item").agg(F.max(evidence).alias("best"))
     return best.selectExpr(
         "doc.id as doc_id", "item.id as item_id", "best.coverage", "not best.verbatim as reworded"
@@ -231,5 +288,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13
 ) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, unchanged."""
-    leaking = materialize(_leaks(docs, benchmark, window, min_tokens).select("doc").distinct())
+    leaks, groups = _leaks(docs, benchmark, window, min_tokens)
+    if groups:
+        leaks = union_all([leaks, groups.leaks])
+    leaking = materialize(leaks.select("doc").distinct())
     return with_findings(packed(docs), leaking, "left_anti").select("row.*")

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -79,7 +80,18 @@ def test_a_short_question_full_of_slots_is_found_reworded(spark):
     assert found == [(0, 1, 1.0, True)]
 
 
-def test_an_instruction_that_all_items_share_does_not_pair_them_with_all_documents(spark):
+@pytest.mark.parametrize("questions", [8, 9])
+def test_a_passage_is_linked_to_every_question_on_it(spark, questions):
+    prose = Prose()
+    passage = prose.text(30)
+    items = [(each, f"{prose.text(each + 1)} {passage}") for each in range(questions)]
+
+    found = leaks(spark, [passage], items)
+
+    assert found == [(0, each, 30 / (31 + each), False) for each in range(questions)]
+
+
+def test_an_instruction_that_all_items_share_links_each_to_the_documents_that_hold_it(spark):
     prose = Prose()
     instruction = " ".join(prose.words(15))
     items = [(each, " ".join([instruction, f"q{each}", *prose.words(14)])) for each in range(200)]
@@ -87,25 +99,41 @@ def test_an_instruction_that_all_items_share_does_not_pair_them_with_all_documen
 
     found = leaks(spark, texts, items)
 
-    of_instruction = [(at, 0, 0.5, False) for at in range(len(texts))]
-    assert found == sorted([(0, 77, 1.0, False), *of_instruction])
+    pairs = product(range(len(texts)), range(len(items)))
+    assert found == [(*pair, 1.0 if pair == (0, 77) else 0.5, False) for pair in pairs]
 
 
-def test_of_a_family_of_questions_the_copied_one_is_named(spark):
+def test_a_whole_family_of_questions_is_named_and_only_the_copied_ones_as_verbatim(spark):
     def question(number, one, other):
         return FORM.format(one, number, "km", other, number + 1, "km", one, other)
 
     items = [(each, question(each, "Alice", "Bob")) for each in range(30)]
     items += [(each, question(each, "Alice", "Alice")) for each in range(30, 60)]
     texts = [items[17][1], question(99, "Eve", "Max"), question(99, "Eve", "Eve")]
+    texts.append(f"{items[3][1]} and {items[4][1]}")
 
     found = leaks(spark, texts, items)
 
-    assert (0, 17, 1.0, False) in found
-    assert [row for row in found if row.doc_id] == [(1, 0, 1.0, True), (2, 30, 1.0, True)]
+    pairs = sorted([*product([0, 1, 3], range(30)), *product([2], range(30, 60))])
+    assert found == [(*pair, 1.0, pair not in [(0, 17), (3, 3), (3, 4)]) for pair in pairs]
+
+
+def test_an_item_that_a_document_contradicts_neither_hides_nor_joins_its_group(spark):
+    prose = Prose()
+    passage = "{0} " + prose.text(6) + " {0} " + prose.text(6) + " {0} " + prose.text(3)
+    head, tail = "{1} " + prose.text(2), prose.text(2) + " {1}"
+    forms = [f"{passage} {tail} q{each}" for each in range(5)]
+    forms += [f"q{each} {head} {passage}" for each in range(5, 9)]
+    items = [(each, form.format("Ann", "Ann")) for each, form in enumerate(forms)]
+    texts = [f"{start} {passage} {tail}".format("Eve", "Max") for start in ("", head)]
+
+    kept = drop_contaminated(documents(spark, enumerate(texts)), frame(spark, items, ITEMS))
+
+    assert leaks(spark, texts, items) == [(0, each, 18 / 22, True) for each in range(5, 9)]
+    assert [row.doc_id for row in kept.collect()] == [1]
 
 
-def test_stand_ins_convict_the_same_documents_as_pairing_all_does(spark, monkeypatch):
+def test_groups_give_the_same_rows_as_pairing_all_does(spark, monkeypatch):
     prose, draw = Prose(), random.Random(0)
     phrases = [" ".join(prose.words(length)) for length in (4, 6, 9, 11)]
 
@@ -121,7 +149,7 @@ def test_stand_ins_convict_the_same_documents_as_pairing_all_does(spark, monkeyp
 
     convicted = {row.doc_id for row in every_pair}
     assert {row.doc_id for row in sparing} == convicted and 0 < len(convicted) < len(texts)
-    assert {row[:2] for row in sparing} < {row[:2] for row in every_pair}
+    assert sparing == every_pair
 
 
 def test_odd_rows_on_both_sides_have_defined_results(spark):
