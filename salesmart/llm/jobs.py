@@ -124,11 +124,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_run_dedup(
-    spark: SparkSession, data_dir: str, min_lines: int = 2, min_chars: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    min_lines: int = 2,
+    min_chars: int = 50,
+    min_copies: int = 10,
 ) -> DataFrame:
     """Return every document without the runs of lines that already stand earlier in the corpus."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return delete_repeated_runs(docs, min_lines, min_chars)
+    return delete_repeated_runs(docs, min_lines, min_chars, min_copies)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:

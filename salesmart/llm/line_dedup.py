@@ -4,6 +4,9 @@ Each distinct line gets an id, and each document becomes a sequence of ids. A li
 once can be part of no repeat, so it is left out and ends the suffixes before it. In the suffix
 array of the rest, the copies of a run are neighbours, and their common prefix is the whole run.
 
+A short line may well repeat by chance, so a rare run has to be long to count. A frequent line is
+boilerplate however short it is.
+
 Lines end at a line feed and are compared without the blanks around them. Blank lines are passed
 over. "Later" follows ``doc_id``, nulls first, and then the place in the text.
 """
@@ -50,30 +53,44 @@ def _line_ids(docs: DataFrame, scratch: Scratch) -> DataFrame:
     return placed.select("doc", "at", "chars", "symbol").distinct()
 
 
-def _later_copies(docs: DataFrame, min_lines: int, min_chars: int, scratch: Scratch) -> DataFrame:
-    """The suffixes that begin with a long enough run which also stands somewhere earlier."""
+def _later_copies(
+    docs: DataFrame, min_lines: int, min_chars: int, min_copies: int, scratch: Scratch
+) -> DataFrame:
+    """The suffixes that begin with a long or frequent run which also stands somewhere earlier."""
     suffixes = with_common_prefixes(rank_suffixes(_line_ids(docs, scratch), scratch), scratch)
     suffixes = suffixes.withColumn("so_far", F.sum("chars").over(along_sequence()))
 
-    def if_long_enough(lines: int) -> Column:
+    def search(lines: int) -> Column:
         chars = F.lead("so_far", lines - 1).over(along_sequence()) - F.expr("so_far - chars")
-        return F.when(chars >= min_chars, lines)
-
-    depths = F.array(*map(if_long_enough, range(1, min_lines)), F.lit(min_lines))
-    searched = suffixes.withColumn("depths", depths).withColumn("depth", F.explode("depths"))
-    searched = searched.where("depth <= length").select("doc", "at", "rank", "lcp", "depth")
+        long = (chars >= min_chars) | (lines >= min_lines)
+        needed = F.when(long, 2).otherwise(min_copies)
+        return F.struct(F.lit(lines).alias("depth"), needed.alias("needed"))
+
+    # Only a run of two lines tells whether the blank lines between them go too.
+    searches = F.array(*map(search, range(1, max(min_lines, 2) + 1)))
+    searched = (
+        suffixes.withColumn("searches", searches)
+        .select("*", F.inline("searches"))
+        .where("depth <= length")
+        .select("doc", "at", "rank", "lcp", "depth", "needed")
+    )
     return lcp_intervals(scratch.keep(searched), scratch).where("struct(doc, at) != first")
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
+def repeated_runs(
+    docs: DataFrame, min_lines: int = 2, min_chars: int = 50, min_copies: int = 10
+) -> DataFrame:
     """Every later copy of a run of at least ``min_lines`` lines or ``min_chars`` characters.
 
+    A shorter run counts if it stands at least ``min_copies`` times in the corpus, the first
+    included. With 2, every repeated line counts.
+
     A row has the ``doc_id``, the ``start`` among its lines that are not blank, the number of
     ``lines`` that all its ``copies`` share, and the ``first_doc_id`` that holds them. A run that
     lies within another of the result is left out.
     """
     with Scratch(docs.sparkSession) as scratch:
-        copies = _later_copies(docs, min_lines, min_chars, scratch)
+        copies = _later_copies(docs, min_lines, min_chars, min_copies, scratch)
         longest_first = Window.partitionBy("doc").orderBy("at", F.desc("shared"))
         earlier = longest_first.rowsBetween(Window.unboundedPreceding, -1)
         reached = copies.withColumn("reached", F.expr("max(at + shared)").over(earlier))
@@ -89,9 +106,9 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> D
 
 
 def _deletions(copies: DataFrame) -> DataFrame:
-    """Each document's ``runs`` in order, where those that touch or overlap have become one."""
+    """Each document's ``runs`` in order, where those that overlap have become one."""
     earlier = along_sequence().rowsBetween(Window.unboundedPreceding, -1)
-    apart = F.col("at") > F.expr("max(at + shared)").over(earlier)
+    apart = F.col("at") >= F.expr("max(at + shared)").over(earlier)
     return (
         copies.withColumn("apart", apart)
         .withColumn("run", F.count_if("apart").over(along_sequence()))
@@ -120,7 +137,9 @@ def _without(text: Column, runs: Column) -> Column:
     return F.array_join(let(F.split(text, "\n"), kept_lines), "\n")
 
 
-def delete_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
+def delete_repeated_runs(
+    docs: DataFrame, min_lines: int = 2, min_chars: int = 50, min_copies: int = 10
+) -> DataFrame:
     """Take the lines of :func:`repeated_runs` out of ``text``, and add ``lines_removed``.
 
     The first occurrence of every line always stays. So does every row, though its text may end up
@@ -128,7 +147,8 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 5
     same result. Other columns are unchanged, except that an earlier ``lines_removed`` is replaced.
     """
     with Scratch(docs.sparkSession) as scratch:
-        deletions = materialize(_deletions(_later_copies(docs, min_lines, min_chars, scratch)))
+        copies = _later_copies(docs, min_lines, min_chars, min_copies, scratch)
+        deletions = materialize(_deletions(copies))
     total = deletions.agg(F.sum(F.size("runs"))).first()[0] or 0
     text, runs = F.col("row.text"), F.col("runs")
     removed = F.aggregate(runs, F.lit(0), lambda lines, run: lines + run["end"] - run["start"])

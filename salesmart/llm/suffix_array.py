@@ -143,19 +143,23 @@ def with_common_prefixes(ranked: DataFrame, scratch: Scratch) -> DataFrame:
 def lcp_intervals(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
     """The suffixes in the widest intervals of the array that share at least ``depth`` symbols.
 
-    A suffix comes once for each ``depth`` to be searched, which may depend on its symbols up to
-    there. The result has its ``doc`` and ``at``, the number of symbols ``shared`` by its whole
-    interval, the number of ``copies`` there, and the ``first`` of them by ``doc`` and ``at``.
+    A suffix comes once for each ``depth`` to be searched, with the number of copies ``needed``.
+    Both may depend on its symbols up to there. The result has its ``doc`` and ``at``, the number of
+    symbols ``shared`` by its whole interval, the number of ``copies`` there, and the ``first`` of
+    them by ``doc`` and ``at``.
     """
-    marked = suffixes.selectExpr("doc", "at", "rank", "lcp", "depth", "int(lcp < depth) as opens")
+    entry = ["doc", "at", "lcp", "needed"]
+    marked = suffixes.selectExpr(*entry, "rank", "depth", "int(lcp < depth) as opens")
     counted = running_totals(marked, ["opens"], ["depth", "rank", "doc", "at"])
     members = scratch.keep(
-        counted.selectExpr("doc", "at", "lcp", "opens", "opens_before + opens as interval_no")
+        counted.selectExpr(*entry, "opens", "opens_before + opens as interval_no")
     )
     intervals = members.groupBy("interval_no").agg(
         F.expr("min(lcp) filter (where opens = 0) as shared"),
         F.count("*").alias("copies"),
+        F.max("needed").alias("needed"),
         F.min(F.struct("doc", "at")).alias("first"),
     )
     placed = members.select("doc", "at", "interval_no")
-    return lookup(placed, intervals.where("copies > 1"), "interval_no").drop("interval_no")
+    repeated = intervals.where("copies > 1 and copies >= needed").drop("needed")
+    return lookup(placed, repeated, "interval_no").drop("interval_no")

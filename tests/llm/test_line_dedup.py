@@ -16,8 +16,13 @@ from tests.llm.corpora import CLASHING, by_id, documents, fragile, frame, with_c
 pytestmark = pytest.mark.side_by_side
 
 
-def brute_force(texts, min_lines, min_chars):
-    """The texts by id, without every long enough run of lines that began at an earlier place."""
+def brute_force(texts, min_lines, min_chars, min_copies=10):
+    """The texts by id, without every long or frequent run of lines that began earlier."""
+    copies = Counter()
+    for text in texts.values():
+        filled = [line.strip() for line in text.split("\n") if line.strip()]
+        for size in range(1, min_lines):
+            copies.update(tuple(filled[at : at + size]) for at in range(len(filled) - size + 1))
     seen, results = set(), {}
     for doc_id, text in sorted(texts.items()):
         lines = text.split("\n")
@@ -26,7 +31,8 @@ def brute_force(texts, min_lines, min_chars):
         for start in range(len(numbers)):
             for end in range(start + 1, len(numbers) + 1):
                 run = tuple(lines[number].strip() for number in numbers[start:end])
-                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
+                long = len(run) >= min_lines or sum(map(len, run)) >= min_chars
+                if run in seen and (long or copies[run] >= min_copies):
                     deleted.update(range(numbers[start], numbers[end - 1] + 1))
                 seen.add(run)
         results[doc_id] = "\n".join(line for at, line in enumerate(lines) if at not in deleted)
@@ -60,7 +66,8 @@ def test_ranks_and_common_prefixes_are_those_of_the_sorted_suffixes(spark):
         assert sorted(found.collect()) == expected
 
 
-def test_random_lines_lose_what_a_search_of_all_runs_deletes(spark):
+@pytest.mark.parametrize("min_copies", [10, 60, 10_000], ids=["all", "some", "none frequent"])
+def test_random_lines_lose_what_a_search_of_all_runs_deletes(spark, min_copies):
     draw = random.Random(1)
     lines = [*"abcdefghijkl", " a\r", "", "  ", "medium", "middle", "a rather long line"]
     texts = {
@@ -68,9 +75,20 @@ def test_random_lines_lose_what_a_search_of_all_runs_deletes(spark):
         for doc_id in draw.sample(range(1000), 150)
     }
 
-    found = delete_repeated_runs(fragile(documents(spark, texts.items())), 3, 12)
+    found = delete_repeated_runs(fragile(documents(spark, texts.items())), 3, 12, min_copies)
 
-    assert by_id(found, "text") == brute_force(texts, 3, 12)
+    assert by_id(found, "text") == brute_force(texts, 3, 12, min_copies)
+
+
+def test_a_short_line_goes_if_it_is_frequent_and_stays_if_it_is_rare(spark):
+    frequent = [(each, f"own {each}\nShare this page") for each in range(10)]
+    rare = [(each, f"own {each}\nThank you") for each in range(10, 19)]
+
+    found = delete_repeated_runs(documents(spark, [*frequent, *rare, rare[0]]))
+
+    shortened = [(each, f"own {each}", 1) for each in range(1, 10)]
+    whole = [(*row, 0) for row in (frequent[0], *rare, rare[0])]
+    assert sorted(found.collect()) == sorted(shortened + whole)
 
 
 def test_maximal_runs_are_listed_with_their_first_copy(spark):
@@ -81,12 +99,18 @@ def test_maximal_runs_are_listed_with_their_first_copy(spark):
     assert sorted(runs.collect()) == [(5, 1, 4, 3, 2), (9, 2, 4, 3, 2)]
 
 
-def test_long_copies_over_two_kinds_of_line_are_not_compared_pair_by_pair(spark):
+@pytest.mark.parametrize(
+    ("min_copies", "kept", "removed"), [(10, "{\n}", 30_003), (100_000, "{\n{\n}\n}", 30_001)]
+)
+def test_long_copies_over_two_kinds_of_line_are_not_compared_pair_by_pair(
+    spark, min_copies, kept, removed
+):
     lines = [*"{{}}{", *random.Random(2).choices("{}", k=30_000)]
+    docs = documents(spark, [(each, "\n".join(lines)) for each in (1, 2)])
 
-    found = delete_repeated_runs(documents(spark, [(each, "\n".join(lines)) for each in (1, 2)]))
+    found = delete_repeated_runs(docs, min_copies=min_copies)
 
-    assert found.collect() == [(1, "{\n{\n}\n}", 30_001), (2, "", 30_005)]
+    assert found.collect() == [(1, kept, removed), (2, "", 30_005)]
 
 
 def test_odd_rows_and_other_columns_have_defined_results(spark):
