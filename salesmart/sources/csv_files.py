@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.frames import union_all
 from salesmart.operators.joins import lookup
 from salesmart.operators.ordered import sum_before
+from salesmart.session import shuffle_partitions
 from salesmart.sources.csv_export import csv_path
 from salesmart.sources.csv_lines import SPLIT, opens_field, rejoin
 from salesmart.sources.csv_records import cut_fields, quoted_fields
@@ -18,6 +19,7 @@ from salesmart.storage import files
 from salesmart.storage.scratch import materialize
 
 _MAX_BROADCAST_SPLITS = 1_000_000
+_LANDED_SPLIT_LINES = 4096
 _NUMBER_WIDTH = 20
 
 
@@ -147,16 +149,21 @@ def _cut(rows: DataFrame) -> CutFiles:
 
 
 def cut_landed_files(landed: DataFrame) -> CutFiles:
-    """The records of whole files that have landed as rows; those of unknown sources are ignored."""
+    """The records of whole files that have landed as rows; those of unknown sources are ignored.
+
+    One task cuts a file into lines. Blocks of those are then dealt out as the file's splits.
+    """
     known = landed.where(F.col("source_name").isin([layout.name for layout in LAYOUTS]))
     text = F.regexp_replace("file_text", r"\r?\n\z", "")
+    lines = known.where("file_text != ''").select(
+        "source_name",
+        F.col("file_no").cast("string").alias("file"),
+        F.posexplode_outer(F.split(text, "\n")).alias("at", "value"),
+    )
     return _cut(
-        known.where("file_text != ''").select(
-            "source_name",
-            F.col("file_no").cast("string").alias("file"),
-            F.lit(0).alias("split_start"),
-            F.explode_outer(F.split(text, "\n")).alias("value"),
-        )
+        lines.withColumn("split_start", F.col("at") - F.col("at") % _LANDED_SPLIT_LINES)
+        .repartition(shuffle_partitions(landed.sparkSession), *SPLIT)
+        .sortWithinPartitions("source_name", "file", "at")
     )
 
 

@@ -111,6 +111,21 @@ def test_jumbled_files_are_cut_as_by_reading_them_from_the_start(spark):
     assert [row.record_text for row in found] == expected
 
 
+def test_a_large_landed_file_is_worked_on_in_splits_and_loses_nothing(spark):
+    sound = [CUSTOMERS.header, csv_line([0, "spans many splits\n" * 10_000])]
+    sound += [csv_line([number, 'a\r\n"b"\nc']) for number in range(1, 5000)]
+    unclosed = ['5000,"open', *(f"{number},Bo,Li" for number in range(20_000))]
+    files = [(1, "customers", "\r\n".join(sound + unclosed))]
+
+    found = sorted(cut_landed_files(spark.createDataFrame(files, CSV_FILES.ddl)).records.collect())
+
+    texts = [row.record_text for row in found]
+    opening, *pieces = texts[len(sound) :]
+    assert texts[: len(sound)] == sound
+    assert max(each.count("\n") for each in [opening, *pieces]) < 5000
+    assert "\r\n".join([opening, *(each[1:] for each in pieces)]).split("\r\n") == unclosed
+
+
 def test_landed_files_load_like_their_records_cut_and_arranged_by_hand(
     spark, medium_dir, store, tmp_path
 ):
