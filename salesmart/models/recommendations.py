@@ -22,6 +22,7 @@ from salesmart.operators.ordered import running_totals
 from salesmart.operators.winners import top_per_group
 from salesmart.plans.mart import Mart
 from salesmart.session import run_together
+from salesmart.storage.ranges import broadcast_if_few
 from salesmart.storage.scratch import materialize
 
 # The part of a score that comes from the community.
@@ -89,7 +90,7 @@ def _best_sellers(links: DataFrame, products: DataFrame, count: int) -> DataFram
     return materialize(named.select(*_PURCHASE, "share"))
 
 
-def _community_charts(links: DataFrame) -> DataFrame:
+def _community_charts(links: DataFrame, most_communities: int) -> DataFrame:
     """Each community's products with their ``score`` and ``place``.
 
     ``unsold`` is what the share of a product that the community never bought is multiplied by.
@@ -98,6 +99,7 @@ def _community_charts(links: DataFrame) -> DataFrame:
         links.groupBy("community", "product_id", "share").agg((F.sum("say") / _UNIT).alias("said"))
     )
     sizes = links.groupBy("community").agg((F.sum("say") / _UNIT + _PRIOR_PURCHASES).alias("size"))
+    sizes = broadcast_if_few(sizes, most_communities)
     unsold = 1 - _TASTE + _TASTE * _PRIOR_PURCHASES / F.col("size")
     score = unsold * F.col("share") + _TASTE * F.col("said") / F.col("size")
     scored = lookup(bought, sizes, "community", sampled=bought).select(
@@ -114,18 +116,23 @@ def recommend(bought: DataFrame, count: int = 5, passes: int = 3) -> Suggestions
     are refined in ``passes`` over all purchases.
     """
     past = bought.where("bought_before").select(*_PURCHASE)
-    products = materialize(_popularity(past))
+    popularity = materialize(_popularity(past))
+    # Every community is named after a product, so this bounds the communities too.
+    catalogue = popularity.count()
+    products = broadcast_if_few(popularity, catalogue)
     links = materialize(_weighted(past, products))
     best_sellers, members = run_together(
         past.sparkSession,
         lambda: _best_sellers(links, products, count),
         lambda: communities(links, "customer_id", "product_id", passes),
     )
-    links = lookup(links.drop("place"), members, "customer_id", sampled=links)
-    charts = materialize(_community_charts(links))
+    links = links.select(*_PURCHASE, "share", "say")
+    links = materialize(lookup(links, members, "customer_id", sampled=links))
+    charts = materialize(_community_charts(links, catalogue))
     owned = lookup(links, charts, "product_id", "community")
+    owned = materialize(owned.select("customer_id", "community", "place"))
     unowned = first_free(owned, ["customer_id", "community"], "place", count)
-    factors = charts.where("place = 1").select("community", "unsold")
+    factors = broadcast_if_few(charts.where("place = 1").select("community", "unsold"), catalogue)
     popular = lookup(best_sellers.join(members, "customer_id"), factors, "community")
     candidates = [
         lookup(unowned, charts, "community", "place"),
@@ -139,7 +146,8 @@ def recommend(bought: DataFrame, count: int = 5, passes: int = 3) -> Suggestions
 
 def hit_counts(recommended: DataFrame, best_sellers: DataFrame, bought: DataFrame) -> DataFrame:
     """One row: how many products of either list their customer went on to buy."""
-    lists = union_all([recommended, best_sellers]).join(bought, _PURCHASE, "left")
+    later = bought.where("bought_later")
+    lists = union_all([recommended, best_sellers]).join(later, _PURCHASE, "left")
     return lists.selectExpr(
         "count(product_rank) as recommendations",
         "count_if(bought_later and product_rank is not null) as model_hits",

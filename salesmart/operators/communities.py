@@ -5,22 +5,69 @@ what that community's size would explain. Every link counts in every pass, and a
 with the links, however many of them one node has.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
+from salesmart.operators.resident import can_stay, held_by
 from salesmart.storage.scratch import Scratch, materialize
 
+_BEST = "min_by(community, (received * share - weight, community)) as community"
+
+
+def _tallies(votes: DataFrame, node: str) -> DataFrame:
+    return votes.groupBy(node, "community").agg(F.sum(f"{node}_weight").alias("weight"))
+
+
+def _shares(votes: DataFrame, weight: str, total: int) -> DataFrame:
+    return votes.groupBy("community").agg((F.sum(weight) / total).alias("share"))
+
 
 def _choices(votes: DataFrame, node: str, total: int, scratch: Scratch) -> DataFrame:
     """Each node's ``community``. Ties go to the lower label."""
-    weight = F.sum(f"{node}_weight").alias("weight")
-    tallies = scratch.keep(votes.groupBy(node, "community").agg(weight))
+    tallies = scratch.keep(_tallies(votes, node))
     received = tallies.groupBy(node).agg(F.sum("weight").alias("received"))
-    shares = tallies.groupBy("community").agg((F.sum("weight") / total).alias("share"))
+    shares = _shares(tallies, "weight", total)
     compared = lookup(lookup(tallies, shares, "community", sampled=tallies), received, node)
-    best = F.expr("min_by(community, (received * share - weight, community)) as community")
-    return compared.groupBy(node).agg(best)
+    return compared.groupBy(node).agg(F.expr(_BEST))
+
+
+def _choices_among_few(tallies: DataFrame, shares: DataFrame, node: str) -> DataFrame:
+    """Like :func:`_choices`, where one task can hold a row for every community."""
+    received = F.sum("weight").over(Window.partitionBy(node))
+    totalled = tallies.where(F.isnotnull(node)).withColumn("received", received)
+    return totalled.join(F.broadcast(shares), "community").groupBy(node).agg(F.expr(_BEST))
+
+
+def _total_weights(links: DataFrame, *nodes: str) -> tuple[int, ...]:
+    return links.agg(*(F.sum(f"{node}_weight") for node in nodes)).first()
+
+
+def _by_joins(links: DataFrame, member: str, item: str, passes: int, scratch: Scratch) -> DataFrame:
+    to_members, to_items = _total_weights(links, member, item)
+    members = _choices(links.withColumn("community", F.col(item)), member, to_members, scratch)
+    for _ in range(passes):
+        by_members = lookup(links, members, member, sampled=links)
+        items = _choices(by_members, item, to_items, scratch)
+        by_items = lookup(links, items, item, sampled=links)
+        members = _choices(by_items, member, to_members, scratch)
+    return members
+
+
+def _in_place(links: DataFrame, member: str, item: str, passes: int, scratch: Scratch) -> DataFrame:
+    """The same passes over links that are held by member, so that only the items' tallies move."""
+    to_members, to_items = _total_weights(links, member, item)
+
+    def chosen_by_members(votes: DataFrame) -> DataFrame:
+        shares = _shares(votes, f"{member}_weight", to_members)
+        return _choices_among_few(_tallies(votes, member), shares, member)
+
+    members = chosen_by_members(links.withColumn("community", F.col(item)))
+    for _ in range(passes):
+        tallies = scratch.keep(_tallies(links.join(members.hint("merge"), member), item))
+        items = _choices_among_few(tallies, _shares(tallies, "weight", to_items), item)
+        members = chosen_by_members(links.join(F.broadcast(scratch.keep(items)), item))
+    return members
 
 
 def communities(links: DataFrame, member: str, item: str, passes: int) -> DataFrame:
@@ -29,12 +76,9 @@ def communities(links: DataFrame, member: str, item: str, passes: int) -> DataFr
     A link has both ids, and what it weighs in either's choice: ``<member>_weight`` and
     ``<item>_weight``. Weights are whole numbers above 0, so that no sum depends on the row order.
     """
-    to_members, to_items = links.agg(F.sum(f"{member}_weight"), F.sum(f"{item}_weight")).first()
+    links = links.select(member, item, f"{member}_weight", f"{item}_weight")
     with Scratch(links.sparkSession) as scratch:
-        members = _choices(links.withColumn("community", F.col(item)), member, to_members, scratch)
-        for _ in range(passes):
-            by_members = lookup(links, members, member, sampled=links)
-            items = _choices(by_members, item, to_items, scratch)
-            by_items = lookup(links, items, item, sampled=links)
-            members = _choices(by_items, member, to_members, scratch)
-        return materialize(members)
+        if not can_stay(links.select(item).distinct().count()):
+            return materialize(_by_joins(links, member, item, passes, scratch))
+        with held_by(links, member) as held:
+            return materialize(_in_place(held, member, item, passes, scratch))

@@ -149,7 +149,7 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
         )
         by_lowest = in_wide.groupBy("item").sum("count").toDF("lowest", "count")
 
-        narrow = _pairs(_narrow(members)).select(*_PAIR)
+        narrow = scratch.keep(_pairs(_narrow(members)).select(*_PAIR))
         as_lowest = _with_twins(narrow, twins).selectExpr(
             "struct(item_a, item_b) as pair",
             "least(lowest_a, lowest_b) as item_a",

@@ -8,34 +8,54 @@ system (strength - damping * W) y = (1 - damping) / n. Conjugate gradients solve
 of the passes that power iteration takes.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
+from salesmart.operators.resident import can_stay, held_by
 from salesmart.storage.scratch import Scratch, materialize
 
 _MAX_PASSES = 200
 
+# Given each item's ``direction``, the links with the sum of those in their basket: ``pooled``.
+_Pool = Callable[[DataFrame], DataFrame]
+
+
+def _pool_by_joins(links: DataFrame, directions: DataFrame) -> DataFrame:
+    baskets = lookup(links, directions, "item").groupBy("basket")
+    return lookup(links, baskets.agg(F.sum("direction").alias("pooled")), "basket")
+
+
+def _pool_in_place(links: DataFrame, directions: DataFrame) -> DataFrame:
+    pooled = F.sum("direction").over(Window.partitionBy("basket"))
+    return links.join(F.broadcast(directions), "item").withColumn("pooled", pooled)
+
+
+@contextmanager
+def _pooling(links: DataFrame, items: int) -> Iterator[_Pool]:
+    if can_stay(items):
+        with held_by(links.select("basket", "item"), "basket") as held:
+            yield partial(_pool_in_place, held)
+    else:
+        yield partial(_pool_by_joins, links)
 
-def _with_image(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+
+def _with_image(state: DataFrame, pool: _Pool, damping: float) -> DataFrame:
     """Add ``image``: the system's matrix applied to ``direction``."""
-    baskets = (
-        lookup(links, state.select("item", "direction"), "item")
-        .groupBy("basket")
-        .agg(F.sum("direction").alias("pooled"))
-    )
-    pooled = lookup(links, baskets, "basket").groupBy("item").agg(F.sum("pooled").alias("pooled"))
+    links = pool(state.select("item", "direction"))
+    pooled = links.groupBy("item").agg(F.sum("pooled").alias("pooled"))
     from_neighbours = F.expr("pooled - baskets * direction")
     image = F.expr("strength * direction") - damping * from_neighbours
     return state.join(pooled, "item").withColumn("image", image).drop("pooled")
 
 
-def _solve(links: DataFrame, damping: float, tolerance: float, scratch: Scratch) -> DataFrame:
-    items = scratch.keep(
-        links.groupBy("item").agg(
-            F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("strength")
-        )
-    )
+def _solve(
+    items: DataFrame, pool: _Pool, damping: float, tolerance: float, scratch: Scratch
+) -> DataFrame:
     count, total_strength = items.agg(F.count("*"), F.sum(F.col("strength").cast("double"))).first()
     if not count:
         return items.select("item", "strength", F.lit(0.0).alias("score"))
@@ -53,7 +73,7 @@ def _solve(links: DataFrame, damping: float, tolerance: float, scratch: Scratch)
         if worst <= tolerance * teleport:
             return state.select("item", "strength", "score")
         direction = F.expr("residual / strength") + energy / previous_energy * F.col("direction")
-        state = scratch.keep(_with_image(state.withColumn("direction", direction), links, damping))
+        state = scratch.keep(_with_image(state.withColumn("direction", direction), pool, damping))
         step = energy / state.selectExpr("sum(direction * image)").first()[0]
         state = state.withColumns(
             {
@@ -74,5 +94,12 @@ def basket_pagerank(
     residual exceeds ``tolerance`` times the system's right-hand side. The inverse of the system has
     no negative entry, so every score is then within that relative tolerance.
     """
+    links = members.where("size > 1")
     with Scratch(members.sparkSession) as scratch:
-        return materialize(_solve(members.where("size > 1"), damping, tolerance, scratch))
+        items = scratch.keep(
+            links.groupBy("item").agg(
+                F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("strength")
+            )
+        )
+        with _pooling(links, items.count()) as pool:
+            return materialize(_solve(items, pool, damping, tolerance, scratch))

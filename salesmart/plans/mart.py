@@ -37,6 +37,10 @@ class Mart(ABC):
     def sales(self, *attributes: str) -> DataFrame:
         """One row per sale: ``SALE_COLUMNS`` and the named customer and product attributes."""
 
+    @abstractmethod
+    def most_sales(self) -> int:
+        """A number that the sales do not exceed, and that is cheap to find."""
+
     @abstractmethod
     def orders(self, *attributes: str) -> DataFrame:
         """One row per order with sales: ``ORDER_COLUMNS``, totals and named customer attributes."""
@@ -96,12 +100,15 @@ class LandedMart(Mart):
 
     def _with_orders(self, items: DataFrame) -> DataFrame:
         landed = self.sources.order_items
-        return lookup(items, sound_orders(self.current), "order_id", sampled=landed)
+        return lookup(items, sound_orders(self.current), "order_id", sampled=landed, bounded=True)
 
     def sales(self, *attributes: str) -> DataFrame:
         sold = self._with_orders(sound_items(self.sources.order_items, self.current))
         return with_measures(sold).selectExpr(*SALE_COLUMNS, *attributes)
 
+    def most_sales(self) -> int:
+        return self.sources.order_items.count()
+
     def uncosted_sales(self) -> DataFrame:
         sold = self._with_orders(priced_items(self.sources.order_items))
         return sold.withColumn("net_revenue", F.expr(LINE_NET))

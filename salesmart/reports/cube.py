@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.channels import channel_name
 from salesmart.functions.money import sums
+from salesmart.operators.sizing import task_count
 from salesmart.plans.mart import Mart
 
 # What each column adds to ``grouping_level`` in the rows that leave it out.
@@ -37,8 +38,11 @@ def summary_cube(mart: Mart) -> DataFrame:
     sales = _also_without(sales, "category")
     orders = sales.groupBy(*cell, "customer_id", "order_id").agg(*amounts)
     finest = orders.groupBy(*cell, "customer_id").agg(F.count("*").alias("total_orders"), *amounts)
+    # A customer has few rows in a category. These are shuffled before they are multiplied.
+    tasks = task_count(sales.sparkSession, mart.most_sales())
+    gathered = finest.repartition(tasks, "customer_id", "category")
     customers = (
-        _also_without(_also_without(finest, "year"), "channel_id")
+        _also_without(_also_without(gathered, "year"), "channel_id")
         .groupBy(*cell, "customer_id")
         .agg(*sums("total_orders"), *amounts)
     )

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.functions.calendar import month_id
 from salesmart.functions.money import sums
+from salesmart.operators.sizing import task_count
 from salesmart.operators.winners import top_per_group
 from salesmart.storage.store import Draft, Store, Table
 from salesmart.streaming.sink import store_sink
@@ -33,10 +34,11 @@ _REACH = timedelta(days=WINDOW_DAYS - 1)
 
 def _rank_windows(daily: DataFrame, first_end: date, last_end: date) -> DataFrame:
     months = (month_id(F.lit(day)) for day in (first_end - _REACH, last_end))
+    days = daily.where(F.col("month_id").between(*months))
+    tasks = task_count(daily.sparkSession, days.count() * WINDOW_DAYS)
     windows = (
-        daily.where(F.col("month_id").between(*months))
         # A product has about one row a day. These are shuffled before they are multiplied.
-        .repartition("product_id")
+        days.repartition(tasks, "product_id")
         .withColumn("ahead", F.explode(F.lit(list(range(WINDOW_DAYS)))))
         .withColumn("window_end", F.date_add("load_date", "ahead"))
         .where(F.col("window_end").between(first_end, last_end))

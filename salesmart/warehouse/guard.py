@@ -7,6 +7,7 @@ it, so their references hold by construction. Writes of single tables go through
 import logging
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,14 +16,17 @@ from pyspark.sql import functions as F
 from salesmart.operators.frames import union_all
 from salesmart.operators.joins import lookup
 from salesmart.plans.current import Current, current_customers, current_products
+from salesmart.plans.mart import LandedMart
+from salesmart.plans.sales import with_date_keys
 from salesmart.session import run_together
 from salesmart.sources.landing import Sources
 from salesmart.sources.layouts import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Layout
+from salesmart.storage.ranges import broadcast_if_few
 from salesmart.storage.scratch import Scratch
 from salesmart.storage.store import Draft, Snapshot, Store
 from salesmart.warehouse import dimensions
 from salesmart.warehouse.constraints import ConstraintError, dangling_keys
-from salesmart.warehouse.fact import store_fact
+from salesmart.warehouse.fact import store_fact, with_costs_at_hand
 from salesmart.warehouse.refresh import refresh
 from salesmart.warehouse.schema import (
     DIM_CUSTOMER,
@@ -63,18 +67,18 @@ def _endangered_parents(before: Snapshot, after: Snapshot) -> list[StarTable]:
     return [each for each in FACT_SALES.parents if each.name in after.tables and not is_safe(each)]
 
 
-def _check_references(snapshot: Snapshot, parents: list[StarTable]) -> None:
+def _check_references(snapshot: Snapshot, sales: DataFrame, parents: list[StarTable]) -> None:
     with Scratch(snapshot.spark) as scratch:
-        missing = scratch.keep(union_all(dangling_keys(snapshot, FACT_SALES, p) for p in parents))
-        lost = (F.sum(F.when(F.isnotnull(p.key), F.col("count"))).alias(p.key) for p in parents)
-        by_reference = missing.agg(*lost).first().asDict()
-        references = {key: sales for key, sales in by_reference.items() if sales}
+        missing = scratch.keep(union_all(dangling_keys(snapshot, sales, p) for p in parents))
+        lost = (F.sum(F.when(F.isnotnull(p.key), F.col("count"))) for p in parents)
+        keys, *by_parent = missing.agg(F.count("*"), *lost).first()
+        references = {p.key: rows for p, rows in zip(parents, by_parent, strict=True) if rows}
         if not references:
             return
-        fact = sound = snapshot.read(FACT_SALES)
+        sound = sales
         for key in references:
-            sound = lookup(sound, missing.select(key), key, how="left_anti")
-        raise OrphanedSalesError(fact.count() - sound.count(), references)
+            sound = lookup(sound, broadcast_if_few(missing.select(key), keys), key, how="left_anti")
+        raise OrphanedSalesError(sales.count() - sound.count(), references)
 
 
 @contextmanager
@@ -84,29 +88,48 @@ def guarded_update(store: Store) -> Iterator[Draft]:
     with store.update() as draft:
         yield draft
         if parents := _endangered_parents(before, draft):
-            _check_references(draft, parents)
+            _check_references(draft, draft.read(FACT_SALES), parents)
 
 
-def _rebuild(draft: Draft, table: StarTable, rows_of: RowsOf) -> None:
+def _rebuild_dimension(draft: Draft, table: StarTable, rows_of: RowsOf) -> None:
     if table is DIM_DATE:
         dimensions.store_dates(draft, rows_of(ORDERS))
     elif table is DIM_CUSTOMER:
         dimensions.store_customers(draft, current_customers(rows_of(CUSTOMERS)))
     elif table is DIM_PRODUCT:
         dimensions.store_products(draft, current_products(rows_of(PRODUCTS)))
-    elif table is FACT_SALES:
-        current = Current.of(Sources.from_layouts(rows_of))
-        store_fact(draft, rows_of(ORDER_ITEMS), current)
-        if draft.paths(ORDER_HEADERS):
-            draft.replace(ORDER_HEADERS, current.orders)
     else:
         dimensions.seed_channels(draft)
 
 
+def _refuse_early(draft: Draft, sources: Sources) -> None:
+    """Check the keys of the sales to come, so that a fact that would be refused is never built."""
+    parents = [parent for parent in FACT_SALES.parents if parent.name in draft.tables]
+    sales = LandedMart(sources, with_costs_at_hand(Current.of(sources))).sales()
+    with Scratch(draft.spark) as scratch:
+        keys = scratch.keep(with_date_keys(sales).select(*(parent.key for parent in parents)))
+        _check_references(draft, keys, parents)
+
+
+def _rebuild_fact(draft: Draft, sources: Sources, rebuilt: Collection[StarTable]) -> None:
+    older = (table for table in (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT) if table not in rebuilt)
+    if any(table.name in draft.tables for table in older):
+        _refuse_early(draft, sources)
+    current = Current.of(sources)
+    if draft.paths(ORDER_HEADERS):
+        draft.replace(ORDER_HEADERS, current.orders)
+        current = replace(current, orders=draft.read(ORDER_HEADERS))
+    store_fact(draft, sources.order_items, current)
+
+
 def rebuild_tables(store: Store, tables: Collection[StarTable], rows_of: RowsOf) -> Snapshot:
     """Replace some star tables and their quarantines from the sources, together or not at all."""
     with guarded_update(store) as draft:
-        run_together(store.spark, *(partial(_rebuild, draft, table, rows_of) for table in tables))
+        if parents := [table for table in tables if table is not FACT_SALES]:
+            rebuilds = (partial(_rebuild_dimension, draft, table, rows_of) for table in parents)
+            run_together(store.spark, *rebuilds)
+        if FACT_SALES in tables:
+            _rebuild_fact(draft, Sources.from_layouts(rows_of), parents)
     return draft
 
 

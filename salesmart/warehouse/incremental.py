@@ -26,7 +26,7 @@ from salesmart.plans.mart import ITEM_COLUMNS
 from salesmart.session import run_together
 from salesmart.sources.landing import Sources
 from salesmart.storage.corrections import amend
-from salesmart.storage.ranges import MAX_BROADCAST_IDS, read_named
+from salesmart.storage.ranges import broadcast_if_few, read_named
 from salesmart.storage.scratch import Scratch
 from salesmart.storage.store import Draft, Snapshot, Store, Table
 from salesmart.warehouse.dimensions import add_dates
@@ -92,16 +92,18 @@ def _stale_sales(earlier: Snapshot, delivery: Sources, scratch: Scratch) -> Data
     """One scan of the fact, and only of the orders' months if no customer or product is news."""
     news, keys = scratch.keep(_news(earlier, delivery)), ("order_id", "customer_id", "product_id")
     months, *counts = news.agg(F.collect_set("month_id"), *map(F.count, keys)).first()
-    fact, stale = earlier.read(FACT_SALES, None if any(counts[1:]) else months), F.lit(False)
-    for key, count in zip(keys, counts, strict=True):
-        if count:
-            ids = news.select(key).dropna().distinct().withColumn(f"{key}_is_news", F.lit(True))
-            if count <= MAX_BROADCAST_IDS:
-                fact = fact.join(F.broadcast(ids), key, "left")
-            else:
-                fact = lookup(fact, ids, key, how="left")
-            stale |= F.col(f"{key}_is_news")
-    return scratch.keep(fact.where(stale).select(*FACT_SALES.columns))
+
+    def affected(sales: DataFrame) -> DataFrame:
+        stale = F.lit(False)
+        for key, count in zip(keys, counts, strict=True):
+            if count:
+                ids = news.select(key).dropna().distinct().withColumn(f"{key}_is_news", F.lit(True))
+                sales = lookup(sales, broadcast_if_few(ids, count), key, how="left")
+                stale |= F.col(f"{key}_is_news")
+        return sales.where(stale).select(*FACT_SALES.columns)
+
+    partitions = None if any(counts[1:]) else months
+    return scratch.keep(earlier.read_picked(FACT_SALES, affected, partitions))
 
 
 def _merge_dimension(

@@ -8,9 +8,10 @@ from salesmart.operators.joins import lookup
 from salesmart.operators.winners import latest
 from salesmart.session import run_together
 from salesmart.sources.landing import usable_changes
-from salesmart.storage.corrections import amend
+from salesmart.storage.corrections import correct
 from salesmart.storage.merge import partitions_of
-from salesmart.storage.scratch import Scratch, materialize
+from salesmart.storage.ranges import narrowed
+from salesmart.storage.scratch import materialize
 from salesmart.storage.store import Draft, Store
 from salesmart.warehouse.schema import FACT_SALES, NEWEST_CHANGES, UNMATCHED_CHANGES
 
@@ -32,10 +33,9 @@ def _stored_orders(draft: Draft) -> DataFrame:
 def _update_fact(draft: Draft, orders: DataFrame) -> None:
     moved = orders.where("old_status != new_status").select("order_id", "month_id", "new_status")
     if months := partitions_of(FACT_SALES, moved):
-        fact = draft.read(FACT_SALES, months)
-        with Scratch(draft.spark) as scratch:
-            sales = scratch.keep(lookup(fact, moved, "order_id", "month_id", sampled=fact))
-            amend(draft, FACT_SALES, sales, sales.withColumn("status", F.col("new_status")))
+        fact = narrowed(draft.read(FACT_SALES, months), moved, "order_id", moved.count())
+        sales = lookup(fact, moved, "order_id", "month_id", sampled=fact)
+        correct(draft, FACT_SALES, sales.withColumn("status", F.col("new_status")))
 
 
 def _set_aside_unmatched(draft: Draft, messages: DataFrame, orders: DataFrame) -> None:
