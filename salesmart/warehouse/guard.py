@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.frames import union_all
 from salesmart.operators.joins import lookup
-from salesmart.plans.current import Current, current_customers, current_products
+from salesmart.operators.winners import latest_whole
+from salesmart.plans.current import Current, current_customers, current_orders, current_products
 from salesmart.plans.mart import LandedMart
 from salesmart.plans.sales import with_date_keys
 from salesmart.session import run_together
@@ -95,9 +96,9 @@ def _rebuild_dimension(draft: Draft, table: StarTable, rows_of: RowsOf) -> None:
     if table is DIM_DATE:
         dimensions.store_dates(draft, rows_of(ORDERS))
     elif table is DIM_CUSTOMER:
-        dimensions.store_customers(draft, current_customers(rows_of(CUSTOMERS)))
+        dimensions.store_customers(draft, current_customers(rows_of(CUSTOMERS), latest_whole))
     elif table is DIM_PRODUCT:
-        dimensions.store_products(draft, current_products(rows_of(PRODUCTS)))
+        dimensions.store_products(draft, current_products(rows_of(PRODUCTS), latest_whole))
     else:
         dimensions.seed_channels(draft)
 
@@ -117,7 +118,7 @@ def _rebuild_fact(draft: Draft, sources: Sources, rebuilt: Collection[StarTable]
         _refuse_early(draft, sources)
     current = Current.of(sources)
     if draft.paths(ORDER_HEADERS):
-        draft.replace(ORDER_HEADERS, current.orders)
+        draft.replace(ORDER_HEADERS, current_orders(sources.orders, latest_whole))
         current = replace(current, orders=draft.read(ORDER_HEADERS))
     store_fact(draft, sources.order_items, current)
 

@@ -86,6 +86,31 @@ def test_sales_are_joined_numbered_and_written_run_by_run(
     assert not re.search(r"hashpartitioning\(~?(month_id|order_id)", plan)
 
 
+def test_a_sale_is_not_quarantined_for_a_faulty_item_in_another_run(
+    spark, store, tmp_path, rows_per_task
+):
+    rows_per_task(2)
+    shop = Shop()
+    shop.customer(1)
+    shop.product(1)
+    shop.order(1)
+    for at, product_id in enumerate([404, 1, 1, 1]):
+        shop.item(1, product_id, row_no=(at + 1) * 2**30)
+
+    loads.fact_sales_build(spark, shop.land(tmp_path / "landing"), store.root)
+
+    refused = store.read(REFUSED_ITEMS).select("row_no", "reason").collect()
+    assert list(map(tuple, refused)) == [(2**30, "no_product")]
+
+
+def test_a_dimension_is_shuffled_with_one_position_per_row(spark, messy_dir, written):
+    result = loads.dim_customer_build(spark, messy_dir)
+
+    plans = "".join(written)
+    assert "max_by" not in plans and re.search("WindowGroupLimit .*Partial", plans)
+    assert_matches_statement(result, loads.dim_customer_build, messy_dir)
+
+
 def test_a_fact_that_would_be_refused_is_never_written(spark, warehouse, tmp_path, written):
     shop = tiny_shop()
     shop.product(4)
