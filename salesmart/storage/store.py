@@ -109,7 +109,7 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """A table, or some of its partitions. One that was never written has no rows."""
-        return self.read_picked(table, lambda rows: rows, partitions)
+        return self._corrected(table, lambda rows: rows, partitions)
 
     def read_picked(
         self,
@@ -121,6 +121,17 @@ class Snapshot:
 
         They are picked before the corrections are applied, so that the others are never shuffled.
         """
+        # Spark would move the anti join before the picking. It moves nothing past this condition,
+        # which holds for every row.
+        barrier = F.spark_partition_id() >= 0
+        return self._corrected(table, lambda rows: pick(rows).where(barrier), partitions)
+
+    def _corrected(
+        self,
+        table: Table,
+        pick: Callable[[DataFrame], DataFrame],
+        partitions: Collection[int] | None,
+    ) -> DataFrame:
         rows = pick(self.read_uncorrected(table, partitions))
         if not self.paths(table.corrections, partitions):
             return rows

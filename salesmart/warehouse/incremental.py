@@ -162,9 +162,9 @@ def _merge_delivery(
     stored_items = stale.select("sale_id", "order_id", *ITEM_COLUMNS)
     copies = union_all([stored_items, waiting.drop("reason"), delivery.order_items])
     # An item row that is here more than once, as after a reload, keeps its oldest id.
-    items = earliest(copies, "row_no", by=_ID_OR_LAST)
+    items = scratch.keep(earliest(copies, "row_no", by=_ID_OR_LAST))
     is_new = F.col("sale_id") > earlier.marks.get(HIGHEST_SALE_ID, 0)
-    with take_in(draft, items, parents_of(draft, copies)) as intake:
+    with take_in(draft, items, parents_of(draft, items)) as intake:
         sales = scratch.keep(FACT_SALES.conform(intake.sales))
         draft.append(FACT_SALES, sales.where(is_new))
         run_together(

@@ -1,6 +1,7 @@
 """How much the jobs shuffle, and how they spread over tasks as their input grows."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -217,3 +218,22 @@ def test_rows_are_picked_before_their_corrections_are_applied(spark, store, writ
 
     assert plan_of(picked).index("LeftAnti") < plan_of(picked).index("BroadcastHashJoin")
     assert sorted(map(tuple, picked.collect())) == [(0, 1), (5, 1)]
+
+
+def test_a_delivery_gathers_its_items_once_and_shuffles_no_whole_fact(spark, tmp_path, written):
+    later = date(2024, 6, 1)
+    shop = Shop()
+    shop.customer(1)
+    shop.product(1)
+    shop.order(1)
+    shop.item(1)
+    shop.product(1, unit_cost="7", load_date=later)
+    shop.item(1, load_date=later)
+
+    steps = loads.fact_incremental_load(spark, shop.land(tmp_path / "landing"), cutoffs=[later])
+
+    (stale,) = (plan for plan in written if "_is_news" in plan)
+    (gathered,) = (plan for plan in written if "min_by" in plan)
+    assert "SortMergeJoin" not in stale and "ShuffledHashJoin" not in stale
+    assert "order_known" not in gathered
+    assert list(map(tuple, steps.collect())) == [(1, 1, 1, 0, 10, 6), (2, 2, 1, 0, 20, 6)]
